@@ -97,7 +97,8 @@ def customer_as_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     covering = versions.where(~is_inverted() | F.col("valid_to").isNull())
     first = versions.where("shown.version = 1").drop("valid_to")
     order_columns = ("order_id", "customer_id", "order_date")
-    sent = tables["order_headers_delta"].select(*order_columns, "loaded_at", "row_id")
+    headers = tables["order_headers_delta"].dropna(subset="order_id")
+    sent = headers.select(*order_columns, "loaded_at", "row_id")
     matched = with_nearest_events(
         latest(sent, ["order_id"], ["loaded_at", "row_id"]).select(*order_columns),
         covering.withColumnRenamed("valid_from", "order_date"),
