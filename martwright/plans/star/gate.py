@@ -54,12 +54,12 @@ def record_gate(run: Run, results: DataFrame) -> DataFrame:
 def ingestion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch may enter: it must have no null key and no negative price or quantity.
 
-    The first batch has a null ``loaded_at``.
+    The first batch has a null ``loaded_at``. A table without rows in a batch is not listed.
     """
     tables = source_tables(spark, data_dir)
     with logged_run(Store.fresh(spark, "ingestion-gate"), "ingestion_gate") as run:
         stored = record_gate(run, union_all([first_batch_gate(tables), delta_gate(tables)]))
-    return checks.with_failure_count(stored, "failures", by=["loaded_at"]).select(
+    return checks.with_failure_count(stored.where("total > 0"), "failures", ["loaded_at"]).select(
         "loaded_at",
         F.col("entity").alias("table_name"),
         "check_name",

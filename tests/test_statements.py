@@ -1,5 +1,7 @@
 """Every query that has a SQL statement beside it returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martwright.registry import all_queries
@@ -12,7 +14,20 @@ STATED = {name: query for name, query in all_queries().items() if statement_for(
 FREE_COLUMNS = ("sale_key", "run_id")
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, running a few at a time since each leaves most cores idle."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query), FREE_COLUMNS)
+
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, STATED[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query), FREE_COLUMNS)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
