@@ -56,4 +56,6 @@ def snake_case(
     name = F.regexp_replace(name, r"(?U)[-\s./:]+|(?<=[a-z0-9])(?=[A-Z])", "_")
     if split_id:
         name = F.regexp_replace(name, r"(?<=[A-Za-z])(?=[iI][dD]\z)", "_")
-    return F.regexp_replace(recode(F.lower(name), overrides or {}), "__+", "_")
+    # Binding the name to a lambda's variable evaluates it once, not once per override.
+    name = F.transform(F.array(F.lower(name)), lambda lowered: recode(lowered, overrides or {}))[0]
+    return F.regexp_replace(name, "__+", "_")

@@ -135,9 +135,9 @@ class Run:
         values = [F.col(name).cast("double").alias(name) for name in metrics]
         return self.measure(report.unpivot(ids, values, "metric", "value"))
 
-    def count_rows(self, rows: Mapping[str, int]) -> Future[DataFrame]:
+    def count_rows(self, rows: Mapping[str, int], metric: str = "rows") -> Future[DataFrame]:
         """Append the row count of each entity to the entity metrics."""
-        counts = ({"entity": name, "metric": "rows", "value": n} for name, n in rows.items())
+        counts = ({"entity": name, "metric": metric, "value": n} for name, n in rows.items())
         schema = "entity string, metric string, value double"
         return self.measure(literal_rows(self._store.spark, counts, schema))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.rows import union_all
+from martwright.operators.rows import distinct_rows, union_all
 
 
 def with_nearest_events(rows: DataFrame, events: DataFrame, key: str, time: str) -> DataFrame:
@@ -19,7 +19,7 @@ def with_nearest_events(rows: DataFrame, events: DataFrame, key: str, time: str)
     events, so a hot key's window holds one entry per moment, not one per row.
     """
     payload = F.struct(*(name for name in events.columns if name != key))
-    moments = rows.select(key, time).dropna().distinct()
+    moments = distinct_rows(rows.select(key, time).dropna())
     timeline = union_all([events.select(key, time, payload.alias("_event")), moments])
     is_moment = F.col("_event").isNull()
     so_far = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, 0)

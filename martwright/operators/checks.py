@@ -246,7 +246,7 @@ def run_checks(
     """One result per check, and per group of ``by`` if given, from a single scan."""
     measures = ", ".join(
         f"struct(coalesce(sum(if({check.applies}, {check.cells}, 0)), 0) AS total, "
-        f"coalesce(sum(if({check.applies}, int({check.broken}), 0)), 0) AS violations)"
+        f"coalesce(sum(if({check.applies}, bigint({check.broken}), 0)), 0) AS violations)"
         for check in checks
     )
     wide = df.groupBy(*by).agg(F.expr(f"array({measures})").alias("_measures"))

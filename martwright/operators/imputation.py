@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.rows import lookup_table
-from martwright.runtime import materialize
+from martwright.runtime import materialize, observed
 
 
 def data_split(key: str, label: str, test_one_in: int = 5) -> Column:
@@ -81,7 +81,7 @@ def predict_by_context(
 
 def predict_by_factors(
     df: DataFrame,
-    training: DataFrame,
+    is_training: Column,
     label: str,
     features: Sequence[str],
     limits: tuple[float, float],
@@ -89,17 +89,25 @@ def predict_by_factors(
 ) -> DataFrame:
     """Add a ``prediction`` of a positive ``label`` as a product of one factor per feature.
 
-    It is a ridge regression on the label's logarithm, solved in one pass. Text features are hashed
-    into ``slots`` weights, so the model's size does not grow with the data, and null or unseen
-    values are harmless. Predictions are kept within ``limits``; without training rows they are null.
+    It is a ridge regression on the label's logarithm, solved in one pass. Rows with equal features
+    are pooled into one weighted example first, so coarse features make it cheap at any size. Text
+    features are hashed into ``slots`` weights: the model does not grow with the data, and null or
+    unseen text is harmless. Predictions stay within ``limits``, or are null without training rows.
     """
-    if training.isEmpty():
+    logarithm = F.when(is_training, F.log(label))
+    keyed = df.withColumn("_cell", F.struct(*features))
+    pooled = keyed.groupBy("_cell").agg(
+        F.avg(logarithm).alias("label"), F.count(logarithm).alias("rows")
+    )
+    counted, totals = observed(pooled.select("*", "_cell.*"), examples=F.count("label"))
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
+    cells = hasher.transform(materialize(counted))
+    if not totals.get["examples"]:
         return df.withColumn("prediction", F.lit(None).cast("double"))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=slots)
     regression = LinearRegression(
-        featuresCol="_features", labelCol="_log", solver="normal", regParam=1e-4, standardization=False
+        weightCol="rows", solver="normal", regParam=1e-4, standardization=False
     )
-    model = regression.fit(hasher.transform(training).withColumn("_log", F.log(label)))
+    model = regression.fit(cells.where("rows > 0"))
     low, high = (F.lit(math.log(limit)) for limit in limits)
-    bounded = F.exp(F.least(F.greatest("prediction", low), high))
-    return model.transform(hasher.transform(df)).select(*df.columns, bounded.alias("prediction"))
+    bounded = F.exp(F.least(F.greatest("prediction", low), high)).alias("prediction")
+    return keyed.join(model.transform(cells).select("_cell", bounded), "_cell").drop("_cell")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.rows import flag_members, key_set, lookup_table
+from martwright.operators.rows import flag_members, lookup_table
 
 
 @dataclass(frozen=True)
@@ -29,20 +29,25 @@ def is_rejected() -> Column:
 
 
 def judge_foreign_keys(
-    df: DataFrame, foreign_keys: Sequence[ForeignKey], parents: Mapping[str, DataFrame]
+    df: DataFrame,
+    foreign_keys: Sequence[ForeignKey],
+    parents: Mapping[str, DataFrame],
+    unique: Collection[str] = (),
 ) -> DataFrame:
     """Add ``reasons``, the row's broken foreign-key columns in alphabetical order, and ``cascaded``.
 
     A parent table may have been judged itself. A key to one of its rejected rows is broken too, and
-    ``cascaded`` says that all the row's broken keys are of that kind.
+    ``cascaded`` says that all the row's broken keys are of that kind. The parents named in
+    ``unique`` are known to hold each key once, which saves aggregating them.
     """
     judged, reasons, parents_exist = df, [], []
     for key in sorted(foreign_keys, key=lambda key: key.column):
         parent, verdict = parents[key.parent], f"_{key.column}_accepted"
         accepted = ~is_rejected() if "reasons" in parent.columns else F.lit(True)
         rows = parent.select(F.col(key.parent_column).alias(key.column), accepted.alias(verdict))
-        verdicts = lookup_table(rows, [key.column], F.max(verdict).alias(verdict))
-        judged = judged.join(verdicts, key.column, "left")
+        if key.parent not in unique:
+            rows = lookup_table(rows, [key.column], F.max(verdict).alias(verdict))
+        judged = judged.join(rows, key.column, "left")
         unset = F.col(key.column).isNull()
         reasons.append(F.when(~F.coalesce(verdict, unset), key.column))
         parents_exist.append(unset | F.col(verdict).isNotNull())
@@ -52,6 +57,6 @@ def judge_foreign_keys(
 
 
 def clear_dangling(df: DataFrame, column: str, key: str) -> DataFrame:
-    """Set a self-referencing ``column`` to null where it names no ``key`` of the same table."""
-    flagged = flag_members(df, key_set(df, key, column), "_found")
+    """Set a self-referencing ``column`` to null where it names no row's unique ``key``."""
+    flagged = flag_members(df, df.select(F.col(key).alias(column)), "_found")
     return flagged.withColumn(column, F.when(F.col("_found"), F.col(column))).drop("_found")

@@ -14,21 +14,28 @@ from martwright.runtime import materialize
 _ROW_BITS = 33
 
 
-def with_surrogate_keys(df: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
-    """Number the rows ``after + 1, after + 2, ...`` in ascending ``order``, nulls first.
+def with_row_numbers(df: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Materialize the rows and number them ``after + 1, after + 2, ...`` as they happen to lie.
 
-    A global ``row_number`` would send every row through one task. Here the rows are sorted into
-    ranges and numbered within each; the sizes of the earlier ranges are then added. The sorted rows
-    are written out first, because Spark samples the range bounds anew on each evaluation.
+    A global ``row_number`` would send every row through one task. Here each partition counts its
+    own rows, and the sizes of the earlier partitions are added. Writing the rows out first keeps
+    the numbers the same on every later read, whichever executors are lost.
     """
-    placed = materialize(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    key = F.col(name) % (1 << _ROW_BITS) + (after + 1)
+    placed = materialize(df.withColumn(name, F.monotonically_increasing_id()))
+    number = F.col(name) % (1 << _ROW_BITS) + (after + 1)
     if len(placed.inputFiles()) > 1:
         partition = F.shiftright(name, _ROW_BITS).cast("int")
         sizes = dict(placed.groupBy(partition).count().collect())  # one row per partition
         starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
-        key += F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
-    return placed.select(key.alias(name), *df.columns)
+        number += F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[partition]
+    return placed.select(number.alias(name), *df.columns)
+
+
+def with_surrogate_keys(
+    df: DataFrame, name: str, order: Sequence[str], after: int = 0
+) -> DataFrame:
+    """Number the rows from ``after + 1`` without gaps, in ascending ``order`` with nulls first."""
+    return with_row_numbers(df.orderBy(*order), name, after)
 
 
 def highest_key(df: DataFrame, name: str) -> int:

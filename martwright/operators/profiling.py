@@ -8,9 +8,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.money import sum_or_zero
 from martwright.functions.text import as_column
 from martwright.operators.ranking import order_statistics
-from martwright.operators.rows import literal_rows, union_all
+from martwright.operators.rows import literal_rows, lookup_table, union_all
 from martwright.runtime import materialize
 
 # 2**14 registers give a standard error of 0.8%; small sets are counted almost exactly.
@@ -52,29 +53,29 @@ def describe_columns(
 
     Each table is scanned once, into counts per value, and all eight metrics come from those.
     """
-
-    def cells(entity: str) -> DataFrame:
-        pairs = ", ".join(f"'{name}', double({name})" for name in columns[entity])
-        stacked = f"stack({len(columns[entity])}, {pairs}) AS (column_name, value)"
-        return tables[entity].selectExpr(f"'{entity}' AS entity", stacked, "1 AS weight")
-
-    values = union_all(map(cells, columns))
-    every_column = literal_rows(
-        values.sparkSession,
-        ({"entity": e, "column_name": name, "weight": 0} for e in columns for name in columns[e]),
-        "entity string, column_name string, weight int",
+    described = [(entity, name) for entity, names in columns.items() for name in names]
+
+    def value_counts(entity: str) -> DataFrame:
+        first = described.index((entity, columns[entity][0]))
+        cells = tables[entity].select(F.posexplode(F.array(*columns[entity])))
+        counts = cells.groupBy("pos", "col").count()
+        return counts.selectExpr(f"pos + {first} AS number", "double(col) AS value", "count")
+
+    histogram = materialize(union_all(map(value_counts, columns)))
+    names = literal_rows(
+        histogram.sparkSession,
+        ({"number": at, "entity": e, "column_name": name} for at, (e, name) in enumerate(described)),
+        "number int, entity string, column_name string",
     )
-    counted = union_all([values, every_column]).groupBy(*_COLUMN, "value")
-    histogram = materialize(counted.agg(F.sum("weight").alias("count")))
     middle = {"low": F.expr("(total + 1) div 2"), "high": F.expr("total div 2 + 1")}
-    medians = order_statistics(histogram.dropna(subset="value"), _COLUMN, middle)
+    medians = order_statistics(histogram.dropna(subset="value"), ["number"], middle)
 
     # Squares are taken about the median, where they lose no digits to a large mean.
     count, filled, offset = F.col("count"), F.max("total"), F.col("value") - F.col("low")
     squares = F.sum(count * offset * offset) - F.pow(F.sum(count * offset), 2) / filled
     metrics = {
-        "rows": F.sum(count),
-        "nulls": F.sum(F.when(F.col("value").isNull(), count)),
+        "rows": sum_or_zero(count),
+        "nulls": sum_or_zero(F.when(F.col("value").isNull(), count)),
         "distinct": F.count("value"),
         "min": F.min("value"),
         "max": F.max("value"),
@@ -83,30 +84,63 @@ def describe_columns(
         "median": F.max((F.col("low") + F.col("high")) / 2),
     }
     return (
-        histogram.join(medians, _COLUMN, "left")
-        .groupBy(*_COLUMN)
-        .agg(*(metric.cast("double").alias(name) for name, metric in metrics.items()))
+        union_all([histogram.join(F.broadcast(medians), "number", "left"), names])  # a row a column
+        .groupBy("number")
+        .agg(
+            *(F.max(label).alias(label) for label in _COLUMN),
+            *(metric.cast("double").alias(name) for name, metric in metrics.items()),
+        )
         .unpivot(_COLUMN, list(metrics), "metric", "value")
     )
 
 
-def quartile_outliers(
+def quartile_fences(
     df: DataFrame,
     group: Sequence[str],
+    measures: Sequence[str],
     min_rows: int = 8,
     spreads: int = 3,
     least_spread: Decimal = Decimal("0.1"),
 ) -> DataFrame:
-    """The rows whose ``value`` lies over ``spreads`` spreads outside their group's exact quartiles.
+    """Per group of at least ``min_rows``, the limits beyond which a measure is an outlier.
 
-    The spread is ``q3 - q1``, but at least ``least_spread`` of ``q3``, so that a group of nearly
-    equal values does not flag every deviation. Adds ``q1``, ``q3`` and the ``side``.
+    Each ``<measure>_fence`` holds the exact quartiles ``q1`` and ``q3``, and the limits ``low`` and
+    ``high`` that lie ``spreads`` spreads outside them. The spread is ``q3 - q1``, but at least
+    ``least_spread`` of ``q3``, so that a group of nearly equal values does not flag every deviation.
     """
-    histogram = df.groupBy(*group, "value").count()
+    cells = df.select(*group, F.posexplode(F.array(*measures)).alias("measure", "value"))
+    histogram = materialize(cells.groupBy(*group, "measure", "value").count())
     positions = {"q1": F.expr("(total + 3) div 4"), "q3": F.expr("(3 * total + 3) div 4")}
-    quartiles = order_statistics(histogram, group, positions).where(F.col("total") >= min_rows)
-    q1, q3, value = F.col("q1"), F.col("q3"), F.col("value")
+    quartiles = order_statistics(histogram, [*group, "measure"], positions)
+    q1, q3 = F.col("q1"), F.col("q3")
     margin = F.greatest(q3 - q1, F.abs(q3) * least_spread) * spreads
-    side = F.when(value < q1 - margin, "low").when(value > q3 + margin, "high")
-    judged = df.join(quartiles.drop("total"), list(group)).withColumn("side", side)
-    return judged.where("side IS NOT NULL")
+    fence = F.struct(q1, q3, (q1 - margin).alias("low"), (q3 + margin).alias("high"))
+    fences = [
+        F.max(F.when(F.col("measure") == at, fence)).alias(f"{name}_fence")
+        for at, name in enumerate(measures)
+    ]
+    return lookup_table(quartiles.where(F.col("total") >= min_rows), group, *fences)
+
+
+def outside_fences(
+    df: DataFrame, fences: DataFrame, group: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """One row per row and ``measure`` beyond its fence, with ``value``, quartiles and ``side``."""
+
+    def side(name: str) -> str:
+        return (
+            f"CASE WHEN {name} < {name}_fence.low THEN 'low' "
+            f"WHEN {name} > {name}_fence.high THEN 'high' END"
+        )
+
+    findings = ", ".join(
+        f"struct('{name}' AS measure, double({name}) AS value, double({name}_fence.q1) AS q1, "
+        f"double({name}_fence.q3) AS q3, {side(name)} AS side)"
+        for name in measures
+    )
+    return (
+        df.join(fences, list(group))
+        .where(f"coalesce({', '.join(map(side, measures))}) IS NOT NULL")
+        .selectExpr(*df.columns, f"inline(array({findings}))")
+        .where("side IS NOT NULL")
+    )

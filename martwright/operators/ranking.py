@@ -15,7 +15,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.rows import lookup_table
 from martwright.runtime import materialize, observed
 
 ROWS_FOR_ONE_TASK = 2_000_000
@@ -93,21 +92,32 @@ def with_ranks(
 
 
 def order_statistics(
-    histogram: DataFrame, group: Sequence[str], positions: Mapping[str, Column]
+    histogram: DataFrame,
+    group: Sequence[str],
+    positions: Mapping[str, Column],
+    rows_for_one_task: int = ROWS_FOR_ONE_TASK,
 ) -> DataFrame:
     """Per group, its ``total`` rows and the exact values at the given ascending positions.
 
-    ``histogram`` holds the group, a non-null ``value`` and its ``count``. Positions start at 1 and
-    are expressions over ``total``. Only the bands that hold a position are sorted.
+    ``histogram`` holds the group, a non-null ``value`` and its ``count``. It is read more than
+    once, so it should be materialized. Positions start at 1 and are expressions over ``total``.
+
+    If any group has too many distinct values for one task, only the bands that hold a position are
+    sorted.
     """
-    banded = histogram.withColumn("_band", _band("value"))
-    start, end = F.col("_band_start"), F.col("_band_end")
-    wanted = reduce(or_, ((start < at) & (at <= end) for at in positions.values()))
-    candidates = banded.join(_band_spans(banded, group).where(wanted), [*group, "_band"])
-    placed = candidates.withColumn("_below", start + _rows_before([*group, "_band"], ["value"]))
+    widest = histogram.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if widest > rows_for_one_task:
+        banded = histogram.withColumn("_band", _band("value"))
+        start, end = F.col("_band_start"), F.col("_band_end")
+        wanted = reduce(or_, ((start < at) & (at <= end) for at in positions.values()))
+        values = banded.join(_band_spans(banded, group).where(wanted), [*group, "_band"])
+        placed = values.withColumn("_below", start + _rows_before([*group, "_band"], ["value"]))
+    else:
+        total = F.sum("count").over(Window.partitionBy(*group))
+        placed = histogram.withColumns({"_below": _rows_before(group, ["value"]), "total": total})
     below = F.col("_below")
     found = [
         F.max(F.when((below < at) & (at <= below + F.col("count")), F.col("value"))).alias(name)
         for name, at in positions.items()
     ]
-    return lookup_table(placed, group, F.max("total").alias("total"), *found)
+    return placed.groupBy(*group).agg(F.max("total").alias("total"), *found)

@@ -59,6 +59,14 @@ def lookup_table(df: DataFrame, key: Sequence[str], *aggregates: Column) -> Data
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """``distinct`` for the output of a join on a key that may be hot.
+
+    A plain ``distinct`` would rely on the join's partitioning, which forbids splitting that key.
+    """
+    return lookup_table(df, df.columns)
+
+
 def key_set(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """The distinct values of a column as a lookup table, optionally under another name."""
     name = name or column

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import line_amount
 from martwright.operators.as_of import with_nearest_events
-from martwright.operators.rows import as_doubles, flag_members, latest, lookup_table, union_all
+from martwright.operators.rows import (
+    as_doubles,
+    distinct_rows,
+    flag_members,
+    latest,
+    lookup_table,
+    union_all,
+)
 from martwright.operators.upsert import upsert_journal
 from martwright.plans.sales import LINE_KEY, MEASURES, sales_lines, standardized
 from martwright.plans.star.facts import as_first_load
@@ -182,10 +189,6 @@ def detect_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("has_both")
     )
     resent = lookup_table(with_both, ["order_id"], F.max("resent_at").alias("resent_at"))
-    return (
-        tables["order_details"]
-        .join(resent, "order_id")
-        .join(sent.distinct(), [*LINE_KEY, "resent_at"], "left_anti")
-        .select(*LINE_KEY, "resent_at", line_amount().cast("double").alias("amount"))
-        .distinct()
-    )
+    expected = distinct_rows(tables["order_details"].join(resent, "order_id"))
+    dropped = expected.join(sent.distinct(), [*LINE_KEY, "resent_at"], "left_anti")
+    return dropped.select(*LINE_KEY, "resent_at", line_amount().cast("double").alias("amount"))

@@ -1,9 +1,9 @@
 """Bringing a stored star schema up to date with the delta batches.
 
 All waiting batches are merged in one pass, with the same outcome as merging them one by one, so a
-backlog costs one scan of the facts and not one per batch. Each table is committed together with the
-last batch it has taken in. A run may therefore die anywhere: the next one reads those marks and
-does only what is left.
+backlog scans the facts no more often than a single batch does. Each table is committed together
+with the last batch it has taken in. A run may therefore die anywhere: the next one reads those
+marks and does only what is left.
 """
 
 from __future__ import annotations
@@ -11,17 +11,16 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
 from martwright.functions.money import sum_or_zero
 from martwright.mart import Run, logged_run
 from martwright.operators import checks
-from martwright.operators.integrity import ForeignKey
-from martwright.operators.keys import with_surrogate_keys
-from martwright.operators.rows import as_doubles, literal_rows, union_all
-from martwright.plans.incremental import facts
+from martwright.operators.keys import with_row_numbers
+from martwright.operators.rows import as_doubles
+from martwright.plans.incremental import audit, facts
 from martwright.plans.incremental.batches import (
     availability_results,
     batch_contents,
@@ -29,9 +28,8 @@ from martwright.plans.incremental.batches import (
     is_behind,
     last_batch,
 )
-from martwright.plans.incremental.customers import history_results, merge_customers
+from martwright.plans.incremental.customers import merge_customers
 from martwright.plans.incremental.dimensions import extend_calendar, extend_geography
-from martwright.plans.sales import CUSTOMER_HISTORY, LINE_KEY
 from martwright.plans.star.facts import ORDER_COLUMNS, with_order_keys
 from martwright.plans.star.load import (
     CORE_DIMENSIONS,
@@ -42,97 +40,41 @@ from martwright.plans.star.load import (
     FACT_SALES,
     build_star,
 )
-from martwright.runtime import Tasks, materialize
+from martwright.runtime import Tasks, materialize, observed
 from martwright.sources.schemas import DELTA_BATCH
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
 
-MERGE_LOG = "mart/merge_log"
-
-_CHANGES = (
-    "customers_modified",
-    "customers_new",
-    "facts_updated",
-    "facts_inserted",
-    "lines_skipped",
-)
-_TOTALS = ("customer_rows", "fact_rows", "total_amount")
-_MERGE_LOG_SCHEMA = (
-    "loaded_at timestamp_ntz, negative_lines bigint, applied boolean, "
-    + "".join(f"{name} bigint, " for name in _CHANGES)
-    + "customer_rows bigint, fact_rows bigint, total_amount decimal(38,6)"
-)
-
 
 class UpdateStopped(BaseException):
     """An update was stopped on request. Like an interrupt, it leaves its run in progress."""
 
 
-def merge_log(store: Store) -> DataFrame:
-    """One row per finished batch: what it changed, and the warehouse's totals after it."""
-    if store.mark(FACT_SALES) is None:
-        return literal_rows(store.spark, [], _MERGE_LOG_SCHEMA)
-    return between(store.read(MERGE_LOG), None, store.mark(FACT_SALES))
-
-
-def _log_batches(store: Store, table: str, rows: DataFrame, through: str) -> None:
-    """Add rows to a table that accompanies the facts, once per batch. A full load restarts it."""
-    if store.mark(FACT_SALES) is None:
-        store.replace(table, rows, through)
-    elif is_behind(store, table, through):
-        store.append(table, between(rows, store.mark(table)), through)
-
-
-def _fact_totals(store: Store) -> Row:
-    return (
-        store.read(FACT_SALES)
-        .agg(
-            F.count("*").alias("rows"),
-            sum_or_zero("amount").alias("amount"),
-            F.coalesce(F.max("sale_key"), F.lit(0)).alias("highest_key"),
-        )
-        .first()
+def _cancel_batches(
+    store: Store, run: Run, tasks: Tasks, deltas: Tables, batches: DataFrame, through: str
+) -> dict[str, DataFrame]:
+    """Record each decision, quarantine the cancelled batches whole, and return the other rows."""
+    decisions = batches.selectExpr(
+        "loaded_at",
+        "'order_details_delta' AS entity",
+        "'batch_admitted' AS check_name",
+        "line_rows AS total",
+        "negative_lines AS violations",
     )
+    run.record(checks.graded(decisions, checks.on_any()))
+    cancelled = batches.where("NOT applied").select("loaded_at")
+    for name, rows in deltas.items():
+        held = rows.join(cancelled, "loaded_at", "left_semi")
+        tasks.submit(audit.log_batches, store, f"quarantine/{name}_cancelled", held, through)
+    return {name: rows.join(cancelled, "loaded_at", "left_anti") for name, rows in deltas.items()}
 
 
-def _merge_dimensions(store: Store, tables: Tables, through: str) -> None:
-    with Tasks(store.spark) as tasks:
-        if store.exists(DIM_DATE) and is_behind(store, DIM_DATE, through):
-            tasks.submit(extend_calendar, store, tables["order_headers_delta"], through)
-        if store.exists(DIM_GEOGRAPHY) and is_behind(store, DIM_GEOGRAPHY, through):
-            tasks.submit(extend_geography, store, tables, through)
-        merge_customers(store, tables["customers_delta"], through)
-
-
-def _batch_report(batches: DataFrame, versions: DataFrame, journal: DataFrame, before: Row) -> DataFrame:
-    """The merge log's rows for ``batches``, given the totals of the facts ``before`` them."""
-    events = union_all(
-        [
-            batches.select("loaded_at", "negative_lines", "applied", "line_rows"),
-            versions.select("loaded_at", "version"),
-            journal.select("loaded_at", "action", facts.amount_change().alias("change")),
-        ]
-    )
-    per_batch = events.groupBy("loaded_at").agg(
-        *(F.max(name).alias(name) for name in ("negative_lines", "applied", "line_rows")),
-        F.expr("count_if(version > 1) AS customers_modified"),
-        F.expr("count_if(version = 1) AS customers_new"),
-        F.expr("count_if(action = 'update') AS facts_updated"),
-        F.expr("count_if(action = 'insert') AS facts_inserted"),
-        sum_or_zero("change").alias("change"),
-    )
-    so_far = Window.orderBy("loaded_at")  # over one row per batch
-    report = per_batch.withColumns(
-        {
-            "lines_skipped": F.expr("line_rows - facts_updated - facts_inserted"),
-            "customer_rows": F.sum(F.expr("customers_modified + customers_new")).over(so_far),
-            "fact_rows": F.sum("facts_inserted").over(so_far) + before.rows,
-            "total_amount": F.sum("change").over(so_far) + before.amount,
-        }
-    )
-    return report.where("applied IS NOT NULL").select(
-        "loaded_at", "negative_lines", "applied", *_CHANGES, *_TOTALS
-    )
+def _merge_dimensions(store: Store, tasks: Tasks, tables: Tables, through: str) -> None:
+    if store.exists(DIM_DATE) and is_behind(store, DIM_DATE, through):
+        tasks.submit(extend_calendar, store, tables["order_headers_delta"], through)
+    if store.exists(DIM_GEOGRAPHY) and is_behind(store, DIM_GEOGRAPHY, through):
+        tasks.submit(extend_geography, store, tables, through)
+    tasks.submit(merge_customers, store, tables["customers_delta"], through)
 
 
 def _merge_facts(
@@ -146,58 +88,26 @@ def _merge_facts(
     """Upsert the lines up to ``through``. The facts are committed last, after their logs."""
     star = store.layer("star")
     dimensions = {name: star[name] for name in DIMENSIONS if store.exists(f"star/{name}")}
+    versions, stored = star["dim_customer"], star["fact_sales"]
     products = star["dim_product"].select("product_id", "product_key")
     lines = between(tables["order_details_delta"], None, through)
-    orders = facts.versioned_delta_orders(
-        tables, star["dim_customer"], "customer_key", *ORDER_COLUMNS
-    )
-    journal = materialize(
-        facts.fact_journal(
-            star["fact_sales"], lines, with_order_keys(orders, dimensions), products, precedence
-        )
-    )
-    changed = facts.changed_facts(journal, star["fact_sales"].columns)
-    new = changed.where("sale_key IS NULL").drop("sale_key")
-    with Tasks(store.spark) as tasks:
-        numbered = tasks.submit(with_surrogate_keys, new, "sale_key", LINE_KEY, before.highest_key)
+    headers = facts.versioned_delta_orders(tables, versions, "customer_key", *ORDER_COLUMNS)
+    orders = with_order_keys(headers, dimensions)
+    journal = with_row_numbers(
+        facts.fact_journal(stored, lines, orders, products, precedence),
+        "next_key",
+        after=before.highest_key,
+    ).withColumn("sale_key", F.coalesce("sale_key", "next_key"))
+
+    def quarantine() -> None:
         rejects = facts.rejected_lines(lines, products, journal)
-        tasks.submit(_log_batches, store, facts.REJECTED_LINES, rejects, through)
-        report = _batch_report(between(batches, None, through), star["dim_customer"], journal, before)
-        _log_batches(store, MERGE_LOG, report, through)
-    rows = changed.where("sale_key IS NOT NULL").unionByName(numbered.result())
-    store.upsert(FACT_SALES, rows, ["sale_key"], through)
-
+        audit.log_batches(store, facts.REJECTED_LINES, rejects, through)
 
-def _cancel_batches(
-    store: Store, run: Run, deltas: Tables, batches: DataFrame, through: str
-) -> dict[str, DataFrame]:
-    """Record each decision, quarantine the cancelled batches whole, and return the other rows."""
-    decisions = batches.selectExpr(
-        "loaded_at",
-        "'order_details_delta' AS entity",
-        "'batch_admitted' AS check_name",
-        "line_rows AS total",
-        "negative_lines AS violations",
-    )
-    run.record(checks.graded(decisions, checks.on_any()))
-    cancelled = batches.where("NOT applied").select("loaded_at")
     with Tasks(store.spark) as tasks:
-        for name, rows in deltas.items():
-            held = rows.join(cancelled, "loaded_at", "left_semi")
-            tasks.submit(_log_batches, store, f"quarantine/{name}_cancelled", held, through)
-    return {name: rows.join(cancelled, "loaded_at", "left_anti") for name, rows in deltas.items()}
-
-
-def merge_integrity_results(store: Store) -> list[DataFrame]:
-    """Checks on a merged warehouse: fact keys, one current version each, and validity dates."""
-    star = store.layer("star")
-    to_customer = ForeignKey("fact_sales", "customer_key", "dim_customer", "customer_key")
-    row_checks = [checks.min_rows(), checks.not_null("customer_key"), checks.not_null("date_key")]
-    return [
-        checks.referential(star, [to_customer]),
-        checks.run_checks(star["fact_sales"], "fact_sales", row_checks),
-        history_results(CUSTOMER_HISTORY.faults(star["dim_customer"])),
-    ]
+        tasks.submit(quarantine)
+        report = audit.batch_report(between(batches, None, through), versions, journal, before)
+        audit.log_batches(store, audit.MERGE_LOG, report, through)
+    store.upsert(FACT_SALES, facts.changed_facts(journal, stored.columns), ["sale_key"], through)
 
 
 def update_warehouse(
@@ -211,7 +121,8 @@ def update_warehouse(
 ) -> DataFrame:
     """Merge the waiting batches: calendar, geography and customers first, and then the facts.
 
-    Returns the merge log. A batch that is already in changes nothing.
+    Returns the merge log. A batch that is already in changes nothing. A batch that turns up after
+    a later one was merged is not applied, and is recorded as a failed ``batch_in_order`` check.
 
     :param through: the last batch to take, as a timestamp in text; by default all are taken.
     :param cancel_on_negatives: cancel a batch whole if it has a negative price or quantity.
@@ -219,25 +130,28 @@ def update_warehouse(
     :param stop_before_facts: raise ``UpdateStopped`` between the two merges of the last batch,
         to rehearse a recovery.
     """
-    done = store.mark(FACT_SALES)
-    with logged_run(store, "update_warehouse") as run, Tasks(store.spark) as tasks:
+    done, contents = store.mark(FACT_SALES), batch_contents(tables)
+    with logged_run(store, "update_warehouse") as run:
+        if done:
+            run.record(audit.late_batch_results(store, between(contents, None, done)))
         applied = F.col("negative_lines") == 0 if cancel_on_negatives else F.lit(True)
-        waiting = between(batch_contents(tables), done, through)
-        batches = materialize(waiting.withColumn("applied", applied))
-        through = last_batch(batches)
+        waiting, seen = observed(
+            between(contents, done, through).withColumn("applied", applied),
+            last=F.max("loaded_at").cast("string"),
+        )
+        batches, through = materialize(waiting), seen.get["last"]
         if through is None:
-            return merge_log(store)
+            return audit.merge_log(store)
         run.record(availability_results(batches))
-        counts = {name: [checks.min_rows(0)] for name in ("dim_customer", "fact_sales")}
-        sizes = checks.run_suite(store.layer("star"), counts)
-        run.measure_columns(sizes.withColumnRenamed("total", "rows_before"), "rows_before")
-        before = tasks.submit(_fact_totals, store)
 
         deltas = {name: between(tables[name], done, through) for name in DELTA_BATCH}
-        if cancel_on_negatives:
-            deltas = _cancel_batches(store, run, deltas, batches, through)
-        pending = ChainMap(deltas, tables)
-        _merge_dimensions(store, pending, through)
+        with Tasks(store.spark) as tasks:
+            unmerged = (store.read(DIM_CUSTOMER), store.read(FACT_SALES))
+            before = tasks.submit(audit.record_totals_before, run, *unmerged)
+            if cancel_on_negatives:
+                deltas = _cancel_batches(store, run, tasks, deltas, batches, through)
+            pending = ChainMap(deltas, tables)
+            _merge_dimensions(store, tasks, pending, through)
         if stop_before_facts:
             earlier = last_batch(batches.where(F.col("loaded_at") < local_time(through)))
             if earlier:
@@ -245,18 +159,17 @@ def update_warehouse(
             raise UpdateStopped(f"Stopped before the facts of batch {through}.")
         _merge_facts(store, pending, batches, through, before.result(), precedence)
 
-        for results in merge_integrity_results(store):
-            run.record(results)
-        merged = between(merge_log(store), done).withColumn("entity", F.lit("star"))
-        run.measure_columns(merged, *_CHANGES, *_TOTALS)
-    return merge_log(store)
+        merged = between(audit.merge_log(store), done).withColumn("entity", F.lit("star"))
+        run.measure_columns(merged, *audit.CHANGES, *audit.TOTALS)
+        run.record(audit.integrity_results(store.layer("star")))
+    return audit.merge_log(store)
 
 
 def incremental_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the first batch's star schema, merge every delta batch, and report what each changed."""
+    """Load the first batch's star, merge every delta batch, and report what each one changed."""
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "update")
     build_star(store, tables)
-    log = update_warehouse(store, tables).select("loaded_at", *_CHANGES, *_TOTALS)
+    log = update_warehouse(store, tables).select("loaded_at", *audit.CHANGES, *audit.TOTALS)
     return as_doubles(log, "total_amount")
 
 
@@ -264,8 +177,8 @@ def cancel_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update under an all-or-nothing policy: a batch with a negative line leaves no trace."""
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "cancel-batches")
     build_star(store, tables, only=CORE_DIMENSIONS)
-    log = update_warehouse(store, tables, cancel_on_negatives=True)
-    return as_doubles(log.select("loaded_at", "negative_lines", "applied", *_TOTALS), "total_amount")
+    log = as_doubles(update_warehouse(store, tables, cancel_on_negatives=True), "total_amount")
+    return log.select("loaded_at", "negative_lines", "applied", *audit.TOTALS)
 
 
 def customer_totals(store: Store) -> DataFrame:

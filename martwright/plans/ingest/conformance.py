@@ -14,7 +14,7 @@ from martwright.operators import checks
 from martwright.operators.integrity import clear_dangling, is_rejected, judge_foreign_keys
 from martwright.operators.rows import literal_rows, lookup_table, union_all
 from martwright.plans.quality import rules
-from martwright.plans.sales import FOREIGN_KEYS, foreign_keys_of
+from martwright.plans.sales import FOREIGN_KEYS, UNIQUE_PARENTS, foreign_keys_of
 from martwright.runtime import Tasks
 from martwright.sources.schemas import FIRST_BATCH
 from martwright.sources.store import Store
@@ -57,8 +57,10 @@ def _promote(store: Store, name: str, source: DataFrame, parents: Iterable[Futur
     rows, cleared = source.distinct(), 0
     if name == "employees":
         rows = clear_dangling(rows, "reports_to", "employee_id")
+    unique = (*UNIQUE_PARENTS, "customers", "order_headers")
+    judged = judge_foreign_keys(rows, foreign_keys_of(name), store.layer("conformed"), unique)
     promoted, rejected = store.split(
-        judge_foreign_keys(rows, foreign_keys_of(name), store.layer("conformed")).drop("cascaded"),
+        judged.drop("cascaded"),
         is_rejected(),
         (f"conformed/{name}", source.columns),
         (f"quarantine/{name}_orphans", [*source.columns, "reasons"]),
@@ -121,7 +123,8 @@ def foreign_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables, rejects = ChainMap({}, source_tables(spark, data_dir)), []
     for name in ("products", "order_headers", "order_details"):
-        tables[name] = judge_foreign_keys(tables[name], foreign_keys_of(name), tables)
+        keys = foreign_keys_of(name)
+        tables[name] = judge_foreign_keys(tables[name], keys, tables, UNIQUE_PARENTS)
         columns = (F.lit(name).alias("entity"), *FIRST_BATCH[name].key, "reasons", "cascaded")
         rejects.append(tables[name].where(is_rejected()).select(*columns))
     listed = union_all(rejects).select("entity", "order_id", "product_id", "reasons", "cascaded")

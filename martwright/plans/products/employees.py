@@ -11,7 +11,7 @@ from martwright.operators.rows import as_doubles, flag_members, key_set
 from martwright.plans.incremental.customers import customer_versions
 from martwright.plans.incremental.facts import amount_change, source_journal, versioned_delta_orders
 from martwright.plans.products.publishing import Product
-from martwright.plans.sales import order_lines, orders
+from martwright.plans.sales import order_lines, order_totals, orders
 from martwright.plans.star.dimensions import employee_profiles
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
@@ -109,9 +109,10 @@ def employee_performance_after_merge(spark: SparkSession, data_dir: str) -> Data
     facts = order_lines(tables).join(headers, "order_id")
     sent = versioned_delta_orders(tables, customer_versions(tables), "version", "employee_id")
     applied = source_journal(tables, facts, sent).where("action != 'reject'")
-    changes = applied.withColumn("amount", amount_change()).select(*facts.columns)
+    first_batch = headers.join(order_totals(tables).select("order_id", "amount"), "order_id")
+    changes = applied.withColumn("amount", amount_change()).select(*first_batch.columns)
     totals = _quarterly_totals(
-        facts.unionByName(changes),
+        first_batch.unionByName(changes),
         "employee_id",
         customer_versions=["customer_id", "version"],
         distinct_customers=["customer_id"],

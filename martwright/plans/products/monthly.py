@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import key_date, year_and_month
-from martwright.operators.rows import as_doubles
+from martwright.operators.rows import as_doubles, distinct_rows
+from martwright.operators.upsert import added_totals
 from martwright.plans.incremental.facts import amount_change, delta_orders, source_journal
 from martwright.plans.products.publishing import Product
 from martwright.plans.sales import DESTINATION, order_lines, product_categories, standard_country
@@ -30,10 +31,14 @@ def _order_cells(headers: DataFrame, *also: str) -> DataFrame:
     return headers.select("order_id", *year_and_month("order_date"), country, *also)
 
 
+def _placed_orders(tables: Tables) -> DataFrame:
+    return distinct_rows(_order_cells(tables["order_headers"]).dropna())
+
+
 def with_cells(lines: DataFrame, tables: Tables) -> DataFrame:
-    """The lines, at rest or streaming, that fall into a cell of the product, with that cell."""
-    placed = _order_cells(tables["order_headers"]).dropna().distinct()
-    return lines.join(placed, "order_id").join(product_categories(tables), "product_id")
+    """The lines that fall into a cell of the product, with that cell."""
+    placed = lines.join(_placed_orders(tables), "order_id")
+    return placed.join(product_categories(tables), "product_id")
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
@@ -51,13 +56,6 @@ def monthly_sales_of_star(star: Tables) -> DataFrame:
     return monthly_sales(facts.join(products, "product_key").join(places, "geography_key"))
 
 
-def add_to_monthly_sales(store: Store, changes: DataFrame) -> None:
-    """Add per-cell changes of ``total_sales`` to the stored product, writing only those cells."""
-    affected = store.read(MONTHLY_SALES.table).join(changes, CELL, "left_semi")
-    parts = affected.unionByName(changes).withColumnRenamed("total_sales", "amount")
-    store.upsert(MONTHLY_SALES.table, monthly_sales(parts), CELL)
-
-
 def publish_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first batch's sales per month, product category and destination country."""
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "monthly-sales")
@@ -79,8 +77,9 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         applied = source_journal(tables, facts, orders).where("action != 'reject'")
         moved = applied.withColumn("amount", amount_change())
         changes = materialize(monthly_sales(moved.join(product_categories(tables), "product_id")))
-    before = store.read(MONTHLY_SALES.table).withColumnRenamed("total_sales", "sales_before")
-    add_to_monthly_sales(store, changes)
+    stored = store.read(MONTHLY_SALES.table)
+    store.upsert(MONTHLY_SALES.table, added_totals(stored, changes, CELL), CELL)
+    before = stored.withColumnRenamed("total_sales", "sales_before")
     movement = (
         F.when(F.col("sales_before").isNull(), "new")
         .when(F.col("sales_before") != F.col("total_sales"), "changed")
@@ -99,10 +98,12 @@ def sales_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = source_tables(spark, data_dir)
     with_and_without = F.explode(F.array("category_name", F.lit(None)))
     cells = (
-        with_cells(order_lines(tables), tables)
+        order_lines(tables)
+        .join(product_categories(tables), "product_id")
         .withColumn("category_name", with_and_without)
-        .groupBy("order_id", *CELL)
+        .groupBy("order_id", "category_name")
         .agg(F.sum("amount").alias("amount"))
+        .join(_placed_orders(tables), "order_id")
         .groupBy(*CELL)
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("orders"))
     )

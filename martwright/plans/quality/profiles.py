@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import year_and_quarter
 from martwright.mart import logged_run
 from martwright.operators import profiling
-from martwright.operators.rows import as_doubles, union_all
+from martwright.operators.rows import distinct_rows, union_all
 from martwright.plans.sales import LINE_KEY, MEASURES, order_lines, orders, product_categories
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
@@ -40,12 +40,11 @@ def entity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_line_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose price or quantity is far outside the quartiles of their product."""
-    measured = order_lines(source_tables(spark, data_dir)).unpivot(
-        LINE_KEY, ["unit_price", "quantity"], "measure", "value"
-    )
-    outliers = profiling.quartile_outliers(measured, ["product_id", "measure"])
-    shown = outliers.select(*LINE_KEY, "measure", "value", "q1", "q3", "side")
-    return as_doubles(shown, "value", "q1", "q3")
+    tables = source_tables(spark, data_dir)
+    group, measures = ["product_id"], ["unit_price", "quantity"]
+    fences = profiling.quartile_fences(order_lines(tables), group, measures)
+    outliers = profiling.outside_fences(tables["order_details"], fences, group, measures)
+    return distinct_rows(outliers.drop(*MEASURES))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

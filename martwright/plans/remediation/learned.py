@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import is_blank, strip_space
@@ -69,13 +69,16 @@ def predict_regions(store: Store, tables: Tables) -> DataFrame:
 
 def predict_freight(store: Store, tables: Tables) -> DataFrame:
     """Estimate every order's freight from its shipper, its destination and the size of its lines."""
-    log_units = F.log1p(F.greatest("units", F.lit(0)))
+
+    def log_size(column: str, steps: int) -> Column:
+        return F.round(F.log1p(F.greatest(column, F.lit(0))) * steps) / steps
+
     features = {
         "shipper": F.col("ship_via").cast("string"),
         "destination": F.lower(standard_country(strip_space("ship_country"))),
-        "size_class": F.floor(log_units * 2).cast("string"),
-        "log_units": log_units,
-        "log_lines": F.log1p(F.coalesce("lines", F.lit(0))),
+        "size_class": log_size("units", 2).cast("string"),
+        "log_units": log_size("units", 6),
+        "log_lines": log_size("lines", 2),
     }
     described = (
         orders(tables, "freight", "ship_via", "ship_country")
@@ -85,11 +88,12 @@ def predict_freight(store: Store, tables: Tables) -> DataFrame:
     )
     with logged_run(store, "learn_missing_freight") as run:
         examples = materialize(described.select("order_id", "known_freight", "split", *features))
-        training = examples.where("split = 'train'")
+        is_training = F.col("split") == "train"
         predicted = imputation.predict_by_factors(
-            examples, training, "known_freight", list(features), _FREIGHT_LIMITS
+            examples, is_training, "known_freight", list(features), _FREIGHT_LIMITS
         )
-        naive = training.agg(F.percentile_approx("known_freight", 0.5)).first()[0]
+        median = F.percentile_approx("known_freight", 0.5)
+        naive = examples.where(is_training).agg(median).first()[0]
         scores = (
             predicted.where("split = 'test'")
             .withColumn("naive", F.lit(naive).cast("double"))

@@ -45,6 +45,9 @@ FOREIGN_KEYS = (
     ForeignKey("employee_territories", "territory_id", "territory", "territory_id"),
 )
 
+# The parents whose sources never repeat a key.
+UNIQUE_PARENTS = ("category", "shipper", "sales_region", "suppliers", "employees", "products")
+
 # A new company name alone opens no version.
 CUSTOMER_HISTORY = History(
     key="customer_id",

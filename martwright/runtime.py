@@ -57,7 +57,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, as Parquet in the shared folder, and read it back.
 
     The copy survives the loss of executors, can be read column by column, and gives Spark a
-    measured size on which to choose between a broadcast and a shuffle.
+    measured size on which to choose between a broadcast and a shuffle. Like a checkpoint, it stays
+    in the folder until the cluster's housekeeping removes it.
     """
     path = fresh_folder(df.sparkSession, "step")
     df.write.parquet(path)

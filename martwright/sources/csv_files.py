@@ -22,10 +22,11 @@ from martwright.sources.schemas import HEADER_OVERRIDES, Entity
 # Fields that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "None")
 
-# All repetition is possessive: it never backtracks and needs no stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf'(?!\r?\n|\z)(?:[^"\r\n]++(?=\r?\n|\z)|{_FIELD}(?:,{_FIELD})*+)'
+# Groups repeat possessively, which needs no stack however long a field is. A quote opens quoted
+# text only at the start of a field; anywhere else, or if it is never closed, it is plain text.
+_QUOTED = r'(?:"[^"]*")++'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*"
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?)?"
 _VALUE_PATTERNS = {
@@ -56,7 +57,8 @@ def split_fields(record: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf'\A"{_INSIDE_QUOTES}"\z'), inner).otherwise(field)
+        is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+        return F.when(is_quoted, inner).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     plain = F.split(record, ",")

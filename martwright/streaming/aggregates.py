@@ -1,7 +1,9 @@
-"""Streaming aggregates. They have no watermark, so no row is dropped for being late."""
+"""Additive aggregates that are kept current from a stream. A late row counts in its own group."""
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,29 +11,60 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.money import line_amount
 from martwright.functions.text import is_blank
 from martwright.operators.integrity import is_rejected, judge_foreign_keys
-from martwright.operators.rows import as_doubles
+from martwright.operators.rows import as_doubles, key_set
+from martwright.operators.upsert import added_totals
 from martwright.plans.products.monthly import CELL, with_cells
-from martwright.plans.sales import LINE_KEY, foreign_keys_of
+from martwright.plans.sales import LINE_KEY, UNIQUE_PARENTS, foreign_keys_of
+from martwright.sources.schemas import ORDER_DETAILS
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_stream, source_tables
-from martwright.streaming.sinks import LARGE_STATE, keep_current
+from martwright.streaming.sinks import create_empty, is_due, start_stream
 
 MONTHLY_SALES = "live/monthly_sales"
+COUNTED_LINES = "live/counted_lines"
 DAILY_QUALITY = "mart/daily_order_quality"
 
 MISSING_POSTAL_CODES_FAIL_PCT = 10
 
+_MONTHLY_SCHEMA = (
+    "year int, month int, category_name string, country string, "
+    "line_count bigint, total_sales decimal(38,6)"
+)
+_DAILY_SCHEMA = (
+    "load_day date, total bigint, missing_postal_codes bigint, early_shipments bigint, "
+    "broken_references bigint, status string"
+)
+
 
 def maintain_monthly_sales(
     store: Store, tables: Tables, lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep monthly sales by category and country current. A line delivered again counts once."""
-    totals = (
-        with_cells(lines.dropDuplicates(LINE_KEY), tables)
-        .groupBy(*CELL)
-        .agg(F.count("*").alias("line_count"), F.sum(line_amount()).alias("total_sales"))
-    )
-    return keep_current(store, MONTHLY_SALES, totals, CELL, interval, LARGE_STATE)
+    """Keep monthly sales by category and country current. A line delivered again counts once.
+
+    The lines seen so far and the orders are only scanned for the micro-batch's keys, not shuffled.
+    """
+
+    def take_in(arrived: DataFrame, epoch: int) -> None:
+        if is_due(store, COUNTED_LINES, epoch):
+            unseen = arrived.distinct()
+            if store.exists(COUNTED_LINES):
+                repeats = store.read(COUNTED_LINES).join(unseen, LINE_KEY, "left_semi")
+                unseen = unseen.join(repeats, LINE_KEY, "left_anti")
+            store.append(COUNTED_LINES, unseen.withColumn("epoch", F.lit(epoch)), epoch)
+        if is_due(store, MONTHLY_SALES, epoch):
+            new = store.read(COUNTED_LINES).where(F.col("epoch") == epoch)
+            named = tables["order_headers"].join(key_set(new, "order_id"), "order_id", "left_semi")
+            additions = (
+                with_cells(new, ChainMap({"order_headers": named}, tables))
+                .groupBy(*CELL)
+                .agg(F.count("*").alias("line_count"), F.sum(line_amount()).alias("total_sales"))
+            )
+            totals = added_totals(store.read(MONTHLY_SALES), additions, CELL)
+            store.upsert(MONTHLY_SALES, totals, CELL, epoch)
+
+    create_empty(store, MONTHLY_SALES, _MONTHLY_SCHEMA)
+    typed = lines.select(*ORDER_DETAILS.columns)
+    return start_stream(store, "monthly_sales", typed, take_in, interval)
 
 
 def monitor_order_quality(
@@ -45,17 +78,31 @@ def monitor_order_quality(
         .when(F.col("missing_postal_codes") > 0, "WARNING")
         .otherwise("PASS")
     )
-    days = (
-        judge_foreign_keys(headers, foreign_keys, tables)
-        .groupBy(F.col("loaded_at").cast("date").alias("load_day"))
-        .agg(
-            F.count("*").alias("total"),
-            F.count_if(is_blank("ship_postal_code")).alias("missing_postal_codes"),
-            F.count_if(F.expr("shipped_date < order_date")).alias("early_shipments"),
-            F.count_if(is_rejected()).alias("broken_references"),
+
+    def take_in(arrived: DataFrame, epoch: int) -> None:
+        if not is_due(store, DAILY_QUALITY, epoch):
+            return
+        additions = (
+            judge_foreign_keys(arrived, foreign_keys, tables, UNIQUE_PARENTS)
+            .groupBy("load_day")
+            .agg(
+                F.count("*").alias("total"),
+                F.count_if("lacks_code").alias("missing_postal_codes"),
+                F.count_if("is_early").alias("early_shipments"),
+                F.count_if(is_rejected()).alias("broken_references"),
+            )
         )
+        days = added_totals(store.read(DAILY_QUALITY), additions, ["load_day"])
+        store.upsert(DAILY_QUALITY, days.withColumn("status", status), ["load_day"], epoch)
+
+    create_empty(store, DAILY_QUALITY, _DAILY_SCHEMA)
+    flags = headers.select(
+        F.col("loaded_at").cast("date").alias("load_day"),
+        is_blank("ship_postal_code").alias("lacks_code"),
+        F.expr("shipped_date < order_date AS is_early"),
+        *(key.column for key in foreign_keys),
     )
-    return keep_current(store, DAILY_QUALITY, days.withColumn("status", status), ["load_day"], interval)
+    return start_stream(store, "order_quality", flags, take_in, interval)
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

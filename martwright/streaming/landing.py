@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import line_amount, sum_or_zero
 from martwright.operators.rows import union_all
-from martwright.runtime import for_each, materialize
+from martwright.runtime import for_each
 from martwright.sources import csv_files
 from martwright.sources.schemas import ORDER_DETAILS
 from martwright.sources.store import Store
@@ -19,51 +19,55 @@ STAGED_LINES = "staging/streamed_order_details"
 REJECTS = "quarantine/streamed_order_details"
 FILE_LOG = "landing/streamed_files"
 
-
-def _file_log(files: DataFrame, records: DataFrame) -> DataFrame:
-    is_good = F.expr("record_no IS NOT NULL AND reason IS NULL")
-    return (
-        union_all([files.select("file_id", "refusal"), records])
-        .groupBy("file_id")
-        .agg(
-            (F.count("refusal") > 0).alias("refused"),
-            F.count_if(is_good).alias("accepted"),
-            F.count("reason").alias("rejected"),
-            sum_or_zero(F.when(is_good, line_amount())).cast("double").alias("amount"),
-        )
-    )
+_FILE_LOG_SCHEMA = (
+    "file_id bigint, refused boolean, accepted bigint, rejected bigint, amount double"
+)
+_IS_GOOD = "record_no IS NOT NULL AND reason IS NULL"
 
 
-def _parse(files: DataFrame) -> dict[str, DataFrame]:
-    """Each file's verdict and its typed records. Only rejected records keep their text."""
+def _parse(files: DataFrame) -> DataFrame:
+    """A row per file and a row per typed record. Only rejected records keep their text."""
     opened = csv_files.open_files(files, [ORDER_DETAILS])
     typed = csv_files.typed_records(csv_files.file_records(opened), ORDER_DETAILS)
     text = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
-    return {
-        "files": opened.select("file_id", "refusal"),
-        "records": typed.select("file_id", "record_no", *ORDER_DETAILS.columns, "reason", text),
-    }
+    return union_all(
+        [
+            typed.select("file_id", "record_no", *ORDER_DETAILS.columns, "reason", text),
+            opened.selectExpr("file_id", "refusal AS reason"),
+        ]
+    )
+
+
+def _file_log(parsed: DataFrame) -> DataFrame:
+    return parsed.groupBy("file_id").agg(
+        F.expr("bool_or(record_no IS NULL AND reason IS NOT NULL) AS refused"),
+        F.expr(f"count_if({_IS_GOOD}) AS accepted"),
+        F.expr("count(record_no, reason) AS rejected"),
+        sum_or_zero(F.when(F.expr(_IS_GOOD), line_amount())).cast("double").alias("amount"),
+    )
 
 
-def ingest_order_lines(store: Store, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+def ingest_order_lines(
+    store: Store, files: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Append the good records of each arriving order-line file, and quarantine the rest."""
 
     def take_in(arrived: DataFrame, epoch: int) -> None:
-        parts = _parse(arrived)
-        parsed = for_each(store.spark, parts, lambda name: materialize(parts[name]))
-        records = parsed["records"]
-        refused = parsed["files"].withColumnRenamed("refusal", "reason")
-        bad = union_all([records.drop(*ORDER_DETAILS.columns), refused])
+        parsed = _parse(arrived).persist()
         additions = {
-            STAGED_LINES: records.where("reason IS NULL").drop("reason", "record"),
-            REJECTS: bad.where("reason IS NOT NULL"),
-            FILE_LOG: _file_log(**parsed),
+            STAGED_LINES: parsed.where(_IS_GOOD).drop("reason", "record"),
+            REJECTS: parsed.where("reason IS NOT NULL").drop(*ORDER_DETAILS.columns),
+            FILE_LOG: _file_log(parsed),
         }
         due = [table for table in additions if is_due(store, table, epoch)]
-        for_each(store.spark, due, lambda table: store.append(table, additions[table], epoch))
+        try:
+            for_each(store.spark, due, lambda table: store.append(table, additions[table], epoch))
+        finally:
+            parsed.unpersist()
 
-    create_empty(store, FILE_LOG, _file_log(**_parse(files)))
-    return start_stream(store, "order_line_files", files, take_in, interval)
+    create_empty(store, FILE_LOG, _FILE_LOG_SCHEMA)
+    wanted = files.where(F.col("file_name") == ORDER_DETAILS.file_name)
+    return start_stream(store, "order_line_files", wanted, take_in, interval)
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import seconds_between
 from martwright.operators.as_of import with_nearest_events
-from martwright.operators.rows import latest, union_all
+from martwright.operators.rows import key_set, latest, union_all
 from martwright.runtime import for_each
 from martwright.sources.store import Store
 from martwright.sources.tables import source_stream
@@ -19,6 +19,10 @@ LINES = "live/arrived_lines"
 HEADERS = "live/arrived_headers"
 MAX_GAP_HOURS = 240
 
+_MATCH_SCHEMA = (
+    "row_id bigint, order_id bigint, product_id bigint, header_row_id bigint, "
+    "customer_id string, order_date date, timing string"
+)
 _LOGGED = {
     LINES: ("row_id", "loaded_at", "order_id", "product_id"),
     HEADERS: ("row_id", "loaded_at", "order_id", "customer_id", "order_date"),
@@ -71,12 +75,12 @@ def match_lines_to_headers(
         due = [log for log in _LOGGED if is_due(store, log, epoch)]
         for_each(store.spark, due, lambda log: store.append(log, part(log), epoch))
         if is_due(store, MATCHES, epoch):
-            touched = arrived.select("order_id").distinct()
+            touched = key_set(arrived, "order_id")
             logged = {log: store.read(log).join(touched, "order_id", "left_semi") for log in _LOGGED}
             open_lines = logged[LINES].unionByName(part(LINES).where("order_id IS NULL"))
             store.upsert(MATCHES, nearest_headers(open_lines, logged[HEADERS]), ["row_id"], epoch)
 
-    create_empty(store, MATCHES, nearest_headers(streams[LINES], streams[HEADERS]))
+    create_empty(store, MATCHES, _MATCH_SCHEMA)
     both = union_all(rows.withColumn("log", F.lit(log)) for log, rows in streams.items())
     return start_stream(store, "late_lines", both, take_in, interval)
 

@@ -3,27 +3,22 @@
 Spark may hand a micro-batch over again after a failure. Every table is therefore committed with the
 micro-batch's number as its mark, and a write whose number is already there is skipped. A stream's
 checkpoint lives in its store, so the two cannot get out of step.
+
+No row may be dropped for being late, so no watermark could ever release state. What a stream has to
+remember is kept in tables instead of Spark's state store. That also leaves adaptive execution on,
+which splits the hot keys of a micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.rows import literal_rows
 from martwright.sources.store import Store
 
-# Keeps state on disk, for streams that have to remember more than fits the heap.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def is_due(store: Store, table: str, epoch: int) -> bool:
     """Whether the table has yet to take in micro-batch number ``epoch``."""
@@ -31,68 +26,28 @@ def is_due(store: Store, table: str, epoch: int) -> bool:
     return mark is None or mark < epoch
 
 
-def create_empty(store: Store, table: str, like: DataFrame) -> None:
+def create_empty(store: Store, table: str, schema: str) -> None:
     """Create the table without rows unless it exists, so that it can be read before any arrive."""
     if not store.exists(table):
-        schema = ", ".join(f"{name} {kind}" for name, kind in like.dtypes)
         store.replace(table, literal_rows(store.spark, [], schema))
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def start_stream(
     store: Store,
     name: str,
     stream: DataFrame,
     take_in: Callable[[DataFrame, int], None],
     interval: str | None = None,
-    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Feed each micro-batch to ``take_in``, going on from where the stream ``name`` last stopped.
 
     With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it takes what
-    has arrived and ends. ``settings`` apply to this stream only.
+    has arrived and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(take_in)
+    return (
+        stream.writeStream.foreachBatch(take_in)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
+        .start()
     )
-    with _session_settings(stream.sparkSession, settings or {}):
-        return writer.start()
-
-
-def keep_current(
-    store: Store,
-    table: str,
-    aggregate: DataFrame,
-    key: Sequence[str],
-    interval: str | None = None,
-    settings: Mapping[str, str] | None = None,
-) -> StreamingQuery:
-    """Upsert the groups that each micro-batch changes in a streaming aggregate into ``table``."""
-
-    def take_in(changed: DataFrame, epoch: int) -> None:
-        if is_due(store, table, epoch):
-            store.upsert(table, changed, key, epoch)
-        else:
-            # The aggregation saves its state only if its output is consumed.
-            changed.write.format("noop").mode("append").save()
-
-    create_empty(store, table, aggregate)
-    return start_stream(store, table, aggregate, take_in, interval, settings)
