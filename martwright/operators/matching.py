@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 _ANCHOR_LENGTH = 4
 
 
-def containing_pairs(haystacks: DataFrame, haystack: str, needles: DataFrame, needle: str) -> DataFrame:
+def containing_pairs(
+    haystacks: DataFrame, haystack: str, needles: DataFrame, needle: str, min_length: int = 1
+) -> DataFrame:
     """Join the rows where column ``haystack`` contains column ``needle``, ignoring case.
 
-    Null and empty text match nothing. The frames must not share a column name.
+    Null text and needles shorter than ``min_length`` match nothing; a higher minimum keeps ``US``
+    out of ``AUSTRALIA``. The frames must not share a column name.
     """
     outer, inner = F.col("_haystack"), F.col("_needle")
     pieces = [
@@ -25,8 +28,10 @@ def containing_pairs(haystacks: DataFrame, haystack: str, needles: DataFrame, ne
     indexed = haystacks.withColumn("_haystack", F.upper(haystack)).withColumn(
         "_anchor", F.explode(F.array_distinct(F.concat(*pieces)))
     )
-    anchored = needles.withColumn("_needle", F.upper(needle)).withColumn(
-        "_anchor", F.substring(inner, 1, _ANCHOR_LENGTH)
+    anchored = (
+        needles.where(F.length(needle) >= min_length)
+        .withColumn("_needle", F.upper(needle))
+        .withColumn("_anchor", F.substring(inner, 1, _ANCHOR_LENGTH))
     )
     matches = anchored.join(indexed, "_anchor").where(outer.contains(inner))
     return matches.select(*haystacks.columns, *needles.columns)

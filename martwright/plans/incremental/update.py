@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
 from martwright.functions.money import sum_or_zero
-from martwright.mart import Run, logged_run
+from martwright.mart import INDICATORS, Run, logged_run
 from martwright.operators import checks
 from martwright.operators.keys import with_row_numbers
 from martwright.operators.rows import as_doubles
@@ -181,6 +181,15 @@ def cancel_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("loaded_at", "negative_lines", "applied", *audit.TOTALS)
 
 
+def check_merge_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the checks after a merge of all batches find in the fact keys and in the history."""
+    tables, store = source_tables(spark, data_dir), Store.fresh(spark, "merge-integrity")
+    build_star(store, tables, only=CORE_DIMENSIONS)
+    update_warehouse(store, tables)
+    results = store.read(INDICATORS).where(F.col("entity").isin("fact_sales", "dim_customer"))
+    return results.select(*checks.IDENTITY, "total", "violations", "status", "severity")
+
+
 def customer_totals(store: Store) -> DataFrame:
     """Per stored customer: the versions, and the facts that point at any of them."""
     sales = (

@@ -16,11 +16,15 @@ from martwright.operators.rows import literal_rows, lookup_table, union_all
 from martwright.plans.quality import rules
 from martwright.plans.sales import FOREIGN_KEYS, UNIQUE_PARENTS, foreign_keys_of
 from martwright.runtime import Tasks
-from martwright.sources.schemas import FIRST_BATCH
+from martwright.sources.schemas import DELTA_BATCH, FIRST_BATCH
 from martwright.sources.store import Store
 from martwright.sources.tables import LazyTables, MissingTable, Tables, source_tables
 
 
+class RowsRejected(Exception):
+    """A strict run met broken foreign keys; the rows are in the quarantine."""
+
+
 def census(spark: SparkSession, tables: Tables, names: Iterable[str]) -> DataFrame:
     """The row count of each named table as a check result: missing fails, and empty warns."""
     expected, rows = [], []
@@ -72,11 +76,12 @@ def _promote(store: Store, name: str, source: DataFrame, parents: Iterable[Futur
     return {"entity": name, "promoted": promoted.rows, "rejected": rejected.rows, "cleared": cleared}
 
 
-def conform(store: Store, tables: Tables) -> DataFrame:
+def conform(store: Store, tables: Tables, strict: bool = False) -> DataFrame:
     """Replace the twelve conformed tables, parents first, so that a rejection cascades.
 
     A manager link that names no employee is cleared, and its employee kept. Returns the counts of
-    each entity. A missing source table is recorded and then raises ``MissingTable``.
+    each entity. A missing source table is recorded and then raises ``MissingTable``. With
+    ``strict``, an entity that fails raises ``RowsRejected`` once everything is written.
     """
     with logged_run(store, "conform_ingestion_layer") as run:
         identities = LazyTables(
@@ -103,14 +108,28 @@ def conform(store: Store, tables: Tables) -> DataFrame:
         )
         run.record(checks.graded(unaccounted, checks.on_any()))
         run.measure_columns(report, "source_rows", "promoted", "rejected", "cleared")
-    status = (
-        F.when(F.col("source_rows") == 0, "WARNING")
-        .when(F.expr("rejected > 0 AND entity != 'employee_territories'"), "FAIL")
-        .otherwise("PASS")
-    )
+        fails = F.expr("rejected > 0 AND entity != 'employee_territories'")
+        if strict and not report.where(fails).isEmpty():
+            raise RowsRejected(f"See the quarantine in {store.root}.")
+    status = F.when(F.col("source_rows") == 0, "WARNING").when(fails, "FAIL").otherwise("PASS")
     return report.withColumn("status", status)
 
 
+def check_layer_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every expected source entity. A missing one fails, and an empty one warns."""
+    counted = census(spark, source_tables(spark, data_dir), [*FIRST_BATCH, *DELTA_BATCH])
+    return counted.selectExpr("entity", "total AS row_count", "status", "severity")
+
+
+def clean_self_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's manager link as conformed, and whether it was cleared for naming nobody."""
+    employees = source_tables(spark, data_dir)["employees"]
+    links = employees.selectExpr("employee_id", "reports_to", "reports_to AS as_sent")
+    return clear_dangling(links, "reports_to", "employee_id").selectExpr(
+        "employee_id", "reports_to", "reports_to IS DISTINCT FROM as_sent AS cleared"
+    )
+
+
 def conform_ingestion_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity of the first batch: the rows promoted to the conformed layer and those rejected."""
     return conform(Store.fresh(spark, "conform"), source_tables(spark, data_dir))

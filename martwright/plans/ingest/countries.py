@@ -82,6 +82,14 @@ def link_country_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_countries(Store.fresh(spark, "link-countries"), source_tables(spark, data_dir))
 
 
+def count_unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct names the statistics lack, per table and overall, around the recoding."""
+    results = unmatched_results(country_links(source_tables(spark, data_dir)))
+    return results.selectExpr(
+        "entity AS table_name", "check_name", "total AS names", "violations AS unmatched", "status"
+    )
+
+
 def suggest_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each spelling that the statistics lack, the nearest known name within two edits.
 

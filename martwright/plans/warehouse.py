@@ -17,6 +17,8 @@ from martwright.functions.dates import local_time
 from martwright.mart import MART_TABLES, logged_run
 from martwright.operators.repairs import was_repaired, without_traces
 from martwright.operators.rows import as_doubles, literal_rows
+from martwright.plans.incremental.audit import merge_log
+from martwright.plans.incremental.batches import is_behind
 from martwright.plans.incremental.update import update_warehouse
 from martwright.plans.ingest.conformance import conform
 from martwright.plans.ingest.countries import link_countries
@@ -28,7 +30,7 @@ from martwright.plans.products.monthly import MONTHLY_SALES, monthly_sales_of_st
 from martwright.plans.remediation.run import DELTA_ISSUES, FIRST_BATCH_ISSUES, remediate
 from martwright.plans.sales import FIRST_LOAD_DATE
 from martwright.plans.star.gate import GateClosed
-from martwright.plans.star.load import DIM_CUSTOMER, load_star
+from martwright.plans.star.load import DIM_CUSTOMER, FACT_SALES, load_star
 from martwright.runtime import Tasks, for_each, materialize
 from martwright.sources.schemas import DELTA_BATCH
 from martwright.sources.store import Store
@@ -46,6 +48,29 @@ STAGES = (
     "export",
 )
 
+# Files have no order, so of several delta lines for one fact the greatest values win.
+_GREATEST_LINE = ("quantity", "unit_price", "discount", "row_id")
+
+
+def publish_products(store: Store) -> None:
+    """Publish the three data products from the stored star schema, and catalog the mart."""
+    star = store.layer("star")
+    with Tasks(store.spark) as tasks:
+        for product, compute in (
+            (MONTHLY_SALES, lambda: monthly_sales_of_star(star)),
+            (EMPLOYEE_PERFORMANCE, lambda: employee_performance_of_star(star)),
+            (SHIPPER_LOGISTICS, lambda: shipper_logistics_of_star(star)),
+        ):
+            tasks.submit(product.publish, store, compute)
+        with logged_run(store, "catalog_mart") as run:
+            run.register(MART_TABLES)
+
+
+def export_products(store: Store) -> None:
+    """Write the dashboards' CSV extracts from the stored tables of the same names."""
+    tables = ChainMap(*map(store.layer, ("products", "star", "mart")))
+    export_extracts(store, lambda name: tables[name])
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -78,58 +103,50 @@ class Warehouse:
 
     def repair_first_batch(self) -> DataFrame:
         """Fill missing values before the star is built, so that the repairs reach it."""
-        return remediate(self.store, self._latest_of("linked", "conformed"), FIRST_BATCH_ISSUES)
+        return remediate(self.store, self._tables("linked", "conformed"), FIRST_BATCH_ISSUES)
 
     def load_star(self) -> DataFrame:
         """Gate the repaired first batch and build the star schema from it."""
-        return load_star(self.store, self._latest_of("repaired", "conformed"), self.load_date)
+        return load_star(self.store, self._tables("repaired", "conformed"), self.load_date)
 
     def stage_delta(self) -> DataFrame:
         """Load the delta's files into typed staging tables."""
         return load_delta_batch(self.store, self.files)
 
     def merge_delta(self) -> DataFrame:
-        """Repair the staged delta and merge it, as one batch dated by its last file.
-
-        Files have no order, so of several lines for one fact the greatest values win.
-        """
-        delta = ChainMap(self._staged_delta(), self._latest_of("star", "repaired"))
+        """Repair and merge the staged delta, as one batch dated by its last file, if it is new."""
+        last_arrival = F.max("received_at").cast("string")
+        loaded_at = self.store.read("landing/delta_files").agg(last_arrival).first()[0]
+        if not is_behind(self.store, FACT_SALES, loaded_at):
+            return merge_log(self.store)
+        delta = ChainMap(self._staged_delta(loaded_at), self._tables("star", "repaired"))
         remediate(self.store, delta, DELTA_ISSUES)
         repaired = self.store.layer("repaired")
         touched = repaired["dim_customer"].where(was_repaired("region") | was_repaired("valid_to"))
         self.store.upsert(DIM_CUSTOMER, without_traces(touched), ["customer_key"])
-        precedence = ("quantity", "unit_price", "discount", "row_id")
-        return update_warehouse(self.store, ChainMap(repaired, delta), precedence=precedence)
+        return update_warehouse(self.store, ChainMap(repaired, delta), precedence=_GREATEST_LINE)
 
     def publish(self) -> None:
-        """Publish the three data products from the star schema, and catalog the mart."""
-        star = self.store.layer("star")
-        with Tasks(self.store.spark) as tasks, logged_run(self.store, "catalog_mart") as run:
-            for product, compute in (
-                (MONTHLY_SALES, lambda: monthly_sales_of_star(star)),
-                (EMPLOYEE_PERFORMANCE, lambda: employee_performance_of_star(star)),
-                (SHIPPER_LOGISTICS, lambda: shipper_logistics_of_star(star)),
-            ):
-                tasks.submit(product.publish, self.store, compute)
-            run.register(MART_TABLES)
+        """Publish the three data products."""
+        publish_products(self.store)
 
     def export(self) -> None:
         """Write the dashboards' CSV extracts."""
-        export_extracts(self.store, self._latest_of("products", "star", "mart").__getitem__)
+        export_products(self.store)
 
-    def _latest_of(self, *layers: str) -> Tables:
+    def _tables(self, *layers: str) -> Tables:
         """Each table from the first of the layers that has it, and the region map."""
-        region_map = {"country_region": self.country_regions}
-        return ChainMap(region_map, *map(self.store.layer, layers))
-
-    def _staged_delta(self) -> dict[str, DataFrame]:
-        """The staged delta tables with a batch time and row ids, as the merge expects them."""
-        received = self.store.read("landing/delta_files").agg(F.max("received_at")).first()[0]
-        stamps = (F.monotonically_increasing_id().alias("row_id"), local_time(received).alias("loaded_at"))
-        staged = self.store.layer("staging")
-        return for_each(
-            self.store.spark, DELTA_BATCH, lambda name: materialize(staged[name].select(*stamps, "*"))
-        )
+        return ChainMap({"country_region": self.country_regions}, *map(self.store.layer, layers))
+
+    def _staged_delta(self, loaded_at: str) -> dict[str, DataFrame]:
+        """The staged delta tables with row ids and a batch time, as the merge expects them."""
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        batch = local_time(loaded_at).alias("loaded_at")
+
+        def stamp(name: str) -> DataFrame:
+            return materialize(self.store.read(f"staging/{name}").select(row_id, batch, "*"))
+
+        return for_each(self.store.spark, DELTA_BATCH, stamp)
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,16 @@ from __future__ import annotations
 import csv
 import io
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.rows import literal_rows
 from martwright.sources.schemas import DELTA_BATCH, FIRST_BATCH, PLACE, SHIP_TO, SOURCE_SCHEMAS
 
 _ARROW_TYPES = {
@@ -51,6 +53,12 @@ BATCHES = [
 ]
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Tuples as a small frame. The schema's columns are separated by a comma and a space."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    return literal_rows(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows of a source table; columns that a row does not name are null."""
     fields = (column.split() for column in SOURCE_SCHEMAS[name].split(", "))
