@@ -300,9 +300,8 @@ def run_sampled_suite(
         return tables[entity].selectExpr(f"inline(array({cells}))")
 
     seen = union_all(map(sightings, suite))
-    every_check = literal_rows(
-        seen.sparkSession, ({"_position": at} for at in range(len(targets))), "_position int"
-    )
+    positions = seen.sparkSession.range(len(targets), numPartitions=1)
+    every_check = positions.selectExpr("int(id) AS _position")
     counts = (
         union_all([seen, every_check])
         .groupBy("_position", "sample")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,11 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+def copy_of(store: Store, folder: Path) -> Store:
+    """An independent copy of a store, inside ``folder``."""
+    return Store(store.spark, str(shutil.copytree(store.root, folder / "copy")))
+
+
 class Crash(Exception):
     """A failure that a test brings about."""
 

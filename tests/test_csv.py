@@ -17,7 +17,7 @@ from tests.support.compare import assert_rows
 from tests.support.datasets import arrow_table, frame, landing_rows
 
 TEXT_PAIRS = Entity("pairs", "t.csv", {"a": "string", "b": "string"})
-AWKWARD_TEXT = st.text(alphabet='a ,;"\\\r\n\t#é🍋\x00\x85 ', max_size=6)
+AWKWARD_TEXT = st.text(alphabet='a ,;"\\\r\n\t#é🍋\x00\x85\N{LINE SEPARATOR}', max_size=6)
 FEW_LARGE_EXAMPLES = settings(max_examples=4, deadline=None, derandomize=True, database=None)
 
 
@@ -39,7 +39,7 @@ def test_any_text_survives_a_standard_csv_writer(spark, rows):
 
 
 def test_any_text_survives_an_extract(spark, store):
-    pieces = ["", "a", " ", ";", ",", '"', "\\", "\r", "\n", "\t", "#", "🍋", "﻿", "NULL"]
+    pieces = ["", "a", " ", ";", ",", '"', "\\", "\r", "\n", "\t", "#", "🍋", "\N{BYTE ORDER MARK}", "NULL"]
     texts = [first + second + third for first in pieces for second in pieces for third in pieces]
     rows = [(number, text, text) for number, text in enumerate([None, *texts])]
     export_csv(store, "extract", frame(spark, "id int, a string, b string", rows), ";")

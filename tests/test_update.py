@@ -1,6 +1,5 @@
 """Updating a stored star: one pass equals batch after batch, whatever happens in between."""
 
-import shutil
 from datetime import timedelta
 
 import pytest
@@ -18,7 +17,7 @@ from martwright.sources.store import Store
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
 from tests.support.datasets import BATCHES, read_table
-from tests.support.sessions import Crash, CrashingStore
+from tests.support.sessions import Crash, CrashingStore, copy_of
 
 MERGED_TABLES = (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, FACT_SALES, REJECTED_LINES, MERGE_LOG)
 
@@ -33,7 +32,7 @@ def copy_of_star(spark, tables, tmp_path_factory):
     """Makes stores that hold the first batch's star schema."""
     original = Store(spark, str(tmp_path_factory.mktemp("star")))
     build_star(original, tables)
-    return lambda: Store(spark, shutil.copytree(original.root, tmp_path_factory.mktemp("c") / "s"))
+    return lambda: copy_of(original, tmp_path_factory.mktemp("star"))
 
 
 @pytest.fixture(scope="module")
