@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,8 @@ _COLUMNS = {
     },
 }
 
+_unfinished_runs: ContextVar[Tasks | None] = ContextVar("unfinished_runs", default=None)
+
 
 def now() -> Column:
     """The present moment as a literal, so that a retried task writes the same time."""
@@ -111,6 +115,10 @@ class Run:
         self._store = store
         self._tasks = tasks
 
+    def meanwhile(self, bookkeeping: Callable[..., Any], *args: Any) -> Future:
+        """Do work that the job's result does not depend on, such as planning its checks."""
+        return self._tasks.submit(bookkeeping, *args)
+
     def record(self, results: DataFrame) -> Future[DataFrame]:
         """Append check results to the indicator log; the future gives the stored rows."""
 
@@ -161,11 +169,7 @@ class Run:
 
 
 @contextmanager
-def logged_run(store: Store, process: str) -> Iterator[Run]:
-    """Log a run's start and end. Its end is written only after everything that it recorded.
-
-    A run that is interrupted, and not failed by an ordinary exception, stays in progress.
-    """
+def _run_from_start_to_end(store: Store, process: str) -> Iterator[Run]:
     tasks = Tasks(store.spark)
     run = Run(store, process, tasks)
 
@@ -181,3 +185,26 @@ def logged_run(store: Store, process: str) -> Iterator[Run]:
         end("FAILED", f"{type(error).__name__}: {error}")
         raise
     end(run.outcome or ("SUCCESS_WITH_WARNINGS" if run.has_findings else "SUCCESS"))
+
+
+@contextmanager
+def logged_run(store: Store, process: str) -> Iterator[Run]:
+    """Log a run's start and end. Its end is written only after everything that it recorded.
+
+    A run that is interrupted, and not failed by an ordinary exception, stays in progress.
+    """
+    with ExitStack() as ending:
+        yield ending.enter_context(_run_from_start_to_end(store, process))
+        if background := _unfinished_runs.get():
+            background.submit(ending.pop_all().close)
+
+
+@contextmanager
+def overlapping_runs(store: Store) -> Iterator[None]:
+    """Let each job in the block start while the one before still writes its checks and its end."""
+    with Tasks(store.spark) as background:
+        token = _unfinished_runs.set(background)
+        try:
+            yield
+        finally:
+            _unfinished_runs.reset(token)

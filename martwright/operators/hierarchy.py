@@ -25,7 +25,7 @@ _STRETCH = ("top", "has_parent", "depth", "least", "ahead")
 
 
 def _climb_pass(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """Lengthen every stretch, and hand each node's ``sums`` to the nodes whose stretch it joined."""
+    """Lengthen every stretch, and add each node's ``sums`` to the nodes whose stretch it joined."""
     stretches = nodes.select(F.col("id").alias("ahead"), F.struct(*_STRETCH).alias("_next"))
     receivers = ["id"]
     for step in range(1, _STRETCHES_PER_PASS):
@@ -52,7 +52,7 @@ def _climb_pass(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
 def _climb(nodes: DataFrame, sums: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Climb until every chain has ended or has gone all around its cycle.
 
-    Returns the nodes as they started and as they ended; the latter say whether they are ``on_cycle``.
+    Returns the nodes as they started and as they ended, the latter with the flag ``on_cycle``.
     """
     alone = nodes.selectExpr(
         "id",

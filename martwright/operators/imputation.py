@@ -65,7 +65,8 @@ def predict_by_context(
     proposal = F.struct("confidence", "prediction")
     predicted = df
     for kind, key in enumerate(keys[:-1]):
-        offers = model.where(F.col("kind") == kind).select("_context", proposal.alias(proposals[kind]))
+        of_kind = model.where(F.col("kind") == kind)
+        offers = of_kind.select("_context", proposal.alias(proposals[kind]))
         predicted = predicted.withColumn("_context", key).join(offers, "_context", "left")
     overall = model.where(F.col("kind") == len(contexts)).select("confidence", "prediction").first()
     confidence, prediction = overall or (None, None)

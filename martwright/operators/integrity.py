@@ -34,7 +34,7 @@ def judge_foreign_keys(
     parents: Mapping[str, DataFrame],
     unique: Collection[str] = (),
 ) -> DataFrame:
-    """Add ``reasons``, the row's broken foreign-key columns in alphabetical order, and ``cascaded``.
+    """Add ``reasons``, the row's broken key columns in alphabetical order, and ``cascaded``.
 
     A parent table may have been judged itself. A key to one of its rejected rows is broken too, and
     ``cascaded`` says that all the row's broken keys are of that kind. The parents named in

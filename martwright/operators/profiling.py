@@ -64,7 +64,7 @@ def describe_columns(
     histogram = materialize(union_all(map(value_counts, columns)))
     names = literal_rows(
         histogram.sparkSession,
-        ({"number": at, "entity": e, "column_name": name} for at, (e, name) in enumerate(described)),
+        ({"number": n, "entity": e, "column_name": name} for n, (e, name) in enumerate(described)),
         "number int, entity string, column_name string",
     )
     middle = {"low": F.expr("(total + 1) div 2"), "high": F.expr("total div 2 + 1")}
@@ -106,7 +106,7 @@ def quartile_fences(
 
     Each ``<measure>_fence`` holds the exact quartiles ``q1`` and ``q3``, and the limits ``low`` and
     ``high`` that lie ``spreads`` spreads outside them. The spread is ``q3 - q1``, but at least
-    ``least_spread`` of ``q3``, so that a group of nearly equal values does not flag every deviation.
+    ``least_spread`` of ``q3``, so that nearly equal values do not flag every deviation.
     """
     cells = df.select(*group, F.posexplode(F.array(*measures)).alias("measure", "value"))
     histogram = materialize(cells.groupBy(*group, "measure", "value").count())

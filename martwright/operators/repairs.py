@@ -21,7 +21,10 @@ def repair(
     applies = broken & replacement.isNotNull()
     trace = F.struct(old.alias("old_value"), F.lit(method).alias("method"))
     return df.withColumns(
-        {column: F.when(applies, replacement).otherwise(old), column + _TRACE: F.when(applies, trace)}
+        {
+            column: F.when(applies, replacement).otherwise(old),
+            column + _TRACE: F.when(applies, trace),
+        }
     )
 
 

@@ -37,7 +37,9 @@ def batch_contents(tables: Tables) -> DataFrame:
     rows = union_all(
         [
             tables["customers_delta"].selectExpr("loaded_at", "true AS is_customer"),
-            tables["order_headers_delta"].selectExpr("loaded_at", "true AS is_header", "order_date"),
+            tables["order_headers_delta"].selectExpr(
+                "loaded_at", "true AS is_header", "order_date"
+            ),
             tables["order_details_delta"].selectExpr(
                 "loaded_at", "true AS is_line", f"{NEGATIVE_LINE} AS is_negative"
             ),

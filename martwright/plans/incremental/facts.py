@@ -37,7 +37,8 @@ _IS_WHOLE = " AND ".join(f"{name} IS NOT NULL" for name in (*LINE_KEY, *MEASURES
 
 def _batch_headers(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """The header that counts per batch and order: the one with the greatest ``row_id``."""
-    wanted = dict.fromkeys(("loaded_at", "order_id", "row_id", "customer_id", "order_date", *columns))
+    needed = ("loaded_at", "order_id", "row_id", "customer_id", "order_date")
+    wanted = dict.fromkeys((*needed, *columns))
     sent = tables["order_headers_delta"].dropna(subset="order_id").select(*wanted)
     return standardized(latest(sent, ["loaded_at", "order_id"], ["row_id"]).drop("row_id"))
 
@@ -78,7 +79,7 @@ def delta_orders(tables: Tables, *columns: str) -> DataFrame:
 def versioned_delta_orders(
     tables: Tables, versions: DataFrame, pointer: str, *columns: str
 ) -> DataFrame:
-    """Like ``delta_orders``, with column ``pointer`` of the customer version current in the batch."""
+    """Like ``delta_orders``, with column ``pointer`` of the customer's version as of the batch."""
     openings = versions.select("customer_id", "loaded_at", pointer)
     headers = _batch_headers(tables, columns)
     return (

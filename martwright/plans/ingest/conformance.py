@@ -73,7 +73,8 @@ def _promote(store: Store, name: str, source: DataFrame, parents: Iterable[Futur
         unmanaged = store.written(promoted).where("reports_to IS NULL")
         managed = source.where("reports_to IS NOT NULL")
         cleared = unmanaged.join(managed, "employee_id", "left_semi").count()
-    return {"entity": name, "promoted": promoted.rows, "rejected": rejected.rows, "cleared": cleared}
+    counts = {"promoted": promoted.rows, "rejected": rejected.rows, "cleared": cleared}
+    return {"entity": name, **counts}
 
 
 def conform(store: Store, tables: Tables, strict: bool = False) -> DataFrame:
@@ -93,13 +94,14 @@ def conform(store: Store, tables: Tables, strict: bool = False) -> DataFrame:
             for name, source in {name: tables[name] for name in FIRST_BATCH}.items():
                 parents = [promotions[key.parent] for key in foreign_keys_of(name)]
                 promotions[name] = tasks.submit(_promote, store, name, source, parents)
-        run.record(integrity_results(store.layer("conformed")))
+        run.meanwhile(lambda: run.record(integrity_results(store.layer("conformed"))))
         written = literal_rows(
             store.spark,
             (promotion.result() for promotion in promotions.values()),
             "entity string, promoted bigint, rejected bigint, cleared bigint",
         )
-        report = sources.result().selectExpr("entity", "total AS source_rows").join(written, "entity")
+        expected = sources.result().selectExpr("entity", "total AS source_rows")
+        report = expected.join(written, "entity")
         unaccounted = report.selectExpr(
             "entity",
             "'reconciliation' AS check_name",
@@ -131,7 +133,7 @@ def clean_self_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_ingestion_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per entity of the first batch: the rows promoted to the conformed layer and those rejected."""
+    """Per first-batch entity: the rows promoted to the conformed layer and those rejected."""
     return conform(Store.fresh(spark, "conform"), source_tables(spark, data_dir))
 
 

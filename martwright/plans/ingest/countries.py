@@ -35,7 +35,9 @@ def country_links(tables: Tables) -> DataFrame:
     """Each table's country spellings, and whether the statistics know them before and after."""
     known = tables["country_stats"].select(strip_space("country").alias("_name"))
     spellings = (
-        country_mentions(tables).groupBy("table_name", "country").agg(F.count("*").alias("row_count"))
+        country_mentions(tables)
+        .groupBy("table_name", "country")
+        .agg(F.count("*").alias("row_count"))
     )
     links = spellings.select(
         "table_name", "country", standard_country("country").alias("standard_country"), "row_count"
@@ -68,7 +70,7 @@ def unmatched_results(links: DataFrame) -> DataFrame:
 
 
 def link_countries(store: Store, tables: Tables) -> DataFrame:
-    """Write the four address tables with standard country names, and report what stays unmatched."""
+    """Write the four address tables with standard country names, and report what is unmatched."""
     with logged_run(store, "link_country_data") as run, Tasks(store.spark) as tasks:
         for name in ADDRESS_TABLES:
             tasks.submit(store.replace, f"linked/{name}", standardized(tables[name]))
@@ -93,7 +95,7 @@ def count_unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each spelling that the statistics lack, the nearest known name within two edits.
 
-    Case and surrounding white space are ignored. The suggestions are candidates for the recode list.
+    Case and surrounding white space are ignored. Suggestions are candidates for the recode list.
     """
     tables = source_tables(spark, data_dir)
     known = tables["country_stats"].select("country").dropna().distinct()

@@ -16,9 +16,10 @@ from martwright.runtime import for_each
 from martwright.sources import csv_files
 from martwright.sources.schemas import DELTA_BATCH, FIRST_BATCH, Entity
 from martwright.sources.store import Store
-from martwright.sources.tables import source_tables
+from martwright.sources.tables import Tables, source_tables
 
 _FILE_COLUMNS = ("file_id", "sender", "file_name", "received_at", "encoding", "header", "names")
+_COUNTS = ("refused_files", "records", "loaded", "rejected", "copies")
 
 
 def _receive_files(
@@ -44,11 +45,11 @@ def _receive_files(
     return store.read(readable[0]), store.read(unreadable[0])
 
 
-def _load_entity(store: Store, readable: DataFrame, entity: Entity) -> dict:
+def _load_entity(store: Store, records: DataFrame, entity: Entity) -> dict:
     """Replace the entity's staging table and its quarantine, and count both."""
-    records = csv_files.file_records(readable.where(F.col("entity") == entity.name))
+    typed = csv_files.typed_records(records.where(F.col("entity") == entity.name), entity)
     loaded, rejected = store.split(
-        union_all(csv_files.resolve_keys(csv_files.typed_records(records, entity), entity)),
+        union_all(csv_files.resolve_keys(typed, entity)),
         F.col("reason").isNotNull(),
         (f"staging/{entity.name}", entity.columns),
         (f"quarantine/{entity.name}_records", csv_files.REJECT_COLUMNS),
@@ -57,80 +58,76 @@ def _load_entity(store: Store, readable: DataFrame, entity: Entity) -> dict:
     return {**names, "loaded": loaded.rows, "rejected": rejected.rows}
 
 
-def _stage(
-    store: Store, run: Run, files: DataFrame, entities: Mapping[str, Entity], batch: str
-) -> tuple[DataFrame, dict[str, int]]:
-    """Load the entities. Returns the report on files and records, and the rows loaded."""
-    readable, refused = _receive_files(store, files, entities, batch)
-    loads = for_each(store.spark, entities, lambda name: _load_entity(store, readable, entities[name]))
-    loaded = {name: load["loaded"] for name, load in loads.items()}
-    if not all(loaded.values()):
-        run.outcome = "PARTIAL" if any(loaded.values()) else "FAILED"
-
-    file_counts = (
-        union_all([readable, refused])
-        .groupBy("entity")
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(F.col("encoding") != "UTF-8").alias("latin1_files"),
-            F.count("refusal").alias("refused_files"),
-            F.sum("record_count").alias("records"),
-        )
-    )
-    schema = "entity string, file_name string, loaded bigint, rejected bigint"
-    report = (
-        literal_rows(store.spark, loads.values(), schema)
-        .join(file_counts, "entity", "left")
-        .fillna(0)
-        .withColumn("copies", F.expr("records - loaded - rejected"))
-    )
-    run.measure_columns(report, "files", "refused_files", "records", "loaded", "rejected", "copies")
-    return report, loaded
+def _check_staged(
+    run: Run, staged: Tables, loaded: Mapping[str, int], suite: Mapping[str, list[Check]]
+) -> None:
+    """Run the suite and the key checks, and confirm that each table holds what was loaded."""
+    counted = {name: [checks.row_count(rows), *suite[name]] for name, rows in loaded.items()}
+    run.record(checks.run_suite(staged, counted))
+    keys = {name: key for name, key in rules.BUSINESS_KEYS.items() if name in loaded}
+    run.record(checks.unique_keys(staged, keys))
 
 
-def _first_batch_checks(entity: Entity) -> list[Check]:
-    suites = (rules.ROW_RULES, rules.COMPLETENESS, rules.FORMAT_RULES, rules.CROSS_FIELD_RULES)
-    own = [check for suite in suites for check in suite.get(entity.name, ())]
-    return [*map(checks.null_rate, entity.columns), *own]
+def _stage(
+    store: Store,
+    files: DataFrame,
+    batch: str,
+    entities: Mapping[str, Entity],
+    suite: Mapping[str, list[Check]],
+) -> DataFrame:
+    """Load and check the entities in one run, and report on their files and records."""
+    with logged_run(store, f"stage_{batch}") as run:
+        readable, refused = _receive_files(store, files, entities, batch)
+        records = csv_files.file_records(readable)
+        loads = for_each(store.spark, entities, lambda n: _load_entity(store, records, entities[n]))
+        loaded = {name: load["loaded"] for name, load in loads.items()}
+        if not all(loaded.values()):
+            run.outcome = "PARTIAL" if any(loaded.values()) else "FAILED"
+        run.meanwhile(_check_staged, run, store.layer("staging"), loaded, suite)
+
+        file_counts = (
+            union_all([readable, refused])
+            .groupBy("entity")
+            .agg(
+                F.count("*").alias("files"),
+                F.count_if(F.col("encoding") != "UTF-8").alias("latin1_files"),
+                F.count("refusal").alias("refused_files"),
+                F.sum("record_count").alias("records"),
+            )
+        )
+        schema = "entity string, file_name string, loaded bigint, rejected bigint"
+        report = (
+            literal_rows(store.spark, loads.values(), schema)
+            .join(file_counts, "entity", "left")
+            .fillna(0)
+            .withColumn("copies", F.expr("records - loaded - rejected"))
+        )
+        run.measure_columns(report, "files", "latin1_files", *_COUNTS)
+    return report
 
 
 def load_first_batch(store: Store, files: DataFrame) -> DataFrame:
     """Replace the twelve staging tables from ``files``, check them, and report on each."""
-    with logged_run(store, "stage_first_batch") as run:
-        report, loaded = _stage(store, run, files, FIRST_BATCH, "first_batch")
-        staged = store.layer("staging")
-        suite = {
-            name: [checks.row_count(loaded[name]), *_first_batch_checks(entity)]
-            for name, entity in FIRST_BATCH.items()
-        }
-        run.record(checks.run_suite(staged, suite))
-        keys = {name: key for name, key in rules.BUSINESS_KEYS.items() if name in FIRST_BATCH}
-        run.record(checks.unique_keys(staged, keys))
+    report = _stage(store, files, "first_batch", FIRST_BATCH, rules.FIRST_BATCH_SUITE)
     status = (
         F.when(F.expr("files > 0 AND loaded = 0"), "FAIL")
         .when(F.expr("files = 0 OR refused_files > 0 OR rejected > 0"), "WARNING")
         .otherwise("PASS")
     )
-    counts = ("files", "latin1_files", "refused_files", "records", "loaded", "rejected", "copies")
-    return report.select("file_name", *counts, status.alias("status"))
+    return report.select("file_name", "files", "latin1_files", *_COUNTS, status.alias("status"))
 
 
 def load_delta_batch(store: Store, files: DataFrame) -> DataFrame:
     """Replace the three delta staging tables from ``files``, and grade them by completeness."""
-    with logged_run(store, "stage_delta_batch") as run:
-        report, _ = _stage(store, run, files, DELTA_BATCH, "delta")
-        staged = store.layer("staging")
-        results = run.record(checks.run_suite(staged, rules.DELTA_SUITE))
-        run.record(checks.unique_keys(staged, {n: rules.BUSINESS_KEYS[n] for n in DELTA_BATCH}))
-    scores = results.result().where("check_name = 'completeness'")
-    counts = ("files", "refused_files", "records", "loaded", "rejected", "copies")
-    return report.join(scores, "entity").select(
-        "file_name", *counts, F.col("value").alias("completeness"), "status"
+    report = _stage(store, files, "delta", DELTA_BATCH, rules.DELTA_SUITE)
+    suite = {name: rules.COMPLETENESS[name] for name in DELTA_BATCH}
+    return report.join(checks.run_suite(store.layer("staging"), suite), "entity").select(
+        "file_name", "files", *_COUNTS, F.col("value").alias("completeness"), "status"
     )
 
 
 def stage_first_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per first-batch file name: its files, and how many records were loaded, rejected or copies."""
+    """Per first-batch file name: its files, and its loaded, rejected and repeated records."""
     files = source_tables(spark, data_dir)["landing_files"]
     return load_first_batch(Store.fresh(spark, "stage-first-batch"), files)
 

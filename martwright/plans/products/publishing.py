@@ -14,7 +14,7 @@ from martwright.sources.store import Store
 
 @dataclass(frozen=True)
 class Product:
-    """A published aggregate, stored in ascending ``sorted_by`` and then descending ``then_largest``."""
+    """A published aggregate, stored by ascending ``sorted_by`` and descending ``then_largest``."""
 
     name: str
     description: str

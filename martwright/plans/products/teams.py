@@ -32,7 +32,10 @@ def team_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         tables["employees"]
         .join(sold.agg(F.sum("amount").alias("amount")), "employee_id", "left")
         .selectExpr(
-            "employee_id AS id", "reports_to AS parent", "coalesce(amount, 0) AS sales", "1L AS size"
+            "employee_id AS id",
+            "reports_to AS parent",
+            "coalesce(amount, 0) AS sales",
+            "1L AS size",
         )
     )
     return subtree_sums(nodes, ["sales", "size"]).selectExpr(

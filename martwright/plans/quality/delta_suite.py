@@ -67,7 +67,8 @@ def check_delta_batches(store: Store, tables: Tables) -> DataFrame:
     ends = results.groupBy("run_id", "loaded_at").agg(
         figures.alias("figures"), outcome.alias("outcome")
     )
-    append_to_mart(store, RUN_EVENTS, ends.withColumns({"process": F.lit(PROCESS), "ended_at": now()}))
+    ends = ends.withColumns({"process": F.lit(PROCESS), "ended_at": now()})
+    append_to_mart(store, RUN_EVENTS, ends)
     return results
 
 
@@ -126,7 +127,7 @@ def quality_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_trend_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delta check got better or worse, and for how many batches it has been failing."""
+    """Whether each delta check got better or worse, and for how many batches it has failed."""
     store = Store.fresh(spark, "quality-trends")
     record_delta_checks(store, source_tables(spark, data_dir))
     return quality_trends(store)

@@ -30,7 +30,7 @@ _GRADE = ("status", "severity")
 
 
 def check_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged table's size and whole-row copies. In a delta, only rows of one batch are copies."""
+    """Each staged table's size and whole-row copies. Delta rows are compared within their batch."""
     tables = source_tables(spark, data_dir)
 
     def report(name: str) -> DataFrame:
@@ -88,7 +88,7 @@ def check_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the named rules on prices, quantities and order dates, each with its own grade."""
+    """Violations of the named rules on prices, quantities and order dates, each with its grade."""
     results = checks.run_suite(source_tables(spark, data_dir), rules.ROW_RULES)
     return results.selectExpr(_TABLE, "check_name AS rule_name", *_COUNTS, *_GRADE)
 

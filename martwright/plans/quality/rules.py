@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from martwright.operators import checks
 from martwright.operators.checks import CRITICAL_FAIL, WARNING, Bounds, Check, on_any
+from martwright.sources.schemas import FIRST_BATCH
 
 BUSINESS_KEYS = {
     "customers": ["customer_id"],
@@ -82,6 +83,18 @@ MISSING_RATES = {
     "order_headers_delta": [checks.missing_rate(field) for field in SHIPPING_FIELDS],
 }
 
+# The row-level checks that the first batch goes through when it is staged.
+FIRST_BATCH_SUITE = {
+    name: [
+        *map(checks.null_rate, entity.columns),
+        *ROW_RULES.get(name, ()),
+        *COMPLETENESS.get(name, ()),
+        *FORMAT_RULES.get(name, ()),
+        *CROSS_FIELD_RULES.get(name, ()),
+    ]
+    for name, entity in FIRST_BATCH.items()
+}
+
 # The row-level checks that every delta batch goes through.
 DELTA_SUITE = {
     name: [checks.min_rows(), *COMPLETENESS[name], *own]

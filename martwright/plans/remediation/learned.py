@@ -68,7 +68,7 @@ def predict_regions(store: Store, tables: Tables) -> DataFrame:
 
 
 def predict_freight(store: Store, tables: Tables) -> DataFrame:
-    """Estimate every order's freight from its shipper, its destination and the size of its lines."""
+    """Estimate every order's freight from its shipper, its destination and its size."""
 
     def log_size(column: str, steps: int) -> Column:
         return F.round(F.log1p(F.greatest(column, F.lit(0))) * steps) / steps

@@ -48,7 +48,7 @@ def _region_map(tables: Tables, country: str, region: str) -> DataFrame:
 
 
 def _overlapping_entries(countries: DataFrame, tables: Tables) -> DataFrame:
-    """Per distinct ``country``, the first map entry whose name contains it or is contained in it."""
+    """Per distinct ``country``, the first map entry whose name contains it or lies within it."""
     entries = _map_entries(tables)
     pairs = union_all(
         [

@@ -50,7 +50,12 @@ def _null(category: str | None, entity: str, column: str) -> Issue:
 
 DELTA_ISSUES = (
     Issue(
-        "history", "dim_customer", "valid_to", "inverted_intervals", "valid_from > valid_to", checks.FAIL
+        "history",
+        "dim_customer",
+        "valid_to",
+        "inverted_intervals",
+        "valid_from > valid_to",
+        checks.FAIL,
     ),
     _missing("region", "customers_delta", "region", "missing_regions", checks.WARNING),
     _null("shipping", "order_headers_delta", "ship_region"),
@@ -130,7 +135,8 @@ def _fix_log(repaired: Tables, issues: Iterable[Issue]) -> DataFrame:
         row_key = F.concat_ws("#", "customer_id", "version") if is_history else table[0]
         shown_as = "decimal(38,2)" if issue.column == "minimum_wage" else "string"
         cells = repairs.fix_log(table, issue.column, row_key, shown_as)
-        return cells.selectExpr(f"'{issue.category}' AS category", f"'{issue.entity}' AS entity", "*")
+        labels = (f"'{issue.category}' AS category", f"'{issue.entity}' AS entity")
+        return cells.selectExpr(*labels, "*")
 
     return union_all(map(log, issues))
 
@@ -195,16 +201,17 @@ def remediate(store: Store, tables: Tables, issues: Collection[Issue] = ISSUES)
     def write(name: str, rows: DataFrame) -> DataFrame:
         return store.written(store.replace(f"repaired/{name}", rows))
 
-    with logged_run(store, "remediate") as run, Tasks(store.spark) as tasks:
+    def append(table: str, rows: DataFrame) -> DataFrame:
+        return store.written(store.append(table, rows.withColumn("run_id", F.lit(run.id))))
 
-        def append(table: str, rows: DataFrame) -> DataFrame:
-            return store.written(store.append(table, rows.withColumn("run_id", F.lit(run.id))))
+    def report() -> None:
+        append(REPAIR_REPORT, repair_report(append(FIX_COUNTS, fix_counts(repaired, issues))))
 
+    with logged_run(store, "remediate") as run:
         repaired = _repair_tables(store.spark, tables, issues, write)
-        log = tasks.submit(lambda: append(FIX_LOG, _fix_log(repaired, issues)))
-        tasks.submit(lambda: run.record(issue_results(repaired, issues)))
-        append(REPAIR_REPORT, repair_report(append(FIX_COUNTS, fix_counts(repaired, issues))))
-    return log.result()
+        run.meanwhile(report)
+        run.meanwhile(lambda: run.record(issue_results(repaired, issues)))
+        return append(FIX_LOG, _fix_log(repaired, issues))
 
 
 def _with_history(tables: Tables) -> ChainMap:
@@ -247,8 +254,10 @@ def remediation_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remediation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issues and fixes for each of the six repair categories, and a grade for the whole run."""
-    tables, store = _with_history(source_tables(spark, data_dir)), Store.fresh(spark, "repair-report")
-    tables["order_headers"] = tables["order_headers"].select("order_id", "customer_id", "ship_region")
+    tables = _with_history(source_tables(spark, data_dir))
+    store = Store.fresh(spark, "repair-report")
+    counted_columns = ("order_id", "customer_id", "ship_region")
+    tables["order_headers"] = tables["order_headers"].select(*counted_columns)
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
         return materialize(rows) if name == "customers" else rows  # its orders read it too

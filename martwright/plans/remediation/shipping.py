@@ -71,7 +71,7 @@ def inherit_ship_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each order without a postal code, the commonest one of its address or else of its city."""
+    """For each order without a postal code, the commonest one of its address or else its city."""
     headers = orders(source_tables(spark, data_dir), "ship_postal_code", *DESTINATION)
     lacking = is_missing("ship_postal_code")
     contexts = {"address": DESTINATION, "city": ["ship_city", "ship_country"]}

@@ -40,7 +40,8 @@ LOWEST_WAGE = 1.0
 
 def repair_validity(versions: DataFrame) -> DataFrame:
     """Let a version that ends before it starts end on the day after its start."""
-    return repair(versions, "valid_to", is_inverted(), F.date_add("valid_from", 1), "day_after_start")
+    next_day = F.date_add("valid_from", 1)
+    return repair(versions, "valid_to", is_inverted(), next_day, "day_after_start")
 
 
 def fill_faxes(df: DataFrame, entity: str) -> DataFrame:
@@ -55,7 +56,8 @@ def fill_home_pages(suppliers: DataFrame) -> DataFrame:
     numbered = F.concat(F.lit("supplier"), F.col("supplier_id").cast("string"))
     slug = F.when(is_missing("company_name"), numbered).otherwise(squeezed.substr(1, SLUG_LENGTH))
     choice = F.pmod("supplier_id", F.lit(len(HOME_PAGE_WORDS))).cast("int")
-    address = F.format_string("http://www.%s.%s.example", slug, F.lit(list(HOME_PAGE_WORDS))[choice])
+    word = F.lit(list(HOME_PAGE_WORDS))[choice]
+    address = F.format_string("http://www.%s.%s.example", slug, word)
     return repair(suppliers, "home_page", is_missing("home_page"), address, GENERATED)
 
 
@@ -89,7 +91,9 @@ def fill_fax_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fax of every customer and supplier, with a marked placeholder where it was missing."""
     tables = source_tables(spark, data_dir)
     contacts = {
-        "customers": tables["customers"].selectExpr("customer_id AS id", "country", "fax").distinct(),
+        "customers": (
+            tables["customers"].selectExpr("customer_id AS id", "country", "fax").distinct()
+        ),
         "suppliers": tables["suppliers"].selectExpr("string(supplier_id) AS id", "country", "fax"),
     }
     return union_all(

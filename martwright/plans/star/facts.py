@@ -91,7 +91,10 @@ def integration_results(facts: DataFrame, source_lines: DataFrame) -> DataFrame:
     They warn and never fail, since the facts are of use even so.
     """
     rows = union_all(
-        [facts.selectExpr(*FACT_KEYS, "true AS is_fact"), source_lines.selectExpr("false AS is_fact")]
+        [
+            facts.selectExpr(*FACT_KEYS, "true AS is_fact"),
+            source_lines.selectExpr("false AS is_fact"),
+        ]
     )
     warn = checks.on_any(checks.WARNING)
     unresolved = [Check(key, key, f"{key} IS NULL", warn, "is_fact") for key in FACT_KEYS]
@@ -128,7 +131,8 @@ def integration_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = tables["order_headers"].select(*ids, placed).distinct()
     keyed = with_order_keys(headers.join(known["dim_customer"], "customer_id", "left"), known)
     lines = tables["order_details"].select(*LINE_KEY)
-    facts = lines.distinct().join(known["dim_product"], "product_id", "left").join(keyed, "order_id")
+    sold = lines.distinct().join(known["dim_product"], "product_id", "left")
+    facts = sold.join(keyed, "order_id")
     return checks.with_failure_count(integration_results(facts, lines), "warnings").selectExpr(
         "check_name",
         "total",
@@ -139,7 +143,7 @@ def integration_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_geography_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses with several geography rows, and the extra facts a plain address join would make."""
+    """Addresses with several geography rows, and the extra facts that a plain join would make."""
     tables = source_tables(spark, data_dir)
     places = first_batch_places(tables).selectExpr(*ADDRESS, "1L AS places", "0L AS facts")
     line_counts = tables["order_details"].select(*LINE_KEY).distinct().groupBy("order_id").count()

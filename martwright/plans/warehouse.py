@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
-from martwright.mart import MART_TABLES, logged_run
+from martwright.mart import MART_TABLES, logged_run, overlapping_runs
 from martwright.operators.repairs import was_repaired, without_traces
 from martwright.operators.rows import as_doubles, literal_rows
 from martwright.plans.incremental.audit import merge_log
@@ -86,8 +86,9 @@ class Warehouse:
 
     def run(self, stages: Iterable[str] = STAGES) -> None:
         """Run the stages in order. A failed gate raises ``GateClosed`` and stops the later ones."""
-        for stage in sorted(stages, key=STAGES.index):
-            getattr(self, stage)()
+        with overlapping_runs(self.store):
+            for stage in sorted(stages, key=STAGES.index):
+                getattr(self, stage)()
 
     def stage_first_batch(self) -> DataFrame:
         """Load the first batch's files into typed staging tables."""

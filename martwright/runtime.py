@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
@@ -89,17 +89,30 @@ class Tasks:
         self._futures.append(future)
         return future
 
+    def wait(self) -> None:
+        """Wait for every task, including those that tasks submit, and raise the first failure."""
+        self._drain()
+        for future in self._futures:
+            future.result()
+
+    def _drain(self) -> None:
+        for future in self._futures:  # the list may grow while this waits
+            future.exception()
+        self._pool.shutdown()
+
     def __enter__(self) -> Tasks:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        self._pool.shutdown()
         if error is None:
-            for future in self._futures:
-                future.result()
+            self.wait()
+        else:
+            self._drain()
 
 
-def for_each(spark: SparkSession, names, action: Callable[[str], Any]) -> dict[str, Any]:
+def for_each(
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], Any]
+) -> dict[str, Any]:
     """``{name: action(name)}``, with the actions running side by side."""
     with Tasks(spark) as tasks:
         futures = {name: tasks.submit(action, name) for name in names}

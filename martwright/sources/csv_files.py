@@ -127,6 +127,7 @@ def file_records(opened: DataFrame) -> DataFrame:
     tokens and absent columns. ``fields`` is null if their number differs from the header's.
     """
     records = opened.where("refusal IS NULL").select(
+        "entity",
         "file_id",
         "positions",
         F.size("names").alias("width"),
@@ -140,7 +141,7 @@ def file_records(opened: DataFrame) -> DataFrame:
     records = records.withColumn("as_written", split_fields(F.col("record")))
     fields = F.when(F.size("as_written") == F.col("width"), F.transform("positions", field_at))
     records = evaluate_once(records, fields=fields)
-    return records.selectExpr("file_id", "index + 1 AS record_no", "record", "fields")
+    return records.selectExpr("entity", "file_id", "index + 1 AS record_no", "record", "fields")
 
 
 def _typed_value(text: str, kind: str, number_symbols: str) -> str:
@@ -160,7 +161,7 @@ def _typed_value(text: str, kind: str, number_symbols: str) -> str:
 def typed_records(records: DataFrame, entity: Entity) -> DataFrame:
     """Add the entity's typed columns, the number of ``invalid_values`` and a reject ``reason``.
 
-    The reason is ``field_count``, ``invalid_value`` or ``missing_value``, or null for a good record.
+    The reason is ``field_count``, ``invalid_value`` or ``missing_value``; a good record has none.
     """
     values, invalid = [], ["0"]
     for index, (name, kind) in enumerate(entity.columns.items()):

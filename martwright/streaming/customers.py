@@ -31,7 +31,10 @@ def maintain_customer_history(
             touched = arrived.select("customer_id").distinct()
             first, logged = (
                 rows.join(touched, "customer_id", "left_semi")
-                for rows in (store.read(VERSIONS).where("loaded_at IS NULL"), store.read(UPDATE_LOG))
+                for rows in (
+                    store.read(VERSIONS).where("loaded_at IS NULL"),
+                    store.read(UPDATE_LOG),
+                )
             )
             history = CUSTOMER_HISTORY.extend(first, logged).drop("is_new")
             store.upsert(VERSIONS, history, ["customer_id"], epoch)

@@ -71,7 +71,7 @@ def ingest_order_lines(
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per streamed order-line file: whether it was refused, its good and bad records, its amount."""
+    """Per streamed order-line file: whether it was refused, its records and their amount."""
     store = Store.fresh(spark, "stream-landing")
     ingest_order_lines(store, source_stream(spark, data_dir, "landing_files")).awaitTermination()
     return store.read(FILE_LOG)

@@ -38,14 +38,18 @@ def nearest_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     limit = F.lit(MAX_GAP_HOURS * 3600)
     back = seconds_between("before.loaded_at", "loaded_at")
     forth = seconds_between("loaded_at", "after.loaded_at")
-    nearest = F.when(back <= F.least(forth, limit), F.col("before")).when(forth <= limit, F.col("after"))
+    nearest = F.coalesce(
+        F.when(back <= F.least(forth, limit), F.col("before")),
+        F.when(forth <= limit, F.col("after")),
+    )
     timing = (
         F.when(F.col("header").isNull(), "unmatched")
         .when(F.expr("header.loaded_at < loaded_at"), "header_earlier")
         .when(F.expr("header.loaded_at > loaded_at"), "header_later")
         .otherwise("same_batch")
     )
-    matched = with_nearest_events(lines, sent, "order_id", "loaded_at").withColumn("header", nearest)
+    flanked = with_nearest_events(lines, sent, "order_id", "loaded_at")
+    matched = flanked.withColumn("header", nearest)
     return matched.select(
         "row_id",
         "order_id",
@@ -76,7 +80,9 @@ def match_lines_to_headers(
         for_each(store.spark, due, lambda log: store.append(log, part(log), epoch))
         if is_due(store, MATCHES, epoch):
             touched = key_set(arrived, "order_id")
-            logged = {log: store.read(log).join(touched, "order_id", "left_semi") for log in _LOGGED}
+            logged = {
+                log: store.read(log).join(touched, "order_id", "left_semi") for log in _LOGGED
+            }
             open_lines = logged[LINES].unionByName(part(LINES).where("order_id IS NULL"))
             store.upsert(MATCHES, nearest_headers(open_lines, logged[HEADERS]), ["row_id"], epoch)
 

@@ -37,7 +37,8 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     for ours, theirs in zip(got, wanted):
         matches = len(ours) == len(theirs) and all(map(_same, ours, theirs))
         assert matches, f"{ours} != {theirs} ({len(got)} and {len(wanted)} rows)"
-    assert len(got) == len(wanted), f"{got[len(wanted):][:3]} extra, {wanted[len(got):][:3]} lacking"
+    extra, lacking = got[len(wanted) :], wanted[len(got) :]
+    assert not extra and not lacking, f"extra: {extra[:3]}, lacking: {lacking[:3]}"
 
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:

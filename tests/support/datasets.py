@@ -97,7 +97,7 @@ class _Maker:
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.pick = self.random.choice
-        self.customer_ids = ["ALFA", "alfa", "ALFA ", "", "BRAVO", "ＤＥＬ", "🍋", "ECHO", "FOX", "GOLF"]
+        self.customer_ids = "ALFA,alfa,ALFA ,,BRAVO,ＤＥＬ,🍋,ECHO,FOX,GOLF".split(",")
 
     def money(self, *values) -> Decimal | None:
         value = self.pick(values)
@@ -213,8 +213,8 @@ class _Maker:
                         "gdp": self.pick([None, 5000.0, 10050.0, 20025.0, 50000.0, 60050.0]),
                         "minimum_wage": self.pick([None, None, None, 0.0, 9.5]),
                     }
-                    for country in (None, "", "Germany", "Germany", "France ", "Greece", "Côte d'Or")
-                    + ("United Kingdom", "United Kingdom", "US", "UA")
+                    for country in (None, "", "Germany", "Germany", "France ", "Greece")
+                    + ("Côte d'Or", "United Kingdom", "United Kingdom", "US", "UA")
                 ]
             ),
             "code_lists": [
@@ -252,7 +252,7 @@ class _Maker:
 
     def csv_files(self, entity, rows: list[dict]) -> list[tuple[str, bytes]]:
         """The rows as files of mixed styles, with some broken records and some useless files."""
-        styles = [str, lambda name: name.replace("_", " ").title(), lambda name: name.upper() + " (x)"]
+        styles = [str, lambda n: n.replace("_", " ").title(), lambda n: n.upper() + " (x)"]
         nulls, files = ["", "NULL", "n/a", "<NA>"], []
         for part in (rows[0::3], rows[1::3], rows[2::3]):
             columns = self.random.sample(list(entity.columns), len(entity.columns))
@@ -266,7 +266,8 @@ class _Maker:
                 damaged = [fields[1:], [*fields, ""], ["1e3", *fields[1:]], []]
                 writer.writerows([fields, self.pick(damaged)][: self.pick([1] * 11 + [2])])
             latin1 = text.getvalue().encode("latin-1", "replace")
-            files.append(self.pick([text.getvalue().encode(c) for c in ("utf-8", "utf-8-sig")] * 2 + [latin1]))
+            unicode = [text.getvalue().encode(codec) for codec in ("utf-8", "utf-8-sig")]
+            files.append(self.pick([*unicode, *unicode, latin1]))
         first = next(iter(entity.columns)).encode()
         files += [b"", first + b"\n\n", first + b",colour\n1,red", first + b"," + first + b"\n1,1"]
         return [(entity.file_name, content) for content in files]

@@ -25,7 +25,8 @@ def test_rates_fail_from_exactly_their_threshold(spark):
         (checks.matches_format("v", "customer_id"), "ABC\n", 10),
         (checks.in_domain("v", ["abc", "it's"], ignore_case=True), "ABC ", 10),
     ):
-        assert statuses(spark, check, bad_value, [0, limit - 1, limit]) == ["PASS", "WARNING", "FAIL"]
+        found = statuses(spark, check, bad_value, [0, limit - 1, limit])
+        assert found == ["PASS", "WARNING", "FAIL"]
 
 
 def test_completeness_passes_from_95_and_warns_from_80(spark):

@@ -39,7 +39,9 @@ def test_repairs_touch_only_logged_cells_and_a_second_run_logs_nothing(store, ta
     assert_rows(remediate(store, ChainMap(again, tables)), [])
 
 
-@pytest.mark.parametrize(("fixed", "status"), [(5, "SUCCESS"), (3, "PARTIAL_SUCCESS"), (2, "FAILED")])
+@pytest.mark.parametrize(
+    ("fixed", "status"), [(5, "SUCCESS"), (3, "PARTIAL_SUCCESS"), (2, "FAILED")]
+)
 def test_a_repair_run_is_graded_by_its_categories_with_a_fix(spark, fixed, status):
     rows = [(name, "some" if at < fixed else None, 1) for at, name in enumerate(CATEGORIES)]
     report = repair_report(frame(spark, "category string, method string, cells bigint", rows))

@@ -83,7 +83,10 @@ def test_ratios_rank_exactly_where_doubles_cannot(spark, rows_for_one_task):
 @BOTH_WAYS
 def test_order_statistics_are_exact(spark, rows_for_one_task):
     draw = random.Random(4)
-    groups = {size: [draw.randint(-30, 30) + 10**5 * (size % 2) for _ in range(size)] for size in (1, 2, 8, 101, 400)}
+    groups = {
+        size: [draw.randint(-30, 30) + 10**5 * (size % 2) for _ in range(size)]
+        for size in (1, 2, 8, 101, 400)
+    }
     rows = [(size, value) for size, values in groups.items() for value in values]
     histogram = frame(spark, "g int, value int", rows).groupBy("g", "value").count()
     positions = {"least": F.lit(1), "middle": F.expr("total div 2 + 1"), "most": F.col("total")}
@@ -93,7 +96,7 @@ def test_order_statistics_are_exact(spark, rows_for_one_task):
 
 def test_quotients_are_rounded_once(spark):
     cases = [("3.014999", 3, "1.00"), ("3.015", 3, "1.01"), ("-3.015", 3, "-1.01")]
-    cases += [("18815.53", 15, "1254.37"), ("10000000000000000000000.01", 2, "5" + "0" * 21 + ".01")]
+    cases += [("18815.53", 15, "1254.37"), (f"{10**22}.01", 2, f"{5 * 10**21}.01")]
     table = frame(spark, "total decimal(38,6), orders bigint, wanted decimal(38,2)", cases)
     assert table.where(rounded_quotient("total", "orders") != F.col("wanted")).collect() == []
 
@@ -105,7 +108,9 @@ def test_ages_are_truncated_toward_zero(spark):
     assert_rows(table.select(whole_years_between("start", "finish")), [(28,), (-28,), (None,)])
 
 
-@pytest.mark.parametrize(("span", "last"), [(10_000, date(2027, 7, 17)), (10_001, date(2010, 2, 28))])
+@pytest.mark.parametrize(
+    ("span", "last"), [(10_000, date(2027, 7, 17)), (10_001, date(2010, 2, 28))]
+)
 def test_a_calendar_is_cut_only_beyond_10000_days(spark, span, last):
     first = date(2000, 2, 29)
     days = days_spanning(frame(spark, "d date", zip([first, first + timedelta(span)])), "d", first)
@@ -113,7 +118,8 @@ def test_a_calendar_is_cut_only_beyond_10000_days(spark, span, last):
 
 
 def test_containment_finds_every_pair(spark):
-    words = ["".join(word) for size in range(6) for word in product("aB🍋"[: 3 - size // 4], repeat=size)]
+    words = ["".join(word) for size in range(4) for word in product("aB🍋", repeat=size)]
+    words += ["".join(word) for size in (4, 5) for word in product("aB", repeat=size)]
     words += ["%", "a\nb", "\n", "straße", "SS"]
     texts = frame(spark, "text string", zip([None, *words]))
     expected = [(a, b) for a in words for b in words if b and b.upper() in a.upper()]

@@ -91,7 +91,8 @@ def test_each_landing_file_is_staged_once(store, odd_dir, tmp_path):
     def start(target, _, files):
         return landing.ingest_order_lines(target, files)
 
-    run_with_a_crash(Job(["landing_files"], start, landing.FILE_LOG, None), store, odd_dir, tmp_path)
+    job = Job(["landing_files"], start, landing.FILE_LOG, None)
+    run_with_a_crash(job, store, odd_dir, tmp_path)
     delivery = deliver(read_table(odd_dir, "landing_files"), ORDER_DETAILS)
     good = [record for record in delivery.records if record.reason in (None, "key_conflict")]
     staged = store.read(landing.STAGED_LINES).select(*ORDER_DETAILS.columns)

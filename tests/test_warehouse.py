@@ -16,7 +16,9 @@ from tests.support.compare import assert_rows
 from tests.support.datasets import arrow_table, frame, landing_rows
 from tests.support.sessions import copy_of
 
-ORDERS = "orderID,customerID,employeeID,orderDate,shipVia,freight,shipAddress,shipCity,shipCountry\n"
+ORDERS = (
+    "orderID,customerID,employeeID,orderDate,shipVia,freight,shipAddress,shipCity,shipCountry\n"
+)
 LINES = "Order ID,Product ID,Unit Price,Quantity,Discount\n"
 CUSTOMERS = "customerid,companyname,address,city,region,country\n"
 FILES = [
@@ -25,10 +27,13 @@ FILES = [
     ("employees.csv", "employeeID,lastName,firstName,reportsTo\n1,Lee,Kim,9\n"),
     ("products.csv", "productID,productName,categoryID\n1,Green,1\n2,Black,1\n3,Lost,7\n"),
     ("world-data.csv", 'Country,GDP\nUnited Kingdom,"$40,000 "\n'),
-    ("customers.csv", (CUSTOMERS + "ANN,Café,1 Oak,York,,UK\nBOB,B,2 Elm,Hull,,UK").encode("latin-1")),
+    ("customers.csv", f"{CUSTOMERS}ANN,Café,1 Oak,York,,UK\nBOB,B,2 Elm,Hull,,UK".encode("latin1")),
     ("customers.csv", "customerID,colour\nZED,red\n"),
     ("orders.csv", ORDERS + "1,ANN,1,2023-12-30,1,10,1 Oak,York,UK\n2,ZED,1,2023-12-31,1,1,a,b,c"),
-    ("order_details.csv", LINES + "1,1,10,1,0\n1,1,10.0,1,0\n1,2,5,2,0.5\n1,3,1,1,0\n2,1,1,1,0\n1,x"),
+    (
+        "order_details.csv",
+        LINES + "1,1,10,1,0\n1,1,10.0,1,0\n1,2,5,2,0.5\n1,3,1,1,0\n2,1,1,1,0\n1,x",
+    ),
     ("customers - delta.csv", CUSTOMERS + "ANN,Café,1 Oak,York,,UK\nBOB,B,3 Ash,Hull,,UK\n"),
     ("orders - delta.csv", ORDERS + "3,BOB,1,2024-01-02,1,4,3 Ash,Hull,UK\n"),
     ("order_details - delta.csv", LINES + "1,1,10,3,0\n1,1,10,2,0\n3,2,5,4,0\n4,1,1,1,0\n"),
