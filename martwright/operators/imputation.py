@@ -55,26 +55,25 @@ def predict_by_context(
         ["kind"],
         F.expr("sum(mode.agreeing / mode.rows) / (sum(mode.rows - 1) + 1) AS agreement"),
     )
-    model = modes.join(agreement, "kind").selectExpr(
+    scored = modes.join(agreement, "kind").selectExpr(
         "kind",
         "_context",
         "(mode.support - 1 + agreement) / mode.rows AS confidence",
         "mode.value AS prediction",
     )
-    proposals = [f"_proposal{kind}" for kind in range(len(keys))]
-    proposal = F.struct("confidence", "prediction")
-    predicted = df
-    for kind, key in enumerate(keys[:-1]):
-        of_kind = model.where(F.col("kind") == kind)
-        offers = of_kind.select("_context", proposal.alias(proposals[kind]))
-        predicted = predicted.withColumn("_context", key).join(offers, "_context", "left")
+    model = materialize(scored)
     overall = model.where(F.col("kind") == len(contexts)).select("confidence", "prediction").first()
     confidence, prediction = overall or (None, None)
-    fallback = F.struct(
+    best = F.struct(
         F.lit(confidence).cast("double").alias("confidence"),
         F.lit(prediction).cast(training.schema[label].dataType).alias("prediction"),
     )
-    best = F.greatest(*proposals[:-1], fallback)
+    predicted = df
+    for kind, key in enumerate(keys[: len(contexts)]):
+        proposal = F.struct("confidence", "prediction").alias(f"_proposal{kind}")
+        offers = model.where(F.col("kind") == kind).select("_context", proposal)
+        predicted = predicted.withColumn("_context", key).join(offers, "_context", "left")
+        best = F.greatest(best, f"_proposal{kind}")
     return predicted.select(
         *df.columns, best["prediction"].alias("prediction"), best["confidence"].alias("confidence")
     )

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TRACE = "_fix"
+
+def trace_of(column: str) -> str:
+    """The name of the column that records the repair of ``column``."""
+    return f"{column}_fix"
 
 
 def repair(
@@ -23,35 +26,35 @@ def repair(
     return df.withColumns(
         {
             column: F.when(applies, replacement).otherwise(old),
-            column + _TRACE: F.when(applies, trace),
+            trace_of(column): F.when(applies, trace),
         }
     )
 
 
 def was_repaired(column: str) -> Column:
     """Whether the repair of ``column`` touched the row."""
-    return F.col(column + _TRACE).isNotNull()
+    return F.col(trace_of(column)).isNotNull()
 
 
 def repair_method(column: str) -> Column:
     """How ``column`` was repaired, or null."""
-    return F.col(column + _TRACE)["method"]
+    return F.col(trace_of(column))["method"]
 
 
 def value_before(column: str) -> Column:
     """What ``column`` held before its repair."""
-    old_value = F.col(column + _TRACE)["old_value"]
+    old_value = F.col(trace_of(column))["old_value"]
     return F.when(was_repaired(column), old_value).otherwise(F.col(column))
 
 
 def repaired_columns(df: DataFrame) -> list[str]:
     """The columns that a repair has been applied to."""
-    return [name for name in df.columns if name + _TRACE in df.columns]
+    return [name for name in df.columns if trace_of(name) in df.columns]
 
 
 def without_traces(df: DataFrame) -> DataFrame:
     """The repaired table in its original shape."""
-    return df.drop(*(name + _TRACE for name in repaired_columns(df)))
+    return df.drop(*map(trace_of, repaired_columns(df)))
 
 
 def fix_log(df: DataFrame, column: str, row_key: Column, shown_as: str = "string") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,10 +107,13 @@ def check_numeric_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each critical field is filled, beside its table's overall score and grade."""
     suite = {
-        name: [checks.completeness(fields), *(checks.completeness([field]) for field in fields)]
+        name: [
+            checks.completeness(fields),
+            *(replace(checks.completeness([field]), name="filled") for field in fields),
+        ]
         for name, fields in rules.CRITICAL_FIELDS.items()
     }
-    is_overall = F.col("column_name").contains(",")
+    is_overall = F.col("check_name") == "completeness"
     field = F.struct("column_name", F.col("value").alias("filled_pct"))
     overall = F.struct(F.col("value").alias("score"), *_GRADE)
     return (

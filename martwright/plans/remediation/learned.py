@@ -21,7 +21,6 @@ from martwright.sources.tables import Tables, source_tables
 
 _logger = logging.getLogger(__name__)
 
-_POSTAL_AREA_LENGTH = 4
 _FREIGHT_LIMITS = (0.01, 1e10)
 
 
@@ -35,8 +34,7 @@ def predict_regions(store: Store, tables: Tables) -> DataFrame:
     """Predict every customer's region from their country, city and postal code."""
     country = F.lower(standard_country(strip_space("country")))
     city = F.lower(strip_space("city"))
-    postal_area = F.substring(strip_space("postal_code"), 1, _POSTAL_AREA_LENGTH)
-    contexts = ([country, city], [city], [country, postal_area], [country])
+    contexts = ([country, city], [city], [country, strip_space("postal_code")], [country])
     customers = (
         tables["customers"]
         .withColumn("known_region", F.when(~is_blank("region"), F.col("region")))

@@ -13,6 +13,7 @@ from martwright.operators.matching import containing_pairs
 from martwright.operators.repairs import (
     repair,
     repair_method,
+    trace_of,
     value_before,
     was_repaired,
     without_traces,
@@ -86,7 +87,7 @@ def map_regions(tables: Tables, entity: str) -> DataFrame:
     region = F.coalesce("_mapped", F.lit(DEFAULT_REGIONS[entity]))
     method = F.when(F.col("_mapped").isNull(), "default").otherwise("mapped")
     repaired = repair(mapped, "region", is_missing("region"), region, method)
-    return repaired.select(*rows.columns, "region_fix")
+    return repaired.select(*rows.columns, trace_of("region"))
 
 
 def infer_regions(tables: Tables) -> DataFrame:
@@ -108,7 +109,7 @@ def infer_regions(tables: Tables) -> DataFrame:
     method = F.coalesce(*(F.when(region.isNotNull(), name) for name, region in methods.items()))
     region = F.coalesce(*methods.values())
     repaired = repair(candidates, "region", is_missing("region"), region, method)
-    return repaired.select(*customers.columns, "region_fix")
+    return repaired.select(*customers.columns, trace_of("region"))
 
 
 def patch_regions(dimension: DataFrame, repaired_updates: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def patch_regions(dimension: DataFrame, repaired_updates: DataFrame) -> DataFram
     patches = latest(sent, ["customer_id"], ["loaded_at", "row_id"]).select("customer_id", "_patch")
     offered = dimension.join(patches, "customer_id", "left")
     patched = repair(offered, "region", F.col("is_current"), F.col("_patch"), "latest_delta")
-    return patched.select(*dimension.columns, "region_fix")
+    return patched.select(*dimension.columns, trace_of("region"))
 
 
 def fill_region_from_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ ISSUES = (*DELTA_ISSUES, *FIRST_BATCH_ISSUES)
 # A pending shipment is counted, but it is no fault and has no repair.
 PENDING_SHIPMENTS = _null(None, "order_headers_delta", "shipped_date")
 
-# Each table's repair, given the source tables and the repaired ones.
+# Each table's repair, given the source tables and the repaired ones that stand before it here.
 _REPAIRS: dict[str, Callable[[Tables, Tables], DataFrame]] = {
     "customers": lambda tables, _: values.fill_faxes(regions.infer_regions(tables), "customers"),
     "customers_delta": lambda tables, _: regions.map_regions(tables, "customers_delta"),
@@ -107,15 +107,20 @@ def _by_entity(issues: Iterable[Issue]) -> dict[str, list[Issue]]:
 def _repair_tables(
     spark: SparkSession,
     tables: Tables,
-    issues: Iterable[Issue],
+    issues: Collection[Issue],
     keep: Callable[[str, DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
     """Repair the tables of ``issues`` side by side; ``keep`` decides where each result is held."""
     futures: dict[str, Future] = {}
     repaired = LazyTables(lambda name: futures[name].result())
+
+    def repair(name: str) -> DataFrame:
+        return keep(name, _REPAIRS[name](tables, repaired))
+
     with Tasks(spark) as tasks:
-        for name in filter(_by_entity(issues).__contains__, _REPAIRS):
-            futures[name] = tasks.submit(lambda n: keep(n, _REPAIRS[n](tables, repaired)), name)
+        for name in _REPAIRS:
+            if any(issue.entity == name for issue in issues):
+                futures[name] = tasks.submit(repair, name)
     return {name: repaired[name] for name in futures}
 
 

@@ -9,7 +9,7 @@ from martwright.functions.dates import year_and_quarter
 from martwright.functions.money import sum_or_zero
 from martwright.functions.text import is_missing
 from martwright.operators.imputation import most_frequent
-from martwright.operators.repairs import repair, was_repaired
+from martwright.operators.repairs import repair, trace_of, was_repaired
 from martwright.operators.rows import lookup_table
 from martwright.plans.remediation.regions import infer_regions, map_regions
 from martwright.plans.sales import DESTINATION, order_totals, orders, standard_country
@@ -36,7 +36,7 @@ def inherit_regions(headers: DataFrame, repaired_customers: DataFrame) -> DataFr
     offered = headers.distinct().join(regions, "customer_id", "left")
     is_null = F.col("ship_region").isNull()
     inherited = repair(offered, "ship_region", is_null, F.col("region"), "customer")
-    return inherited.select(*headers.columns, "ship_region_fix")
+    return inherited.select(*headers.columns, trace_of("ship_region"))
 
 
 def _orders_with_regions(tables: Tables, *columns: str) -> DataFrame:

@@ -86,9 +86,13 @@ class Warehouse:
 
     def run(self, stages: Iterable[str] = STAGES) -> None:
         """Run the stages in order. A failed gate raises ``GateClosed`` and stops the later ones."""
+        chosen = sorted(stages, key=STAGES.index)
         with overlapping_runs(self.store):
-            for stage in sorted(stages, key=STAGES.index):
-                getattr(self, stage)()
+            for stage in chosen:
+                if stage != "export":
+                    getattr(self, stage)()
+        if "export" in chosen:  # it reads the mart, so all other runs must have ended
+            self.export()
 
     def stage_first_batch(self) -> DataFrame:
         """Load the first batch's files into typed staging tables."""

@@ -28,7 +28,9 @@ from martwright.sources.tables import LazyTables, MissingTable, Tables
 
 Mark = int | str | None
 
-_UPSERTS_BEFORE_COMPACTION = 8
+# A table is rewritten after this many changes, if they have outgrown it or it is small anyway.
+_CHANGES_BEFORE_COMPACTION = {"upsert": 8, "append": 100}
+_SMALL_TABLE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class Store:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._known_commits: dict[tuple[str, int], Commit] = {}
-        self._commit_locks: dict[str, threading.Lock] = {}
+        self._locks: dict[str, threading.RLock] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Store:
@@ -113,27 +115,28 @@ class Store:
 
     def append(self, name: str, df: DataFrame, mark: Mark = None) -> Commit:
         """Add rows, creating the table if need be."""
-        return self._publish(name, self._write(name, df, "append", mark))
+        commit = self._publish(name, self._write(name, df, "append", mark))
+        self._compact_if_due(name, commit.mode)
+        return commit
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str], mark: Mark = None) -> Commit:
         """Let the rows of ``df`` take the place of all stored rows with the same non-null key.
 
-        Only ``df`` is written, and readers apply it. The table is rewritten once its changes have
-        outgrown it, so the cost of an update follows the size of the update.
+        Only ``df`` is written, and readers apply it, so writing costs what the change costs.
         """
-        if not self.exists(name):
-            return self.replace(name, df, mark)
-        numbered = df.withColumn("_commit", F.lit(self._commit_count(name)))
-        commit = self._publish(name, self._write(name, numbered, "upsert", mark, key=list(key)))
-        first, *later = self._live_commits(name)
-        if len(later) >= _UPSERTS_BEFORE_COMPACTION and sum(c.rows for c in later) >= first.rows:
-            self.compact(name)
+        with self._lock(name):
+            if not self.exists(name):
+                return self.replace(name, df, mark)
+            numbered = df.withColumn("_commit", F.lit(self._commit_count(name)))
+            commit = self._publish(name, self._write(name, numbered, "upsert", mark, key=list(key)))
+            self._compact_if_due(name, commit.mode)
         return commit
 
     def compact(self, name: str) -> Commit:
         """Rewrite the table as one plain folder, which any Parquet reader can open."""
-        partition_by = self._live_commits(name)[0].partition_by
-        return self.replace(name, self.read(name), self.mark(name), partition_by=partition_by)
+        with self._lock(name):
+            partition_by = self._live_commits(name)[0].partition_by
+            return self.replace(name, self.read(name), self.mark(name), partition_by=partition_by)
 
     def split(
         self,
@@ -147,20 +150,28 @@ class Store:
         folder = f"{accepted_to[0]}/{uuid.uuid4().hex}"
         flag = F.col("rejected")
         flagged, counts = observed(
-            df.withColumn("rejected", rejected), false=F.count_if(~flag), true=F.count_if(flag)
+            df.withColumn("rejected", rejected), good=F.count_if(~flag), bad=F.count_if(flag)
         )
         flagged.write.partitionBy("rejected", *partition_by).parquet(f"{self.root}/{folder}")
 
-        def publish(value: str, name: str, columns: Sequence[str]) -> Commit:
-            part, rows = f"{folder}/rejected={value}", counts.get[value]
+        def publish(part: str, rows: int, name: str, columns: Sequence[str]) -> Commit:
             if not rows:
                 self._files.mkdirs(self._hadoop_path(f"{self.root}/{part}"))
             schema = StructType([df.schema[column] for column in columns]).jsonValue()
             commit = Commit("replace", part, schema, rows, partition_by=partition_by)
             return self._publish(name, commit)
 
-        quarantined = publish("true", *rejected_to)
-        return publish("false", *accepted_to), quarantined
+        quarantined = publish(f"{folder}/rejected=true", counts.get["bad"], *rejected_to)
+        return publish(f"{folder}/rejected=false", counts.get["good"], *accepted_to), quarantined
+
+    def _lock(self, name: str) -> threading.RLock:
+        return self._locks.setdefault(name, threading.RLock())
+
+    def _compact_if_due(self, name: str, mode: str) -> None:
+        first, *later = self._live_commits(name)
+        is_cheap = first.rows <= max(_SMALL_TABLE_ROWS, sum(commit.rows for commit in later))
+        if len(later) >= _CHANGES_BEFORE_COMPACTION[mode] and is_cheap:
+            self.compact(name)
 
     def _write(self, name: str, df: DataFrame, mode: str, mark: Mark, **layout) -> Commit:
         folder = f"{name}/{uuid.uuid4().hex}"
@@ -171,12 +182,12 @@ class Store:
         return replace(commit, rows=totals.get["rows"])
 
     def _publish(self, name: str, commit: Commit) -> Commit:
-        with self._commit_locks.setdefault(name, threading.Lock()):
+        with self._lock(name):
             number = self._commit_count(name)
             if number and commit.mode != "replace":
                 previous = self._commit(name, number - 1)
-                if previous.mode not in ("replace", commit.mode):
-                    raise ValueError(f"Compact {name} before mixing appends and upserts.")
+                if previous.mode != "replace" and list(previous.key) != list(commit.key):
+                    raise ValueError(f"Compact {name} before changing it in another way.")
                 if commit.mark is None:
                     commit = replace(commit, mark=previous.mark)
             draft = self._hadoop_path(f"{self.root}/{name}/_commits/{uuid.uuid4().hex}.draft")

@@ -39,7 +39,7 @@ def test_any_text_survives_a_standard_csv_writer(spark, rows):
 
 
 def test_any_text_survives_an_extract(spark, store):
-    pieces = ["", "NULL", *'a ;,"\\\r\n\t#🍋\N{BYTE ORDER MARK}']
+    pieces = ["", "NULL", *'a ;,"\\\r\n\t#🍋\x00\N{BYTE ORDER MARK}']
     texts = [first + second + third for first in pieces for second in pieces for third in pieces]
     rows = [(number, text, text) for number, text in enumerate([None, *texts])]
     export_csv(store, "extract", frame(spark, "id int, a string, b string", rows), ";")

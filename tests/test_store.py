@@ -59,7 +59,7 @@ def test_marks_survive_changes_and_compaction_but_not_a_replacement(store, pairs
     assert store.mark("t") is None
 
 
-def test_changes_that_outgrow_their_table_are_compacted(spark, store, pairs):
+def test_many_changes_are_compacted(spark, store, pairs):
     store.replace("t", pairs((1, "first"), (2, "kept")), partition_by=["id"])
     for turn in range(8):
         store.upsert("t", pairs((1, str(turn))), ["id"], turn)
@@ -84,11 +84,14 @@ def test_split_fills_a_table_and_its_quarantine_even_with_no_rows_for_one(store,
     assert_rows(store.read("bad"), [])
 
 
-def test_appends_from_many_threads_all_count(spark, store, pairs):
+def test_changes_from_many_threads_all_count_even_across_a_compaction(spark, store, pairs):
+    rows = [(number, "x") for number in range(12)]
     with Tasks(spark) as tasks:
-        for number in range(8):
-            tasks.submit(store.append, "t", pairs((number, "x")))
-    assert_rows(store.read("t"), [(number, "x") for number in range(8)])
+        for row in rows:
+            tasks.submit(store.append, "appended", pairs(row))
+            tasks.submit(store.upsert, "upserted", pairs(row), ["id"])
+    assert_rows(store.read("appended"), rows)
+    assert_rows(store.read("upserted"), rows)
 
 
 def test_a_failed_task_is_raised_after_the_others_end(spark):

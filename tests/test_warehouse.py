@@ -11,6 +11,7 @@ from martwright.plans.remediation.run import FIX_LOG
 from martwright.plans.star.gate import GateClosed
 from martwright.plans.star.load import STAR_TABLES
 from martwright.plans.warehouse import Warehouse
+from martwright.sources.schemas import DELTA_BATCH, FIRST_BATCH
 from martwright.sources.store import Store
 from tests.support.compare import assert_rows
 from tests.support.datasets import arrow_table, frame, landing_rows
@@ -126,7 +127,9 @@ def test_every_run_has_ended_and_owns_its_checks_and_counts(warehouse):
     for table in (INDICATORS, ENTITY_METRICS):
         assert warehouse.store.read(table).join(runs, "run_id", "left_anti").isEmpty()
     counts = warehouse.store.read(INDICATORS).where("check_name IN ('row_count', 'reconciliation')")
-    assert_rows(counts.groupBy("status").count(), [("PASS", 25)])
+    expected = [("row_count", name, "PASS") for name in (*FIRST_BATCH, *DELTA_BATCH, "fact_sales")]
+    expected += [("reconciliation", name, "PASS") for name in FIRST_BATCH]
+    assert_rows(counts.select("check_name", "entity", "status"), expected)
 
 
 def test_a_stage_runs_alone_and_a_rerun_adds_nothing(warehouse, tmp_path):
