@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import as_column
 
-_DIGIT_GROUP = 10**12
-_DIGIT_GROUPS = 4
+_DIGIT_GROUP = 10**8
+_DIGIT_GROUPS = 5
 
 
 def line_amount(struct: str | None = None) -> Column:
@@ -47,12 +47,12 @@ def rounded_quotient(total: Column | str, count: Column | str) -> Column:
 def ratio_digits(numerator: Column | str, denominator: Column | str) -> list[Column]:
     """Columns that sort like the exact ratio of a non-negative and a positive amount.
 
-    They are the first 48 decimals of the long division, which tell apart any two different ratios
-    of amounts below 10**18 with six decimals. A double holds only 16 digits.
+    They are the first 40 decimals of the long division, which tell apart any two different ratios
+    of amounts below 10**14 with six decimals. A double holds only 16 digits.
     """
-    divisor = as_column(denominator).cast("decimal(24,6)")
-    scale = F.lit(_DIGIT_GROUP).cast("decimal(13,0)")
-    remainder, digits = as_column(numerator).cast("decimal(24,6)"), []
+    divisor = as_column(denominator).cast("decimal(29,6)")
+    scale = F.lit(_DIGIT_GROUP).cast("decimal(9,0)")
+    remainder, digits = as_column(numerator).cast("decimal(29,6)"), []
     for _ in range(_DIGIT_GROUPS):
         dividend = remainder * scale
         remainder = dividend % divisor

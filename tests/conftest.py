@@ -15,7 +15,7 @@ from tests.support.datasets import odd_tables, write_tables
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
-        default="sf0.001,made-up-1",
+        default="sf0.001,made-up-2",
         help="data sets to check the queries on: folders in TEST_DATA_DIR, made-up-<seed>, empty",
     )
 

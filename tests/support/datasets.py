@@ -290,10 +290,29 @@ class _Maker:
         return landing_rows([*files, ("notes.txt", "no data"), ("other.csv", 'a\n1\n"1"\n""')])
 
 
+def _stretch(tables: dict[str, list[dict]], draw: random.Random) -> None:
+    """Move some values to the very ends of their types, equally in all rows that hold them."""
+    far = {
+        "order_id": {7: 2**63 - 1, 110: -(2**63)},
+        "unit_price": {Decimal(900): Decimal("9999999999.99")},
+        "quantity": {1001: 2**31 - 1},
+        "discount": {Decimal("1.5"): Decimal("-9.9999")},
+        "order_date": {DAYS[1]: date(1, 1, 1), DAYS[-1]: date(9999, 12, 31)},
+        "birth_date": {datetime(1948, 12, 8): datetime(1, 1, 2)},
+        "loaded_at": {BATCHES[0]: datetime(2023, 12, 25)},
+        **dict.fromkeys(("country", "ship_country"), {"%": "".join(draw.choices("xy", k=9000))}),
+    }
+    for row in (row for rows in tables.values() for row in rows):
+        for column in far.keys() & row.keys():
+            row[column] = far[column].get(row[column], row[column])
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """All source tables, full of awkward rows, but within what the schemas guarantee."""
+    """All source tables, full of awkward rows. An even seed adds extreme values."""
     maker = _Maker(seed)
     tables = maker.first_batch()
     tables.update(maker.deltas(tables["customers"]))
+    if seed % 2 == 0:
+        _stretch(tables, maker.random)
     tables["landing_files"] = maker.landing_files(tables)
     return tables
