@@ -13,6 +13,13 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def sql_text(value: str | None) -> str:
+    """A SQL string literal."""
+    if value is None:
+        return "string(NULL)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def or_empty(column: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(column, F.lit(""))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import seconds_between
 from martwright.functions.money import sum_or_zero
+from martwright.functions.text import sql_text
 from martwright.operators.integrity import ForeignKey
 from martwright.operators.rows import literal_rows, union_all
 
@@ -36,13 +37,6 @@ FORMATS = {
 VIOLATION_PCT = "if(total = 0, 0D, 100D * violations / total)"
 
 
-def sql_text(value: str | None) -> str:
-    """A SQL string literal."""
-    if value is None:
-        return "string(NULL)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def blank(column: str) -> str:
     """SQL condition: the column, of any type, is null, empty or only spaces."""
     return f"({column} IS NULL OR typeof({column}) = 'string' AND trim(string({column})) = '')"

@@ -24,7 +24,7 @@ from martwright.operators.rows import (
 )
 from martwright.operators.upsert import upsert_journal
 from martwright.plans.sales import LINE_KEY, MEASURES, sales_lines, standardized
-from martwright.plans.star.facts import as_first_load
+from martwright.plans.star.facts import as_first_load, fact_layout
 from martwright.plans.star.load import FACT_SALES
 from martwright.runtime import Tasks, materialize
 from martwright.sources.store import Store
@@ -158,7 +158,9 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "fact-upsert")
     from_order = ("customer_id", "order_date", "freight")
     first = sales_lines(tables, *from_order).select(*LINE_KEY, *from_order, *MEASURES, "amount")
-    facts = store.written(store.replace(FACT_SALES, as_first_load(first)))
+    layout = fact_layout(tables)
+    store.replace(FACT_SALES, as_first_load(layout.arrange(first)), layout=layout)
+    facts = store.read(FACT_SALES)
     journal = materialize(source_journal(tables, facts, delta_orders(tables, *from_order)))
     with Tasks(spark) as tasks:
         rejects = rejected_lines(tables["order_details_delta"], tables["products"], journal)

@@ -30,6 +30,7 @@ from martwright.plans.incremental.batches import (
 )
 from martwright.plans.incremental.customers import merge_customers
 from martwright.plans.incremental.dimensions import extend_calendar, extend_geography
+from martwright.plans.sales import LINE_KEY
 from martwright.plans.star.facts import ORDER_COLUMNS, with_order_keys
 from martwright.plans.star.load import (
     CORE_DIMENSIONS,
@@ -107,7 +108,7 @@ def _merge_facts(
         tasks.submit(quarantine)
         report = audit.batch_report(between(batches, None, through), versions, journal, before)
         audit.log_batches(store, audit.MERGE_LOG, report, through)
-    store.upsert(FACT_SALES, facts.changed_facts(journal, stored.columns), ["sale_key"], through)
+    store.upsert(FACT_SALES, facts.changed_facts(journal, stored.columns), LINE_KEY, through)
 
 
 def update_warehouse(

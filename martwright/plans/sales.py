@@ -79,7 +79,11 @@ def standardized(df: DataFrame) -> DataFrame:
 
 def order_lines(tables: Tables) -> DataFrame:
     """The first batch's lines with their ``amount``. Repeated rows count once."""
-    lines = tables["order_details"].select(*LINE_KEY, *MEASURES).distinct()
+    return with_amount(tables["order_details"].select(*LINE_KEY, *MEASURES).distinct())
+
+
+def with_amount(lines: DataFrame) -> DataFrame:
+    """Add each line's ``amount``. Doing so again after joins keeps it out of their shuffles."""
     return lines.withColumn("amount", line_amount())
 
 
@@ -90,7 +94,7 @@ def orders(tables: Tables, *columns: str) -> DataFrame:
 
 def sales_lines(tables: Tables, *order_columns: str) -> DataFrame:
     """The lines that have an order, with the given columns of it."""
-    return order_lines(tables).join(orders(tables, *order_columns), "order_id")
+    return with_amount(order_lines(tables).join(orders(tables, *order_columns), "order_id"))
 
 
 def order_totals(tables: Tables) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,18 @@ from martwright.operators import checks
 from martwright.operators.checks import Check
 from martwright.operators.keys import with_surrogate_keys
 from martwright.operators.rows import as_doubles, key_set, lookup_table, union_all
-from martwright.plans.sales import DESTINATION, LINE_KEY, MEASURES, order_lines, orders
+from martwright.plans.sales import (
+    DESTINATION,
+    LINE_KEY,
+    MEASURES,
+    order_lines,
+    orders,
+    standardized,
+    with_amount,
+)
 from martwright.plans.star.dimensions import first_batch_places, numbered_places
 from martwright.runtime import for_each
+from martwright.sources.store import Layout
 from martwright.sources.tables import Tables, source_tables
 
 FACT_KEYS = (
@@ -37,28 +48,43 @@ _ID_DIMENSIONS = {
 
 ADDRESS = ["address", "city", "country"]
 
+LINES_PER_BUCKET = 4_000_000
+_FEWEST_BUCKETS, _MOST_BUCKETS = 32, 100_000
+
 
 def with_order_keys(headers: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Trade an order's ids for its date key and for its key in each dimension that is given.
 
     An address may stand in the geography under several regions or postal codes. The order gets the
-    lowest of those keys, so that it is not counted once for each.
+    lowest of those keys, so that it is not counted once for each. The customer is left to the
+    caller, because their key depends on the batch.
     """
     keyed = headers.withColumns(
         {"date_key": date_key("order_date"), "order_year": F.year("order_date")}
     )
+    if "dim_geography" in dimensions:  # first, so that no later shuffle carries the addresses
+        lowest = lookup_table(
+            dimensions["dim_geography"], ADDRESS, F.min("geography_key").alias("geography_key")
+        )
+        keyed = keyed.join(lowest.toDF(*DESTINATION, "geography_key"), DESTINATION, "left")
     if "dim_employee" in dimensions:
         employees = dimensions["dim_employee"].select("employee_id", "employee_key")
         keyed = keyed.join(employees, "employee_id", "left")
     if "dim_shipper" in dimensions:
         shippers = dimensions["dim_shipper"].selectExpr("shipper_id AS ship_via", "shipper_key")
         keyed = keyed.join(shippers, "ship_via", "left")
-    if "dim_geography" in dimensions:
-        lowest = lookup_table(
-            dimensions["dim_geography"], ADDRESS, F.min("geography_key").alias("geography_key")
-        )
-        keyed = keyed.join(lowest.toDF(*DESTINATION, "geography_key"), DESTINATION, "left")
-    return keyed.drop(*(name for name in ORDER_COLUMNS if name != "freight"))
+    return keyed.drop("order_date", "employee_id", "ship_via", *DESTINATION)
+
+
+def fact_layout(
+    tables: Tables, partition_by: Sequence[str] = (), lines_per_bucket: int = LINES_PER_BUCKET
+) -> Layout:
+    """The layout of a stored fact table: bucketed by order and product once it is large.
+
+    Merges then shuffle only the delta, however big it is. The key is unique, so no bucket is hot.
+    """
+    buckets = min(tables["order_details"].count() // lines_per_bucket, _MOST_BUCKETS)
+    return Layout(partition_by, LINE_KEY, buckets if buckets >= _FEWEST_BUCKETS else 0)
 
 
 def as_first_load(facts: DataFrame) -> DataFrame:
@@ -69,20 +95,28 @@ def as_first_load(facts: DataFrame) -> DataFrame:
 def sales_facts(tables: Tables, dimensions: dict[str, DataFrame]) -> DataFrame:
     """The first batch's lines with their keys in freshly loaded dimensions; unknown ids give null.
 
-    Freight belongs to the whole order and is repeated on each of its lines. ``sale_key`` is unique
-    but has gaps, which spares the largest table a global sort.
+    Freight belongs to the whole order and is repeated on each of its lines.
     """
     customers = dimensions["dim_customer"].select("customer_id", "customer_key")
     products = dimensions["dim_product"].select("product_id", "product_key")
-    headers = orders(tables, *ORDER_COLUMNS).join(customers, "customer_id", "left")
+    headers = standardized(tables["order_headers"].select("order_id", *ORDER_COLUMNS))
+    keyed = with_order_keys(headers, dimensions).join(customers, "customer_id", "left")
     facts = (
         order_lines(tables)
         .join(products, "product_id", "left")
-        .join(with_order_keys(headers, dimensions), "order_id")
+        .join(keyed.drop("customer_id").distinct(), "order_id")
+        .transform(with_amount)
     )
     keys = [name for name in FACT_KEYS if name in facts.columns]
-    sale_key = (F.monotonically_increasing_id() + 1).alias("sale_key")
-    return facts.select(sale_key, *LINE_KEY, *keys, *MEASURES, "freight", "amount", "order_year")
+    return facts.select(*LINE_KEY, *keys, *MEASURES, "freight", "amount", "order_year")
+
+
+def with_sale_keys(facts: DataFrame) -> DataFrame:
+    """Add a unique positive ``sale_key``. It has gaps, which spares the facts a global sort.
+
+    No shuffle may follow before the rows are written: a retried task could number them anew.
+    """
+    return facts.select((F.monotonically_increasing_id() + 1).alias("sale_key"), "*")
 
 
 def integration_results(facts: DataFrame, source_lines: DataFrame) -> DataFrame:
@@ -113,7 +147,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         return with_surrogate_keys(tables[entity].select(natural).distinct(), surrogate, [natural])
 
     dimensions = for_each(spark, ["dim_geography", *_ID_DIMENSIONS], keys_only)
-    return as_doubles(sales_facts(tables, dimensions), "amount").drop("order_year")
+    return as_doubles(with_sale_keys(sales_facts(tables, dimensions)), "amount").drop("order_year")
 
 
 def integration_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,17 @@ from martwright.operators import checks
 from martwright.operators.rows import literal_rows
 from martwright.plans.sales import FIRST_LOAD_DATE
 from martwright.plans.star import dimensions
-from martwright.plans.star.facts import FACT_KEYS, as_first_load, integration_results, sales_facts
+from martwright.plans.star.facts import (
+    FACT_KEYS,
+    LINES_PER_BUCKET,
+    as_first_load,
+    fact_layout,
+    integration_results,
+    sales_facts,
+    with_sale_keys,
+)
 from martwright.plans.star.gate import GateClosed, first_batch_gate, record_gate
-from martwright.runtime import for_each
+from martwright.runtime import Tasks, for_each
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
 
@@ -44,6 +52,7 @@ def build_star(
     tables: Tables,
     only: Iterable[str] = DIMENSIONS,
     load_date: date = FIRST_LOAD_DATE,
+    lines_per_bucket: int = LINES_PER_BUCKET,
 ) -> dict[str, int]:
     """Replace the dimensions, and then the facts with keys read from them. Returns row counts."""
     builders = {
@@ -54,13 +63,15 @@ def build_star(
         "dim_shipper": dimensions.shipper_dimension,
         "dim_date": partial(dimensions.date_dimension, load_date=load_date),
     }
-    commits = for_each(
-        store.spark, only, lambda name: store.replace(f"star/{name}", builders[name](tables))
-    )
+    with Tasks(store.spark) as tasks:
+        planned = tasks.submit(fact_layout, tables, ["order_year"], lines_per_bucket)
+        commits = for_each(
+            store.spark, only, lambda name: store.replace(f"star/{name}", builders[name](tables))
+        )
     facts = sales_facts(tables, {name: store.written(commit) for name, commit in commits.items()})
-    commits["fact_sales"] = store.replace(
-        FACT_SALES, as_first_load(facts), partition_by=["order_year"]
-    )
+    layout = planned.result()
+    numbered = with_sale_keys(layout.arrange(facts))
+    commits["fact_sales"] = store.replace(FACT_SALES, as_first_load(numbered), layout=layout)
     return {name: commit.rows for name, commit in commits.items()}
 
 

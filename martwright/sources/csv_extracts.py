@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from martwright.sources.store import Commit, Store
+from martwright.sources.store import Commit, Layout, Store
 
 # One set of options for writing and reading, so that all text comes back as it went out.
 _OPTIONS = {
@@ -27,4 +27,5 @@ def export_csv(store: Store, name: str, df: DataFrame, separator: str = ",") ->
 
     ``store.folders(name)`` says where the files are, and ``store.read(name)`` reads them back.
     """
-    return store.replace(name, df, file_format="csv", options={**_OPTIONS, "sep": separator})
+    layout = Layout(file_format="csv", options={**_OPTIONS, "sep": separator})
+    return store.replace(name, df, layout=layout)

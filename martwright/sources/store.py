@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.functions.text import sql_text
 from martwright.operators.rows import lookup_table, union_all
 from martwright.runtime import fresh_folder, observed
 from martwright.sources.tables import LazyTables, MissingTable, Tables
@@ -33,6 +34,28 @@ _CHANGES_BEFORE_COMPACTION = {"upsert": 8, "append": 100}
 _SMALL_TABLE_ROWS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are written.
+
+    A table with ``buckets`` is joined on ``bucket_by`` without being shuffled. Spark keeps that
+    knowledge in its catalog, so such a folder is also entered there as an external table.
+    """
+
+    partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def arrange(self, df: DataFrame) -> DataFrame:
+        """Give each bucket's rows to one task. Unarranged rows make a file per task and bucket."""
+        return df.repartition(self.buckets, *self.bucket_by) if self.buckets else df
+
+
+PLAIN = Layout()
+
+
 @dataclass(frozen=True)
 class Commit:
     """One published write."""
@@ -43,9 +66,11 @@ class Commit:
     rows: int
     mark: Mark = None
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    layout: Layout = PLAIN
+
+
+def _catalog_name(path: str) -> str:
+    return f"martwright_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
 
 
 class Store:
@@ -58,9 +83,9 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._files.makeQualified(self._hadoop_path(root)).toString()
         self._known_commits: dict[tuple[str, int], Commit] = {}
         self._locks: dict[str, threading.RLock] = {}
 
@@ -103,15 +128,19 @@ class Store:
 
     def written(self, *commits: Commit) -> DataFrame:
         """Just the rows that the given commits of one table wrote."""
-        first = commits[0]
-        schema = StructType.fromJson(first.schema)
-        reader = self.spark.read.format(first.file_format).options(**first.options).schema(schema)
-        rows = reader.load([f"{self.root}/{commit.folder}" for commit in commits])
-        return rows.select(*schema.names) if first.partition_by else rows
-
-    def replace(self, name: str, df: DataFrame, mark: Mark = None, **layout) -> Commit:
-        """Make ``df`` the whole table. ``layout`` takes partition_by, file_format and options."""
-        return self._publish(name, self._write(name, df, "replace", mark, **layout))
+        layout, schema = commits[0].layout, StructType.fromJson(commits[0].schema)
+        paths = [f"{self.root}/{commit.folder}" for commit in commits]
+        if layout.buckets:
+            rows = self._bucketed_table(paths[0], schema, layout)
+        else:
+            rows = self.spark.read.load(paths, layout.file_format, schema, **layout.options)
+        return rows.select(*schema.names) if layout.partition_by else rows
+
+    def replace(
+        self, name: str, df: DataFrame, mark: Mark = None, layout: Layout = PLAIN
+    ) -> Commit:
+        """Make ``df`` the whole table."""
+        return self._publish(name, self._write(name, df, "replace", mark, layout=layout))
 
     def append(self, name: str, df: DataFrame, mark: Mark = None) -> Commit:
         """Add rows, creating the table if need be."""
@@ -135,8 +164,8 @@ class Store:
     def compact(self, name: str) -> Commit:
         """Rewrite the table as one plain folder, which any Parquet reader can open."""
         with self._lock(name):
-            partition_by = self._live_commits(name)[0].partition_by
-            return self.replace(name, self.read(name), self.mark(name), partition_by=partition_by)
+            layout = self._live_commits(name)[0].layout
+            return self.replace(name, layout.arrange(self.read(name)), self.mark(name), layout)
 
     def split(
         self,
@@ -158,7 +187,7 @@ class Store:
             if not rows:
                 self._files.mkdirs(self._hadoop_path(f"{self.root}/{part}"))
             schema = StructType([df.schema[column] for column in columns]).jsonValue()
-            commit = Commit("replace", part, schema, rows, partition_by=partition_by)
+            commit = Commit("replace", part, schema, rows, layout=Layout(partition_by))
             return self._publish(name, commit)
 
         quarantined = publish(f"{folder}/rejected=true", counts.get["bad"], *rejected_to)
@@ -173,13 +202,40 @@ class Store:
         if len(later) >= _CHANGES_BEFORE_COMPACTION[mode] and is_cheap:
             self.compact(name)
 
-    def _write(self, name: str, df: DataFrame, mode: str, mark: Mark, **layout) -> Commit:
+    def _write(
+        self,
+        name: str,
+        df: DataFrame,
+        mode: str,
+        mark: Mark,
+        key: Sequence[str] = (),
+        layout: Layout = PLAIN,
+    ) -> Commit:
         folder = f"{name}/{uuid.uuid4().hex}"
-        commit = Commit(mode, folder, df.schema.jsonValue(), 0, mark, **layout)
+        path = f"{self.root}/{folder}"
         counted, totals = observed(df, rows=F.count("*"))
-        writer = counted.write.format(commit.file_format).options(**commit.options)
-        writer.partitionBy(*commit.partition_by).save(f"{self.root}/{folder}")
-        return replace(commit, rows=totals.get["rows"])
+        writer = counted.write.format(layout.file_format).options(path=path, **layout.options)
+        writer = writer.partitionBy(*layout.partition_by)
+        if layout.buckets:
+            writer.bucketBy(layout.buckets, *layout.bucket_by).saveAsTable(_catalog_name(path))
+        else:
+            writer.save()
+        return Commit(mode, folder, df.schema.jsonValue(), totals.get["rows"], mark, key, layout)
+
+    def _bucketed_table(self, path: str, schema: StructType, layout: Layout) -> DataFrame:
+        """Read a bucketed folder, first declaring it if this session's catalog has not seen it."""
+        table, partitions = _catalog_name(path), ", ".join(layout.partition_by)
+        with self._lock(table):
+            if not self.spark.catalog.tableExists(table):
+                self.spark.sql(
+                    f"CREATE TABLE {table} ({schema.toDDL()}) USING {layout.file_format} "
+                    + (f"PARTITIONED BY ({partitions}) " if partitions else "")
+                    + f"CLUSTERED BY ({', '.join(layout.bucket_by)}) INTO {layout.buckets} BUCKETS "
+                    + f"LOCATION {sql_text(path)}"
+                )
+                if partitions:
+                    self.spark.catalog.recoverPartitions(table)
+        return self.spark.table(table)
 
     def _publish(self, name: str, commit: Commit) -> Commit:
         with self._lock(name):
@@ -217,9 +273,11 @@ class Store:
         if (name, number) not in self._known_commits:
             stream = self._files.open(self._commit_path(name, number))
             try:
-                self._known_commits[name, number] = Commit(**json.loads(stream.readAllBytes()))
+                fields = json.loads(stream.readAllBytes())
             finally:
                 stream.close()
+            layout = Layout(**fields.pop("layout"))
+            self._known_commits[name, number] = Commit(**fields, layout=layout)
         return self._known_commits[name, number]
 
     def _commit_count(self, name: str) -> int:

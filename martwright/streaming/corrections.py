@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import line_amount
 from martwright.plans.sales import LINE_KEY, MEASURES, sales_lines
+from martwright.plans.star.facts import fact_layout
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_stream, source_tables
 from martwright.streaming.sinks import is_due, start_stream
@@ -53,7 +54,8 @@ def apply_corrections(
             *MEASURES,
             "0L AS corrections",
         )
-        store.replace(FACTS, uncorrected)
+        layout = fact_layout(tables)
+        store.replace(FACTS, layout.arrange(uncorrected), layout=layout)
     return start_stream(store, "fact_corrections", lines, take_in, interval)
 
 

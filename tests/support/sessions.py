@@ -27,7 +27,8 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
 
 def copy_of(store: Store, folder: Path) -> Store:
     """An independent copy of a store, inside ``folder``."""
-    return Store(store.spark, str(shutil.copytree(store.root, folder / "copy")))
+    shutil.copytree(store.root.removeprefix("file:"), folder / "copy")
+    return Store(store.spark, str(folder / "copy"))
 
 
 class Crash(Exception):

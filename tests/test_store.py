@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright.runtime import Tasks, materialize, shared_folder
-from martwright.sources.store import Store
+from martwright.sources.store import Layout, Store
 from martwright.sources.tables import MissingTable
 from tests.support.compare import assert_rows
 from tests.support.datasets import frame
@@ -60,7 +60,7 @@ def test_marks_survive_changes_and_compaction_but_not_a_replacement(store, pairs
 
 
 def test_many_changes_are_compacted(spark, store, pairs):
-    store.replace("t", pairs((1, "first"), (2, "kept")), partition_by=["id"])
+    store.replace("t", pairs((1, "first"), (2, "kept")), layout=Layout(partition_by=["id"]))
     for turn in range(8):
         store.upsert("t", pairs((1, str(turn))), ["id"], turn)
     [folder] = store.folders("t")

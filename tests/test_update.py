@@ -10,14 +10,20 @@ from martwright.mart import INDICATORS, run_log
 from martwright.plans.incremental.audit import MERGE_LOG, merge_log
 from martwright.plans.incremental.facts import REJECTED_LINES
 from martwright.plans.incremental.update import UpdateStopped, update_warehouse
-from martwright.plans.sales import CUSTOMER_HISTORY, FIRST_LOAD_DATE, MEASURES, STANDARD_COUNTRIES
+from martwright.plans.sales import (
+    CUSTOMER_HISTORY,
+    FIRST_LOAD_DATE,
+    LINE_KEY,
+    MEASURES,
+    STANDARD_COUNTRIES,
+)
 from martwright.plans.star.load import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, FACT_SALES, build_star
 from martwright.sources.schemas import DELTA_BATCH
 from martwright.sources.store import Store
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
 from tests.support.datasets import BATCHES, read_table
-from tests.support.sessions import Crash, CrashingStore, copy_of
+from tests.support.sessions import Crash, CrashingStore, copy_of, with_settings
 
 MERGED_TABLES = (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, FACT_SALES, REJECTED_LINES, MERGE_LOG)
 
@@ -162,6 +168,18 @@ def test_a_crash_before_the_facts_are_committed_repeats_no_reject(merged, copy_o
     assert run_log(store).where("outcome = 'FAILED' AND comment LIKE 'Crash%'").count() == 1
 
 
+def test_bucketed_facts_merge_alike_and_are_never_shuffled(merged, store, tables, tmp_path, capsys):
+    build_star(store, tables, lines_per_bucket=12)
+    moved = copy_of(store, tmp_path)  # a folder that the session's catalog does not know yet
+    update_warehouse(moved, tables)
+    assert_same_warehouse(moved, merged)
+
+    with with_settings(store.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved.read(FACT_SALES).join(tables["order_details_delta"], LINE_KEY, "left_semi").explain()
+    above_the_facts, found, _ = capsys.readouterr().out.partition("Bucketed: true")
+    assert found and "SortMergeJoin" in above_the_facts and "Exchange" not in above_the_facts
+
+
 def test_a_batch_that_turns_up_after_its_turn_is_reported(merged, tables):
     overdue = BATCHES[0] + timedelta(hours=1)
     late = {name: tables[name] for name in DELTA_BATCH}

@@ -116,7 +116,7 @@ def test_the_products_come_from_the_merged_star(read):
 
 def test_extracts_are_plain_csv(warehouse):
     [folder] = warehouse.store.folders("extracts/dim_shipper")
-    [file] = Path(folder).glob("*.csv")
+    [file] = Path(folder.removeprefix("file:")).glob("*.csv")
     assert file.read_text() == "shipper_key,shipper_id,company_name,phone\n1,1,Fast; Ltd,\n"
 
 
