@@ -234,25 +234,30 @@ def _results(measured: DataFrame, targets: Sequence[tuple[str, Check]]) -> DataF
     return graded(measured.selectExpr(*names, "*"), grading, value).drop("_position")
 
 
-def run_checks(
-    df: DataFrame, entity: str, checks: Sequence[Check], by: Sequence[str] = ()
+def run_suite(
+    tables: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One result per check, and per group of ``by`` if given, from a single scan."""
-    measures = ", ".join(
-        f"struct(coalesce(sum(if({check.applies}, {check.cells}, 0)), 0) AS total, "
-        f"coalesce(sum(if({check.applies}, bigint({check.broken}), 0)), 0) AS violations)"
-        for check in checks
-    )
-    wide = df.groupBy(*by).agg(F.expr(f"array({measures})").alias("_measures"))
-    long = wide.selectExpr(*by, "posexplode(_measures) AS (_position, _measure)")
-    return _results(long.select(*by, "_position", "_measure.*"), [(entity, c) for c in checks])
+    """One result per check, and per group of ``by`` if given, from a single scan of each table."""
+    targets: list[tuple[str, Check]] = []
+    measurements = []
+    for entity, checks in suite.items():
+        measures = ", ".join(
+            f"struct({position} AS _position, "
+            f"sum(if({check.applies}, {check.cells}, 0)) AS total, "
+            f"sum(if({check.applies}, bigint({check.broken}), 0)) AS violations)"
+            for position, check in enumerate(checks, len(targets))
+        )
+        targets += [(entity, check) for check in checks]
+        measurements.append(tables[entity].groupBy(*by).agg(F.expr(f"array({measures}) AS _all")))
+    measured = union_all(measurements).selectExpr(*by, "inline(_all)")
+    return _results(measured.fillna(0, ["total", "violations"]), targets)
 
 
-def run_suite(
-    tables: Mapping[str, DataFrame], suite: Mapping[str, Sequence[Check]], by: Sequence[str] = ()
+def run_checks(
+    df: DataFrame, entity: str, checks: Sequence[Check], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``run_checks`` for each table that ``suite`` names."""
-    return union_all(run_checks(tables[name], name, checks, by) for name, checks in suite.items())
+    """``run_suite`` for one table."""
+    return run_suite({entity: df}, {entity: checks}, by)
 
 
 def _with_samples(

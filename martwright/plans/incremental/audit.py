@@ -29,8 +29,9 @@ CHANGES = (
 )
 TOTALS = ("customer_rows", "fact_rows", "total_amount")
 
+_RECEIPT = ("rows_received", "negative_lines", "applied")
 _MERGE_LOG_SCHEMA = (
-    "loaded_at timestamp_ntz, negative_lines bigint, applied boolean, "
+    "loaded_at timestamp_ntz, rows_received bigint, negative_lines bigint, applied boolean, "
     + "".join(f"{name} bigint, " for name in CHANGES)
     + "customer_rows bigint, fact_rows bigint, total_amount decimal(38,6)"
 )
@@ -86,13 +87,13 @@ def batch_report(
     """The merge log's rows for ``batches``, given the totals of the facts ``before`` them."""
     events = union_all(
         [
-            batches.select("loaded_at", "negative_lines", "applied", "line_rows"),
+            batches.select("loaded_at", *_RECEIPT, "line_rows"),
             versions.select("loaded_at", "version"),
             journal.select("loaded_at", "action", amount_change().alias("change")),
         ]
     )
     per_batch = events.groupBy("loaded_at").agg(
-        *(F.max(name).alias(name) for name in ("negative_lines", "applied", "line_rows")),
+        *(F.max(name).alias(name) for name in (*_RECEIPT, "line_rows")),
         F.expr("count_if(version > 1) AS customers_modified"),
         F.expr("count_if(version = 1) AS customers_new"),
         F.expr("count_if(action = 'update') AS facts_updated"),
@@ -108,15 +109,16 @@ def batch_report(
             "total_amount": F.sum("change").over(so_far) + before.amount,
         }
     )
-    return report.where("applied IS NOT NULL").select(
-        "loaded_at", "negative_lines", "applied", *CHANGES, *TOTALS
-    )
+    return report.where("applied IS NOT NULL").select("loaded_at", *_RECEIPT, *CHANGES, *TOTALS)
 
 
 def late_batch_results(store: Store, passed: DataFrame) -> DataFrame:
-    """A failed check for each batch whose turn has ``passed`` and that the merge log lacks."""
-    late = passed.select("loaded_at").join(merge_log(store), "loaded_at", "left_anti")
-    findings = checks.labelled(late, "star", "batch_in_order").withColumn("violations", F.lit(1))
+    """A failed check for each batch whose turn has ``passed`` and that has gained rows since."""
+    logged = merge_log(store).selectExpr("loaded_at", "rows_received AS in_time")
+    counted = passed.join(logged, "loaded_at", "left").selectExpr(
+        "loaded_at", "rows_received AS total", "rows_received - coalesce(in_time, 0) AS violations"
+    )
+    findings = checks.labelled(counted.where("violations > 0"), "star", "batch_in_order")
     return checks.graded(findings, checks.on_any(checks.CRITICAL_FAIL))
 
 

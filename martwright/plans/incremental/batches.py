@@ -46,6 +46,7 @@ def batch_contents(tables: Tables) -> DataFrame:
         ]
     )
     return rows.groupBy("loaded_at").agg(
+        F.count("*").alias("rows_received"),
         F.count("is_customer").alias("customer_rows"),
         F.count("is_header").alias("header_rows"),
         F.count("is_line").alias("line_rows"),

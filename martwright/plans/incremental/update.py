@@ -122,8 +122,8 @@ def update_warehouse(
 ) -> DataFrame:
     """Merge the waiting batches: calendar, geography and customers first, and then the facts.
 
-    Returns the merge log. A batch that is already in changes nothing. A batch that turns up after
-    a later one was merged is not applied, and is recorded as a failed ``batch_in_order`` check.
+    Returns the merge log. A batch that is already in changes nothing. Rows that turn up after
+    their batch's turn are not applied, and are recorded as a failed ``batch_in_order`` check.
 
     :param through: the last batch to take, as a timestamp in text; by default all are taken.
     :param cancel_on_negatives: cancel a batch whole if it has a negative price or quantity.

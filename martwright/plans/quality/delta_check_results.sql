@@ -1,4 +1,4 @@
--- run_id may be any text that tells the batches apart; this is one choice.
+-- The delta suite's results without their run ids.
 WITH cells AS (FROM ${critical_cells} WHERE loaded_at IS NOT NULL),
 measured(loaded_at, table_name, check_name, value, status) AS (
     SELECT loaded_at, table_name, 'min_rows', max(total)::DOUBLE, 'PASS' FROM cells GROUP BY 1, 2
@@ -20,9 +20,7 @@ measured(loaded_at, table_name, check_name, value, status) AS (
            count(*) FILTER (shipped_date < order_date) AS early, if(early > 0, 'FAIL', 'PASS')
     FROM order_headers_delta GROUP BY 1
 )
-SELECT loaded_at::TEXT AS run_id, * FROM (
-    FROM measured JOIN ${severities} USING (status)
-    UNION ALL
-    SELECT loaded_at, 'order_details_delta', 'range_' || column_name, violations, status, severity
-    FROM ${check_numeric_ranges} WHERE loaded_at IS NOT NULL
-)
+FROM measured JOIN ${severities} USING (status)
+UNION ALL
+SELECT loaded_at, 'order_details_delta', 'range_' || column_name, violations, status, severity
+FROM ${check_numeric_ranges} WHERE loaded_at IS NOT NULL

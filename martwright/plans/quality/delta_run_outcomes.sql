@@ -5,4 +5,4 @@ SELECT loaded_at, count(DISTINCT table_name) AS tables_present,
        count(*) FILTER (status = 'FAIL') AS failed,
        CASE WHEN failed > 0 THEN 'FAILED' WHEN tables_present < 3 THEN 'PARTIAL'
             WHEN warned > 0 THEN 'SUCCESS_WITH_WARNINGS' ELSE 'SUCCESS' END AS outcome
-FROM ${delta_quality_suite} GROUP BY loaded_at
+FROM ${delta_check_results} GROUP BY loaded_at

@@ -1,6 +1,6 @@
 WITH results AS (
     SELECT *, list_position(['PASS', 'WARNING', 'FAIL'], status) AS badness
-    FROM ${delta_quality_suite}
+    FROM ${delta_check_results}
 )
 SELECT loaded_at, table_name, check_name, value, status, lag(status) OVER w AS previous_status,
        value - lag(value) OVER w AS value_change,

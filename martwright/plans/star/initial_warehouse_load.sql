@@ -8,7 +8,7 @@ WITH counts(table_name, n, unresolved) AS (
     UNION ALL
     SELECT 'fact_sales', count(*), count(*) FILTER (
         customer_key + product_key + employee_key + date_key + geography_key + shipper_key IS NULL)
-    FROM ${fact_sales}
+    FROM ${keyed_sales}
 ), gated AS (
     SELECT *, EXISTS (FROM order_details WHERE unit_price < 0 OR quantity < 0) AS blocked FROM counts
 )

@@ -1,6 +1,6 @@
 WITH resolved AS (
     SELECT count(*) AS total, count(COLUMNS('^(customer|product|employee|date|geography|shipper)_key'))
-    FROM ${fact_sales}
+    FROM ${keyed_sales}
 ), counts AS (
     SELECT check_name, total, total - n AS violations
     FROM (UNPIVOT resolved ON COLUMNS(* EXCLUDE total) INTO NAME check_name VALUE n)

@@ -1,5 +1,5 @@
--- sale_key may be any unique positive number; this is one choice.
-SELECT row_number() OVER (ORDER BY order_id, product_id) AS sale_key, order_id, product_id,
+-- The sales facts without their sale_key, which may be any unique positive number.
+SELECT order_id, product_id,
        customer_key, product_key, employee_key, strftime(order_date, '%Y%m%d')::INT AS date_key,
        geography_key, shipper_key, f.unit_price, quantity, discount, freight,
        amount::DOUBLE AS amount

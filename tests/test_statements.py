@@ -4,22 +4,21 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from martwright.plans.quality.delta_suite import delta_quality_suite
+from martwright.plans.star.facts import fact_sales
 from martwright.registry import all_queries
-from martwright.statements import statement_for
+from martwright.statements import statement, statement_for
 from tests.support.compare import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
 
-# Columns whose values are free. Their own tests say what they must satisfy.
-FREE_COLUMNS = ("sale_key", "run_id")
-
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir):
     """The selected comparisons, running a few at a time since each leaves most cores idle."""
 
     def compare(query):
-        assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query), FREE_COLUMNS)
+        assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query))
 
     items = [item for item in request.session.items if item.module is request.module]
     selected = dict.fromkeys(item.callspec.params["name"] for item in items)
@@ -31,3 +30,17 @@ def comparisons(request, spark, data_dir):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+def test_facts_match_and_have_unique_positive_keys(spark, data_dir):
+    facts = fact_sales(spark, data_dir)
+    assert_matches_sql(facts, data_dir, statement("keyed_sales"), ignore=["sale_key"])
+    keys = [key for (key,) in facts.select("sale_key").collect()]
+    assert len({key for key in keys if key > 0}) == len(keys)
+
+
+def test_delta_results_match_and_have_one_run_per_batch(spark, data_dir):
+    results = delta_quality_suite(spark, data_dir)
+    assert_matches_sql(results, data_dir, statement("delta_check_results"), ignore=["run_id"])
+    runs = results.select("run_id", "loaded_at").distinct().collect()
+    assert len(runs) == len({run.run_id for run in runs}) == len({run.loaded_at for run in runs})

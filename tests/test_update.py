@@ -186,7 +186,8 @@ def test_a_batch_that_turns_up_after_its_turn_is_reported(merged, tables):
     late["customers_delta"] = late["customers_delta"].withColumn("loaded_at", local_time(overdue))
     update_warehouse(merged, late)
     findings = merged.read(INDICATORS).where("check_name = 'batch_in_order'")
-    assert_rows(findings.select("loaded_at", "status"), [(overdue, "FAIL")])
+    expected = [(overdue, late["customers_delta"].count(), "FAIL")]
+    assert_rows(findings.select("loaded_at", "violations", "status"), expected)
 
 
 def test_cancelled_batches_are_quarantined_whole(copy_of_star, tables):
