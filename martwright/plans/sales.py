@@ -11,6 +11,7 @@ from martwright.functions.money import line_amount
 from martwright.functions.text import recode
 from martwright.operators.history import History
 from martwright.operators.integrity import ForeignKey
+from martwright.operators.rows import key_set
 from martwright.sources.schemas import PLACE
 from martwright.sources.tables import Tables
 
@@ -89,6 +90,8 @@ def with_amount(lines: DataFrame) -> DataFrame:
 
 def orders(tables: Tables, *columns: str) -> DataFrame:
     """One row per first-batch order with the given columns, and the country standardised."""
+    if not columns:
+        return key_set(tables["order_headers"], "order_id")
     return standardized(tables["order_headers"].select("order_id", *columns)).distinct()
 
 

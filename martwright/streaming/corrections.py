@@ -34,9 +34,9 @@ def apply_corrections(
         offers = (
             arrived.dropna()
             .withColumnsRenamed({"loaded_at": "corrected_at", "row_id": "correction_id"})
-            .join(tables["products"], "product_id", "left_semi")
             .groupBy(*LINE_KEY)
             .agg(F.max_by(F.struct(*_STATE), newest).alias("offer"), F.count("*").alias("offers"))
+            .join(tables["products"].select("product_id"), "product_id")
         )
         corrected = (
             store.read(FACTS)

@@ -29,12 +29,15 @@ _LOGGED = {
 }
 
 
+def _one_per_batch(headers: DataFrame) -> DataFrame:
+    return latest(headers.dropna(subset="order_id"), ["order_id", "loaded_at"], ["row_id"])
+
+
 def nearest_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Each line with its order's header that was loaded nearest to it, within ``MAX_GAP_HOURS``.
 
     Ties go to the earlier batch, and within a batch to the greatest ``row_id``.
     """
-    sent = latest(headers.dropna(subset="order_id"), ["order_id", "loaded_at"], ["row_id"])
     limit = F.lit(MAX_GAP_HOURS * 3600)
     back = seconds_between("before.loaded_at", "loaded_at")
     forth = seconds_between("loaded_at", "after.loaded_at")
@@ -48,7 +51,7 @@ def nearest_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.expr("header.loaded_at > loaded_at"), "header_later")
         .otherwise("same_batch")
     )
-    flanked = with_nearest_events(lines, sent, "order_id", "loaded_at")
+    flanked = with_nearest_events(lines, _one_per_batch(headers), "order_id", "loaded_at")
     matched = flanked.withColumn("header", nearest)
     return matched.select(
         "row_id",
@@ -73,17 +76,14 @@ def match_lines_to_headers(
     streams = {LINES: lines.select(*_LOGGED[LINES]), HEADERS: headers.select(*_LOGGED[HEADERS])}
 
     def take_in(arrived: DataFrame, epoch: int) -> None:
-        def part(log: str) -> DataFrame:
-            return arrived.where(F.col("log") == log).select(*_LOGGED[log])
-
-        due = [log for log in _LOGGED if is_due(store, log, epoch)]
-        for_each(store.spark, due, lambda log: store.append(log, part(log), epoch))
+        parts = {log: arrived.where(F.col("log") == log).select(*_LOGGED[log]) for log in _LOGGED}
+        parts[HEADERS] = _one_per_batch(parts[HEADERS])
+        due = [log for log in parts if is_due(store, log, epoch)]
+        for_each(store.spark, due, lambda log: store.append(log, parts[log], epoch))
         if is_due(store, MATCHES, epoch):
             touched = key_set(arrived, "order_id")
-            logged = {
-                log: store.read(log).join(touched, "order_id", "left_semi") for log in _LOGGED
-            }
-            open_lines = logged[LINES].unionByName(part(LINES).where("order_id IS NULL"))
+            logged = {log: store.read(log).join(touched, "order_id", "left_semi") for log in parts}
+            open_lines = logged[LINES].unionByName(parts[LINES].where("order_id IS NULL"))
             store.upsert(MATCHES, nearest_headers(open_lines, logged[HEADERS]), ["row_id"], epoch)
 
     create_empty(store, MATCHES, _MATCH_SCHEMA)

@@ -48,7 +48,7 @@ def test_a_hot_order_is_split_when_lines_meet_their_headers(spark, final_plan):
     lines = ("id AS product_id", "1.5 AS unit_price", "1 AS quantity", "0.0 AS discount")
     tables = {
         "order_details": numbers.selectExpr("if(id % 2 = 0, 0, id) AS order_id", *lines),
-        "order_headers": numbers.selectExpr("id AS order_id", "id % 7 AS employee_id"),
+        "order_headers": numbers.selectExpr("id div 2 AS order_id", "id div 20 AS employee_id"),
     }
     with with_settings(spark, AS_IF_LARGE):
         for columns in ([], ["employee_id"]):
