@@ -37,8 +37,10 @@ FORMATS = {
 VIOLATION_PCT = "if(total = 0, 0D, 100D * violations / total)"
 
 
-def blank(column: str) -> str:
-    """SQL condition: the column, of any type, is null, empty or only spaces."""
+def _absent(column: str, blanks_count: bool = False) -> str:
+    """SQL condition: the column, of any type, is null or else text of nothing but spaces."""
+    if blanks_count:
+        return f"({column} IS NULL)"
     return f"({column} IS NULL OR typeof({column}) = 'string' AND trim(string({column})) = '')"
 
 
@@ -136,7 +138,7 @@ def null_rate(column: str, fail_pct: float = 15) -> Check:
 def missing_rate(column: str, fail_pct: float = 10) -> Check:
     """The share of null, empty and blank values in the column."""
     grading = on_share(fail_pct)
-    return Check(f"missing_{column}", column, blank(column), grading, value=VIOLATION_PCT)
+    return Check(f"missing_{column}", column, _absent(column), grading, value=VIOLATION_PCT)
 
 
 class Bounds(NamedTuple):
@@ -171,8 +173,13 @@ def holds(name: str, condition: str) -> Check:
     return Check(name, None, f"NOT ({condition})", applies=f"({condition}) IS NOT NULL")
 
 
-def completeness(fields: Sequence[str], pass_pct: float = 95, warn_pct: float = 80) -> Check:
-    """The mean percentage to which ``fields`` are filled; 0 and a warning without rows."""
+def completeness(
+    fields: Sequence[str], pass_pct: float = 95, warn_pct: float = 80, blanks_count: bool = False
+) -> Check:
+    """The mean percentage to which ``fields`` are filled; 0 and a warning without rows.
+
+    Empty and blank text is missing, unless ``blanks_count`` as values.
+    """
     grading = scale(
         ("total = 0", WARNING),
         (f"100 * (total - violations) >= {pass_pct} * total", PASS),
@@ -182,20 +189,23 @@ def completeness(fields: Sequence[str], pass_pct: float = 95, warn_pct: float =
     return Check(
         "completeness",
         ",".join(fields),
-        " + ".join(f"int({blank(field)})" for field in fields),
+        " + ".join(f"int({_absent(field, blanks_count)})" for field in fields),
         grading,
         value="if(total = 0, 0D, 100D * (total - violations) / total)",
         cells=str(len(fields)),
     )
 
 
-def matches_format(column: str, format_name: str, fail_pct: float = 5) -> Check:
-    """The column's non-blank values fit one of the ``FORMATS``."""
+def matches_format(
+    column: str, format_name: str, fail_pct: float = 5, blanks_count: bool = False
+) -> Check:
+    """The column fits one of the ``FORMATS``. Blank text is only tested if ``blanks_count``."""
     if format_name not in FORMATS:
         return Check("format", column, "false", Grade("ERROR", "MEDIUM").sql)
     pattern = sql_text(rf"(?U)\A(?:{FORMATS[format_name]})\z")
     grading = on_share(fail_pct, empty=Grade("WARNING", "LOW"))
-    return Check("format", column, f"NOT {column} RLIKE {pattern}", grading, f"NOT {blank(column)}")
+    applies = f"NOT {_absent(column, blanks_count)}"
+    return Check("format", column, f"NOT {column} RLIKE {pattern}", grading, applies)
 
 
 def in_domain(
@@ -204,12 +214,14 @@ def in_domain(
     ignore_case: bool = False,
     also_allowed: str = "false",
     fail_pct: float = 5,
+    without_values: Grade = PASS,
 ) -> Check:
     """The column's non-null values are ``allowed``, or their rows meet ``also_allowed``."""
     fold = "upper({})" if ignore_case else "{}"
     values = ", ".join(fold.format(sql_text(value)) for value in allowed)
     broken = f"NOT (array_contains(array({values}), {fold.format(column)}) OR {also_allowed})"
-    return Check("domain", column, broken, on_share(fail_pct), f"{column} IS NOT NULL")
+    grading = on_share(fail_pct, without_values)
+    return Check("domain", column, broken, grading, f"{column} IS NOT NULL")
 
 
 def _per_check(options: Sequence[str]) -> str:
@@ -319,15 +331,17 @@ def unique_keys(
     by: Sequence[str] = (),
     samples: int = 0,
     fail_pct: float = 1,
+    nulls_count: bool = False,
 ) -> DataFrame:
     """Per table, the ``repeated_keys`` and, as violations, all the rows that carry one.
 
-    Rows with a null key part are skipped. ``samples`` asks for the most frequent repeated keys.
+    Rows with a null key part are skipped, unless ``nulls_count`` as values. ``samples`` asks for
+    the most frequent repeated keys.
     """
 
     def key_counts(entity: str) -> DataFrame:
         key = keys[entity]
-        whole = " AND ".join(f"{part} IS NOT NULL" for part in key)
+        whole = "true" if nulls_count else " AND ".join(f"{part} IS NOT NULL" for part in key)
         text = f"concat_ws(',', {', '.join(f'string({part})' for part in key)})"
         counts = tables[entity].groupBy(*by, *key).agg(F.expr(f"count_if({whole}) AS count"))
         counts = counts.selectExpr(*by, "count", f"if(count > 1, {text}, NULL) AS sample")

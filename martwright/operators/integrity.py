@@ -56,7 +56,12 @@ def judge_foreign_keys(
     return judged.select(*df.columns, broken.alias("reasons"), cascaded.alias("cascaded"))
 
 
-def clear_dangling(df: DataFrame, column: str, key: str) -> DataFrame:
-    """Set a self-referencing ``column`` to null where it names no row's unique ``key``."""
+def clear_dangling(df: DataFrame, column: str, key: str, clear_all: bool = False) -> DataFrame:
+    """Set a self-referencing ``column`` to null where it names no row's unique ``key``.
+
+    ``clear_all`` drops every link, for a source whose hierarchy is not to be trusted.
+    """
+    if clear_all:
+        return df.withColumn(column, F.lit(None).cast(df.schema[column].dataType))
     flagged = flag_members(df, df.select(F.col(key).alias(column)), "_found")
     return flagged.withColumn(column, F.when(F.col("_found"), F.col(column))).drop("_found")

@@ -58,7 +58,7 @@ def _promote(store: Store, name: str, source: DataFrame, parents: Iterable[Futur
     """Replace one conformed table and its quarantine once its parents are in, and count both."""
     for parent in parents:
         parent.result()
-    rows, cleared = source.distinct(), 0
+    rows = source.distinct()
     if name == "employees":
         rows = clear_dangling(rows, "reports_to", "employee_id")
     unique = (*UNIQUE_PARENTS, "customers", "order_headers")
@@ -69,12 +69,15 @@ def _promote(store: Store, name: str, source: DataFrame, parents: Iterable[Futur
         (f"conformed/{name}", source.columns),
         (f"quarantine/{name}_orphans", [*source.columns, "reasons"]),
     )
-    if name == "employees":
-        unmanaged = store.written(promoted).where("reports_to IS NULL")
-        managed = source.where("reports_to IS NOT NULL")
-        cleared = unmanaged.join(managed, "employee_id", "left_semi").count()
-    counts = {"promoted": promoted.rows, "rejected": rejected.rows, "cleared": cleared}
-    return {"entity": name, **counts}
+    return {"entity": name, "promoted": promoted.rows, "rejected": rejected.rows}
+
+
+def _count_cleared(store: Store, employees: DataFrame, promotion: Future) -> int:
+    """How many manager links the conformed employees have lost."""
+    promotion.result()
+    unmanaged = store.read("conformed/employees").where("reports_to IS NULL")
+    managed = employees.where("reports_to IS NOT NULL")
+    return unmanaged.join(managed, "employee_id", "left_semi").count()
 
 
 def conform(store: Store, tables: Tables, strict: bool = False) -> DataFrame:
@@ -94,12 +97,13 @@ def conform(store: Store, tables: Tables, strict: bool = False) -> DataFrame:
             for name, source in {name: tables[name] for name in FIRST_BATCH}.items():
                 parents = [promotions[key.parent] for key in foreign_keys_of(name)]
                 promotions[name] = tasks.submit(_promote, store, name, source, parents)
+            lost = tasks.submit(_count_cleared, store, tables["employees"], promotions["employees"])
         run.meanwhile(lambda: run.record(integrity_results(store.layer("conformed"))))
         written = literal_rows(
             store.spark,
             (promotion.result() for promotion in promotions.values()),
-            "entity string, promoted bigint, rejected bigint, cleared bigint",
-        )
+            "entity string, promoted bigint, rejected bigint",
+        ).withColumn("cleared", F.expr(f"if(entity = 'employees', {lost.result()}L, 0)"))
         expected = sources.result().selectExpr("entity", "total AS source_rows")
         report = expected.join(written, "entity")
         unaccounted = report.selectExpr(

@@ -5,18 +5,24 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import percent, sum_or_zero
 from martwright.mart import logged_run
-from martwright.operators import checks, repairs
-from martwright.operators.checks import Check, Grade
+from martwright.operators import repairs
 from martwright.operators.rows import literal_rows, union_all
 from martwright.plans.incremental.customers import customer_versions
-from martwright.plans.remediation import regions, shipping, values
+from martwright.plans.remediation.issues import (
+    CATEGORIES,
+    DELTA_ISSUES,
+    ISSUES,
+    PENDING_SHIPMENTS,
+    Issue,
+    by_entity,
+    issue_results,
+)
 from martwright.runtime import Tasks, materialize
 from martwright.sources.store import Store
 from martwright.sources.tables import LazyTables, Tables, source_tables
@@ -25,112 +31,29 @@ FIX_LOG = "mart/fix_log"
 FIX_COUNTS = "reports/fix_counts"
 REPAIR_REPORT = "reports/repairs"
 
-CATEGORIES = ("history", "region", "shipping", "geography", "contact", "country")
 SUCCESS_PCT, PARTIAL_SUCCESS_PCT = 83, 50
 
 
-class Issue(NamedTuple):
-    """A kind of broken cell, and the grade that any one left after the repairs earns."""
-
-    category: str | None
-    entity: str
-    column: str
-    name: str
-    condition: str
-    grade: Grade = checks.INFO
-
-
-def _missing(category: str, entity: str, column: str, name: str, *grade: Grade) -> Issue:
-    return Issue(category, entity, column, name, f"coalesce({column}, '') = ''", *grade)
-
-
-def _null(category: str | None, entity: str, column: str) -> Issue:
-    return Issue(category, entity, column, f"null_{column}", f"{column} IS NULL")
-
-
-DELTA_ISSUES = (
-    Issue(
-        "history",
-        "dim_customer",
-        "valid_to",
-        "inverted_intervals",
-        "valid_from > valid_to",
-        checks.FAIL,
-    ),
-    _missing("region", "customers_delta", "region", "missing_regions", checks.WARNING),
-    _null("shipping", "order_headers_delta", "ship_region"),
-    _null("shipping", "order_headers_delta", "ship_postal_code"),
-)
-FIRST_BATCH_ISSUES = (
-    _missing("geography", "customers", "region", "missing_regions", checks.WARNING),
-    _missing("geography", "suppliers", "region", "missing_regions", checks.WARNING),
-    _missing("geography", "employees", "region", "missing_regions", checks.WARNING),
-    _null("geography", "order_headers", "ship_region"),
-    _missing("contact", "customers", "fax", "missing_faxes"),
-    _missing("contact", "suppliers", "fax", "missing_faxes"),
-    _missing("contact", "suppliers", "home_page", "missing_home_pages"),
-    _null("country", "country_stats", "minimum_wage"),
-)
-ISSUES = (*DELTA_ISSUES, *FIRST_BATCH_ISSUES)
-
-# A pending shipment is counted, but it is no fault and has no repair.
-PENDING_SHIPMENTS = _null(None, "order_headers_delta", "shipped_date")
-
-# Each table's repair, given the source tables and the repaired ones that stand before it here.
-_REPAIRS: dict[str, Callable[[Tables, Tables], DataFrame]] = {
-    "customers": lambda tables, _: values.fill_faxes(regions.infer_regions(tables), "customers"),
-    "customers_delta": lambda tables, _: regions.map_regions(tables, "customers_delta"),
-    "employees": lambda tables, _: regions.map_regions(tables, "employees"),
-    "country_stats": lambda tables, _: values.impute_wages(tables["country_stats"]),
-    "suppliers": lambda tables, _: values.fill_home_pages(
-        values.fill_faxes(regions.map_regions(tables, "suppliers"), "suppliers")
-    ),
-    "order_headers": lambda tables, repaired: shipping.inherit_regions(
-        tables["order_headers"], repaired["customers"]
-    ),
-    "order_headers_delta": lambda tables, repaired: shipping.fill_from_delta_customers(
-        tables["order_headers_delta"], repaired["customers_delta"]
-    ),
-    "dim_customer": lambda tables, repaired: regions.patch_regions(
-        values.repair_validity(tables["dim_customer"]), repaired["customers_delta"]
-    ),
-}
-
-
-def _by_entity(issues: Iterable[Issue]) -> dict[str, list[Issue]]:
-    grouped: dict[str, list[Issue]] = {}
-    for issue in issues:
-        grouped.setdefault(issue.entity, []).append(issue)
-    return grouped
-
-
 def _repair_tables(
     spark: SparkSession,
     tables: Tables,
-    issues: Collection[Issue],
+    issues: Iterable[Issue],
     keep: Callable[[str, DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
     """Repair the tables of ``issues`` side by side; ``keep`` decides where each result is held."""
     futures: dict[str, Future] = {}
-    repaired = LazyTables(lambda name: futures[name].result())
+    repaired = LazyTables(lambda entity: futures[entity].result())
 
-    def repair(name: str) -> DataFrame:
-        return keep(name, _REPAIRS[name](tables, repaired))
+    def repair(entity: str, own: list[Issue]) -> DataFrame:
+        so_far = ChainMap({}, tables)
+        for step in dict.fromkeys(issue.repair for issue in own):
+            so_far[entity] = step(so_far, repaired)
+        return keep(entity, so_far[entity])
 
     with Tasks(spark) as tasks:
-        for name in _REPAIRS:
-            if any(issue.entity == name for issue in issues):
-                futures[name] = tasks.submit(repair, name)
-    return {name: repaired[name] for name in futures}
-
-
-def issue_results(tables: Tables, issues: Iterable[Issue]) -> DataFrame:
-    """How many cells have each issue, as graded check results. It changes nothing."""
-    suite = {
-        entity: [Check(i.name, i.column, i.condition, checks.on_any(i.grade)) for i in own]
-        for entity, own in _by_entity(issues).items()
-    }
-    return checks.run_suite(tables, suite)
+        for entity, own in by_entity(issues).items():
+            futures[entity] = tasks.submit(repair, entity, own)
+    return {entity: repaired[entity] for entity in futures}
 
 
 def _fix_log(repaired: Tables, issues: Iterable[Issue]) -> DataFrame:
@@ -138,8 +61,7 @@ def _fix_log(repaired: Tables, issues: Iterable[Issue]) -> DataFrame:
         table = repaired[issue.entity]
         is_history = issue.entity == "dim_customer"
         row_key = F.concat_ws("#", "customer_id", "version") if is_history else table[0]
-        shown_as = "decimal(38,2)" if issue.column == "minimum_wage" else "string"
-        cells = repairs.fix_log(table, issue.column, row_key, shown_as)
+        cells = repairs.fix_log(table, issue.column, row_key, issue.logged_as)
         labels = (f"'{issue.category}' AS category", f"'{issue.entity}' AS entity")
         return cells.selectExpr(*labels, "*")
 
@@ -164,7 +86,7 @@ def fix_counts(repaired: Tables, issues: Iterable[Issue]) -> DataFrame:
         return repaired[entity].select(F.lit(entity).alias("entity"), F.inline(F.array(*entries)))
 
     return (
-        union_all(cells(entity, own) for entity, own in _by_entity(issues).items())
+        union_all(cells(entity, own) for entity, own in by_entity(issues).items())
         .where("category IS NOT NULL")
         .groupBy("category", "entity", "column_name", "method")
         .agg(F.count("*").alias("cells"))
@@ -200,7 +122,7 @@ def remediate(store: Store, tables: Tables, issues: Collection[Issue] = ISSUES)
     """Write the repaired tables that ``issues`` concern, verify them, and return the fix log.
 
     The ``repaired`` layer keeps a trace beside every changed cell. Invented contact data is logged
-    with the method ``generated``.
+    with the method ``generated``; leave the ``contact`` issues out to invent none.
     """
 
     def write(name: str, rows: DataFrame) -> DataFrame:

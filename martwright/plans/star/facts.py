@@ -52,21 +52,23 @@ LINES_PER_BUCKET = 4_000_000
 _FEWEST_BUCKETS, _MOST_BUCKETS = 32, 100_000
 
 
-def with_order_keys(headers: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+def with_order_keys(
+    headers: DataFrame, dimensions: dict[str, DataFrame], allow_fanout: bool = False
+) -> DataFrame:
     """Trade an order's ids for its date key and for its key in each dimension that is given.
 
     An address may stand in the geography under several regions or postal codes. The order gets the
-    lowest of those keys, so that it is not counted once for each. The customer is left to the
-    caller, because their key depends on the batch.
+    lowest of those keys, or with ``allow_fanout`` is repeated for each. The customer is left to
+    the caller, because their key depends on the batch.
     """
     keyed = headers.withColumns(
         {"date_key": date_key("order_date"), "order_year": F.year("order_date")}
     )
     if "dim_geography" in dimensions:  # first, so that no later shuffle carries the addresses
-        lowest = lookup_table(
-            dimensions["dim_geography"], ADDRESS, F.min("geography_key").alias("geography_key")
-        )
-        keyed = keyed.join(lowest.toDF(*DESTINATION, "geography_key"), DESTINATION, "left")
+        places = dimensions["dim_geography"].select(*ADDRESS, "geography_key")
+        if not allow_fanout:
+            places = lookup_table(places, ADDRESS, F.min("geography_key").alias("geography_key"))
+        keyed = keyed.join(places.toDF(*DESTINATION, "geography_key"), DESTINATION, "left")
     if "dim_employee" in dimensions:
         employees = dimensions["dim_employee"].select("employee_id", "employee_key")
         keyed = keyed.join(employees, "employee_id", "left")
@@ -92,7 +94,9 @@ def as_first_load(facts: DataFrame) -> DataFrame:
     return facts.withColumns({"inserted_at": local_time(None), "updates": F.lit(0)})
 
 
-def sales_facts(tables: Tables, dimensions: dict[str, DataFrame]) -> DataFrame:
+def sales_facts(
+    tables: Tables, dimensions: dict[str, DataFrame], allow_fanout: bool = False
+) -> DataFrame:
     """The first batch's lines with their keys in freshly loaded dimensions; unknown ids give null.
 
     Freight belongs to the whole order and is repeated on each of its lines.
@@ -100,11 +104,12 @@ def sales_facts(tables: Tables, dimensions: dict[str, DataFrame]) -> DataFrame:
     customers = dimensions["dim_customer"].select("customer_id", "customer_key")
     products = dimensions["dim_product"].select("product_id", "product_key")
     headers = standardized(tables["order_headers"].select("order_id", *ORDER_COLUMNS))
-    keyed = with_order_keys(headers, dimensions).join(customers, "customer_id", "left")
+    keyed = with_order_keys(headers, dimensions, allow_fanout)
+    keyed = keyed.join(customers, "customer_id", "left").drop("customer_id")
     facts = (
         order_lines(tables)
         .join(products, "product_id", "left")
-        .join(keyed.drop("customer_id").distinct(), "order_id")
+        .join(keyed.distinct(), "order_id")
         .transform(with_amount)
     )
     keys = [name for name in FACT_KEYS if name in facts.columns]

@@ -27,7 +27,8 @@ from martwright.plans.products.employees import EMPLOYEE_PERFORMANCE, employee_p
 from martwright.plans.products.extracts import export_extracts
 from martwright.plans.products.logistics import SHIPPER_LOGISTICS, shipper_logistics_of_star
 from martwright.plans.products.monthly import MONTHLY_SALES, monthly_sales_of_star
-from martwright.plans.remediation.run import DELTA_ISSUES, FIRST_BATCH_ISSUES, remediate
+from martwright.plans.remediation.issues import DELTA_ISSUES, FIRST_BATCH_ISSUES
+from martwright.plans.remediation.run import remediate
 from martwright.plans.sales import FIRST_LOAD_DATE
 from martwright.plans.star.gate import GateClosed
 from martwright.plans.star.load import DIM_CUSTOMER, FACT_SALES, load_star

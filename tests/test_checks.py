@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators import checks
 from martwright.operators.checks import Bounds
-from martwright.operators.integrity import ForeignKey
+from martwright.operators.integrity import ForeignKey, clear_dangling
 from tests.support.compare import assert_rows
 from tests.support.datasets import frame
 
@@ -82,6 +82,23 @@ def test_one_pair_in_200_rows_is_one_copy_but_two_key_violations(spark):
     assert_rows(repeats.select("violations", "status", "samples"), [(2, "FAIL", ["0"])])
 
 
+def test_blanks_and_null_keys_can_count_as_values(spark):
+    table = frame(spark, "v string", zip([None, None, " ", "EUR"]))
+    suite = [
+        checks.completeness(["v"], blanks_count=True),
+        checks.matches_format("v", "currency_code", blanks_count=True),
+    ]
+    assert_rows(checks.run_checks(table, "t", suite).select("total", "value"), [(4, 50), (2, 1)])
+    repeats = checks.unique_keys({"t": table}, {"t": ["v"]}, nulls_count=True)
+    assert_rows(repeats.select("total", "violations"), [(4, 2)])
+
+
+def test_self_references_are_cleared_where_they_dangle_or_everywhere(spark):
+    table = frame(spark, "id int, boss int", [(1, 1), (2, 9), (3, None)])
+    assert_rows(clear_dangling(table, "boss", "id"), [(1, 1), (2, None), (3, None)])
+    assert clear_dangling(table, "boss", "id", clear_all=True).dropna().isEmpty()
+
+
 def test_bounds_are_inclusive_and_nulls_pass(spark):
     table = frame(spark, "v int", zip([None, 0, 1, 5, 6]))
     suite = [checks.in_range(Bounds("v", 1, 5)), checks.in_range(Bounds("v"))]

@@ -12,8 +12,14 @@ from martwright.plans.incremental.customers import customer_versions
 from martwright.plans.incremental.dimensions import extend_geography
 from martwright.plans.ingest.conformance import check_layer_census
 from martwright.plans.quality import delta_suite
-from martwright.plans.remediation.run import CATEGORIES, ISSUES, remediate, repair_report
-from martwright.plans.star.dimensions import geography_dimension
+from martwright.plans.remediation.issues import CATEGORIES, ISSUES
+from martwright.plans.remediation.run import remediate, repair_report
+from martwright.plans.star.dimensions import (
+    customer_dimension,
+    geography_dimension,
+    product_dimension,
+)
+from martwright.plans.star.facts import audit_geography_fanout, sales_facts
 from martwright.plans.star.load import DIM_GEOGRAPHY, STAR_TABLES, initial_warehouse_load
 from martwright.registry import all_queries
 from martwright.sources.tables import source_tables
@@ -48,6 +54,25 @@ def test_a_repair_run_is_graded_by_its_categories_with_a_fix(spark, fixed, statu
     assert_rows(report.select("status").distinct(), [(status,)])
 
 
+def test_contact_data_is_only_invented_on_request(store, tables):
+    wanted = [i for i in ISSUES if i.entity == "suppliers" and i.category != "contact"]
+    assert_rows(remediate(store, tables, wanted).select("column_name").distinct(), [("region",)])
+    contacts = ("supplier_id", "fax", "home_page")
+    sent = tables["suppliers"].select(*contacts).collect()
+    assert_rows(store.read("repaired/suppliers").select(*contacts), sent)
+
+
+def test_the_fanout_audit_predicts_the_facts_of_a_plain_address_join(spark, tables, odd_dir):
+    dimensions = {
+        "dim_customer": customer_dimension(tables),
+        "dim_product": product_dimension(tables),
+        "dim_geography": geography_dimension(tables),
+    }
+    extra = sum(row.extra_facts for row in audit_geography_fanout(spark, odd_dir).collect())
+    multiplied = sales_facts(tables, dimensions, allow_fanout=True).count()
+    assert multiplied - sales_facts(tables, dimensions).count() == extra > 0
+
+
 def test_extending_the_geography_again_adds_nothing(store, tables):
     first = store.replace(DIM_GEOGRAPHY, geography_dimension(tables)).rows
     added = extend_geography(store, tables).count()

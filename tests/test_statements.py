@@ -20,7 +20,7 @@ def comparisons(request, spark, data_dir):
     def compare(query):
         assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query))
 
-    items = [item for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if "comparisons" in item.fixturenames]
     selected = dict.fromkeys(item.callspec.params["name"] for item in items)
     pool = ThreadPoolExecutor(5)
     yield {name: pool.submit(compare, STATED[name]) for name in selected}
