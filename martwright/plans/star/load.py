@@ -54,7 +54,10 @@ def build_star(
     load_date: date = FIRST_LOAD_DATE,
     lines_per_bucket: int = LINES_PER_BUCKET,
 ) -> dict[str, int]:
-    """Replace the dimensions, and then the facts with keys read from them. Returns row counts."""
+    """Replace the dimensions and the facts, whose keys are read from them. Returns row counts.
+
+    Nothing is published until all is written, so a reload that dies leaves the old star intact.
+    """
     builders = {
         "dim_geography": dimensions.geography_dimension,
         "dim_customer": partial(dimensions.customer_dimension, load_date=load_date),
@@ -66,13 +69,13 @@ def build_star(
     with Tasks(store.spark) as tasks:
         planned = tasks.submit(fact_layout, tables, ["order_year"], lines_per_bucket)
         commits = for_each(
-            store.spark, only, lambda name: store.replace(f"star/{name}", builders[name](tables))
+            store.spark, only, lambda name: store.prepare(f"star/{name}", builders[name](tables))
         )
     facts = sales_facts(tables, {name: store.written(commit) for name, commit in commits.items()})
     layout = planned.result()
     numbered = with_sale_keys(layout.arrange(facts))
-    commits["fact_sales"] = store.replace(FACT_SALES, as_first_load(numbered), layout=layout)
-    return {name: commit.rows for name, commit in commits.items()}
+    commits["fact_sales"] = store.prepare(FACT_SALES, as_first_load(numbered), layout)
+    return {name: store.publish(f"star/{name}", commit).rows for name, commit in commits.items()}
 
 
 def load_star(store: Store, tables: Tables, load_date: date = FIRST_LOAD_DATE) -> DataFrame:

@@ -140,11 +140,37 @@ class Store:
         self, name: str, df: DataFrame, mark: Mark = None, layout: Layout = PLAIN
     ) -> Commit:
         """Make ``df`` the whole table."""
-        return self._publish(name, self._write(name, df, "replace", mark, layout=layout))
+        return self.publish(name, self._write(name, df, "replace", mark, layout=layout))
+
+    def prepare(self, name: str, df: DataFrame, layout: Layout = PLAIN) -> Commit:
+        """Write a replacement that stays unseen until it is passed to ``publish``."""
+        return self._write(name, df, "replace", None, layout=layout)
+
+    def publish(self, name: str, commit: Commit) -> Commit:
+        """Make a finished write visible, by renaming its commit file into place."""
+        with self._lock(name):
+            number = self._commit_count(name)
+            if number and commit.mode != "replace":
+                previous = self._commit(name, number - 1)
+                if previous.mode != "replace" and list(previous.key) != list(commit.key):
+                    raise ValueError(f"Compact {name} before changing it in another way.")
+                if commit.mark is None:
+                    commit = replace(commit, mark=previous.mark)
+            draft = self._hadoop_path(f"{self.root}/{name}/_commits/{uuid.uuid4().hex}.draft")
+            stream = self._files.create(draft, False)
+            try:
+                stream.write(json.dumps(asdict(commit)).encode())
+            finally:
+                stream.close()
+            target = self._commit_path(name, number)
+            if self._files.exists(target) or not self._files.rename(draft, target):
+                raise RuntimeError(f"Another application is writing to {self.root}/{name}.")
+            self._known_commits[name, number] = commit
+        return commit
 
     def append(self, name: str, df: DataFrame, mark: Mark = None) -> Commit:
         """Add rows, creating the table if need be."""
-        commit = self._publish(name, self._write(name, df, "append", mark))
+        commit = self.publish(name, self._write(name, df, "append", mark))
         self._compact_if_due(name, commit.mode)
         return commit
 
@@ -157,7 +183,7 @@ class Store:
             if not self.exists(name):
                 return self.replace(name, df, mark)
             numbered = df.withColumn("_commit", F.lit(self._commit_count(name)))
-            commit = self._publish(name, self._write(name, numbered, "upsert", mark, key=list(key)))
+            commit = self.publish(name, self._write(name, numbered, "upsert", mark, key=list(key)))
             self._compact_if_due(name, commit.mode)
         return commit
 
@@ -183,15 +209,16 @@ class Store:
         )
         flagged.write.partitionBy("rejected", *partition_by).parquet(f"{self.root}/{folder}")
 
-        def publish(part: str, rows: int, name: str, columns: Sequence[str]) -> Commit:
+        def publish_part(part: str, rows: int, name: str, columns: Sequence[str]) -> Commit:
             if not rows:
                 self._files.mkdirs(self._hadoop_path(f"{self.root}/{part}"))
             schema = StructType([df.schema[column] for column in columns]).jsonValue()
             commit = Commit("replace", part, schema, rows, layout=Layout(partition_by))
-            return self._publish(name, commit)
+            return self.publish(name, commit)
 
-        quarantined = publish(f"{folder}/rejected=true", counts.get["bad"], *rejected_to)
-        return publish(f"{folder}/rejected=false", counts.get["good"], *accepted_to), quarantined
+        quarantined = publish_part(f"{folder}/rejected=true", counts.get["bad"], *rejected_to)
+        accepted = publish_part(f"{folder}/rejected=false", counts.get["good"], *accepted_to)
+        return accepted, quarantined
 
     def _lock(self, name: str) -> threading.RLock:
         return self._locks.setdefault(name, threading.RLock())
@@ -237,27 +264,6 @@ class Store:
                     self.spark.catalog.recoverPartitions(table)
         return self.spark.table(table)
 
-    def _publish(self, name: str, commit: Commit) -> Commit:
-        with self._lock(name):
-            number = self._commit_count(name)
-            if number and commit.mode != "replace":
-                previous = self._commit(name, number - 1)
-                if previous.mode != "replace" and list(previous.key) != list(commit.key):
-                    raise ValueError(f"Compact {name} before changing it in another way.")
-                if commit.mark is None:
-                    commit = replace(commit, mark=previous.mark)
-            draft = self._hadoop_path(f"{self.root}/{name}/_commits/{uuid.uuid4().hex}.draft")
-            stream = self._files.create(draft, False)
-            try:
-                stream.write(json.dumps(asdict(commit)).encode())
-            finally:
-                stream.close()
-            target = self._commit_path(name, number)
-            if self._files.exists(target) or not self._files.rename(draft, target):
-                raise RuntimeError(f"Another application is writing to {self.root}/{name}.")
-            self._known_commits[name, number] = commit
-        return commit
-
     def _live_commits(self, name: str) -> list[Commit]:
         """The commits since the table was last replaced, oldest first."""
         commits: list[Commit] = []

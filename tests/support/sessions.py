@@ -42,9 +42,9 @@ class CrashingStore(Store):
         super().__init__(store.spark, store.root)
         self._table, self._survives = table, survives
 
-    def _publish(self, name, commit):
+    def publish(self, name, commit):
         if name == self._table:
             if not self._survives:
                 raise Crash(name)
             self._survives -= 1
-        return super()._publish(name, commit)
+        return super().publish(name, commit)

@@ -1,8 +1,10 @@
 """Updating a stored star: one pass equals batch after batch, whatever happens in between."""
 
+from collections import ChainMap
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
@@ -10,12 +12,14 @@ from martwright.mart import INDICATORS, run_log
 from martwright.plans.incremental.audit import MERGE_LOG, merge_log
 from martwright.plans.incremental.facts import REJECTED_LINES
 from martwright.plans.incremental.update import UpdateStopped, update_warehouse
+from martwright.plans.products import employees, logistics, monthly
 from martwright.plans.sales import (
     CUSTOMER_HISTORY,
     FIRST_LOAD_DATE,
     LINE_KEY,
     MEASURES,
     STANDARD_COUNTRIES,
+    order_lines,
 )
 from martwright.plans.star.load import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, FACT_SALES, build_star
 from martwright.sources.schemas import DELTA_BATCH
@@ -101,6 +105,32 @@ def merge_row_by_row(data_dir):
     return versions, facts
 
 
+def test_products_of_the_star_equal_those_of_its_sources(copy_of_star, tables):
+    star = copy_of_star().layer("star")
+    lines = monthly.with_cells(order_lines(tables), tables)
+    for of_star, of_sources in (
+        (monthly.monthly_sales_of_star(star), monthly.monthly_sales(lines)),
+        (employees.employee_performance_of_star(star), employees.employee_performance(tables)),
+        (logistics.shipper_logistics_of_star(star), logistics.shipper_logistics(tables)),
+    ):
+        assert not of_sources.isEmpty()
+        assert_rows(of_star, of_sources.collect())
+
+
+def test_a_reload_starts_afresh_or_else_leaves_the_old_star(merged, copy_of_star, tables, tmp_path):
+    store = copy_of(merged, tmp_path)
+    broken = tables["order_details"].withColumn("quantity", F.expr("int(quantity div 0)"))
+    with pytest.raises(PySparkException):
+        build_star(store, ChainMap({"order_details": broken}, tables))
+    assert_same_warehouse(store, merged)
+
+    build_star(store, tables)
+    assert merge_log(store).isEmpty()
+    assert_rows(store.read(DIM_CUSTOMER), copy_of_star().read(DIM_CUSTOMER).collect())
+    update_warehouse(store, tables)
+    assert_same_warehouse(store, merged)
+
+
 def test_one_pass_equals_a_row_by_row_merge(merged, odd_dir):
     versions, facts = merge_row_by_row(odd_dir)
     stored = merged.read(DIM_CUSTOMER)
