@@ -104,9 +104,7 @@ def predict_by_factors(
     cells = hasher.transform(materialize(counted))
     if not totals.get["examples"]:
         return df.withColumn("prediction", F.lit(None).cast("double"))
-    regression = LinearRegression(
-        weightCol="rows", solver="normal", regParam=1e-4, standardization=False
-    )
+    regression = LinearRegression(weightCol="rows", solver="normal", regParam=1e-3)
     model = regression.fit(cells.where("rows > 0"))
     low, high = (F.lit(math.log(limit)) for limit in limits)
     bounded = F.exp(F.least(F.greatest("prediction", low), high)).alias("prediction")

@@ -83,8 +83,9 @@ def describe_columns(
         "stddev": F.sqrt(F.try_divide(squares, filled - 1)),
         "median": F.max((F.col("low") + F.col("high")) / 2),
     }
+    centred = histogram.join(F.broadcast(medians), "number", "left")  # one row per column
     return (
-        union_all([histogram.join(F.broadcast(medians), "number", "left"), names])  # a row a column
+        union_all([centred, names])
         .groupBy("number")
         .agg(
             *(F.max(label).alias(label) for label in _COLUMN),

@@ -18,6 +18,7 @@ from martwright.operators.rows import (
     as_doubles,
     distinct_rows,
     flag_members,
+    key_set,
     latest,
     lookup_table,
     union_all,
@@ -37,10 +38,10 @@ _IS_WHOLE = " AND ".join(f"{name} IS NOT NULL" for name in (*LINE_KEY, *MEASURES
 
 def _batch_headers(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """The header that counts per batch and order: the one with the greatest ``row_id``."""
-    needed = ("loaded_at", "order_id", "row_id", "customer_id", "order_date")
-    wanted = dict.fromkeys((*needed, *columns))
-    sent = tables["order_headers_delta"].dropna(subset="order_id").select(*wanted)
-    return standardized(latest(sent, ["loaded_at", "order_id"], ["row_id"]).drop("row_id"))
+    wanted = dict.fromkeys(("customer_id", "order_date", *columns))
+    sent = tables["order_headers_delta"].dropna(subset="order_id")
+    values = [F.max_by(name, "row_id").alias(name) for name in wanted]
+    return standardized(lookup_table(sent, ["loaded_at", "order_id"], *values))
 
 
 def _blocker(customer_is_known: Column) -> Column:
@@ -90,6 +91,16 @@ def versioned_delta_orders(
     )
 
 
+def named_by(facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The facts whose order and product stand on one of the lines."""
+    return facts.join(lookup_table(lines, LINE_KEY), LINE_KEY, "left_semi")
+
+
+def resent_lines(tables: Tables) -> DataFrame:
+    """The distinct first-batch lines that a delta line names."""
+    return distinct_rows(named_by(tables["order_details"], tables["order_details_delta"]))
+
+
 def fact_journal(
     facts: DataFrame,
     lines: DataFrame,
@@ -101,6 +112,7 @@ def fact_journal(
 
     Of one batch's whole lines for an order and product, the greatest in ``precedence`` wins. A new
     fact takes its other columns from ``orders`` and from ``products``, which lists the known ones.
+    ``facts`` should be cut down to those that the lines name, as all given facts are shuffled.
     """
     whole = lines.where(_IS_WHOLE).select("row_id", "loaded_at", *LINE_KEY, *MEASURES)
     changes = (
@@ -110,7 +122,7 @@ def fact_journal(
         .withColumn("blocker", F.expr("if(_sent, blocker, 'no_header')"))
         .withColumns({"inserted_at": F.col("loaded_at"), "updates": F.lit(0)})
     )
-    existing = facts.drop("amount").join(whole.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
+    existing = facts.drop("amount")
     supplied = [name for name in existing.columns if name in changes.columns]
     changes = changes.select("row_id", "loaded_at", "blocker", *supplied)
     journal = upsert_journal(existing, changes, LINE_KEY, MEASURES)
@@ -161,7 +173,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = fact_layout(tables)
     store.replace(FACT_SALES, as_first_load(layout.arrange(first)), layout=layout)
     facts = store.read(FACT_SALES)
-    journal = materialize(source_journal(tables, facts, delta_orders(tables, *from_order)))
+    named = named_by(facts, tables["order_details_delta"])
+    journal = materialize(source_journal(tables, named, delta_orders(tables, *from_order)))
     with Tasks(spark) as tasks:
         rejects = rejected_lines(tables["order_details_delta"], tables["products"], journal)
         tasks.submit(store.replace, REJECTED_LINES, rejects)
@@ -172,7 +185,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_upsert_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delta order line that the upsert does not apply, and why."""
     tables = source_tables(spark, data_dir)
-    journal = source_journal(tables, sales_lines(tables), delta_orders(tables))
+    facts = resent_lines(tables).join(key_set(tables["order_headers"], "order_id"), "order_id")
+    journal = source_journal(tables, facts, delta_orders(tables))
     rejects = rejected_lines(tables["order_details_delta"], tables["products"], journal)
     return rejects.select("row_id", "loaded_at", *LINE_KEY, "reason")
 

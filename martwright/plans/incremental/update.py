@@ -63,7 +63,7 @@ def _cancel_batches(
         "negative_lines AS violations",
     )
     run.record(checks.graded(decisions, checks.on_any()))
-    cancelled = batches.where("NOT applied").select("loaded_at")
+    cancelled = F.broadcast(batches.where("NOT applied").select("loaded_at"))  # a row per batch
     for name, rows in deltas.items():
         held = rows.join(cancelled, "loaded_at", "left_semi")
         tasks.submit(audit.log_batches, store, f"quarantine/{name}_cancelled", held, through)
@@ -95,7 +95,7 @@ def _merge_facts(
     headers = facts.versioned_delta_orders(tables, versions, "customer_key", *ORDER_COLUMNS)
     orders = with_order_keys(headers, dimensions)
     journal = with_row_numbers(
-        facts.fact_journal(stored, lines, orders, products, precedence),
+        facts.fact_journal(facts.named_by(stored, lines), lines, orders, products, precedence),
         "next_key",
         after=before.highest_key,
     ).withColumn("sale_key", F.coalesce("sale_key", "next_key"))

@@ -9,7 +9,12 @@ from martwright.functions.dates import key_date, year_and_quarter
 from martwright.operators.ranking import Ranking, with_ranks
 from martwright.operators.rows import as_doubles, flag_members, key_set
 from martwright.plans.incremental.customers import customer_versions
-from martwright.plans.incremental.facts import amount_change, source_journal, versioned_delta_orders
+from martwright.plans.incremental.facts import (
+    amount_change,
+    resent_lines,
+    source_journal,
+    versioned_delta_orders,
+)
 from martwright.plans.products.publishing import Product
 from martwright.plans.sales import order_lines, order_totals, orders
 from martwright.plans.star.dimensions import employee_profiles
@@ -106,7 +111,7 @@ def employee_performance_after_merge(spark: SparkSession, data_dir: str) -> Data
     tables = source_tables(spark, data_dir)
     first_version = F.when(F.col("customer_id").isNotNull(), 1)
     headers = _orders_with_known_customers(tables).withColumn("version", first_version)
-    facts = order_lines(tables).join(headers, "order_id")
+    facts = resent_lines(tables).join(headers, "order_id")
     sent = versioned_delta_orders(tables, customer_versions(tables), "version", "employee_id")
     applied = source_journal(tables, facts, sent).where("action != 'reject'")
     first_batch = headers.join(order_totals(tables).select("order_id", "amount"), "order_id")

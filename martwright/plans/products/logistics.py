@@ -46,17 +46,20 @@ def _shipments(tables: Tables, *destination: str) -> DataFrame:
     )
 
 
-def _logistics(shipments: DataFrame, shippers: DataFrame, shipper: str) -> DataFrame:
-    """The product, from one row per order and area that names its shipper in column ``shipper``."""
+def _logistics(
+    shipments: DataFrame, shippers: DataFrame, shipper: str, countries: DataFrame
+) -> DataFrame:
+    """The product, from one row per order and area that names its shipper in column ``shipper``.
+
+    An area lies in one country, so its mean density and GDP are those in ``countries``.
+    """
     totals = shipments.groupBy(*year_and_quarter("order_date"), shipper, *_AREA).agg(
         F.count("*").alias("shipments"),
         F.sum("line_freight").alias("total_freight"),
         F.sum("units").alias("units"),
         F.sum("amount").alias("total_sales"),
-        F.max("density").alias("avg_density"),  # one country, and so one value, per group
-        F.max("gdp").alias("avg_gdp"),
     )
-    described = totals.join(shippers, shipper).select(
+    described = with_country_figures(totals.join(shippers, shipper), countries).select(
         *QUARTER,
         "shipper_id",
         F.col("company_name").alias("shipper_name"),
@@ -68,8 +71,8 @@ def _logistics(shipments: DataFrame, shippers: DataFrame, shipper: str) -> DataF
         "units",
         "total_sales",
         percent("total_freight", "total_sales").alias("freight_pct"),
-        "avg_density",
-        "avg_gdp",
+        F.col("density").alias("avg_density"),
+        F.col("gdp").alias("avg_gdp"),
     )
     by_volume = Ranking([F.col("units")], descending=True)
     rankings = {"cost_rank": _by_cost("total_freight"), "volume_rank": by_volume}
@@ -88,8 +91,7 @@ def shipper_logistics(tables: Tables) -> DataFrame:
         F.min(F.struct("region"))["region"].alias("region"),
     )
     located = _shipments(tables, *DESTINATION).join(regions, ADDRESS, "left")
-    shipments = with_country_figures(located, tables["country_stats"])
-    return _logistics(shipments, tables["shipper"], "shipper_id")
+    return _logistics(located, tables["shipper"], "shipper_id", tables["country_stats"])
 
 
 def shipper_logistics_of_star(star: Tables) -> DataFrame:
@@ -104,11 +106,9 @@ def shipper_logistics_of_star(star: Tables) -> DataFrame:
             F.sum("freight").alias("line_freight"),
             F.sum("quantity").alias("units"),
             F.sum("amount").alias("amount"),
-            F.max("density").alias("density"),
-            F.max("gdp").alias("gdp"),
         )
     )
-    return _logistics(shipments, star["dim_shipper"], "shipper_key")
+    return _logistics(shipments, star["dim_shipper"], "shipper_key", star["dim_geography"])
 
 
 def publish_shipper_logistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,6 @@ def freight_once_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = source_tables(spark, data_dir)
     totals = (
         _shipments(tables, "ship_country")
-        .join(tables["shipper"], "shipper_id", "left_semi")
         .groupBy(*year_and_quarter("order_date"), "shipper_id", "country")
         .agg(
             F.count("*").alias("shipments"),
@@ -136,5 +135,6 @@ def freight_once_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("freight_pct", percent("order_freight", "total_sales"))
     )
-    ranked = with_ranks(totals, QUARTER, {"cost_rank": _by_cost("order_freight")})
+    listed = totals.join(tables["shipper"], "shipper_id").select(*totals.columns)
+    ranked = with_ranks(listed, QUARTER, {"cost_rank": _by_cost("order_freight")})
     return as_doubles(ranked, "order_freight", "line_freight", "total_sales")

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import key_date, year_and_month
 from martwright.operators.rows import as_doubles, distinct_rows
 from martwright.operators.upsert import added_totals
-from martwright.plans.incremental.facts import amount_change, delta_orders, source_journal
+from martwright.plans.incremental.facts import (
+    amount_change,
+    delta_orders,
+    resent_lines,
+    source_journal,
+)
 from martwright.plans.products.publishing import Product
 from martwright.plans.sales import DESTINATION, order_lines, product_categories, standard_country
 from martwright.runtime import Tasks, materialize
@@ -72,7 +77,8 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = order_lines(tables)
     with Tasks(spark) as tasks:
         tasks.submit(store.replace, MONTHLY_SALES.table, monthly_sales(with_cells(lines, tables)))
-        facts = lines.join(_order_cells(tables["order_headers"]).distinct(), "order_id")
+        headers = _order_cells(tables["order_headers"]).distinct()
+        facts = resent_lines(tables).join(headers, "order_id")
         orders = _order_cells(delta_orders(tables, *DESTINATION), "loaded_at", "blocker")
         applied = source_journal(tables, facts, orders).where("action != 'reject'")
         moved = applied.withColumn("amount", amount_change())

@@ -84,8 +84,9 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root = self._files.makeQualified(self._hadoop_path(root)).toString()
+        root_path = self._hadoop_path(str(root))
+        self._files = root_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._files.makeQualified(root_path).toString()
         self._known_commits: dict[tuple[str, int], Commit] = {}
         self._locks: dict[str, threading.RLock] = {}
 

@@ -61,8 +61,10 @@ def test_the_row_checks_of_a_table_share_one_scan(spark, odd_dir, final_plan):
 
 
 @pytest.mark.parametrize(("name", "tables"), [("check_formats", 5), ("check_unique_keys", 9)])
-def test_samples_cost_no_second_scan(spark, odd_dir, final_plan, name, tables):
-    assert final_plan(all_queries()[name](spark, odd_dir)).count("FileScan") == tables
+def test_samples_need_no_second_scan_and_gather_no_group(spark, odd_dir, final_plan, name, tables):
+    plan = final_plan(all_queries()[name](spark, odd_dir))
+    assert plan.count("FileScan") == tables
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_only_the_needed_order_columns_are_read(spark, odd_dir, final_plan):
