@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
 from martwright.functions.money import sum_or_zero
-from martwright.mart import INDICATORS, Run, logged_run
+from martwright.mart import Run, logged_run
 from martwright.operators import checks
 from martwright.operators.keys import with_row_numbers
 from martwright.operators.rows import as_doubles
@@ -187,7 +187,7 @@ def check_merge_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "merge-integrity")
     build_star(store, tables, only=CORE_DIMENSIONS)
     update_warehouse(store, tables)
-    results = store.read(INDICATORS).where(F.col("entity").isin("fact_sales", "dim_customer"))
+    results = audit.integrity_results(store.layer("star"))
     return results.select(*checks.IDENTITY, "total", "violations", "status", "severity")
 
 
