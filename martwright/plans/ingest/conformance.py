@@ -80,6 +80,35 @@ def _count_cleared(store: Store, employees: DataFrame, promotion: Future) -> int
     return unmanaged.join(managed, "employee_id", "left_semi").count()
 
 
+def _promote_all(store: Store, tables: Tables) -> DataFrame:
+    """Promote every entity as soon as its parents are in. Returns what was written for each."""
+    sources = {name: tables[name] for name in FIRST_BATCH}  # a missing one stops all writes
+    promotions: dict[str, Future] = {}
+    with Tasks(store.spark) as tasks:
+        for name, source in sources.items():
+            parents = [promotions[key.parent] for key in foreign_keys_of(name)]
+            promotions[name] = tasks.submit(_promote, store, name, source, parents)
+        cleared = _count_cleared(store, sources["employees"], promotions["employees"])
+    return literal_rows(
+        store.spark,
+        (
+            {**promotion.result(), "cleared": cleared if name == "employees" else 0}
+            for name, promotion in promotions.items()
+        ),
+        "entity string, promoted bigint, rejected bigint, cleared bigint",
+    )
+
+
+def _reconciliation_results(report: DataFrame) -> DataFrame:
+    unaccounted = report.selectExpr(
+        "entity",
+        "'reconciliation' AS check_name",
+        "source_rows AS total",
+        "abs(source_rows - promoted - rejected) AS violations",
+    )
+    return checks.graded(unaccounted, checks.on_any())
+
+
 def conform(store: Store, tables: Tables, strict: bool = False) -> DataFrame:
     """Replace the twelve conformed tables, parents first, so that a rejection cascades.
 
@@ -87,34 +116,18 @@ def conform(store: Store, tables: Tables, strict: bool = False) -> DataFrame:
     each entity. A missing source table is recorded and then raises ``MissingTable``. With
     ``strict``, an entity that fails raises ``RowsRejected`` once everything is written.
     """
+    fails = F.expr("rejected > 0 AND entity != 'employee_territories'")
+    identities = LazyTables(
+        lambda name: tables[name].select(rules.BUSINESS_KEYS.get(name, "*")).distinct()
+    )
     with logged_run(store, "conform_ingestion_layer") as run:
-        identities = LazyTables(
-            lambda name: tables[name].select(rules.BUSINESS_KEYS.get(name, "*")).distinct()
-        )
         sources = run.record(census(store.spark, identities, FIRST_BATCH))
-        with Tasks(store.spark) as tasks:
-            promotions: dict[str, Future] = {}
-            for name, source in {name: tables[name] for name in FIRST_BATCH}.items():
-                parents = [promotions[key.parent] for key in foreign_keys_of(name)]
-                promotions[name] = tasks.submit(_promote, store, name, source, parents)
-            lost = tasks.submit(_count_cleared, store, tables["employees"], promotions["employees"])
+        written = _promote_all(store, tables)
         run.meanwhile(lambda: run.record(integrity_results(store.layer("conformed"))))
-        written = literal_rows(
-            store.spark,
-            (promotion.result() for promotion in promotions.values()),
-            "entity string, promoted bigint, rejected bigint",
-        ).withColumn("cleared", F.expr(f"if(entity = 'employees', {lost.result()}L, 0)"))
         expected = sources.result().selectExpr("entity", "total AS source_rows")
         report = expected.join(written, "entity")
-        unaccounted = report.selectExpr(
-            "entity",
-            "'reconciliation' AS check_name",
-            "source_rows AS total",
-            "abs(source_rows - promoted - rejected) AS violations",
-        )
-        run.record(checks.graded(unaccounted, checks.on_any()))
+        run.record(_reconciliation_results(report))
         run.measure_columns(report, "source_rows", "promoted", "rejected", "cleared")
-        fails = F.expr("rejected > 0 AND entity != 'employee_territories'")
         if strict and not report.where(fails).isEmpty():
             raise RowsRejected(f"See the quarantine in {store.root}.")
     status = F.when(F.col("source_rows") == 0, "WARNING").when(fails, "FAIL").otherwise("PASS")

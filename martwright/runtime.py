@@ -89,25 +89,16 @@ class Tasks:
         self._futures.append(future)
         return future
 
-    def wait(self) -> None:
-        """Wait for every task, including those that tasks submit, and raise the first failure."""
-        self._drain()
-        for future in self._futures:
-            future.result()
-
-    def _drain(self) -> None:
-        for future in self._futures:  # the list may grow while this waits
-            future.exception()
-        self._pool.shutdown()
-
     def __enter__(self) -> Tasks:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        for future in self._futures:  # tasks may submit further ones while this waits
+            future.exception()
+        self._pool.shutdown()
         if error is None:
-            self.wait()
-        else:
-            self._drain()
+            for future in self._futures:
+                future.result()
 
 
 def for_each(
