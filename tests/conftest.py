@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from martwright.runtime import build_session
 from martwright.sources.store import Store
-from tests.support.datasets import odd_tables, write_tables
+from tests.support.datasets import given_folder, odd_tables, write_tables
 
 
 def pytest_addoption(parser):
@@ -61,4 +58,4 @@ def data_dir(request, tmp_path_factory):
     if name.startswith("made-up-"):
         seed = int(name.removeprefix("made-up-"))
         return write_tables(tmp_path_factory.mktemp(name), **odd_tables(seed))
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    return given_folder(name)

@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from martwright.sources.schemas import SOURCE_SCHEMAS
-
 
 def _sort_key(row: Sequence, inexact: Sequence[bool]) -> tuple:
     def plain(value):
@@ -44,8 +43,8 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """The rows of a DuckDB statement over a folder's source tables."""
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

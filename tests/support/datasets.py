@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
@@ -66,6 +67,13 @@ def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def given_folder(name: str) -> str:
+    """The folder of a given data set, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write a whole source folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
