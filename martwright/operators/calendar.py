@@ -26,6 +26,18 @@ def days_spanning(
     return span.select(F.explode("days").alias("calendar_date"))
 
 
+def days_bridging(df: DataFrame, column: str, max_gap: int = 10_000) -> DataFrame:
+    """Every date in ``column`` as ``calendar_date``, and the days between neighbouring ones.
+
+    Only a stretch of over ``max_gap`` days without any date stays open, so a mistyped century adds
+    one row and takes none away.
+    """
+    days = df.agg(F.sort_array(F.collect_set(column)).alias("days"))  # at most one per calendar day
+    steps = days.selectExpr("inline(arrays_zip(days, slice(days, 2, size(days)))) AS (day, next)")
+    last = F.when(F.datediff("next", "day") <= max_gap, F.date_sub("next", 1))
+    return steps.select(F.explode(F.sequence("day", F.coalesce(last, "day"))).alias("calendar_date"))
+
+
 def describe_days(
     days: DataFrame, month_names: Sequence[str], day_names: Sequence[str]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.integrity import clear_dangling
-from martwright.operators.rows import flag_members, key_set, lookup_table
+from martwright.operators.rows import flag_members, key_set, lookup_table, union_all
 from martwright.runtime import materialize, observed
 
 _STRETCHES_PER_PASS = 4
@@ -27,6 +27,7 @@ _STRETCH = ("top", "has_parent", "depth", "least", "ahead")
 def _climb_pass(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Lengthen every stretch, and add each node's ``sums`` to the nodes whose stretch it joined."""
     stretches = nodes.select(F.col("id").alias("ahead"), F.struct(*_STRETCH).alias("_next"))
+    ended, nodes = nodes.where("ahead IS NULL"), nodes.where("ahead IS NOT NULL")
     receivers = ["id"]
     for step in range(1, _STRETCHES_PER_PASS):
         nodes = nodes.join(stretches, "ahead", "left").selectExpr(
@@ -40,6 +41,7 @@ def _climb_pass(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
             "_next.ahead AS ahead",
         )
         receivers.append(f"_joined{step}")
+    nodes = union_all([nodes, ended])
     if not sums:
         return nodes.select("id", *_STRETCH)
     shares = nodes.select(F.posexplode(F.array(*receivers)).alias("step", "id"), *_STRETCH, *sums)

@@ -15,9 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.runtime import materialize, observed
-
-ROWS_FOR_ONE_TASK = 2_000_000
+from martwright.runtime import materialize
 
 # Bands are a thousandth of their value wide.
 _BANDS_PER_E_FOLD = 1000
@@ -31,8 +29,8 @@ class Ranking:
     descending: bool = False
 
 
-def _band(value: str) -> Column:
-    number = F.col(value).cast("double")
+def _band(value: Column) -> Column:
+    number = value.cast("double")
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
 
 
@@ -57,64 +55,51 @@ def _band_spans(banded: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _banded_rank(df: DataFrame, group: Sequence[str], name: str, ranking: Ranking) -> DataFrame:
-    values = {f"_value{index}": column for index, column in enumerate(ranking.by)}
-    valued = df.withColumns(values)
-    banded = valued.groupBy(*group, *values).count().withColumn("_band", _band("_value0"))
-    below = F.col("_band_start") + _rows_before([*group, "_band"], list(values))
-    ahead = F.col("total") - below - F.col("count") if ranking.descending else below
-    ranks = banded.join(_band_spans(banded, group), [*group, "_band"]).select(
-        *group, *values, (ahead + 1).cast("int").alias(name)
-    )
-    return valued.join(ranks, [*group, *values]).select(*df.columns, name)
-
-
-def with_ranks(
-    df: DataFrame,
-    group: Sequence[str],
-    rankings: Mapping[str, Ranking],
-    rows_for_one_task: int = ROWS_FOR_ONE_TASK,
-) -> DataFrame:
+def with_ranks(df: DataFrame, group: Sequence[str], rankings: Mapping[str, Ranking]) -> DataFrame:
     """Add one column per ranking within the non-null ``group``; ties share a rank and leave a gap.
 
-    The input is counted first. Only if all of it would fit one task is a plain window used.
+    The input is stored once. All rankings share one table of ranks by value, in which each row
+    fills the value of its own ranking, and the rows look their ranks up in it.
     """
-    counted, totals = observed(df, rows=F.count("*"))
-    ranked = materialize(counted)
-    for name, ranking in rankings.items():
-        if totals.get["rows"] > rows_for_one_task:
-            ranked = _banded_rank(ranked, group, name, ranking)
-        else:
-            order = [column.desc() if ranking.descending else column for column in ranking.by]
-            window = Window.partitionBy(*group).orderBy(*order)
-            ranked = ranked.withColumn(name, F.rank().over(window))
-    return ranked
+    rows = materialize(df)
+    values = {
+        f"_by_{name}": F.struct(*(part.alias(f"part{i}") for i, part in enumerate(ranking.by)))
+        for name, ranking in rankings.items()
+    }
+    which, scope = F.col("_ranking"), [*group, "_ranking"]
+    banded = (
+        rows.withColumn("_ranking", F.explode(F.lit(list(values))))
+        .groupBy(*scope, *(F.when(which == key, value).alias(key) for key, value in values.items()))
+        .count()
+        .withColumn("_band", F.coalesce(*(_band(F.col(key)["part0"]) for key in values)))
+    )
+    below = F.col("_band_start") + _rows_before([*scope, "_band"], list(values))
+    descending = which.isin([f"_by_{name}" for name, ranking in rankings.items() if ranking.descending])
+    ahead = F.when(descending, F.col("total") - below - F.col("count")).otherwise(below)
+    placed = banded.join(_band_spans(banded, scope), [*scope, "_band"])
+    ranks = materialize(placed.select(*scope, *values, (ahead + 1).cast("int").alias("_rank")))
+
+    ranked = rows.withColumns(values)
+    for name, key in zip(rankings, values, strict=True):
+        own = ranks.where(which == key).select(*group, key, F.col("_rank").alias(name))
+        ranked = ranked.join(own, [*group, key], "left")
+    return ranked.select(*df.columns, *rankings)
 
 
 def order_statistics(
-    histogram: DataFrame,
-    group: Sequence[str],
-    positions: Mapping[str, Column],
-    rows_for_one_task: int = ROWS_FOR_ONE_TASK,
+    histogram: DataFrame, group: Sequence[str], positions: Mapping[str, Column]
 ) -> DataFrame:
     """Per group, its ``total`` rows and the exact values at the given ascending positions.
 
     ``histogram`` holds the group, a non-null ``value`` and its ``count``. It is read more than
     once, so it should be materialized. Positions start at 1 and are expressions over ``total``.
-
-    If any group has too many distinct values for one task, only the bands that hold a position are
-    sorted.
+    Only the bands that hold a position are sorted.
     """
-    widest = histogram.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if widest > rows_for_one_task:
-        banded = histogram.withColumn("_band", _band("value"))
-        start, end = F.col("_band_start"), F.col("_band_end")
-        wanted = reduce(or_, ((start < at) & (at <= end) for at in positions.values()))
-        values = banded.join(_band_spans(banded, group).where(wanted), [*group, "_band"])
-        placed = values.withColumn("_below", start + _rows_before([*group, "_band"], ["value"]))
-    else:
-        total = F.sum("count").over(Window.partitionBy(*group))
-        placed = histogram.withColumns({"_below": _rows_before(group, ["value"]), "total": total})
+    banded = histogram.withColumn("_band", _band(F.col("value")))
+    start, end = F.col("_band_start"), F.col("_band_end")
+    wanted = reduce(or_, ((start < at) & (at <= end) for at in positions.values()))
+    values = banded.join(_band_spans(banded, group).where(wanted), [*group, "_band"])
+    placed = values.withColumn("_below", start + _rows_before([*group, "_band"], ["value"]))
     below = F.col("_below")
     found = [
         F.max(F.when((below < at) & (at <= below + F.col("count")), F.col("value"))).alias(name)

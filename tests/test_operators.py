@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import whole_years_between
 from martwright.functions.money import ratio_digits, rounded_quotient
 from martwright.operators.as_of import with_nearest_events
-from martwright.operators.calendar import days_spanning
+from martwright.operators.calendar import days_bridging, days_spanning
 from martwright.operators.hierarchy import resolve_chains, subtree_sums
 from martwright.operators.keys import with_surrogate_keys
 from martwright.operators.matching import containing_pairs, near_pairs
@@ -23,8 +23,6 @@ from tests.support.compare import assert_rows, run_sql
 from tests.support.datasets import frame, read_table
 from tests.support.sessions import with_settings
 
-BOTH_WAYS = pytest.mark.parametrize("rows_for_one_task", [0, 10**6], ids=["banded", "window"])
-
 
 def edit_distance(left, right):
     row = list(range(len(right) + 1))
@@ -44,13 +42,12 @@ def test_surrogate_keys_are_dense_and_ordered_across_partitions(spark):
     assert_rows(keyed, enumerate([None, *sorted(names[1:])], 11))
 
 
-@BOTH_WAYS
-def test_ranks_share_ties_and_leave_gaps(spark, rows_for_one_task):
+def test_ranks_share_ties_and_leave_gaps(spark):
     draw = random.Random(3)
     pool = [0, 0, 0, -1, 1, 10**9, *range(-9005, -9000), *range(10**6, 10**6 + 3000, 100)]
     rows = [(draw.randrange(3), draw.choice(pool)) for _ in range(300)]
     rankings = {"up": Ranking([F.col("v")]), "down": Ranking([F.col("v")], descending=True)}
-    ranked = with_ranks(frame(spark, "g int, v bigint", rows), ["g"], rankings, rows_for_one_task)
+    ranked = with_ranks(frame(spark, "g int, v bigint", rows), ["g"], rankings)
     expected = []
     for group, value in rows:
         peers = [other for owner, other in rows if owner == group]
@@ -59,8 +56,7 @@ def test_ranks_share_ties_and_leave_gaps(spark, rows_for_one_task):
     assert_rows(ranked, expected)
 
 
-@BOTH_WAYS
-def test_ratios_rank_exactly_where_doubles_cannot(spark, rows_for_one_task):
+def test_ratios_rank_exactly_where_doubles_cannot(spark):
     rows = [
         ("0.10", "0.3"),
         ("1", "3"),
@@ -76,12 +72,11 @@ def test_ratios_rank_exactly_where_doubles_cannot(spark, rows_for_one_task):
         (Decimal(sold), 1 + sum(other < ratio for other in ratios))
         for (_, sold), ratio in zip(rows, ratios)
     ]
-    ranked = with_ranks(table, ["g"], rankings, rows_for_one_task)
+    ranked = with_ranks(table, ["g"], rankings)
     assert_rows(ranked.select("sold", "rank"), expected)
 
 
-@BOTH_WAYS
-def test_order_statistics_are_exact(spark, rows_for_one_task):
+def test_order_statistics_are_exact(spark):
     draw = random.Random(4)
     groups = {
         size: [draw.randint(-30, 30) + 10**5 * (size % 2) for _ in range(size)]
@@ -91,7 +86,7 @@ def test_order_statistics_are_exact(spark, rows_for_one_task):
     histogram = frame(spark, "g int, value int", rows).groupBy("g", "value").count()
     positions = {"least": F.lit(1), "middle": F.expr("total div 2 + 1"), "most": F.col("total")}
     expected = [(n, n, min(v), sorted(v)[n // 2], max(v)) for n, v in groups.items()]
-    assert_rows(order_statistics(histogram, ["g"], positions, rows_for_one_task), expected)
+    assert_rows(order_statistics(histogram, ["g"], positions), expected)
 
 
 def test_quotients_are_rounded_once(spark):
@@ -117,6 +112,13 @@ def test_a_calendar_is_cut_only_beyond_10000_days(spark, span, last):
     assert_rows(days.agg(F.max("calendar_date"), F.count("*")), [(last, (last - first).days + 1)])
 
 
+def test_a_mistyped_century_opens_no_gap_among_the_other_days(spark):
+    known = [date(1924, 1, 31), date(2023, 12, 30), None, date(2024, 1, 31), date(9999, 12, 31)]
+    winter = [known[1] + timedelta(days) for days in range(33)]
+    days = days_bridging(frame(spark, "d date", zip(known)), "d")
+    assert_rows(days, zip([known[0], *winter, known[-1]]))
+
+
 def test_containment_finds_every_pair(spark):
     words = ["".join(word) for size in range(4) for word in product("aB🍋", repeat=size)]
     words += ["".join(word) for size in (4, 5) for word in product("aB", repeat=size)]
