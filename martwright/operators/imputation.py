@@ -23,59 +23,85 @@ def data_split(key: str, label: str, test_one_in: int = 5) -> Column:
 def most_frequent(df: DataFrame, context: Sequence[str], label: str, name: str) -> DataFrame:
     """Per ``context`` without nulls, its commonest ``label``; ties go to the least.
 
-    The struct ``name`` holds that ``value``, the rows that ``support`` it, all the context's
-    ``rows``, and the number of ordered pairs of its rows that agree (``agreeing``).
+    The struct ``name`` holds that ``value``, the rows that ``support`` it, and all the context's
+    ``rows``.
     """
     counts = df.dropna(subset=[*context, label]).groupBy(*context, label).count()
     summary = F.struct(
         F.min(F.struct(-F.col("count"), label))[label].alias("value"),
         F.max("count").alias("support"),
         F.sum("count").alias("rows"),
-        F.expr("sum(double(count) * (count - 1))").alias("agreeing"),
     )
     return lookup_table(counts, context, summary.alias(name))
 
 
+def _with_proposals(df: DataFrame, training: DataFrame, label: str, keys: list[Column]) -> DataFrame:
+    """Add ``proposals``: for each kind of context, the ``most_frequent`` label of the row's own."""
+    seen = training.select(F.posexplode(F.array(*keys)).alias("kind", "_context"), label)
+    modes = materialize(most_frequent(seen, ["kind", "_context"], label, "mode"))
+    proposed = df
+    for kind, key in enumerate(keys):
+        offers = modes.where(F.col("kind") == kind).selectExpr("_context", f"mode AS _mode{kind}")
+        proposed = proposed.withColumn("_context", key).join(offers, "_context", "left")
+    proposals = F.array(*(f"_mode{kind}" for kind in range(len(keys))))
+    return proposed.select(*df.columns, proposals.alias("proposals"))
+
+
+def _evidence(proposal: Column, kind: Column) -> Column:
+    """A number for proposals that should do equally well: of one kind, support and unanimity."""
+    unanimous = (proposal["support"] == proposal["rows"]).cast("int")
+    return kind * 100 + F.least(proposal["support"], F.lit(3)) * 10 + unanimous
+
+
 def predict_by_context(
-    df: DataFrame, training: DataFrame, label: str, contexts: Sequence[Sequence[Column]]
+    df: DataFrame,
+    training: DataFrame,
+    label: str,
+    baseline: Sequence[Column],
+    contexts: Sequence[Sequence[Column]],
+    is_validation: Column,
 ) -> DataFrame:
     """Add a ``prediction`` of a categorical ``label`` and its ``confidence``.
 
-    Each kind of context, such as the city or the country, proposes its commonest training label,
-    and the most confident proposal wins. A label's first sighting counts only as much as two rows
-    of that kind of context usually agree, so a context that says nothing about the label does not
-    win on one example. The empty context is always tried, so every row gets an answer.
+    The starting point is the commonest training label of the row's ``baseline`` context, such as
+    its country. Each of the finer ``contexts``, such as the city, proposes its own, with a
+    confidence that is shrunk toward the baseline. A class of proposals may overrule the baseline
+    only if, on the validation part of the training rows, it did so with a lead of three standard
+    deviations. A row with an unseen baseline takes any proposal, or the commonest label of all.
     """
-    keys = [F.array(*context).cast("array<string>") for context in (*contexts, [])]
-    keys = [F.when(~F.exists(key, F.isnull), key) for key in keys]
-    seen = training.select(F.posexplode(F.array(*keys)).alias("kind", "_context"), label)
-    modes = materialize(most_frequent(seen, ["kind", "_context"], label, "mode"))
-    agreement = lookup_table(
-        modes,
-        ["kind"],
-        F.expr("sum(mode.agreeing / mode.rows) / (sum(mode.rows - 1) + 1) AS agreement"),
-    )
-    scored = modes.join(agreement, "kind").selectExpr(
-        "kind",
-        "_context",
-        "(mode.support - 1 + agreement) / mode.rows AS confidence",
-        "mode.value AS prediction",
-    )
-    model = materialize(scored)
-    overall = model.where(F.col("kind") == len(contexts)).select("confidence", "prediction").first()
-    confidence, prediction = overall or (None, None)
-    best = F.struct(
-        F.lit(confidence).cast("double").alias("confidence"),
-        F.lit(prediction).cast(training.schema[label].dataType).alias("prediction"),
+    finer = [F.array(*context).cast("array<string>") for context in contexts]
+    keys = [F.array(*baseline).cast("array<string>")]
+    keys += [F.when(~F.exists(key, F.isnull), key) for key in finer]
+    start, truth = F.col("proposals")[0], F.col(label)
+
+    trial = _with_proposals(training.where(is_validation), training.where(~is_validation), label, keys)
+    duels = trial.select("*", F.posexplode("proposals").alias("kind", "proposal"))
+    proposal = F.col("proposal")
+    record = (
+        duels.where(proposal["value"] != start["value"])
+        .groupBy(_evidence(proposal, F.col("kind")))
+        .agg(
+            F.count_if(proposal["value"] == truth).alias("wins"),
+            F.count_if(start["value"] == truth).alias("losses"),
+        )
     )
-    predicted = df
-    for kind, key in enumerate(keys[: len(contexts)]):
-        proposal = F.struct("confidence", "prediction").alias(f"_proposal{kind}")
-        offers = model.where(F.col("kind") == kind).select("_context", proposal)
-        predicted = predicted.withColumn("_context", key).join(offers, "_context", "left")
-        best = F.greatest(best, f"_proposal{kind}")
-    return predicted.select(
-        *df.columns, best["prediction"].alias("prediction"), best["confidence"].alias("confidence")
+    trusted = [row[0] for row in record.where("wins - losses > 3 * sqrt(wins + losses)").collect()]
+    commonest = most_frequent(training.withColumn("_all", F.lit(0)), ["_all"], label, "mode").first()
+
+    def scored(proposal: Column, kind: Column) -> Column:
+        prior = F.when(proposal["value"] == start["value"], start["support"] / start["rows"])
+        confidence = (proposal["support"] + F.coalesce(prior, F.lit(0))) / (proposal["rows"] + 1)
+        rank = F.when(_evidence(proposal, kind).isin(trusted), 2).when(kind == 0, 1).otherwise(0)
+        offer = F.struct(rank, confidence.alias("confidence"), proposal["value"].alias("value"))
+        return F.when(proposal.isNotNull(), offer)
+
+    best = F.array_max(F.transform("proposals", scored))
+    overall = commonest and (commonest.mode.value, commonest.mode.support / commonest.mode.rows)
+    value, share = map(F.lit, overall or (None, None))
+    return _with_proposals(df, training, label, keys).select(
+        *df.columns,
+        F.coalesce(best["value"], value).alias("prediction"),
+        F.coalesce(best["confidence"], share).alias("confidence"),
     )
 
 

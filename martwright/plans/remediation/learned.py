@@ -44,8 +44,11 @@ def predict_regions(store: Store, tables: Tables) -> DataFrame:
     )
     with logged_run(store, "learn_customer_region") as run:
         training = customers.where("split = 'train'")
+        is_validation = F.pmod(F.hash("customer_id"), F.lit(3)) == 0
         predicted = materialize(
-            imputation.predict_by_context(customers, training, "known_region", contexts)
+            imputation.predict_by_context(
+                customers, training, "known_region", [F.col("country")], contexts, is_validation
+            )
         )
         by_country = imputation.most_frequent(
             predicted.where("split = 'train'"), ["country"], "known_region", "naive"
