@@ -8,20 +8,25 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.mart import run_log
+from martwright.mart import now, run_log
 from martwright.plans.incremental.update import update_warehouse
 from martwright.plans.sales import FIRST_LOAD_DATE
 from martwright.plans.star.gate import GateClosed
-from martwright.plans.star.load import load_star
+from martwright.plans.star.load import DEFAULT_LAYOUT, Layout, load_star
 from martwright.plans.warehouse import STAGES, Warehouse, export_products, publish_products
 from martwright.registry import all_queries
 from martwright.runtime import build_session
-from martwright.sources.csv_files import landing_folder
+from martwright.sources.csv_folder import landing_folder
 from martwright.sources.store import Store
 from martwright.sources.tables import MissingTable, source_tables
 
 
+def _layout(options: argparse.Namespace) -> Layout:
+    return Layout(options.partition_facts, options.partition_customers)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     result = all_queries()[options.name](spark, options.data)
     if options.output:
@@ -33,14 +38,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     tables, store = source_tables(spark, options.data), Store(spark, options.store)
     files = landing_folder(spark, options.files) if options.files else tables["landing_files"]
-    warehouse = Warehouse(store, files, tables["country_region"], options.load_date)
+    regions = None if options.no_repairs else tables["country_region"]
+    warehouse = Warehouse(store, files, regions, options.load_date, _layout(options))
     warehouse.run(options.stage or STAGES)
     return _runs(spark, options)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     tables = source_tables(spark, options.data)
-    return load_star(Store(spark, options.store), tables, options.load_date)
+    return load_star(Store(spark, options.store), tables, options.load_date, _layout(options))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -49,6 +55,7 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         source_tables(spark, options.data),
         through=options.through,
         cancel_on_negatives=options.cancel_on_negatives,
+        repair=options.repair,
     ).orderBy("loaded_at", ascending=False)
 
 
@@ -65,6 +72,10 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return store.read(options.table)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    Store(spark, options.store).rewrite(options.table)
+
+
 def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     runs = run_log(Store(spark, options.store)).orderBy("started_at", ascending=False)
     return runs.select("process", "started_at", "duration_s", "outcome", "comment")
@@ -92,33 +103,46 @@ def _parser() -> argparse.ArgumentParser:
     build = command(_build, "build the warehouse from delivered CSV files")
     build.add_argument("--files", help="a folder of CSV files, in place of landing_files")
     build.add_argument("--stage", action="append", choices=STAGES, help="run only these stages")
+    build.add_argument("--no-repairs", action="store_true", help="leave missing values missing")
     load = command(_load, "load the star schema from the typed first-batch tables")
     for loader in (build, load):
         loader.add_argument("--load-date", type=date.fromisoformat, default=FIRST_LOAD_DATE)
+        for table, default in DEFAULT_LAYOUT._asdict().items():
+            purpose = f"SQL for a row's partition number (default: {default})"
+            loader.add_argument(f"--partition-{table}", default=default, help=purpose)
 
     update = command(_update, "merge the waiting batches of the typed delta tables")
     update.add_argument("--through", help="the loaded_at of the last batch to merge")
     update.add_argument(
         "--cancel-on-negatives", action="store_true", help="skip batches with a negative line"
     )
+    update.add_argument("--repair", action="store_true", help="check and repair each batch first")
     command(_publish, "publish the data products and their CSV extracts", data=False)
     command(_runs, "print the run log, newest first", data=False)
     command(_show, "print a stored table and its folders", data=False).add_argument("table")
+    command(_compact, "gather a table's appended folders", data=False).add_argument("table")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return the exit status."""
+    """Run one command. The exit status is 1 if it stopped, and 3 if it ended with failed checks."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
+    spark = SparkSession.getActiveSession() or build_session()
+    started = now()
     try:
-        result = options.action(SparkSession.getActiveSession() or build_session(), options)
+        result = options.action(spark, options)
     except (GateClosed, MissingTable) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     if result is not None:
         result.show(options.rows, truncate=60)
+    if options.action in (_build, _load, _update, _publish):
+        runs = run_log(Store(spark, options.store)).where(F.col("started_at") >= started)
+        if failed := runs.where("outcome = 'FAILED'").first():
+            print(f"{failed.process}: {failed.comment}", file=sys.stderr)
+            return 3
     return 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
@@ -17,8 +18,8 @@ from martwright.operators.rows import literal_rows
 from martwright.runtime import Tasks, observed
 from martwright.sources.store import Store
 
-RUN_EVENTS = "mart/run_events"
-INDICATORS = "mart/indicators"
+RUN_EVENTS = "mart/run_log"
+INDICATORS = "mart/indicator_log"
 ENTITY_METRICS = "mart/entity_metrics"
 CATALOG = "mart/catalog"
 
@@ -28,6 +29,9 @@ MART_TABLES = {
     ENTITY_METRICS: "Row counts and statistics of processed tables, by run.",
 }
 
+# The catalog's name for each layer of a store.
+CATALOG_LAYERS = {"star": "DWH", "mart": "DQM", "products": "DataProduct"}
+
 _COLUMNS = {
     RUN_EVENTS: {
         "run_id": "string",
@@ -63,6 +67,7 @@ _COLUMNS = {
 }
 
 _unfinished_runs: ContextVar[Tasks | None] = ContextVar("unfinished_runs", default=None)
+_registering = threading.Lock()
 
 
 def now() -> Column:
@@ -75,6 +80,16 @@ def new_run_id(process: str) -> str:
     return f"{process}-{uuid.uuid4().hex}"
 
 
+def rolled_up(failed: Column, is_partial: Column, warned: Column) -> Column:
+    """A run's outcome, from its numbers of failed and warning checks and whether input lacked."""
+    return (
+        F.when(failed > 0, "FAILED")
+        .when(is_partial, "PARTIAL")
+        .when(warned > 0, "SUCCESS_WITH_WARNINGS")
+        .otherwise("SUCCESS")
+    )
+
+
 def append_to_mart(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Append to one of the ``MART_TABLES`` and return the stored rows. Absent columns are null."""
     given = set(rows.columns)
@@ -103,15 +118,15 @@ def run_log(store: Store) -> DataFrame:
 class Run:
     """One run of a job. What it records is written in the background while the job goes on.
 
-    A run that raises is ``FAILED``. Otherwise it is a ``SUCCESS``, or a ``SUCCESS_WITH_WARNINGS``
-    if a recorded check found something, unless the job sets ``outcome`` itself.
+    A run that raises is ``FAILED``. Otherwise its recorded checks are ``rolled_up``, so that a
+    failed check fails the run even though its tables were written; the comment tells the two apart.
     """
 
     def __init__(self, store: Store, process: str, tasks: Tasks):
         self.id = new_run_id(process)
         self.process = process
-        self.outcome: str | None = None
-        self.has_findings = False
+        self.is_partial = False
+        self._findings: list[dict[str, int]] = []
         self._store = store
         self._tasks = tasks
 
@@ -123,11 +138,13 @@ class Run:
         """Append check results to the indicator log; the future gives the stored rows."""
 
         def write() -> DataFrame:
-            findings = F.count_if(~F.col("status").isin("PASS", "INFO"))
-            rows, seen = observed(results.withColumn("run_id", F.lit(self.id)), findings=findings)
+            rows, seen = observed(
+                results.withColumn("run_id", F.lit(self.id)),
+                warned=F.count_if(F.col("status") == "WARNING"),
+                failed=F.count_if(~F.col("status").isin("PASS", "INFO", "WARNING")),
+            )
             stored = append_to_mart(self._store, INDICATORS, rows)
-            if seen.get["findings"]:
-                self.has_findings = True
+            self._findings.append(seen.get)
             return stored
 
         return self._tasks.submit(write)
@@ -149,17 +166,39 @@ class Run:
         schema = "entity string, metric string, value double"
         return self.measure(literal_rows(self._store.spark, counts, schema))
 
-    def register(self, descriptions: Mapping[str, str]) -> Future:
-        """Enter stored tables in the catalog, replacing their earlier entries."""
+    def register(
+        self, descriptions: Mapping[str, str], rows: Mapping[str, int] | None = None
+    ) -> Future:
+        """Enter stored tables in the catalog with their ``rows``, replacing their earlier entries."""
         entries = literal_rows(
             self._store.spark,
             (
-                {"entity": name, "description": text, "layer": name.partition("/")[0]}
+                {
+                    "table_name": name.partition("/")[2],
+                    "layer": CATALOG_LAYERS[name.partition("/")[0]],
+                    "description": text,
+                    "created_by": self.process,
+                    "row_count": rows and rows[name],
+                }
                 for name, text in descriptions.items()
             ),
-            "entity string, description string, layer string",
-        ).withColumns({"created_at": now(), "created_by": F.lit(self.process)})
-        return self._tasks.submit(self._store.upsert, CATALOG, entries, ["entity"])
+            "table_name string, layer string, description string, created_at timestamp, "
+            "created_by string, row_count bigint",
+        ).withColumn("created_at", now())
+
+        def write() -> None:
+            with _registering:  # runs that overlap would each rewrite the catalog as they found it
+                self._store.upsert(CATALOG, entries, ["table_name"])
+
+        return self._tasks.submit(write)
+
+    def verdict(self) -> dict[str, Column]:
+        """The outcome and the comment of a run that ended without an error."""
+        failed, warned = (sum(found[n] for found in self._findings) for n in ("failed", "warned"))
+        return {
+            "outcome": rolled_up(F.lit(failed), F.lit(self.is_partial), F.lit(warned)),
+            "comment": F.lit(f"Finished with failed checks: {failed}" if failed else None),
+        }
 
     def event(self, **columns: Column) -> DataFrame:
         """A row for the run log."""
@@ -173,18 +212,17 @@ def _run_from_start_to_end(store: Store, process: str) -> Iterator[Run]:
     tasks = Tasks(store.spark)
     run = Run(store, process, tasks)
 
-    def end(outcome: str, comment: str | None = None) -> None:
-        event = run.event(ended_at=now(), outcome=F.lit(outcome), comment=F.lit(comment))
-        append_to_mart(store, RUN_EVENTS, event)
+    def end(**verdict: Column) -> None:
+        append_to_mart(store, RUN_EVENTS, run.event(ended_at=now(), **verdict))
 
     try:
         with tasks:
             tasks.submit(append_to_mart, store, RUN_EVENTS, run.event(started_at=now()))
             yield run
     except Exception as error:
-        end("FAILED", f"{type(error).__name__}: {error}")
+        end(outcome=F.lit("FAILED"), comment=F.lit(f"{type(error).__name__}: {error}"))
         raise
-    end(run.outcome or ("SUCCESS_WITH_WARNINGS" if run.has_findings else "SUCCESS"))
+    end(**run.verdict())
 
 
 @contextmanager

@@ -44,10 +44,10 @@ class History:
             )
         )
 
-    def batch_winners(self, updates: DataFrame) -> DataFrame:
+    def batch_winners(self, updates: DataFrame, *also: str) -> DataFrame:
         """The update that counts per member and batch: the one with the greatest ``row_id``."""
         keyed = updates.dropna(subset=self.key)
-        rows = keyed.select(self.key, "loaded_at", "row_id", *self.attributes)
+        rows = keyed.select(self.key, "loaded_at", "row_id", *self.attributes, *also)
         return latest(rows, [self.key, "loaded_at"], ["row_id"])
 
     def extend(self, current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -59,13 +59,57 @@ class History:
         ``is_new`` tells the added versions from the given ones.
         """
         timeline = union_all([current, self.batch_winners(updates)])
+        opening = timeline.withColumn("_opens", self._changes(self.tracked)).where("_opens")
+        return self._as_versions(opening).select(*current.columns, "is_new")
+
+    def extend_with_patches(self, current: DataFrame, updates: DataFrame, column: str) -> DataFrame:
+        """Like ``extend``, but an update that ``is_patch`` first overwrites ``column`` in place.
+
+        The patch goes onto the version that is current before the update, so a patched value alone
+        opens none. Each version lists the ``patches`` that changed it, with their batch and their
+        old and new value.
+        """
+        in_order = Window.partitionBy(self.key).orderBy("loaded_at")
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        is_patch, value = F.coalesce("is_patch", F.lit(False)), F.col(column)
+        others = [name for name in self.tracked if name != column]
+        opens = self._changes(others) | (~is_patch & self._changes([column]))
+        written = F.when(F.col("_opens") | is_patch, F.struct(value))
+        held = F.last(written, ignorenulls=True).over(before)
+        patch = F.struct("loaded_at", held[column].alias("old_value"), value.alias("new_value"))
+        timeline = (
+            union_all([current, self.batch_winners(updates, "is_patch")])
+            .withColumn("_opens", opens)
+            .withColumn("_patch", F.when(is_patch & ~held[column].eqNullSafe(value), patch))
+            .withColumn("_patch", F.lead("_patch").over(in_order))
+            .withColumn("_span", F.count_if("_opens").over(in_order))
+        )
+        patches = F.array_sort(F.collect_list("_patch").over(Window.partitionBy(self.key, "_span")))
+        opening = timeline.withColumn("patches", patches).where("_opens")
+        final = F.coalesce(F.try_element_at("patches", F.lit(-1))["new_value"], value)
+        versions = self._as_versions(opening.withColumn(column, final))
+        return versions.select(*current.columns, "is_new", "patches")
+
+    def as_before(self, versions: DataFrame, batch: Column) -> DataFrame:
+        """The versions that were opened before a batch, with each member's last one open again."""
+        older = versions.where(F.col("loaded_at").isNull() | (F.col("loaded_at") < batch))
+        is_last = F.col("version") == F.max("version").over(Window.partitionBy(self.key))
+        ends = {"is_current": is_last, "valid_to": F.when(~is_last, F.col("valid_to"))}
+        return older.withColumns(ends)
+
+    def _changes(self, columns: Sequence[str]) -> Column:
+        """Whether a row is its member's first, or differs from the one before in these columns."""
+        state = F.struct(*(or_empty(name) for name in columns))
+        in_order = Window.partitionBy(self.key).orderBy("loaded_at")
+        return ~state.eqNullSafe(F.lag(state).over(in_order))
+
+    def _as_versions(self, opening: DataFrame) -> DataFrame:
+        """Number and date the rows that open a version."""
         in_order = Window.partitionBy(self.key).orderBy("loaded_at")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        state = F.struct(*(or_empty(name) for name in self.tracked))
-        versions = timeline.withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(in_order)))
         earlier = F.coalesce(F.first("version").over(so_far) - 1, F.lit(0))
         next_start = F.lead("loaded_at").over(in_order).cast("date")
-        changed = versions.where("_opens").withColumns(
+        return opening.withColumns(
             {
                 "is_new": F.col("version").isNull(),
                 "version": earlier + F.row_number().over(in_order),
@@ -74,7 +118,6 @@ class History:
                 "is_current": next_start.isNull(),
             }
         )
-        return changed.select(*current.columns, "is_new")
 
     def differences(self, old: str, new: str) -> Column:
         """The tracked fields in which two struct columns differ, in alphabetical order.

@@ -52,7 +52,7 @@ def upsert_journal(
 
 
 def added_totals(stored: DataFrame, additions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The new sums of just those groups of an additive aggregate that ``additions`` touch."""
-    rows = union_all([stored.select(*additions.columns), additions.withColumn("_added", F.lit(1))])
+    """An additive aggregate with ``additions`` added, in the columns of those."""
+    rows = stored.select(*additions.columns).unionByName(additions)
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*sums).where("_added > 0").drop("_added")
+    return rows.groupBy(*key).agg(*sums)

@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.money import sum_or_zero
-from martwright.mart import Run
 from martwright.operators import checks
 from martwright.operators.checks import Check
-from martwright.operators.rows import flag_members, literal_rows, union_all
-from martwright.plans.incremental.batches import between, is_behind
+from martwright.operators.rows import flag_members, union_all
 from martwright.plans.incremental.customers import history_results
 from martwright.plans.incremental.facts import amount_change
 from martwright.plans.sales import CUSTOMER_HISTORY
-from martwright.plans.star.load import FACT_SALES
+from martwright.plans.star.load import MERGE_LOG
 from martwright.sources.store import Store
-from martwright.sources.tables import Tables
-
-MERGE_LOG = "mart/merge_log"
 
 CHANGES = (
     "customers_modified",
@@ -30,11 +25,6 @@ CHANGES = (
 TOTALS = ("customer_rows", "fact_rows", "total_amount")
 
 _RECEIPT = ("rows_received", "negative_lines", "applied")
-_MERGE_LOG_SCHEMA = (
-    "loaded_at timestamp_ntz, rows_received bigint, negative_lines bigint, applied boolean, "
-    + "".join(f"{name} bigint, " for name in CHANGES)
-    + "customer_rows bigint, fact_rows bigint, total_amount decimal(38,6)"
-)
 
 # These run on the facts counted per customer key.
 _FACT_KEY_CHECKS = [
@@ -52,33 +42,12 @@ _FACT_KEY_CHECKS = [
 
 def merge_log(store: Store) -> DataFrame:
     """One row per finished batch: what it changed, and the warehouse's totals after it."""
-    if store.mark(FACT_SALES) is None:
-        return literal_rows(store.spark, [], _MERGE_LOG_SCHEMA)
-    return between(store.read(MERGE_LOG), None, store.mark(FACT_SALES))
-
+    return store.read(MERGE_LOG).where("loaded_at IS NOT NULL").drop("highest_sale_key")
 
-def log_batches(store: Store, table: str, rows: DataFrame, through: str) -> None:
-    """Add rows to a table that accompanies the facts, once per batch. A full load restarts it."""
-    if store.mark(FACT_SALES) is None:
-        store.replace(table, rows, through)
-    elif is_behind(store, table, through):
-        store.append(table, between(rows, store.mark(table)), through)
 
-
-def record_totals_before(run: Run, versions: DataFrame, facts: DataFrame) -> Row:
-    """Record the sizes before a merge. Returns the facts' rows, amount and highest key."""
-    totals = (
-        union_all([facts.select("sale_key", "amount"), versions.select("customer_key")])
-        .agg(
-            F.count("customer_key").alias("versions"),
-            F.count("sale_key").alias("rows"),
-            sum_or_zero("amount").alias("amount"),
-            F.coalesce(F.max("sale_key"), F.lit(0)).alias("highest_key"),
-        )
-        .first()
-    )
-    run.count_rows({"dim_customer": totals.versions, "fact_sales": totals.rows}, "rows_before")
-    return totals
+def latest_totals(store: Store) -> Row:
+    """The ``TOTALS`` and the ``highest_sale_key`` as the log has them, which spares a scan."""
+    return store.read(MERGE_LOG).orderBy(F.desc("loaded_at")).drop("loaded_at").first()
 
 
 def batch_report(
@@ -89,11 +58,11 @@ def batch_report(
         [
             batches.select("loaded_at", *_RECEIPT, "line_rows"),
             versions.select("loaded_at", "version"),
-            journal.select("loaded_at", "action", amount_change().alias("change")),
+            journal.select("loaded_at", "action", "sale_key", amount_change().alias("change")),
         ]
     )
     per_batch = events.groupBy("loaded_at").agg(
-        *(F.max(name).alias(name) for name in (*_RECEIPT, "line_rows")),
+        *(F.max(name).alias(name) for name in (*_RECEIPT, "line_rows", "sale_key")),
         F.expr("count_if(version > 1) AS customers_modified"),
         F.expr("count_if(version = 1) AS customers_new"),
         F.expr("count_if(action = 'update') AS facts_updated"),
@@ -101,38 +70,32 @@ def batch_report(
         sum_or_zero("change").alias("change"),
     )
     so_far = Window.orderBy("loaded_at")  # over one row per batch
+    # One pass hands out its keys in any order, so each of its batches notes the highest of all.
+    highest = F.max("sale_key").over(
+        so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     report = per_batch.withColumns(
         {
             "lines_skipped": F.expr("line_rows - facts_updated - facts_inserted"),
             "customer_rows": F.sum(F.expr("customers_modified + customers_new")).over(so_far),
-            "fact_rows": F.sum("facts_inserted").over(so_far) + before.rows,
-            "total_amount": F.sum("change").over(so_far) + before.amount,
+            "fact_rows": F.sum("facts_inserted").over(so_far) + before.fact_rows,
+            "total_amount": F.sum("change").over(so_far) + before.total_amount,
+            "highest_sale_key": F.greatest(highest, F.lit(before.highest_sale_key)),
         }
     )
-    return report.where("applied IS NOT NULL").select("loaded_at", *_RECEIPT, *CHANGES, *TOTALS)
-
-
-def late_batch_results(store: Store, passed: DataFrame) -> DataFrame:
-    """A failed check for each batch whose turn has ``passed`` and that has gained rows since."""
-    logged = merge_log(store).selectExpr("loaded_at", "rows_received AS in_time")
-    counted = passed.join(logged, "loaded_at", "left").selectExpr(
-        "loaded_at", "rows_received AS total", "rows_received - coalesce(in_time, 0) AS violations"
-    )
-    findings = checks.labelled(counted.where("violations > 0"), "star", "batch_in_order")
-    return checks.graded(findings, checks.on_any(checks.CRITICAL_FAIL))
+    columns = ("loaded_at", *_RECEIPT, *CHANGES, *TOTALS, "highest_sale_key")
+    return report.where("applied IS NOT NULL").select(*columns)
 
 
-def integrity_results(star: Tables) -> DataFrame:
-    """Checks on a merged star: fact keys, one current version per customer, and validity dates."""
-    per_key = (
-        star["fact_sales"]
-        .groupBy("customer_key")
-        .agg(F.count("*").alias("facts"), F.count("date_key").alias("dated"))
+def integrity_results(facts: DataFrame, versions: DataFrame) -> DataFrame:
+    """Checks after a merge: fact keys, one current version per customer, and validity dates."""
+    per_key = facts.groupBy("customer_key").agg(
+        F.count("*").alias("facts"), F.count("date_key").alias("dated")
     )
-    matched = flag_members(per_key, star["dim_customer"].select("customer_key"), "found")
+    matched = flag_members(per_key, versions.select("customer_key"), "found")
     return union_all(
         [
             checks.run_checks(matched, "fact_sales", _FACT_KEY_CHECKS),
-            history_results(CUSTOMER_HISTORY.faults(star["dim_customer"])),
+            history_results(CUSTOMER_HISTORY.faults(versions)),
         ]
     )

@@ -22,6 +22,11 @@ def between(rows: DataFrame, after: str | None, through: str | None = None) -> D
     return rows
 
 
+def since(rows: DataFrame, first: str) -> DataFrame:
+    """The rows of the batch ``first`` and of all later ones."""
+    return rows.where(F.col("loaded_at") >= local_time(first))
+
+
 def last_batch(rows: DataFrame) -> str | None:
     """The greatest ``loaded_at`` as text, which is how a stored table's mark holds it."""
     return rows.agg(F.max("loaded_at").cast("string")).first()[0]

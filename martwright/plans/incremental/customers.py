@@ -32,25 +32,30 @@ def customer_versions(tables: Tables) -> DataFrame:
     return CUSTOMER_HISTORY.extend(first_customer_versions(tables), updates).drop("is_new")
 
 
-def merge_customers(store: Store, updates: DataFrame, through: str | None) -> None:
-    """Merge the batches up to ``through`` that the stored dimension lacks, in one commit.
+def current_versions(store: Store, updates: DataFrame) -> DataFrame:
+    """The stored current versions of the customers that the updates name."""
+    current = store.read(DIM_CUSTOMER).where("is_current")
+    return current.join(updates.select("customer_id").distinct(), "customer_id", "left_semi")
 
-    Only closed and new versions are written. New keys continue the old ones, batch by batch.
-    """
-    if not is_behind(store, DIM_CUSTOMER, through):
-        return
-    pending = standardized(between(updates, store.mark(DIM_CUSTOMER), through))
+
+def store_versions(store: Store, versions: DataFrame, through: str) -> None:
+    """Put changed and new versions in the dimension. New keys continue the old, batch by batch."""
     dimension = store.read(DIM_CUSTOMER)
-    touched = pending.select("customer_id").distinct()
-    current = dimension.where("is_current").join(touched, "customer_id", "left_semi")
-    changes = CUSTOMER_HISTORY.extend(current, pending).where("is_new OR NOT is_current")
     # New versions have no key yet, so they sort first and take the next numbers.
     order = ["customer_key", "loaded_at", "customer_id"]
-    numbered = with_surrogate_keys(changes, "_next", order, highest_key(dimension, "customer_key"))
+    numbered = with_surrogate_keys(versions, "_next", order, highest_key(dimension, "customer_key"))
     keyed = numbered.withColumn("customer_key", F.coalesce("customer_key", "_next"))
     store.upsert(DIM_CUSTOMER, keyed.select(*dimension.columns), ["customer_key"], through)
 
 
+def merge_customers(store: Store, updates: DataFrame, through: str | None) -> None:
+    """Merge the batches up to ``through`` that the stored dimension lacks, in one commit."""
+    if is_behind(store, DIM_CUSTOMER, through):
+        pending = standardized(between(updates, store.mark(DIM_CUSTOMER), through))
+        versions = CUSTOMER_HISTORY.extend(current_versions(store, pending), pending)
+        store_versions(store, versions.where("is_new OR NOT is_current"), through)
+
+
 def history_results(faults: DataFrame) -> DataFrame:
     """Check results on ``History.faults``: one current version each, and no inverted validity."""
     return checks.run_checks(faults, "dim_customer", _HISTORY_CHECKS)

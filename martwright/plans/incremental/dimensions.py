@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.calendar import days_spanning, describe_days
+from martwright.operators.calendar import days_bridging, describe_days
 from martwright.operators.keys import highest_key, with_surrogate_keys
 from martwright.operators.rows import union_all, without_rows
-from martwright.plans.sales import FIRST_LOAD_DATE
 from martwright.plans.star.dimensions import (
     DAY_NAMES,
     MONTH_NAMES,
@@ -29,8 +28,8 @@ def extend_calendar(store: Store, headers: DataFrame, mark: Mark = None) -> None
     """
     known = store.read(DIM_DATE).select("calendar_date")
     ordered = headers.selectExpr("order_date AS calendar_date").dropna()
-    span = days_spanning(known.union(ordered), "calendar_date", FIRST_LOAD_DATE)
-    unseen = span.union(ordered).distinct().join(known, "calendar_date", "left_anti")
+    span = days_bridging(known.union(ordered), "calendar_date")
+    unseen = span.join(known, "calendar_date", "left_anti")
     store.append(DIM_DATE, describe_days(unseen, MONTH_NAMES, DAY_NAMES), mark)
 
 
@@ -48,8 +47,7 @@ def extend_geography(store: Store, tables: Tables, mark: Mark = None) -> DataFra
         after=highest_key(dimension, "geography_key"),
     )
     added = with_country_figures(numbered, tables["country_stats"])
-    store.append(DIM_GEOGRAPHY, added.drop("first_loaded_at"), mark)
-    return added
+    return store.written(store.append(DIM_GEOGRAPHY, added, mark))
 
 
 def extend_dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:

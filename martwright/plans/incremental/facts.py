@@ -24,15 +24,13 @@ from martwright.operators.rows import (
     union_all,
 )
 from martwright.operators.upsert import upsert_journal
-from martwright.plans.sales import LINE_KEY, MEASURES, sales_lines, standardized
-from martwright.plans.star.facts import as_first_load, fact_layout
-from martwright.plans.star.load import FACT_SALES
+from martwright.plans.sales import BY_ORDER, LINE_KEY, MEASURES, orders, standardized, with_amount
+from martwright.plans.star.facts import as_first_load, by_line
+from martwright.plans.star.load import FACT_SALES, REJECTED_LINES
 from martwright.runtime import Tasks, materialize
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
 
-REJECTED_LINES = "quarantine/fact_sales_lines"
-
 _IS_WHOLE = " AND ".join(f"{name} IS NOT NULL" for name in (*LINE_KEY, *MEASURES))
 
 
@@ -104,21 +102,21 @@ def resent_lines(tables: Tables) -> DataFrame:
 def fact_journal(
     facts: DataFrame,
     lines: DataFrame,
-    orders: DataFrame,
+    headers: DataFrame,
     products: DataFrame,
     precedence: Sequence[str] = ("row_id",),
 ) -> DataFrame:
     """What each winning line does to ``facts``, in the shape that ``upsert_journal`` gives.
 
     Of one batch's whole lines for an order and product, the greatest in ``precedence`` wins. A new
-    fact takes its other columns from ``orders`` and from ``products``, which lists the known ones.
+    fact takes its other columns from ``headers`` and from ``products``, which lists the known ones.
     ``facts`` should be cut down to those that the lines name, as all given facts are shuffled.
     """
     whole = lines.where(_IS_WHOLE).select("row_id", "loaded_at", *LINE_KEY, *MEASURES)
     changes = (
         latest(whole, ["loaded_at", *LINE_KEY], precedence)
         .join(products, "product_id")
-        .join(orders.withColumn("_sent", F.lit(True)), ["loaded_at", "order_id"], "left")
+        .join(headers.withColumn("_sent", F.lit(True)), ["loaded_at", "order_id"], "left")
         .withColumn("blocker", F.expr("if(_sent, blocker, 'no_header')"))
         .withColumns({"inserted_at": F.col("loaded_at"), "updates": F.lit(0)})
     )
@@ -127,7 +125,7 @@ def fact_journal(
     changes = changes.select("row_id", "loaded_at", "blocker", *supplied)
     journal = upsert_journal(existing, changes, LINE_KEY, MEASURES)
     amounts = {"amount": line_amount(), "amount_before": line_amount("before")}
-    return journal.withColumns(amounts).drop("before")
+    return journal.withColumns(amounts)
 
 
 def amount_change() -> Column:
@@ -159,20 +157,20 @@ def rejected_lines(lines: DataFrame, products: DataFrame, journal: DataFrame) ->
     )
 
 
-def source_journal(tables: Tables, facts: DataFrame, orders: DataFrame) -> DataFrame:
+def source_journal(tables: Tables, facts: DataFrame, headers: DataFrame) -> DataFrame:
     """The journal of all delta lines in ``tables`` against facts that carry natural ids."""
     products = tables["products"].select("product_id")
-    return fact_journal(facts, tables["order_details_delta"], orders, products)
+    return fact_journal(facts, tables["order_details_delta"], headers, products)
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts after all delta batches, with when each came and how often it changed."""
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "fact-upsert")
     from_order = ("customer_id", "order_date", "freight")
-    first = sales_lines(tables, *from_order).select(*LINE_KEY, *from_order, *MEASURES, "amount")
-    layout = fact_layout(tables)
-    store.replace(FACT_SALES, as_first_load(layout.arrange(first)), layout=layout)
-    facts = store.read(FACT_SALES)
+    sold = tables["order_details"].join(orders(tables, *from_order), "order_id")
+    first = with_amount(by_line(sold.select(*LINE_KEY, *from_order, *MEASURES)))
+    store.replace(FACT_SALES, as_first_load(first), partitioning=BY_ORDER)
+    facts = store.read(FACT_SALES, near=tables["order_details_delta"])
     named = named_by(facts, tables["order_details_delta"])
     journal = materialize(source_journal(tables, named, delta_orders(tables, *from_order)))
     with Tasks(spark) as tasks:

@@ -3,7 +3,8 @@ WITH headers AS (
     FROM order_headers_delta LEFT JOIN ${standard_names} ON ship_country = short_name
     QUALIFY row_number() OVER (PARTITION BY loaded_at, order_id ORDER BY row_id DESC) = 1
 ), screened AS (
-    SELECT l.*, h.customer_id, h.employee_id, h.order_date, h.freight, h.ship_address, h.ship_city,
+    SELECT l.*, h.customer_id, h.employee_id, h.order_date, h.freight, h.ship_via, h.ship_address,
+           h.ship_city, h.row_id AS header_row_id,
            coalesce(h.standard_name, h.ship_country) AS ship_country,
            l.order_id IS NULL OR product_id IS NULL OR unit_price IS NULL OR quantity IS NULL
                OR discount IS NULL AS has_null,

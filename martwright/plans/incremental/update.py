@@ -1,26 +1,27 @@
 """Bringing a stored star schema up to date with the delta batches.
 
-All waiting batches are merged in one pass, with the same outcome as merging them one by one, so a
-backlog scans the facts no more often than a single batch does. Each table is committed together
-with the last batch it has taken in. A run may therefore die anywhere: the next one reads those
-marks and does only what is left.
+All waiting batches are merged in one pass, with the same outcome as merging them one by one. Only
+the partitions of the facts that their lines touch are read and rewritten. The dimensions and then
+the facts are committed together with the last batch they have taken in. A run may therefore die
+anywhere: the next one reads those marks and does only what is left.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import local_time
+from martwright.functions.dates import key_date, local_time
 from martwright.functions.money import sum_or_zero
 from martwright.mart import Run, logged_run
 from martwright.operators import checks
 from martwright.operators.keys import with_row_numbers
-from martwright.operators.rows import as_doubles
-from martwright.plans.incremental import audit, facts
+from martwright.operators.rows import as_doubles, key_set, union_all
+from martwright.plans.incremental import audit, facts, repairs, replay
 from martwright.plans.incremental.batches import (
     availability_results,
     batch_contents,
@@ -30,16 +31,20 @@ from martwright.plans.incremental.batches import (
 )
 from martwright.plans.incremental.customers import merge_customers
 from martwright.plans.incremental.dimensions import extend_calendar, extend_geography
-from martwright.plans.sales import LINE_KEY
+from martwright.plans.sales import LINE_KEY, MEASURES
 from martwright.plans.star.facts import ORDER_COLUMNS, with_order_keys
 from martwright.plans.star.load import (
+    CANCELLED,
     CORE_DIMENSIONS,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_GEOGRAPHY,
-    DIMENSIONS,
     FACT_SALES,
+    MERGE_LOG,
+    REJECTED_LINES,
     build_star,
+    register_star,
+    stored_dimensions,
 )
 from martwright.runtime import Tasks, materialize, observed
 from martwright.sources.schemas import DELTA_BATCH
@@ -51,10 +56,119 @@ class UpdateStopped(BaseException):
     """An update was stopped on request. Like an interrupt, it leaves its run in progress."""
 
 
-def _cancel_batches(
-    store: Store, run: Run, tasks: Tasks, deltas: Tables, batches: DataFrame, through: str
-) -> dict[str, DataFrame]:
-    """Record each decision, quarantine the cancelled batches whole, and return the other rows."""
+@dataclass(frozen=True)
+class _Merge:
+    """One pass over the batches that lie beyond the facts' mark."""
+
+    store: Store
+    run: Run
+    cancel_on_negatives: bool
+    repair: bool
+    precedence: Sequence[str]
+    stop_before_facts: bool
+
+    def take_in(self, tables: Tables, through: str | None, earlier: DataFrame | None = None) -> None:
+        """Merge up to ``through``. A batch in the ``earlier`` merge log keeps its admission."""
+        store, run, done = self.store, self.run, self.store.mark(FACT_SALES)
+        unmerged = {name: replay.unmerged_rows(store, name, tables[name]) for name in DELTA_BATCH}
+        contents = between(batch_contents(unmerged), None, through)
+        applied = F.col("negative_lines") == 0 if self.cancel_on_negatives else F.lit(True)
+        if earlier is not None:
+            contents = contents.join(earlier.select("loaded_at", "applied"), "loaded_at", "left")
+            applied = F.coalesce("applied", applied)
+        waiting, seen = observed(
+            contents.withColumn("applied", applied),
+            last=F.max("loaded_at").cast("string"),
+            cancelled=F.count_if(~F.col("applied")),
+        )
+        batches, through = materialize(waiting), seen.get["last"]
+        if through is None:
+            return
+        run.record(availability_results(batches))
+
+        received = {name: between(rows, None, through) for name, rows in unmerged.items()}
+        pending, held = ChainMap(dict(received), tables), {}
+        if self.cancel_on_negatives:
+            run.record(_admission_results(batches))
+        for name, rows in received.items() if seen.get["cancelled"] else ():
+            pending[name], held[CANCELLED[name]] = _split_cancelled(rows, batches)
+        if self.repair:
+            pending.update(repairs.repair_batches(store, run, pending))
+        self._merge_dimensions(pending, received, through)
+        if self.stop_before_facts:
+            if before_last := last_batch(batches.where(F.col("loaded_at") < local_time(through))):
+                self._merge_facts(pending, held, batches, before_last)
+            raise UpdateStopped(f"Stopped before the facts of batch {through}.")
+        rewritten = self._merge_facts(pending, held, batches, through)
+
+        merged = between(audit.merge_log(store), done).withColumn("entity", F.lit("star"))
+        run.measure_columns(merged, *audit.CHANGES, *audit.TOTALS)
+        run.meanwhile(self._register)
+        run.record(audit.integrity_results(rewritten, store.read(DIM_CUSTOMER)))
+
+    def _merge_dimensions(self, tables: Tables, received: Tables, through: str) -> None:
+        """Commit the dimensions together with the rows as they were received."""
+        with self.store.together() as store, Tasks(store.spark) as tasks:
+            for name, rows in received.items():
+                tasks.submit(replay.keep_received, store, name, rows, through)
+            if store.exists(DIM_DATE) and is_behind(store, DIM_DATE, through):
+                tasks.submit(extend_calendar, store, tables["order_headers_delta"], through)
+            if store.exists(DIM_GEOGRAPHY) and is_behind(store, DIM_GEOGRAPHY, through):
+                tasks.submit(extend_geography, store, tables, through)
+            if self.repair:
+                repairs.merge_repaired_customers(store, self.run, tables, through)
+            else:
+                merge_customers(store, tables["customers_delta"], through)
+
+    def _merge_facts(
+        self, tables: Tables, held: Tables, batches: DataFrame, through: str
+    ) -> DataFrame:
+        """Commit the lines up to ``through`` with all their logs. Returns the rewritten facts."""
+        with self.store.together() as store, Tasks(store.spark) as tasks:
+            totals = tasks.submit(audit.latest_totals, self.store)
+            for table, rows in held.items():
+                tasks.submit(store.append, table, between(rows, None, through))
+
+            dimensions = stored_dimensions(store)
+            versions = dimensions["dim_customer"]
+            products = dimensions["dim_product"].select("product_id", "product_key")
+            lines = between(tables["order_details_delta"], None, through)
+            stored = store.read(FACT_SALES, near=lines)
+            headers = facts.versioned_delta_orders(tables, versions, "customer_key", *ORDER_COLUMNS)
+            orders, named = with_order_keys(headers, dimensions), facts.named_by(stored, lines)
+            before = totals.result()
+            sizes = {"dim_customer": before.customer_rows, "fact_sales": before.fact_rows}
+            self.run.count_rows(sizes, "rows_before")
+            journal = with_row_numbers(
+                facts.fact_journal(named, lines, orders, products, self.precedence),
+                "next_key",
+                after=before.highest_sale_key,
+            ).withColumn("sale_key", F.coalesce("sale_key", "next_key"))
+
+            changed = facts.changed_facts(journal, stored.columns)
+            rewritten = tasks.submit(store.upsert, FACT_SALES, changed, LINE_KEY, through)
+            tasks.submit(store.append, REJECTED_LINES, facts.rejected_lines(lines, products, journal))
+            tasks.submit(store.append, replay.FACT_CHANGES, replay.fact_changes(journal))
+            report = audit.batch_report(between(batches, None, through), versions, journal, before)
+            store.append(MERGE_LOG, report)
+        return store.written(rewritten.result())
+
+    def _register(self) -> None:
+        totals = audit.latest_totals(self.store)
+        rows = {"dim_customer": totals.customer_rows, "fact_sales": totals.fact_rows}
+        for table in filter(self.store.exists, (DIM_DATE, DIM_GEOGRAPHY)):
+            rows[table.removeprefix("star/")] = self.store.read(table).count()
+        register_star(self.run, rows)
+
+
+def _split_cancelled(rows: DataFrame, batches: DataFrame) -> list[DataFrame]:
+    """The rows of the applied batches, and those of the cancelled ones."""
+    cancelled = F.broadcast(batches.where("NOT applied").select("loaded_at"))  # a row per batch
+    sides = (rows.join(cancelled, "loaded_at", how) for how in ("left_anti", "left_semi"))
+    return [side.select(*rows.columns) for side in sides]
+
+
+def _admission_results(batches: DataFrame) -> DataFrame:
     decisions = batches.selectExpr(
         "loaded_at",
         "'order_details_delta' AS entity",
@@ -62,53 +176,7 @@ def _cancel_batches(
         "line_rows AS total",
         "negative_lines AS violations",
     )
-    run.record(checks.graded(decisions, checks.on_any()))
-    cancelled = F.broadcast(batches.where("NOT applied").select("loaded_at"))  # a row per batch
-    for name, rows in deltas.items():
-        held = rows.join(cancelled, "loaded_at", "left_semi")
-        tasks.submit(audit.log_batches, store, f"quarantine/{name}_cancelled", held, through)
-    return {name: rows.join(cancelled, "loaded_at", "left_anti") for name, rows in deltas.items()}
-
-
-def _merge_dimensions(store: Store, tasks: Tasks, tables: Tables, through: str) -> None:
-    if store.exists(DIM_DATE) and is_behind(store, DIM_DATE, through):
-        tasks.submit(extend_calendar, store, tables["order_headers_delta"], through)
-    if store.exists(DIM_GEOGRAPHY) and is_behind(store, DIM_GEOGRAPHY, through):
-        tasks.submit(extend_geography, store, tables, through)
-    tasks.submit(merge_customers, store, tables["customers_delta"], through)
-
-
-def _merge_facts(
-    store: Store,
-    tables: Tables,
-    batches: DataFrame,
-    through: str,
-    before: Row,
-    precedence: Sequence[str],
-) -> None:
-    """Upsert the lines up to ``through``. The facts are committed last, after their logs."""
-    star = store.layer("star")
-    dimensions = {name: star[name] for name in DIMENSIONS if store.exists(f"star/{name}")}
-    versions, stored = star["dim_customer"], star["fact_sales"]
-    products = star["dim_product"].select("product_id", "product_key")
-    lines = between(tables["order_details_delta"], None, through)
-    headers = facts.versioned_delta_orders(tables, versions, "customer_key", *ORDER_COLUMNS)
-    orders = with_order_keys(headers, dimensions)
-    journal = with_row_numbers(
-        facts.fact_journal(facts.named_by(stored, lines), lines, orders, products, precedence),
-        "next_key",
-        after=before.highest_key,
-    ).withColumn("sale_key", F.coalesce("sale_key", "next_key"))
-
-    def quarantine() -> None:
-        rejects = facts.rejected_lines(lines, products, journal)
-        audit.log_batches(store, facts.REJECTED_LINES, rejects, through)
-
-    with Tasks(store.spark) as tasks:
-        tasks.submit(quarantine)
-        report = audit.batch_report(between(batches, None, through), versions, journal, before)
-        audit.log_batches(store, audit.MERGE_LOG, report, through)
-    store.upsert(FACT_SALES, facts.changed_facts(journal, stored.columns), LINE_KEY, through)
+    return checks.graded(decisions, checks.on_any())
 
 
 def update_warehouse(
@@ -117,53 +185,41 @@ def update_warehouse(
     *,
     through: str | None = None,
     cancel_on_negatives: bool = False,
+    repair: bool = False,
     precedence: Sequence[str] = ("row_id",),
     stop_before_facts: bool = False,
 ) -> DataFrame:
     """Merge the waiting batches: calendar, geography and customers first, and then the facts.
 
-    Returns the merge log. A batch that is already in changes nothing. Rows that turn up after
-    their batch's turn are not applied, and are recorded as a failed ``batch_in_order`` check.
+    Returns the merge log. Rows that are already in change nothing. Rows that turn up after their
+    batch's turn earn a ``batch_in_order`` warning and a replay: in one commit, the star is taken
+    back to before their batch, and all batches from then on are merged again with this run's
+    options.
 
     :param through: the last batch to take, as a timestamp in text; by default all are taken.
     :param cancel_on_negatives: cancel a batch whole if it has a negative price or quantity.
+    :param repair: check and repair each batch before it is merged.
     :param precedence: the columns that decide between a batch's lines for the same fact.
     :param stop_before_facts: raise ``UpdateStopped`` between the two merges of the last batch,
         to rehearse a recovery.
     """
-    done, contents = store.mark(FACT_SALES), batch_contents(tables)
     with logged_run(store, "update_warehouse") as run:
-        if done:
-            run.record(audit.late_batch_results(store, between(contents, None, done)))
-        applied = F.col("negative_lines") == 0 if cancel_on_negatives else F.lit(True)
-        waiting, seen = observed(
-            between(contents, done, through).withColumn("applied", applied),
-            last=F.max("loaded_at").cast("string"),
-        )
-        batches, through = materialize(waiting), seen.get["last"]
-        if through is None:
-            return audit.merge_log(store)
-        run.record(availability_results(batches))
+        merge = _Merge(store, run, cancel_on_negatives, repair, precedence, stop_before_facts)
+        offered = ChainMap({n: between(tables[n], None, through) for n in DELTA_BATCH}, tables)
+        with store.together() as rewound:
+            if first_late := replay.keep_late_rows(rewound, run, offered):
+                replay.rewind(rewound, first_late)
+                replace(merge, store=rewound).take_in(offered, None, audit.merge_log(store))
+        if not first_late:
+            merge.take_in(offered, through)
+    return audit.merge_log(store)
 
-        deltas = {name: between(tables[name], done, through) for name in DELTA_BATCH}
-        with Tasks(store.spark) as tasks:
-            unmerged = (store.read(DIM_CUSTOMER), store.read(FACT_SALES))
-            before = tasks.submit(audit.record_totals_before, run, *unmerged)
-            if cancel_on_negatives:
-                deltas = _cancel_batches(store, run, tasks, deltas, batches, through)
-            pending = ChainMap(deltas, tables)
-            _merge_dimensions(store, tasks, pending, through)
-        if stop_before_facts:
-            earlier = last_batch(batches.where(F.col("loaded_at") < local_time(through)))
-            if earlier:
-                _merge_facts(store, pending, batches, earlier, before.result(), precedence)
-            raise UpdateStopped(f"Stopped before the facts of batch {through}.")
-        _merge_facts(store, pending, batches, through, before.result(), precedence)
 
-        merged = between(audit.merge_log(store), done).withColumn("entity", F.lit("star"))
-        run.measure_columns(merged, *audit.CHANGES, *audit.TOTALS)
-        run.record(audit.integrity_results(store.layer("star")))
-    return audit.merge_log(store)
+def middle_batch(tables: Tables) -> str | None:
+    """The batch at half the number of batches, rounded up, where drills stop or hold one back."""
+    times = F.sort_array(F.collect_list("loaded_at"))  # one per batch
+    halfway = F.get(times, F.floor((F.count("*") - 1) / 2).cast("int"))
+    return batch_contents(tables).agg(halfway.cast("string")).first()[0]
 
 
 def incremental_warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +243,7 @@ def check_merge_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "merge-integrity")
     build_star(store, tables, only=CORE_DIMENSIONS)
     update_warehouse(store, tables)
-    results = audit.integrity_results(store.layer("star"))
+    results = audit.integrity_results(store.read(FACT_SALES), store.read(DIM_CUSTOMER))
     return results.select(*checks.IDENTITY, "total", "violations", "status", "severity")
 
 
@@ -220,12 +276,55 @@ def resume_stopped_update(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "resume-update")
     with Tasks(spark) as tasks:
         tasks.submit(build_star, store, tables, only=CORE_DIMENSIONS)
-        times = F.sort_array(F.collect_list("loaded_at"))  # one per batch
-        halfway = F.get(times, F.floor((F.count("*") - 1) / 2).cast("int"))
-        middle = batch_contents(tables).agg(halfway.cast("string")).first()[0]
+        middle = middle_batch(tables)
     try:
         update_warehouse(store, tables, through=middle, stop_before_facts=True)
     except UpdateStopped:
         store = Store(spark, store.root)
         update_warehouse(store, tables)
     return customer_totals(store)
+
+
+def replay_late_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A late-arrival drill: merge all batches but the middle one, and then that one alone.
+
+    Returns each final fact with its customer version, as an in-order merge leaves them, beside its
+    amount and version after the first run. A version without facts has a row of its own.
+    """
+    tables, store = source_tables(spark, data_dir), Store.fresh(spark, "late-batch")
+    with Tasks(spark) as tasks:
+        tasks.submit(build_star, store, tables)
+        is_late = F.col("loaded_at").eqNullSafe(local_time(middle_batch(tables)))
+    version = ("customer_id", "version", "valid_from", "valid_to")
+
+    def merged(arriving: Column) -> DataFrame:
+        arrived = {name: tables[name].where(arriving) for name in DELTA_BATCH}
+        update_warehouse(Store(spark, store.root), ChainMap(arrived, tables))
+        versions = store.read(DIM_CUSTOMER).select("customer_key", *version)
+        sales = store.read(FACT_SALES)
+        unused = versions.join(key_set(sales, "customer_key"), "customer_key", "left_anti")
+        return union_all([sales.join(versions, "customer_key", "left"), unused])
+
+    first = merged(~is_late).where("order_id IS NOT NULL")
+    before = first.selectExpr(*LINE_KEY, "amount AS amount_before", "version AS version_before")
+    both = merged(is_late).join(before, LINE_KEY, "left")
+    return as_doubles(both, "amount", "amount_before").select(
+        *LINE_KEY,
+        *version,
+        key_date("date_key").alias("order_date"),
+        "freight",
+        *MEASURES,
+        "amount",
+        "inserted_at",
+        "updates",
+        "amount_before",
+        "version_before",
+    )
+
+
+def repair_and_merge_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, repair and merge every batch, and show what the repairs did to each customer version."""
+    tables, store = source_tables(spark, data_dir), Store.fresh(spark, "repair-and-merge")
+    build_star(store, tables)
+    update_warehouse(store, tables, repair=True)
+    return repairs.repaired_versions(store)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators import checks
-from martwright.operators.rows import union_all
+from martwright.plans.ingest.staging import load_entity, receive_files
 from martwright.sources import csv_files
 from martwright.sources.schemas import (
     COUNTRY_STATS,
@@ -15,6 +15,7 @@ from martwright.sources.schemas import (
     FIRST_BATCH,
     ORDER_DETAILS,
     ORDER_HEADERS,
+    Entity,
 )
 from martwright.sources.store import Store
 from martwright.sources.tables import source_tables
@@ -24,6 +25,14 @@ def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_tables(spark, data_dir)["landing_files"]
 
 
+def _staged(spark: SparkSession, data_dir: str, entity: Entity) -> Store:
+    """A new store with the staging table and the quarantine of one entity."""
+    store = Store.fresh(spark, f"stage-{entity.name}")
+    readable, _ = receive_files(store, _landing_files(spark, data_dir), [entity], entity.name)
+    load_entity(store, readable, entity)
+    return store
+
+
 def check_file_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's encoding, size and repeated records, graded before anything is loaded.
 
@@ -70,25 +79,12 @@ def csv_read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose records fit the declared types and key. The rest is quarantined."""
-    store = Store.fresh(spark, "conform-orders")
-    opened = csv_files.open_files(_landing_files(spark, data_dir), [ORDER_HEADERS])
-    typed = csv_files.typed_records(csv_files.file_records(opened), ORDER_HEADERS)
-    refused = opened.where("refusal IS NOT NULL").selectExpr("file_id", "refusal AS reason")
-    store.split(
-        union_all([*csv_files.resolve_keys(typed, ORDER_HEADERS), refused]),
-        F.col("reason").isNotNull(),
-        ("staging/order_headers", ORDER_HEADERS.columns),
-        ("quarantine/order_headers_records", csv_files.REJECT_COLUMNS),
-    )
-    return store.read("staging/order_headers")
+    return _staged(spark, data_dir, ORDER_HEADERS).read("staging/order_headers")
 
 
 def csv_reject_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order line that cannot be loaded, with its file, the reason and its fields."""
-    store = Store.fresh(spark, "reject-lines")
-    typed = csv_files.read_records(_landing_files(spark, data_dir), ORDER_DETAILS)
-    _, rejects = csv_files.resolve_keys(typed, ORDER_DETAILS)
-    store.replace("quarantine/order_details_records", rejects)
+    store = _staged(spark, data_dir, ORDER_DETAILS)
     texts = [f"fields[{at}] AS {name}_text" for at, name in enumerate(ORDER_DETAILS.columns)]
     return store.read("quarantine/order_details_records").selectExpr("file_id", "reason", *texts)
 

@@ -2,67 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.money import sum_or_zero
 from martwright.mart import Run, logged_run
 from martwright.operators import checks
 from martwright.operators.checks import Check
 from martwright.operators.rows import literal_rows, union_all
 from martwright.plans.quality import rules
-from martwright.runtime import for_each
-from martwright.sources import csv_files
+from martwright.runtime import for_each, materialize, observed
+from martwright.sources import csv_files, csv_folder
 from martwright.sources.schemas import DELTA_BATCH, FIRST_BATCH, Entity
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
 
-_FILE_COLUMNS = ("file_id", "sender", "file_name", "received_at", "encoding", "header", "names")
 _COUNTS = ("refused_files", "records", "loaded", "rejected", "copies")
 
 
-def _receive_files(
-    store: Store, files: DataFrame, entities: Mapping[str, Entity], batch: str
+def receive_files(
+    store: Store, files: DataFrame, entities: Iterable[Entity], batch: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Decode all files in one scan and file them by entity. Returns the readable and the refused.
+    """Open all files in one go, and store and return the readable and the refused.
 
-    Both keep each file's encoding and its header before and after renaming.
+    ``files`` holds either their ``content`` or, as a ``landing_folder``, their ``path``. Both
+    results keep each file's encoding and its header before and after renaming.
     """
     refused = F.col("refusal").isNotNull()
-    opened = csv_files.open_files(files, entities.values()).select(
-        *_FILE_COLUMNS,
-        "entity",
-        "refusal",
-        "positions",
-        F.size("records").alias("record_count"),
-        F.when(~refused, F.col("records")).alias("records"),
-        F.when(refused, F.col("content")).alias("content"),
-    )
-    readable = (f"landing/{batch}_files", [name for name in opened.columns if name != "content"])
-    unreadable = (f"quarantine/{batch}_files", [*_FILE_COLUMNS, "entity", "refusal", "content"])
-    store.split(opened, refused, readable, unreadable, partition_by=["entity"])
-    return store.read(readable[0]), store.read(unreadable[0])
+    if "content" in files.columns:
+        opened = csv_files.open_files(files, entities).withColumns(
+            {"records": F.when(~refused, F.col("records")), "content": F.when(refused, F.col("content"))}
+        )
+    else:
+        opened = csv_folder.open_listed(files, entities)
+    columns = [name for name in opened.columns if name != "declared"]
+    readable = (f"landing/{batch}_files", [name for name in columns if name != "content"])
+    unreadable = (f"quarantine/{batch}_files", [name for name in columns if name != "records"])
+    by_entity = opened.select(*columns).sortWithinPartitions(refused.cast("int"), "entity")
+    return tuple(map(store.written, store.split(by_entity, refused, readable, unreadable)))
+
 
+def load_entity(store: Store, readable: DataFrame, entity: Entity) -> dict:
+    """Replace the entity's staging table and its quarantine from received files, and count both.
 
-def _load_entity(store: Store, records: DataFrame, entity: Entity) -> dict:
-    """Replace the entity's staging table and its quarantine, and count both."""
-    typed = csv_files.typed_records(records.where(F.col("entity") == entity.name), entity)
+    The records are parsed and typed once; settling their keys reads the stored result.
+    """
+    own = readable.where(F.col("entity") == entity.name)
+    records_of = csv_files.file_records if "records" in own.columns else csv_folder.listed_records
+    typed = csv_files.typed_records(records_of(own), entity).drop("entity", "invalid_values")
+    slim = typed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+    counted, seen = observed(slim, records=F.count("*"))
     loaded, rejected = store.split(
-        union_all(csv_files.resolve_keys(typed, entity)),
+        union_all(csv_files.resolve_keys(materialize(counted), entity)),
         F.col("reason").isNotNull(),
         (f"staging/{entity.name}", entity.columns),
         (f"quarantine/{entity.name}_records", csv_files.REJECT_COLUMNS),
     )
     names = {"entity": entity.name, "file_name": entity.file_name}
-    return {**names, "loaded": loaded.rows, "rejected": rejected.rows}
+    return {**names, **seen.get, "loaded": loaded.rows, "rejected": rejected.rows}
 
 
 def _check_staged(
     run: Run, staged: Tables, loaded: Mapping[str, int], suite: Mapping[str, list[Check]]
 ) -> None:
     """Run the suite and the key checks, and confirm that each table holds what was loaded."""
-    counted = {name: [checks.row_count(rows), *suite[name]] for name, rows in loaded.items()}
+    any_rows = [] if any(loaded.values()) else [checks.min_rows()]
+    counted = {name: [checks.row_count(n), *any_rows, *suite[name]] for name, n in loaded.items()}
     run.record(checks.run_suite(staged, counted))
     keys = {name: key for name, key in rules.BUSINESS_KEYS.items() if name in loaded}
     run.record(checks.unique_keys(staged, keys))
@@ -77,12 +84,10 @@ def _stage(
 ) -> DataFrame:
     """Load and check the entities in one run, and report on their files and records."""
     with logged_run(store, f"stage_{batch}") as run:
-        readable, refused = _receive_files(store, files, entities, batch)
-        records = csv_files.file_records(readable)
-        loads = for_each(store.spark, entities, lambda n: _load_entity(store, records, entities[n]))
+        readable, refused = receive_files(store, files, entities.values(), batch)
+        loads = for_each(store.spark, entities, lambda n: load_entity(store, readable, entities[n]))
         loaded = {name: load["loaded"] for name, load in loads.items()}
-        if not all(loaded.values()):
-            run.outcome = "PARTIAL" if any(loaded.values()) else "FAILED"
+        run.is_partial = not all(loaded.values())
         run.meanwhile(_check_staged, run, store.layer("staging"), loaded, suite)
 
         file_counts = (
@@ -92,10 +97,9 @@ def _stage(
                 F.count("*").alias("files"),
                 F.count_if(F.col("encoding") != "UTF-8").alias("latin1_files"),
                 F.count("refusal").alias("refused_files"),
-                F.sum("record_count").alias("records"),
             )
         )
-        schema = "entity string, file_name string, loaded bigint, rejected bigint"
+        schema = "entity string, file_name string, records bigint, loaded bigint, rejected bigint"
         report = (
             literal_rows(store.spark, loads.values(), schema)
             .join(file_counts, "entity", "left")
@@ -126,6 +130,35 @@ def load_delta_batch(store: Store, files: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(staged: DataFrame, entity: Entity) -> DataFrame:
+    """Per column, its ``null_count`` and an exact ``control_total`` to compare with the sender's.
+
+    Text counts as its length in code points, a date as its days since 1970, a flag as 0 or 1.
+    """
+    measures = {"string": "length", "binary": "length", "date": "unix_date", "boolean": "int"}
+
+    def totals(name: str, kind: str) -> Column:
+        value = f"unix_date(date({name}))" if kind == "timestamp_ntz" else f"{measures.get(kind, '')}({name})"
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(F.col(name).isNull()).alias("null_count"),
+            sum_or_zero(F.expr(value).try_cast("decimal(38,4)")).alias("control_total"),
+        )
+
+    summed = staged.agg(F.array(*(totals(*column) for column in entity.columns.items())).alias("all"))
+    return summed.select(F.lit(entity.file_name).alias("file_name"), F.inline("all"))
+
+
+def load_folder(store: Store, path: str, entities: Mapping[str, Entity]) -> DataFrame:
+    """Stage the entities' CSV files below ``path``, and report their counts and control totals."""
+    suite = {**rules.FIRST_BATCH_SUITE, **rules.DELTA_SUITE}
+    report = _stage(store, csv_folder.landing_folder(store.spark, path), "folder", entities, suite)
+    staged = store.layer("staging")
+    totals = union_all(control_totals(staged[name], entity) for name, entity in entities.items())
+    columns = ("file_name", "column_name", *_COUNTS[1:], "null_count", "control_total")
+    return totals.join(report, "file_name").select(*columns)
+
+
 def stage_first_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first-batch file name: its files, and its loaded, rejected and repeated records."""
     files = source_tables(spark, data_dir)["landing_files"]

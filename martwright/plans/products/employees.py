@@ -16,7 +16,7 @@ from martwright.plans.incremental.facts import (
     versioned_delta_orders,
 )
 from martwright.plans.products.publishing import Product
-from martwright.plans.sales import order_lines, order_totals, orders
+from martwright.plans.sales import LINE_KEY, order_totals, orders
 from martwright.plans.star.dimensions import employee_profiles
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
@@ -31,10 +31,13 @@ QUARTER = ["year", "quarter"]
 _PROFILE = ("full_name", "title", "age_at_hire", "city", "country")
 
 
-def _quarterly_totals(lines: DataFrame, employee: str, **distinct: list[str]) -> DataFrame:
-    """Per quarter and employee: orders, sales, and the distinct values of the named columns."""
+def _quarterly_totals(sold: DataFrame, employee: str, **distinct: list[str]) -> DataFrame:
+    """Per quarter and employee: orders, sales, and the distinct values of the named columns.
+
+    Spark copies each row once per distinct count, so ``sold`` should be summed per order first.
+    """
     return (
-        lines.where("order_date IS NOT NULL")
+        sold.where("order_date IS NOT NULL")
         .groupBy(*year_and_quarter("order_date"), employee)
         .agg(
             F.count_distinct("order_id").alias("order_count"),
@@ -49,15 +52,17 @@ def _with_sales_rank(totals: DataFrame) -> DataFrame:
     return with_ranks(totals, QUARTER, {"sales_rank": by_sales})
 
 
-def _performance(lines: DataFrame, employees: DataFrame, suffix: str) -> DataFrame:
-    """The product, from lines that name employee, product and customer by ``id`` or by ``key``."""
+def _performance(sold: DataFrame, lines: DataFrame, employees: DataFrame, suffix: str) -> DataFrame:
+    """The product, from rows that name employee, product and customer by ``id`` or by ``key``.
+
+    Orders, sales and customers come from the orders in ``sold``; only products need the ``lines``.
+    """
     employee = f"employee_{suffix}"
-    totals = _quarterly_totals(
-        lines,
-        employee,
-        distinct_products=[f"product_{suffix}"],
-        distinct_customers=[f"customer_{suffix}"],
+    totals = _quarterly_totals(sold, employee, distinct_customers=[f"customer_{suffix}"])
+    products = lines.groupBy(*year_and_quarter("order_date"), employee).agg(
+        F.count_distinct(f"product_{suffix}").alias("distinct_products")
     )
+    totals = totals.join(products, [*QUARTER, employee], "left").fillna({"distinct_products": 0})
     described = totals.join(employees, employee).select(
         *QUARTER,
         "employee_id",
@@ -84,15 +89,18 @@ def _orders_with_known_customers(tables: Tables) -> DataFrame:
 
 def employee_performance(tables: Tables) -> DataFrame:
     """The product, from the first batch. Unknown products and customers add to sales only."""
-    lines = _only_known(order_lines(tables), "product_id", tables["products"])
-    sold = lines.join(_orders_with_known_customers(tables), "order_id")
-    return _performance(sold, employee_profiles(tables), "id")
+    sold = _orders_with_known_customers(tables).join(order_totals(tables), "order_id")
+    known = tables["order_details"].select(*LINE_KEY).join(tables["products"], "product_id", "semi")
+    lines = known.join(orders(tables, "order_date", "employee_id"), "order_id")
+    return _performance(sold, lines, employee_profiles(tables), "id")
 
 
 def employee_performance_of_star(star: Tables) -> DataFrame:
     """The product, from a star schema. A customer counts once per version that bought."""
-    lines = star["fact_sales"].withColumn("order_date", key_date("date_key"))
-    return _performance(lines, star["dim_employee"], "key")
+    lines, day = star["fact_sales"], key_date("date_key")
+    per_order = lines.groupBy("order_id", "date_key", "employee_key", "customer_key")
+    sold = per_order.agg(F.sum("amount").alias("amount")).withColumn("order_date", day)
+    return _performance(sold, lines.withColumn("order_date", day), star["dim_employee"], "key")
 
 
 def publish_employee_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,14 +35,14 @@ def _in_cents(performance: DataFrame) -> DataFrame:
     )
 
 
-def export_extracts(store: Store, rows_of: Callable[[str], DataFrame]) -> None:
-    """Replace all ``EXTRACTS``, each with the rows that ``rows_of`` gives for its name."""
+def export_extracts(store: Store, rows_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """Replace all ``EXTRACTS`` by the rows that ``rows_of`` gives for each, and read them back."""
 
-    def export(name: str) -> None:
+    def export(name: str) -> DataFrame:
         rows = _in_cents(rows_of(name)) if name == "employee_performance" else rows_of(name)
-        export_csv(store, f"extracts/{name}", rows, EXTRACTS[name])
+        return export_csv(store, name, rows, EXTRACTS[name])
 
-    for_each(store.spark, EXTRACTS, export)
+    return for_each(store.spark, EXTRACTS, export)
 
 
 def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +56,4 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
             "entity", "'rows' AS metric", "total AS value"
         ),
     }
-    export_extracts(store, lambda name: builders[name](tables))
-    return store.read("extracts/employee_performance")
+    return export_extracts(store, lambda name: builders[name](tables))["employee_performance"]

@@ -9,11 +9,13 @@ from martwright.functions.dates import key_date, year_and_quarter
 from martwright.functions.money import percent, ratio_digits
 from martwright.operators.ranking import Ranking, with_ranks
 from martwright.operators.rows import as_doubles, lookup_table, union_all
+from martwright.plans.incremental.update import update_warehouse
 from martwright.plans.products.employees import QUARTER
 from martwright.plans.products.publishing import Product
 from martwright.plans.sales import ADDRESS_TABLES, DESTINATION, order_totals, orders
 from martwright.plans.star.dimensions import places_in, with_country_figures
 from martwright.plans.star.facts import ADDRESS
+from martwright.plans.star.load import build_star
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
 
@@ -95,18 +97,17 @@ def shipper_logistics(tables: Tables) -> DataFrame:
 
 
 def shipper_logistics_of_star(star: Tables) -> DataFrame:
-    """The product, from a star schema."""
+    """The product, from a star schema. Lines are summed per order before any text is joined."""
     quarter_start = F.trunc(key_date("date_key"), "quarter").alias("order_date")
+    sums = {"line_freight": "freight", "units": "quantity", "amount": "amount"}
     shipments = (
         star["fact_sales"]
         .where("freight > 0 AND date_key IS NOT NULL")
+        .groupBy("order_id", "date_key", "shipper_key", "geography_key")
+        .agg(*(F.sum(column).alias(name) for name, column in sums.items()))
         .join(star["dim_geography"], "geography_key")
         .groupBy("order_id", quarter_start, "shipper_key", *_AREA)
-        .agg(
-            F.sum("freight").alias("line_freight"),
-            F.sum("quantity").alias("units"),
-            F.sum("amount").alias("amount"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
     return _logistics(shipments, star["dim_shipper"], "shipper_key", star["dim_geography"])
 
@@ -118,6 +119,18 @@ def publish_shipper_logistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(product, "total_freight", "total_sales")
 
 
+def publish_shipper_logistics_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the logistics product from the stored star, after all delta batches are merged.
+
+    An address keeps the region of its lowest geography key, so a later batch never changes it.
+    """
+    tables, store = source_tables(spark, data_dir), Store.fresh(spark, "merged-logistics")
+    build_star(store, tables)
+    update_warehouse(store, tables)
+    product = SHIPPER_LOGISTICS.publish(store, lambda: shipper_logistics_of_star(store.layer("star")))
+    return as_doubles(product, "total_freight", "total_sales")
+
+
 def freight_once_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shippers per quarter and country, ranked on the freight that was really paid.
 

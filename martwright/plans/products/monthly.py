@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import key_date, year_and_month
 from martwright.operators.rows import as_doubles, distinct_rows
-from martwright.operators.upsert import added_totals
+from martwright.plans.incremental.batches import between
 from martwright.plans.incremental.facts import (
     amount_change,
     delta_orders,
     resent_lines,
     source_journal,
 )
+from martwright.plans.incremental.replay import FACT_CHANGES
 from martwright.plans.products.publishing import Product
 from martwright.plans.sales import DESTINATION, order_lines, product_categories, standard_country
+from martwright.plans.star.load import FACT_SALES
 from martwright.runtime import Tasks, materialize
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
@@ -61,6 +65,28 @@ def monthly_sales_of_star(star: Tables) -> DataFrame:
     return monthly_sales(facts.join(products, "product_key").join(places, "geography_key"))
 
 
+def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return monthly_sales(stored.unionByName(changes).withColumnRenamed("total_sales", "amount"))
+
+
+def refresh_published_sales(store: Store) -> DataFrame:
+    """Bring the store's product up to its facts, and return it.
+
+    Only what the merges since its last publication changed is added, and no fact is read. A full
+    load or a replay voids that starting point, and the product is then built from the star.
+    """
+    star, published = store.layer("star"), store.mark(MONTHLY_SALES.progress)
+
+    def compute() -> DataFrame:
+        if published is None or not store.exists(FACT_CHANGES):
+            return monthly_sales_of_star(star)
+        moved = between(store.read(FACT_CHANGES), published).withColumnRenamed("change", "amount")
+        changes = monthly_sales_of_star(ChainMap({"fact_sales": moved}, star))
+        return _with_changes(store.read(MONTHLY_SALES.table), changes)
+
+    return MONTHLY_SALES.publish(store, compute, store.mark(FACT_SALES) or "")
+
+
 def publish_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first batch's sales per month, product category and destination country."""
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "monthly-sales")
@@ -84,7 +110,7 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         moved = applied.withColumn("amount", amount_change())
         changes = materialize(monthly_sales(moved.join(product_categories(tables), "product_id")))
     stored = store.read(MONTHLY_SALES.table)
-    store.upsert(MONTHLY_SALES.table, added_totals(stored, changes, CELL), CELL)
+    store.replace(MONTHLY_SALES.table, _with_changes(stored, changes))
     before = stored.withColumnRenamed("total_sales", "sales_before")
     movement = (
         F.when(F.col("sales_before").isNull(), "new")

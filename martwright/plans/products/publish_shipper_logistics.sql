@@ -16,8 +16,12 @@ SELECT year, quarter, shipper_id, shipper_name, shipper_phone, country, region,
        paid::DOUBLE AS total_freight, paid::DOUBLE / shipments AS freight_per_shipment, units,
        sold::DOUBLE AS total_sales, if(sold > 0, 100 * paid::DOUBLE / sold, 0) AS freight_pct,
        density AS avg_density, gdp AS avg_gdp,
-       rank() OVER (PARTITION BY year, quarter ORDER BY if(
-           sold > 0, (paid * 100)::HUGEINT * 1e22::HUGEINT // (sold * 1000000)::HUGEINT, 0
-       )) AS cost_rank,
+       -- A share too small for the integer digits is still above no share at all.
+       rank() OVER (PARTITION BY year, quarter ORDER BY digits, if(digits = 0, freight_pct, 0))
+           AS cost_rank,
        rank() OVER (PARTITION BY year, quarter ORDER BY units DESC) AS volume_rank
-FROM totals
+FROM (
+    SELECT *, if(sold > 0, (paid * 100)::HUGEINT * 1e22::HUGEINT // (sold * 1000000)::HUGEINT, 0)
+        AS digits
+    FROM totals
+)

@@ -26,11 +26,21 @@ class Product:
         """The product's name in a store."""
         return f"products/{self.name}"
 
-    def publish(self, store: Store, compute: Callable[[], DataFrame]) -> DataFrame:
+    @property
+    def progress(self) -> str:
+        """The name of the mark that says which batches of the store's star the product covers."""
+        return f"progress/{self.name}"
+
+    def publish(
+        self, store: Store, compute: Callable[[], DataFrame], covers: str | None = None
+    ) -> DataFrame:
         """Replace the product's table inside a logged run, register it, and return it."""
         with logged_run(store, f"publish_{self.name}") as run:
             rows = compute().orderBy(*self.sorted_by, F.desc(self.then_largest))
-            commit = store.replace(self.table, rows)
-            run.register({self.table: self.description})
-            run.count_rows({self.name: commit.rows})
-        return store.written(commit)
+            with store.together() as both:
+                written = both.replace(self.table, rows)
+                both.forget(self.progress)
+                both.advance(self.progress, covers)
+            run.register({self.table: self.description}, {self.table: written.rows})
+            run.count_rows({self.name: written.rows})
+        return store.written(written)

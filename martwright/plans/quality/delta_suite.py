@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.mart import INDICATORS, RUN_EVENTS, append_to_mart, new_run_id, now, run_log
+from martwright.mart import (
+    INDICATORS,
+    RUN_EVENTS,
+    append_to_mart,
+    new_run_id,
+    now,
+    rolled_up,
+    run_log,
+)
 from martwright.operators import checks
 from martwright.operators.rows import union_all
 from martwright.plans.quality import rules
@@ -25,17 +33,21 @@ def _run_ids() -> Column:
     return F.concat(F.lit(f"{new_run_id(PROCESS)}@"), F.col("loaded_at").cast("string"))
 
 
-def record_delta_checks(store: Store, tables: Tables, run_id: Column | None = None) -> DataFrame:
-    """Append the suite's results on every batch to the indicator log, and return them."""
+def delta_results(tables: Tables) -> DataFrame:
+    """The suite's graded results on every batch."""
     keys = {name: rules.BUSINESS_KEYS[name] for name in DELTA_BATCH}
-    results = union_all(
+    return union_all(
         [
             checks.run_suite(tables, rules.DELTA_SUITE, by=["loaded_at"]),
             checks.unique_keys(tables, keys, by=["loaded_at"]),
         ]
     )
+
+
+def record_delta_checks(store: Store, tables: Tables, run_id: Column | None = None) -> DataFrame:
+    """Append the suite's results on every batch to the indicator log, and return them."""
     run_id = _run_ids() if run_id is None else run_id
-    return append_to_mart(store, INDICATORS, results.withColumn("run_id", run_id))
+    return append_to_mart(store, INDICATORS, delta_results(tables).withColumn("run_id", run_id))
 
 
 def check_delta_batches(store: Store, tables: Tables) -> DataFrame:
@@ -58,12 +70,8 @@ def check_delta_batches(store: Store, tables: Tables) -> DataFrame:
             'warned', count_if(status = 'WARNING'),
             'failed', count_if(status = 'FAIL'))"""
     )
-    outcome = (
-        F.when(figures["failed"] > 0, "FAILED")
-        .when(figures["tables_present"] < len(DELTA_BATCH), "PARTIAL")
-        .when(figures["warned"] > 0, "SUCCESS_WITH_WARNINGS")
-        .otherwise("SUCCESS")
-    )
+    is_partial = figures["tables_present"] < len(DELTA_BATCH)
+    outcome = rolled_up(figures["failed"], is_partial, figures["warned"])
     ends = results.groupBy("run_id", "loaded_at").agg(
         figures.alias("figures"), outcome.alias("outcome")
     )

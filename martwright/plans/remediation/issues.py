@@ -63,20 +63,21 @@ def _inherit_regions(tables: Tables, repaired: Tables) -> DataFrame:
 
 
 # An issue stands after those whose repaired tables it reads.
-DELTA_ISSUES = (
+BATCH_ISSUES = (
     _missing_region("region", "customers_delta"),
     _null("shipping", "order_headers_delta", "ship_region", _fill_shipping),
     _null("shipping", "order_headers_delta", "ship_postal_code", _fill_shipping),
-    Issue(
-        "history",
-        "inverted_intervals",
-        "dim_customer",
-        "valid_to",
-        "valid_from > valid_to",
-        _repair_history,
-        checks.FAIL,
-    ),
 )
+INVERTED_VERSIONS = Issue(
+    "history",
+    "inverted_intervals",
+    "dim_customer",
+    "valid_to",
+    "valid_from > valid_to",
+    _repair_history,
+    checks.FAIL,
+)
+DELTA_ISSUES = (*BATCH_ISSUES, INVERTED_VERSIONS)
 FIRST_BATCH_ISSUES = (
     _missing_region("geography", "customers", lambda tables, _: regions.infer_regions(tables)),
     _missing_region("geography", "suppliers"),

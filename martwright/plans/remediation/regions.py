@@ -36,6 +36,8 @@ DEFAULT_REGIONS = {
 }
 # The region of a country that the statistics know and the map does not.
 UNMAPPED_REGION = "Global Region"
+# The method under which a patch on a customer version is logged.
+PATCHED = "latest_delta"
 
 
 def _map_entries(tables: Tables) -> DataFrame:
@@ -122,7 +124,7 @@ def patch_regions(dimension: DataFrame, repaired_updates: DataFrame) -> DataFram
     sent = repaired_updates.select("customer_id", "loaded_at", "row_id", filled)
     patches = latest(sent, ["customer_id"], ["loaded_at", "row_id"]).select("customer_id", "_patch")
     offered = dimension.join(patches, "customer_id", "left")
-    patched = repair(offered, "region", F.col("is_current"), F.col("_patch"), "latest_delta")
+    patched = repair(offered, "region", F.col("is_current"), F.col("_patch"), PATCHED)
     return patched.select(*dimension.columns, trace_of("region"))
 
 
@@ -146,8 +148,8 @@ def patch_current_region(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "patch-regions")
     before = store.written(store.replace(DIM_CUSTOMER, customer_dimension(tables)))
     patched = patch_regions(before, map_regions(tables, "customers_delta"))
-    changed = without_traces(patched.where(was_repaired("region")))
-    patches = store.written(store.upsert(DIM_CUSTOMER, changed, ["customer_key"]))
+    patches = materialize(without_traces(patched.where(was_repaired("region"))))
+    store.upsert(DIM_CUSTOMER, patches, ["customer_key"])
     return (
         before.selectExpr("customer_key", "customer_id", "region AS old_region")
         .join(patches.select("customer_key", "region"), "customer_key", "left")

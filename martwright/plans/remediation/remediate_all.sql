@@ -3,6 +3,15 @@ SELECT 'history' AS category, 'dim_customer' AS entity, customer_id || '#' || ve
        'valid_to' AS column_name, old_valid_to::TEXT AS old_value, valid_to::TEXT AS new_value
 FROM ${repair_scd2_dates} WHERE repaired
 UNION ALL
+SELECT NULL, 'dim_customer', customer_id || '#' || version, 'region', v.region, patch
+FROM ${customer_versions} v JOIN (
+    SELECT customer_id, if(method = 'kept', NULL, f.region) AS patch
+    FROM customers_delta JOIN ${fill_region_from_lookup} f
+        ON entity = 'customers_delta' AND id = row_id
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY loaded_at DESC, row_id DESC) = 1
+) USING (customer_id)
+WHERE is_current AND patch IS NOT NULL AND patch IS DISTINCT FROM v.region
+UNION ALL
 SELECT if(entity = 'customers_delta', 'region', 'geography'), entity, id::TEXT, 'region',
        old_region, region
 FROM ${fill_region_from_lookup} WHERE method <> 'kept'

@@ -34,7 +34,7 @@ REPAIR_REPORT = "reports/repairs"
 SUCCESS_PCT, PARTIAL_SUCCESS_PCT = 83, 50
 
 
-def _repair_tables(
+def repair_tables(
     spark: SparkSession,
     tables: Tables,
     issues: Iterable[Issue],
@@ -56,16 +56,24 @@ def _repair_tables(
     return {entity: repaired[entity] for entity in futures}
 
 
-def _fix_log(repaired: Tables, issues: Iterable[Issue]) -> DataFrame:
-    def log(issue: Issue) -> DataFrame:
-        table = repaired[issue.entity]
-        is_history = issue.entity == "dim_customer"
-        row_key = F.concat_ws("#", "customer_id", "version") if is_history else table[0]
-        cells = repairs.fix_log(table, issue.column, row_key, issue.logged_as)
-        labels = (f"'{issue.category}' AS category", f"'{issue.entity}' AS entity")
-        return cells.selectExpr(*labels, "*")
+def logged_cells(
+    table: DataFrame, entity: str, column: str, category: str | None, shown_as: str = "string"
+) -> DataFrame:
+    """The fix log's rows for the traces of one column. A version is keyed by customer and number."""
+    row_key = F.concat_ws("#", "customer_id", "version") if entity == "dim_customer" else table[0]
+    labels = F.lit(category).cast("string").alias("category"), F.lit(entity).alias("entity")
+    return repairs.fix_log(table, column, row_key, shown_as).select(*labels, "*")
 
-    return union_all(map(log, issues))
+
+def fix_log(repaired: Tables, issues: Collection[Issue]) -> DataFrame:
+    """Every cell that the repairs of ``issues`` changed. Region patches have no category."""
+    logs = [
+        logged_cells(repaired[i.entity], i.entity, i.column, i.category, i.logged_as) for i in issues
+    ]
+    if "dim_customer" in by_entity(issues):
+        patches = logged_cells(repaired["dim_customer"], "dim_customer", "region", None)
+        logs.append(patches.where("old_value IS DISTINCT FROM new_value"))
+    return union_all(logs)
 
 
 def fix_counts(repaired: Tables, issues: Iterable[Issue]) -> DataFrame:
@@ -135,10 +143,10 @@ def remediate(store: Store, tables: Tables, issues: Collection[Issue] = ISSUES)
         append(REPAIR_REPORT, repair_report(append(FIX_COUNTS, fix_counts(repaired, issues))))
 
     with logged_run(store, "remediate") as run:
-        repaired = _repair_tables(store.spark, tables, issues, write)
+        repaired = repair_tables(store.spark, tables, issues, write)
         run.meanwhile(report)
         run.meanwhile(lambda: run.record(issue_results(repaired, issues)))
-        return append(FIX_LOG, _fix_log(repaired, issues))
+        return append(FIX_LOG, fix_log(repaired, issues))
 
 
 def _with_history(tables: Tables) -> ChainMap:
@@ -146,7 +154,7 @@ def _with_history(tables: Tables) -> ChainMap:
 
 
 def remediate_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all six categories of repairs, and list every cell that changed."""
+    """Apply all six categories of repairs, and list every changed cell, patches included."""
     log = remediate(Store.fresh(spark, "remediate"), _with_history(source_tables(spark, data_dir)))
     return log.drop("method", "run_id")
 
@@ -157,7 +165,7 @@ def remediation_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a version that still ends before it starts fails the verdict.
     """
     tables = _with_history(source_tables(spark, data_dir))
-    repaired = _repair_tables(spark, tables, DELTA_ISSUES, lambda _, rows: rows)
+    repaired = repair_tables(spark, tables, DELTA_ISSUES, lambda _, rows: rows)
     counted = (*DELTA_ISSUES, PENDING_SHIPMENTS)
     before = issue_results(tables, counted).selectExpr("check_name", "violations AS before_count")
     after = issue_results(repaired, counted).selectExpr(
@@ -189,5 +197,5 @@ def remediation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def keep(name: str, rows: DataFrame) -> DataFrame:
         return materialize(rows) if name == "customers" else rows  # its orders read it too
 
-    counts = fix_counts(_repair_tables(spark, tables, ISSUES, keep), ISSUES)
+    counts = fix_counts(repair_tables(spark, tables, ISSUES, keep), ISSUES)
     return repair_report(store.written(store.replace(FIX_COUNTS, counts)))

@@ -38,10 +38,10 @@ WAGE_TIERS = ((50_000, "0.0003"), (20_000, "0.0002"), (5_000, "0.0001"))
 LOWEST_WAGE = 1.0
 
 
-def repair_validity(versions: DataFrame) -> DataFrame:
+def repair_validity(versions: DataFrame, where: Column | bool = True) -> DataFrame:
     """Let a version that ends before it starts end on the day after its start."""
     next_day = F.date_add("valid_from", 1)
-    return repair(versions, "valid_to", is_inverted(), next_day, "day_after_start")
+    return repair(versions, "valid_to", is_inverted() & where, next_day, "day_after_start")
 
 
 def fill_faxes(df: DataFrame, entity: str) -> DataFrame:

@@ -13,6 +13,7 @@ from martwright.operators.history import History
 from martwright.operators.integrity import ForeignKey
 from martwright.operators.rows import key_set
 from martwright.sources.schemas import PLACE
+from martwright.sources.store import by_hash, by_range
 from martwright.sources.tables import Tables
 
 FIRST_LOAD_DATE = date(2024, 1, 1)
@@ -30,6 +31,10 @@ ADDRESS_TABLES = ("customers", "employees", "suppliers", "order_headers")
 LINE_KEY = ["order_id", "product_id"]
 MEASURES = ["unit_price", "quantity", "discount"]
 
+# The default partitionings of tables that change. A change rewrites only the partitions it touches.
+BY_ORDER = by_range("order_id", 1_000_000, 1024)
+BY_CUSTOMER = by_hash("customer_id", 8)
+
 # The ship-to columns without which an order has no place in the geography dimension.
 DESTINATION = ["ship_address", "ship_city", "ship_country"]
 

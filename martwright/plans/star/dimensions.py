@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import whole_years_between
+from martwright.functions.dates import local_time, whole_years_between
 from martwright.operators.calendar import days_spanning, describe_days
 from martwright.operators.keys import with_surrogate_keys
 from martwright.operators.rows import lookup_table, union_all
@@ -143,8 +143,12 @@ def with_country_figures(df: DataFrame, country_stats: DataFrame) -> DataFrame:
 
 
 def geography_dimension(tables: Tables) -> DataFrame:
-    """Every distinct place of the first batch, with the figures of its country."""
-    return with_country_figures(numbered_places(tables), tables["country_stats"])
+    """Every distinct place of the first batch, with the figures of its country.
+
+    ``first_loaded_at`` is null here; a place that a delta adds has its batch there.
+    """
+    places = numbered_places(tables).withColumn("first_loaded_at", local_time(None))
+    return with_country_figures(places, tables["country_stats"])
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,4 +173,9 @@ def dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of four tables as one dimension, enriched with country statistics."""
-    return geography_dimension(source_tables(spark, data_dir))
+    return geography_dimension(source_tables(spark, data_dir)).drop("first_loaded_at")
+
+
+def dim_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipper dimension: every listed shipper, whether or not an order uses it."""
+    return shipper_dimension(source_tables(spark, data_dir))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +14,12 @@ from martwright.plans.sales import (
     DESTINATION,
     LINE_KEY,
     MEASURES,
-    order_lines,
     orders,
     standardized,
     with_amount,
 )
 from martwright.plans.star.dimensions import first_batch_places, numbered_places
 from martwright.runtime import for_each
-from martwright.sources.store import Layout
 from martwright.sources.tables import Tables, source_tables
 
 FACT_KEYS = (
@@ -48,9 +44,6 @@ _ID_DIMENSIONS = {
 
 ADDRESS = ["address", "city", "country"]
 
-LINES_PER_BUCKET = 4_000_000
-_FEWEST_BUCKETS, _MOST_BUCKETS = 32, 100_000
-
 
 def with_order_keys(
     headers: DataFrame, dimensions: dict[str, DataFrame], allow_fanout: bool = False
@@ -78,15 +71,9 @@ def with_order_keys(
     return keyed.drop("order_date", "employee_id", "ship_via", *DESTINATION)
 
 
-def fact_layout(
-    tables: Tables, partition_by: Sequence[str] = (), lines_per_bucket: int = LINES_PER_BUCKET
-) -> Layout:
-    """The layout of a stored fact table: bucketed by order and product once it is large.
-
-    Merges then shuffle only the delta, however big it is. The key is unique, so no bucket is hot.
-    """
-    buckets = min(tables["order_details"].count() // lines_per_bucket, _MOST_BUCKETS)
-    return Layout(partition_by, LINE_KEY, buckets if buckets >= _FEWEST_BUCKETS else 0)
+def by_line(lines: DataFrame) -> DataFrame:
+    """The distinct lines in ranges of order and product, which split even a hot order."""
+    return lines.repartitionByRange(*LINE_KEY).distinct()
 
 
 def as_first_load(facts: DataFrame) -> DataFrame:
@@ -99,7 +86,8 @@ def sales_facts(
 ) -> DataFrame:
     """The first batch's lines with their keys in freshly loaded dimensions; unknown ids give null.
 
-    Freight belongs to the whole order and is repeated on each of its lines.
+    Freight belongs to the whole order and is repeated on each of its lines. The last shuffle lays
+    the lines out by order for storing, and also brings their copies together.
     """
     customers = dimensions["dim_customer"].select("customer_id", "customer_key")
     products = dimensions["dim_product"].select("product_id", "product_key")
@@ -107,9 +95,11 @@ def sales_facts(
     keyed = with_order_keys(headers, dimensions, allow_fanout)
     keyed = keyed.join(customers, "customer_id", "left").drop("customer_id")
     facts = (
-        order_lines(tables)
+        tables["order_details"]
+        .select(*LINE_KEY, *MEASURES)
         .join(products, "product_id", "left")
         .join(keyed.distinct(), "order_id")
+        .transform(by_line)
         .transform(with_amount)
     )
     keys = [name for name in FACT_KEYS if name in facts.columns]

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.mart import logged_run
+from martwright.functions.money import sum_or_zero
+from martwright.mart import Run, logged_run
 from martwright.operators import checks
 from martwright.operators.rows import literal_rows
-from martwright.plans.sales import FIRST_LOAD_DATE
+from martwright.plans.sales import BY_CUSTOMER, BY_ORDER, FIRST_LOAD_DATE
 from martwright.plans.star import dimensions
-from martwright.plans.star.facts import (
-    FACT_KEYS,
-    LINES_PER_BUCKET,
-    as_first_load,
-    fact_layout,
-    integration_results,
-    sales_facts,
-    with_sale_keys,
-)
+from martwright.plans.star.facts import FACT_KEYS, as_first_load, sales_facts, with_sale_keys
 from martwright.plans.star.gate import GateClosed, first_batch_gate, record_gate
-from martwright.runtime import Tasks, for_each
-from martwright.sources.store import Store
+from martwright.runtime import for_each, observed
+from martwright.sources.schemas import DELTA_BATCH
+from martwright.sources.store import Store, clustered
 from martwright.sources.tables import Tables, source_tables
 
 STAR_TABLES = {
@@ -46,17 +42,48 @@ DIM_DATE = "star/dim_date"
 DIM_GEOGRAPHY = "star/dim_geography"
 FACT_SALES = "star/fact_sales"
 
+# One row per merged batch, after a first one without a batch that holds the totals of the load.
+MERGE_LOG = "mart/merge_log"
+MERGE_LOG_SCHEMA = (
+    "loaded_at timestamp_ntz, rows_received bigint, negative_lines bigint, applied boolean, "
+    "customers_modified bigint, customers_new bigint, facts_updated bigint, facts_inserted bigint, "
+    "lines_skipped bigint, customer_rows bigint, fact_rows bigint, total_amount decimal(38,6), "
+    "highest_sale_key bigint"
+)
+REJECTED_LINES = "quarantine/fact_sales_lines"
+CANCELLED = {name: f"quarantine/{name}_cancelled" for name in DELTA_BATCH}
+
+# All that describes one star and the merges into it. A full load starts these afresh.
+_OF_ONE_STAR = ("star/", "history/", "progress/", REJECTED_LINES, *CANCELLED.values())
+
+
+class Layout(NamedTuple):
+    """The partitionings of the two tables that merges rewrite. Aim at some gigabytes in each."""
+
+    facts: str = BY_ORDER
+    customers: str = BY_CUSTOMER
+
+
+DEFAULT_LAYOUT = Layout()
+
+
+class Loaded(NamedTuple):
+    """The ``rows`` of each table, and what was counted among the ``facts`` as they were written."""
+
+    rows: dict[str, int]
+    facts: dict[str, int]
+
 
 def build_star(
     store: Store,
     tables: Tables,
-    only: Iterable[str] = DIMENSIONS,
+    only: Collection[str] = DIMENSIONS,
     load_date: date = FIRST_LOAD_DATE,
-    lines_per_bucket: int = LINES_PER_BUCKET,
-) -> dict[str, int]:
-    """Replace the dimensions and the facts, whose keys are read from them. Returns row counts.
+    layout: Layout = DEFAULT_LAYOUT,
+) -> Loaded:
+    """Replace the dimensions and the facts, whose keys are read from them.
 
-    Nothing is published until all is written, so a reload that dies leaves the old star intact.
+    All tables are published in one step, so a reload that dies leaves the old star intact.
     """
     builders = {
         "dim_geography": dimensions.geography_dimension,
@@ -66,55 +93,92 @@ def build_star(
         "dim_shipper": dimensions.shipper_dimension,
         "dim_date": partial(dimensions.date_dimension, load_date=load_date),
     }
-    with Tasks(store.spark) as tasks:
-        planned = tasks.submit(fact_layout, tables, ["order_year"], lines_per_bucket)
-        commits = for_each(
-            store.spark, only, lambda name: store.prepare(f"star/{name}", builders[name](tables))
-        )
-    facts = sales_facts(tables, {name: store.written(commit) for name, commit in commits.items()})
-    layout = planned.result()
-    numbered = with_sale_keys(layout.arrange(facts))
-    commits["fact_sales"] = store.prepare(FACT_SALES, as_first_load(numbered), layout)
-    return {name: store.publish(f"star/{name}", commit).rows for name, commit in commits.items()}
+    figures = {
+        **{key: F.count_if(F.col(key).isNull()) for key in FACT_KEYS if f"dim_{key[:-4]}" in only},
+        "total_amount": sum_or_zero("amount"),
+        "highest_sale_key": F.coalesce(F.max("sale_key"), F.lit(0)),
+    }
+
+    def write_dimension(name: str) -> int:
+        rows, partitioning = builders[name](tables), None
+        if name == "dim_customer":
+            rows, partitioning = clustered(rows, layout.customers), layout.customers
+        written = star.replace(f"star/{name}", rows, partitioning=partitioning)
+        if name == "dim_date":
+            last_day = star.written(written).agg(F.max("date_key")).first()[0]
+            figures["outside_calendar"] = F.count_if(F.col("date_key") > last_day)
+        return written.rows
+
+    with store.together() as star:
+        star.forget(*_OF_ONE_STAR)
+        counts = for_each(store.spark, only, write_dimension)
+        facts = as_first_load(with_sale_keys(sales_facts(tables, stored_dimensions(star))))
+        lacks_key = " OR ".join(f"{key} IS NULL" for key in FACT_KEYS if key in facts.columns)
+        facts, seen = observed(facts, **figures, unresolved=F.count_if(F.expr(lacks_key)))
+        counts["fact_sales"] = star.replace(FACT_SALES, facts, partitioning=layout.facts).rows
+        sizes = {"customer_rows": counts["dim_customer"], "fact_rows": counts["fact_sales"]}
+        star.replace(MERGE_LOG, literal_rows(store.spark, [{**seen.get, **sizes}], MERGE_LOG_SCHEMA))
+    return Loaded(counts, seen.get)
+
+
+def stored_dimensions(store: Store) -> dict[str, DataFrame]:
+    """Those of the ``DIMENSIONS`` that the store's star has."""
+    return {name: store.read(f"star/{name}") for name in DIMENSIONS if store.exists(f"star/{name}")}
+
+
+def register_star(run: Run, rows: dict[str, int]) -> None:
+    """Enter the named tables of the star in the catalog with their row counts."""
+    descriptions = {f"star/{name}": STAR_TABLES[name] for name in rows}
+    run.register(descriptions, {f"star/{name}": count for name, count in rows.items()})
+
+
+def _load_results(spark: SparkSession, loaded: Loaded, source_lines: int) -> DataFrame:
+    """Whether each table is ``populated``, and the integration checks, which only warn."""
+    facts = loaded.rows["fact_sales"]
+    counted = [
+        *((name, "populated", None, n, 0) for name, n in loaded.rows.items() if name in DIMENSIONS),
+        ("fact_sales", "populated", None, facts, loaded.facts["unresolved"]),
+        *(("fact_sales", key, key, facts, loaded.facts[key]) for key in FACT_KEYS),
+        ("fact_sales", "outside_calendar", "date_key", facts, loaded.facts["outside_calendar"]),
+        ("fact_sales", "row_count", None, source_lines, source_lines - facts),
+    ]
+    measured = literal_rows(
+        spark,
+        (dict(zip((*checks.IDENTITY, "total", "violations"), row, strict=True)) for row in counted),
+        "entity string, check_name string, column_name string, total bigint, violations bigint",
+    )
+    is_empty = "check_name = 'populated' AND total = 0"
+    grading = checks.scale(
+        (f"{is_empty} AND entity = 'fact_sales'", checks.FAIL),
+        (f"{is_empty} OR violations > 0", checks.WARNING),
+        otherwise=checks.PASS,
+    )
+    return checks.graded(measured, grading, "if(check_name = 'populated', total, violations)")
 
 
-def load_star(store: Store, tables: Tables, load_date: date = FIRST_LOAD_DATE) -> DataFrame:
+def load_star(
+    store: Store,
+    tables: Tables,
+    load_date: date = FIRST_LOAD_DATE,
+    layout: Layout = DEFAULT_LAYOUT,
+    gated: bool = True,
+) -> DataFrame:
     """Gate the first batch, then build, check and register the star schema.
 
     Returns a graded row count per table. A failed gate is recorded and raises ``GateClosed`` before
-    any table is written.
+    any table is written. The facts are checked as they are written, and never read back.
     """
     with logged_run(store, "initial_warehouse_load") as run:
-        if not record_gate(run, first_batch_gate(tables)).where("status = 'FAIL'").isEmpty():
-            raise GateClosed("The first batch has null keys or negative prices or quantities.")
-        rows = build_star(store, tables, load_date=load_date)
-        facts = store.read(FACT_SALES)
-        run.record(integration_results(facts, tables["order_details"]))
-        run.count_rows(rows)
-        run.register({f"star/{name}": text for name, text in STAR_TABLES.items()})
-
-        unresolved = facts.where(" OR ".join(f"{key} IS NULL" for key in FACT_KEYS)).count()
-        populated = literal_rows(
-            store.spark,
-            (
-                {
-                    "entity": name,
-                    "check_name": "populated",
-                    "total": total,
-                    "violations": unresolved if name == "fact_sales" else 0,
-                }
-                for name, total in rows.items()
-            ),
-            "entity string, check_name string, total bigint, violations bigint",
-        )
-        grading = checks.scale(
-            ("total = 0 AND entity = 'fact_sales'", checks.FAIL),
-            ("total = 0 OR violations > 0", checks.WARNING),
-            otherwise=checks.PASS,
-        )
-        report = checks.graded(populated, grading, value="total")
-        run.record(report)
-    return report.selectExpr(
+        source_lines = run.meanwhile(tables["order_details"].count)
+        if gated:
+            if not record_gate(run, first_batch_gate(tables)).where("status = 'FAIL'").isEmpty():
+                raise GateClosed("The first batch has null keys or negative prices or quantities.")
+        loaded = build_star(store, tables, load_date=load_date, layout=layout)
+        results = _load_results(store.spark, loaded, source_lines.result())
+        run.record(results)
+        run.count_rows(loaded.rows)
+        register_star(run, loaded.rows)
+    return results.where("check_name = 'populated'").selectExpr(
         "entity AS table_name", "total AS row_count", "violations AS unresolved_rows", "status"
     )
 

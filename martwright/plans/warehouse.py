@@ -13,27 +13,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import local_time
-from martwright.mart import MART_TABLES, logged_run, overlapping_runs
-from martwright.operators.repairs import was_repaired, without_traces
-from martwright.operators.rows import as_doubles, literal_rows
+from martwright.mart import CATALOG, MART_TABLES, logged_run, overlapping_runs
+from martwright.operators.keys import with_surrogate_keys
+from martwright.operators.rows import as_doubles, literal_rows, lookup_table
 from martwright.plans.incremental.audit import merge_log
-from martwright.plans.incremental.batches import is_behind
+from martwright.plans.incremental.replay import FACT_CHANGES
 from martwright.plans.incremental.update import update_warehouse
+from martwright.plans.ingest import deliveries
 from martwright.plans.ingest.conformance import conform
 from martwright.plans.ingest.countries import link_countries
-from martwright.plans.ingest.staging import load_delta_batch, load_first_batch
+from martwright.plans.ingest.staging import load_first_batch
 from martwright.plans.products.employees import EMPLOYEE_PERFORMANCE, employee_performance_of_star
 from martwright.plans.products.extracts import export_extracts
 from martwright.plans.products.logistics import SHIPPER_LOGISTICS, shipper_logistics_of_star
-from martwright.plans.products.monthly import MONTHLY_SALES, monthly_sales_of_star
-from martwright.plans.remediation.issues import DELTA_ISSUES, FIRST_BATCH_ISSUES
+from martwright.plans.products.monthly import MONTHLY_SALES, refresh_published_sales
+from martwright.plans.remediation.issues import FIRST_BATCH_ISSUES
 from martwright.plans.remediation.run import remediate
-from martwright.plans.sales import FIRST_LOAD_DATE
+from martwright.plans.sales import FIRST_LOAD_DATE, LINE_KEY, MEASURES
 from martwright.plans.star.gate import GateClosed
-from martwright.plans.star.load import DIM_CUSTOMER, FACT_SALES, load_star
-from martwright.runtime import Tasks, for_each, materialize
-from martwright.sources.schemas import DELTA_BATCH
+from martwright.plans.star.load import DEFAULT_LAYOUT, DIM_CUSTOMER, FACT_SALES, Layout, load_star
+from martwright.runtime import Tasks
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
 
@@ -49,20 +48,17 @@ STAGES = (
     "export",
 )
 
-# Files have no order, so of several delta lines for one fact the greatest values win.
+# Files have no order, so of one delivery's lines for a fact the greatest values win.
 _GREATEST_LINE = ("quantity", "unit_price", "discount", "row_id")
 
 
 def publish_products(store: Store) -> None:
-    """Publish the three data products from the stored star schema, and catalog the mart."""
+    """Bring the three data products up to the stored star schema, and catalog the mart."""
     star = store.layer("star")
     with Tasks(store.spark) as tasks:
-        for product, compute in (
-            (MONTHLY_SALES, lambda: monthly_sales_of_star(star)),
-            (EMPLOYEE_PERFORMANCE, lambda: employee_performance_of_star(star)),
-            (SHIPPER_LOGISTICS, lambda: shipper_logistics_of_star(star)),
-        ):
-            tasks.submit(product.publish, store, compute)
+        tasks.submit(refresh_published_sales, store)
+        tasks.submit(EMPLOYEE_PERFORMANCE.publish, store, lambda: employee_performance_of_star(star))
+        tasks.submit(SHIPPER_LOGISTICS.publish, store, lambda: shipper_logistics_of_star(star))
         with logged_run(store, "catalog_mart") as run:
             run.register(MART_TABLES)
 
@@ -75,15 +71,17 @@ def export_products(store: Store) -> None:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A warehouse in ``store``, fed from delivered ``files``.
+    """A warehouse in ``store``, fed from delivered ``files``: a table of them, or a folder's list.
 
     ``country_regions`` is the map that repairs use, with the columns position, name and region.
+    Without it, nothing is repaired.
     """
 
     store: Store
     files: DataFrame
-    country_regions: DataFrame
+    country_regions: DataFrame | None = None
     load_date: date = FIRST_LOAD_DATE
+    layout: Layout = DEFAULT_LAYOUT
 
     def run(self, stages: Iterable[str] = STAGES) -> None:
         """Run the stages in order. A failed gate raises ``GateClosed`` and stops the later ones."""
@@ -107,30 +105,29 @@ class Warehouse:
         """Standardise the conformed tables' countries."""
         return link_countries(self.store, self.store.layer("conformed"))
 
-    def repair_first_batch(self) -> DataFrame:
+    def repair_first_batch(self) -> None:
         """Fill missing values before the star is built, so that the repairs reach it."""
-        return remediate(self.store, self._tables("linked", "conformed"), FIRST_BATCH_ISSUES)
+        if self._repairs:
+            remediate(self.store, self._tables("linked", "conformed"), FIRST_BATCH_ISSUES)
 
     def load_star(self) -> DataFrame:
-        """Gate the repaired first batch and build the star schema from it."""
-        return load_star(self.store, self._tables("repaired", "conformed"), self.load_date)
+        """Gate the first batch and build the star schema from it."""
+        return load_star(self.store, self._first_batch(), self.load_date, self.layout)
 
-    def stage_delta(self) -> DataFrame:
-        """Load the delta's files into typed staging tables."""
-        return load_delta_batch(self.store, self.files)
+    def stage_delta(self) -> None:
+        """Enter the new delta files as a delivery, and stage the first that the star lacks."""
+        deliveries.enter_new_files(self.store, self.files)
+        for loaded_at in deliveries.unmerged(self.store)[:1]:
+            deliveries.stage(self.store, self.files, loaded_at)
 
     def merge_delta(self) -> DataFrame:
-        """Repair and merge the staged delta, as one batch dated by its last file, if it is new."""
-        last_arrival = F.max("received_at").cast("string")
-        loaded_at = self.store.read("landing/delta_files").agg(last_arrival).first()[0]
-        if not is_behind(self.store, FACT_SALES, loaded_at):
-            return merge_log(self.store)
-        delta = ChainMap(self._staged_delta(loaded_at), self._tables("star", "repaired"))
-        remediate(self.store, delta, DELTA_ISSUES)
-        repaired = self.store.layer("repaired")
-        touched = repaired["dim_customer"].where(was_repaired("region") | was_repaired("valid_to"))
-        self.store.upsert(DIM_CUSTOMER, without_traces(touched), ["customer_key"])
-        return update_warehouse(self.store, ChainMap(repaired, delta), precedence=_GREATEST_LINE)
+        """Merge each delivery that the star lacks as one batch, in order. Returns the merge log."""
+        for loaded_at in deliveries.unmerged(self.store):
+            deliveries.stage(self.store, self.files, loaded_at)
+            tables = ChainMap(deliveries.as_batch(self.store, loaded_at), self._first_batch())
+            update_warehouse(self.store, tables, repair=self._repairs, precedence=_GREATEST_LINE)
+            self.store.advance(deliveries.MERGED, loaded_at)
+        return merge_log(self.store)
 
     def publish(self) -> None:
         """Publish the three data products."""
@@ -140,19 +137,16 @@ class Warehouse:
         """Write the dashboards' CSV extracts."""
         export_products(self.store)
 
+    @property
+    def _repairs(self) -> bool:
+        return self.country_regions is not None
+
     def _tables(self, *layers: str) -> Tables:
         """Each table from the first of the layers that has it, and the region map."""
         return ChainMap({"country_region": self.country_regions}, *map(self.store.layer, layers))
 
-    def _staged_delta(self, loaded_at: str) -> dict[str, DataFrame]:
-        """The staged delta tables with row ids and a batch time, as the merge expects them."""
-        row_id = F.monotonically_increasing_id().alias("row_id")
-        batch = local_time(loaded_at).alias("loaded_at")
-
-        def stamp(name: str) -> DataFrame:
-            return materialize(self.store.read(f"staging/{name}").select(row_id, batch, "*"))
-
-        return for_each(self.store.spark, DELTA_BATCH, stamp)
+    def _first_batch(self) -> Tables:
+        return self._tables("repaired" if self._repairs else "linked", "conformed")
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +161,52 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         schema = "year int, month int, category_name string, country string, total_sales double"
         return literal_rows(spark, [], schema)
     return as_doubles(store.read(MONTHLY_SALES.table), "total_sales")
+
+
+def merge_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delta files in two deliveries, half and half by id, in two runs without repairs.
+
+    Returns each final fact with its customer's version then and now, and the ``delivery`` that last
+    wrote it, 0 being the first batch. There are no rows if the gate refuses the first batch.
+    """
+    files, store = source_tables(spark, data_dir)["landing_files"], Store.fresh(spark, "deliveries")
+    in_order = with_surrogate_keys(deliveries.delta_files(files).select("file_id"), "n", ["file_id"])
+    second_half = in_order.where(F.col("n") > (in_order.count() + 1) // 2)
+    try:
+        early = files.join(second_half, "file_id", "left_anti")
+        Warehouse(store, early).run(STAGES[: STAGES.index("publish")])
+    except GateClosed:
+        schema = (
+            "order_id bigint, product_id bigint, customer_id string, version int, "
+            "latest_version int, unit_price decimal(12,2), quantity int, discount decimal(5,4), "
+            "amount double, delivery int"
+        )
+        return literal_rows(spark, [], schema)
+    Warehouse(Store(spark, store.root), files).run(["stage_delta", "merge_delta"])
+
+    facts, versions = store.read(FACT_SALES), store.read(DIM_CUSTOMER)
+    current = versions.where("is_current").selectExpr("customer_id", "version AS latest_version")
+    buyers = versions.select("customer_key", "customer_id", "version").join(current, "customer_id")
+    delivery = F.lit(0)
+    if store.exists(FACT_CHANGES):
+        writes = store.read(FACT_CHANGES).join(deliveries.numbers(store), "loaded_at")
+        last = lookup_table(writes, LINE_KEY, F.max("delivery").alias("delivery"))
+        facts, delivery = facts.join(last, LINE_KEY, "left"), F.coalesce("delivery", delivery)
+    return facts.join(buyers, "customer_key", "left").select(
+        *LINE_KEY,
+        "customer_id",
+        "version",
+        "latest_version",
+        *MEASURES,
+        F.col("amount").cast("double"),
+        delivery.alias("delivery"),
+    )
+
+
+def entity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalog after an ungated load of the star and the publication of its products."""
+    store = Store.fresh(spark, "catalog")
+    with overlapping_runs(store):
+        load_star(store, source_tables(spark, data_dir), gated=False)
+        publish_products(store)
+    return store.read(CATALOG)

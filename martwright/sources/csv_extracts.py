@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from martwright.sources.store import Commit, Layout, Store
+from martwright.sources.store import Store
 
 # One set of options for writing and reading, so that all text comes back as it went out.
 _OPTIONS = {
@@ -22,10 +24,21 @@ _OPTIONS = {
 }
 
 
-def export_csv(store: Store, name: str, df: DataFrame, separator: str = ",") -> Commit:
-    """Replace the extract ``name`` by CSV files with a header. Null and empty text are both empty.
+def extract_folder(store: Store, name: str) -> str:
+    """The fixed folder from which dashboards read the extract ``name``."""
+    return f"{store.root}/extracts/{name}"
+
+
+def export_csv(store: Store, name: str, df: DataFrame, separator: str = ",") -> DataFrame:
+    """Replace the files in the extract's folder by CSV with a header, and read them back.
 
-    ``store.folders(name)`` says where the files are, and ``store.read(name)`` reads them back.
+    Null and empty text are both empty. The files are written elsewhere and moved in once they are
+    complete. The export that they replace is kept in ``<root>/extract_archive``.
     """
-    layout = Layout(file_format="csv", options={**_OPTIONS, "sep": separator})
-    return store.replace(name, df, layout=layout)
+    options, folder = {**_OPTIONS, "sep": separator}, extract_folder(store, name)
+    new, replaced = (f"{store.root}/extract_archive/{name}/{uuid.uuid4().hex}" for _ in range(2))
+    df.write.options(**options).csv(new)
+    if store.files.exists(folder):
+        store.files.move(folder, replaced)
+    store.files.move(new, folder)
+    return store.spark.read.schema(df.schema).options(**options).csv(folder)

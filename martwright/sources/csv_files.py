@@ -1,9 +1,9 @@
 """Delivered CSV files, held as bytes in a table, turned into typed rows.
 
-Every file has its own encoding, header style and column order, and ``spark.read.csv`` applies one
-of each to all files. So the files are rows here, and Spark's string functions take them apart:
+Spark's CSV reader cannot read the cells of a table, so its string functions take the files apart:
 ``open_files`` gives a row per file, ``file_records`` a row per record, ``typed_records`` adds
-values and verdicts, and ``resolve_keys`` settles repeated keys. Only the last step shuffles.
+values and verdicts, and ``resolve_keys`` settles repeated keys. Only the last step shuffles. Files
+in a folder, which may be of any size, get to their records through ``csv_folder``.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ import codecs
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import recode, snake_case
-from martwright.operators.rows import evaluate_once
+from martwright.operators.rows import evaluate_once, lookup_table
 from martwright.sources.schemas import HEADER_OVERRIDES, Entity
 
 # Fields that stand for a missing value, quoted or not.
@@ -39,19 +39,6 @@ _VALUE_PATTERNS = {
 }
 
 
-def landing_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files below a folder in the shape of ``landing_files``; a file's folder is its sender."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    segments = F.split("path", "/")
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.element_at(segments, -2).alias("sender"),
-        F.element_at(segments, -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        "content",
-    )
-
-
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record. Records without quotes take a cheaper way."""
 
@@ -76,8 +63,11 @@ def canonical_record(record: Column) -> Column:
     return F.when(record.contains('"'), rewritten).otherwise(record)
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``encoding``, its ``header`` fields and the text of its ``records``."""
+def decode_files(files: DataFrame, is_utf8: Column | bool = True) -> DataFrame:
+    """Add each file's ``encoding``, its ``header`` fields and the text of its ``records``.
+
+    Where ``content`` is only the start of a file, ``is_utf8`` says whether the rest is valid UTF-8.
+    """
     as_utf8 = F.col("content").cast("string")
     has_order_mark = F.substring("content", 1, 3) == F.lit(codecs.BOM_UTF8)
     text = (
@@ -85,7 +75,7 @@ def decode_files(files: DataFrame) -> DataFrame:
         .when(has_order_mark, F.substr("content", F.lit(4)).cast("string"))
         .otherwise(as_utf8)
     )
-    encoding = F.when(F.is_valid_utf8(as_utf8), "UTF-8").otherwise("LATIN-1")
+    encoding = F.when(F.is_valid_utf8(as_utf8) & is_utf8, "UTF-8").otherwise("LATIN-1")
     files = files.withColumn("encoding", encoding)
     files = evaluate_once(files, _lines=F.regexp_extract_all(text, F.lit(_RECORD), 0))
     header = F.coalesce(split_fields(F.get("_lines", 0)), F.array())
@@ -93,7 +83,9 @@ def decode_files(files: DataFrame) -> DataFrame:
     return evaluate_once(files, header=header).withColumn("records", records).drop("_lines")
 
 
-def open_files(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
+def open_files(
+    files: DataFrame, entities: Iterable[Entity], is_utf8: Column | bool = True
+) -> DataFrame:
     """One row per file of the given entities, decoded and with its header understood.
 
     Adds ``entity``, the normalised header ``names``, the entity's ``declared`` columns, their
@@ -105,7 +97,7 @@ def open_files(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     utf8_only = [entity.file_name for entity in entities if not entity.accepts_latin1]
     file_name = F.col("file_name")
     opened = evaluate_once(
-        decode_files(files.where(file_name.isin(*entity_names))),
+        decode_files(files.where(file_name.isin(*entity_names)), is_utf8),
         entity=recode(file_name, entity_names),
         names=F.transform("header", lambda field: snake_case(field, HEADER_OVERRIDES)),
         declared=F.from_json(F.lit(columns), "map<string,array<string>>")[file_name],
@@ -120,11 +112,21 @@ def open_files(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     return evaluate_once(opened, refusal=refusal, positions=positions)
 
 
+def declared_fields(as_written: Column, positions: Column) -> Column:
+    """A record's fields in declared order, with null for null tokens and absent columns."""
+
+    def field_at(position: Column) -> Column:
+        field = F.get(as_written, position - 1)
+        return F.when(~field.isin(*NULL_TOKENS), field)
+
+    return F.transform(positions, field_at)
+
+
 def file_records(opened: DataFrame) -> DataFrame:
     """One row per record of the files that were not refused.
 
-    ``record`` is its text and ``fields`` its unquoted fields in declared order, with null for null
-    tokens and absent columns. ``fields`` is null if their number differs from the header's.
+    ``record`` is its text and ``fields`` its ``declared_fields``, or null if it has more or fewer
+    than the header.
     """
     records = opened.where("refusal IS NULL").select(
         "entity",
@@ -133,14 +135,9 @@ def file_records(opened: DataFrame) -> DataFrame:
         F.size("names").alias("width"),
         F.posexplode("records").alias("index", "record"),
     )
-
-    def field_at(position: Column) -> Column:
-        field = F.get("as_written", position - 1)
-        return F.when(~field.isin(*NULL_TOKENS), field)
-
     records = records.withColumn("as_written", split_fields(F.col("record")))
-    fields = F.when(F.size("as_written") == F.col("width"), F.transform("positions", field_at))
-    records = evaluate_once(records, fields=fields)
+    fields = declared_fields(F.col("as_written"), F.col("positions"))
+    records = evaluate_once(records, fields=F.when(F.size("as_written") == F.col("width"), fields))
     return records.selectExpr("entity", "file_id", "index + 1 AS record_no", "record", "fields")
 
 
@@ -191,20 +188,18 @@ def resolve_keys(typed: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame
     """Split typed records into the rows to load and the rejected records.
 
     Equal records load once. Records that share a key but differ in a value are all rejected as a
-    ``key_conflict``, since nothing says which is right. A key conflicts when its least and greatest
-    record differ, so however often it repeats, each task sends one row for it into the shuffle.
+    ``key_conflict``, since nothing says which is right. ``typed`` is read more than once, so it
+    should be stored.
     """
     good = typed.where("reason IS NULL").select(*entity.columns)
     if not entity.key:
         rejects = typed.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
         return (good if entity.keeps_copies else good.distinct()), rejects
 
-    key = F.struct(*entity.key).alias("_key")
-    row = F.struct(*(name for name in entity.columns if name not in entity.key))
-    extremes = good.groupBy(*entity.key).agg(F.min(row).alias("_row"), F.max(row).alias("_last"))
-    extremes = evaluate_once(extremes, _key=key, _agree=F.expr("_row = _last"))
-    accepted = extremes.where("_agree").select("_key.*", "_row.*").select(*entity.columns)
-    conflicts = extremes.where("NOT _agree").select("_key.*", F.lit("key_conflict").alias("_clash"))
+    rows = good.distinct()
+    variants = lookup_table(rows, entity.key, F.count("*").alias("variants"))
+    conflicts = variants.where("variants > 1").selectExpr(*entity.key, "'key_conflict' AS _clash")
+    accepted = rows.join(conflicts, list(entity.key), "left_anti").select(*entity.columns)
     rejects = (
         typed.join(conflicts, list(entity.key), "left")
         .withColumn("reason", F.coalesce("reason", "_clash"))

@@ -1,13 +1,13 @@
-"""Warehouse tables as folders that Spark writes, published all or nothing.
+"""Warehouse tables as plain Parquet folders, and one pointer that says which are current.
 
-Parquet cannot be changed in place, and overwriting a folder leaves readers with half a table if the
-job dies. So every write goes to a new folder, and counts only once a small commit file names it::
+Overwriting a folder leaves readers with half a table if the job dies. So every write goes to a new
+folder, and counts only once the next version of the pointer names it::
 
-    <root>/<table>/<write id>/part-*.parquet
-    <root>/<table>/_commits/00000007.json
+    <root>/<table>/<write id>/[partition=<n>/]part-*.parquet
+    <root>/_pointer/00000007.json
 
-Nothing is ever deleted, so a frame that was read stays valid while its table moves on. One
-application at a time may write to a store.
+Reading a table is a scan of its folders. Nothing is ever deleted, so a frame that was read stays
+valid while its table moves on. One application at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -15,62 +15,41 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martwright.functions.text import sql_text
-from martwright.operators.rows import lookup_table, union_all
 from martwright.runtime import fresh_folder, observed
+from martwright.sources.files import Files
 from martwright.sources.tables import LazyTables, MissingTable, Tables
 
 Mark = int | str | None
 
-# A table is rewritten after this many changes, if they have outgrown it or it is small anyway.
-_CHANGES_BEFORE_COMPACTION = {"upsert": 8, "append": 100}
-_SMALL_TABLE_ROWS = 1_000_000
 
+def by_range(column: str, width: int, partitions: int) -> str:
+    """A partitioning that deals ranges of ``width`` integers in turn, so close ids lie together."""
+    return f"pmod(coalesce({column}, 0) div {width}, {partitions})"
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table's files are written.
-
-    A table with ``buckets`` is joined on ``bucket_by`` without being shuffled. Spark keeps that
-    knowledge in its catalog, so such a folder is also entered there as an external table.
-    """
-
-    partition_by: Sequence[str] = ()
-    bucket_by: Sequence[str] = ()
-    buckets: int = 0
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def arrange(self, df: DataFrame) -> DataFrame:
-        """Give each bucket's rows to one task. Unarranged rows make a file per task and bucket."""
-        return df.repartition(self.buckets, *self.bucket_by) if self.buckets else df
 
+def by_hash(column: str, partitions: int) -> str:
+    """A partitioning for keys that have no useful order."""
+    return f"pmod(xxhash64({column}), {partitions})"
 
-PLAIN = Layout()
 
+class Version(NamedTuple):
+    """The folders of a table or of one write. ``rows`` counts what the latest write added."""
 
-@dataclass(frozen=True)
-class Commit:
-    """One published write."""
-
-    mode: str  # replace, append or upsert
-    folder: str
-    schema: dict
-    rows: int
+    schema: str = ""
+    folders: Sequence[str] = ()
+    partitioning: str | None = None
+    rows: int = 0
     mark: Mark = None
-    key: Sequence[str] = ()
-    layout: Layout = PLAIN
 
 
-def _catalog_name(path: str) -> str:
-    return f"martwright_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+Change = Callable[[dict[str, Version]], None]
 
 
 class Store:
@@ -82,13 +61,10 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        root_path = self._hadoop_path(str(root))
-        self._files = root_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root = self._files.makeQualified(root_path).toString()
-        self._known_commits: dict[tuple[str, int], Commit] = {}
-        self._locks: dict[str, threading.RLock] = {}
+        self.spark, self.files = spark, Files(spark, str(root))
+        self.root = self.files.root
+        self._switching = threading.RLock()
+        self._number, self._pointer = 0, {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Store:
@@ -97,102 +73,71 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """Whether anything has been published under this name."""
-        return self._commit_count(name) > 0
+        return name in self._tables()
 
     def mark(self, name: str) -> Mark:
         """The table's latest mark since it was last replaced, or None."""
-        count = self._commit_count(name)
-        return self._commit(name, count - 1).mark if count else None
+        return self._tables().get(name, Version()).mark
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table now. Its other folders are superseded."""
-        return [f"{self.root}/{commit.folder}" for commit in self._live_commits(name)]
+        return [f"{self.root}/{folder}" for folder in self._version(name).folders]
 
     def layer(self, layer: str) -> Tables:
         """The tables of one layer, by their short names."""
         return LazyTables(lambda name: self.read(f"{layer}/{name}"))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as of its latest commit."""
-        first, *later = self._live_commits(name)
-        table = self.written(first)
-        if not later:
-            return table
-        changes, key = self.written(*later), list(later[0].key)
-        if not key:
-            return table.unionByName(changes)
-        kept = table.join(changes, key, "left_anti")
-        if len(later) > 1:
-            newest = lookup_table(changes, key, F.max("_commit").alias("_commit"))
-            changes = changes.join(newest, [*key, "_commit"], "left_semi")
-        return union_all([kept, changes]).select(*table.columns)
-
-    def written(self, *commits: Commit) -> DataFrame:
-        """Just the rows that the given commits of one table wrote."""
-        layout, schema = commits[0].layout, StructType.fromJson(commits[0].schema)
-        paths = [f"{self.root}/{commit.folder}" for commit in commits]
-        if layout.buckets:
-            rows = self._bucketed_table(paths[0], schema, layout)
-        else:
-            rows = self.spark.read.load(paths, layout.file_format, schema, **layout.options)
-        return rows.select(*schema.names) if layout.partition_by else rows
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The table, or only its partitions into which the rows of ``near`` would fall."""
+        return self.written(self._version(name, near))
+
+    def written(self, version: Version) -> DataFrame:
+        """The rows in a version's folders."""
+        paths = [f"{self.root}/{folder}" for folder in version.folders]
+        return self.spark.read.schema(version.schema).parquet(*paths)
 
     def replace(
-        self, name: str, df: DataFrame, mark: Mark = None, layout: Layout = PLAIN
-    ) -> Commit:
-        """Make ``df`` the whole table."""
-        return self.publish(name, self._write(name, df, "replace", mark, layout=layout))
-
-    def prepare(self, name: str, df: DataFrame, layout: Layout = PLAIN) -> Commit:
-        """Write a replacement that stays unseen until it is passed to ``publish``."""
-        return self._write(name, df, "replace", None, layout=layout)
-
-    def publish(self, name: str, commit: Commit) -> Commit:
-        """Make a finished write visible, by renaming its commit file into place."""
-        with self._lock(name):
-            number = self._commit_count(name)
-            if number and commit.mode != "replace":
-                previous = self._commit(name, number - 1)
-                if previous.mode != "replace" and list(previous.key) != list(commit.key):
-                    raise ValueError(f"Compact {name} before changing it in another way.")
-                if commit.mark is None:
-                    commit = replace(commit, mark=previous.mark)
-            draft = self._hadoop_path(f"{self.root}/{name}/_commits/{uuid.uuid4().hex}.draft")
-            stream = self._files.create(draft, False)
-            try:
-                stream.write(json.dumps(asdict(commit)).encode())
-            finally:
-                stream.close()
-            target = self._commit_path(name, number)
-            if self._files.exists(target) or not self._files.rename(draft, target):
-                raise RuntimeError(f"Another application is writing to {self.root}/{name}.")
-            self._known_commits[name, number] = commit
-        return commit
-
-    def append(self, name: str, df: DataFrame, mark: Mark = None) -> Commit:
+        self, name: str, df: DataFrame, mark: Mark = None, partitioning: str | None = None
+    ) -> Version:
+        """Make ``df`` the whole table. With a partitioning, its rows should come clustered."""
+        new = self._write(name, df, partitioning)._replace(mark=mark)
+        self.publish(lambda tables: tables.update({name: new}))
+        return new
+
+    def append(self, name: str, df: DataFrame, mark: Mark = None) -> Version:
         """Add rows, creating the table if need be."""
-        commit = self.publish(name, self._write(name, df, "append", mark))
-        self._compact_if_due(name, commit.mode)
-        return commit
+        partitioning = self._tables().get(name, Version()).partitioning
+        return self._swap(name, (), self._write(name, df, partitioning), mark)
 
-    def upsert(self, name: str, df: DataFrame, key: Sequence[str], mark: Mark = None) -> Commit:
+    def rewrite(
+        self,
+        name: str,
+        change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        near: DataFrame | None = None,
+        mark: Mark = None,
+    ) -> Version:
+        """Replace the partitions that ``near`` touches, or all, by ``change`` of their rows.
+
+        Without arguments, this gathers the folders of many appends into one.
+        """
+        old = self._version(name, near)
+        rows = change(self.written(old))
+        if old.partitioning:
+            rows = clustered(rows, old.partitioning)
+        return self._swap(name, old.folders, self._write(name, rows, old.partitioning), mark)
+
+    def upsert(self, name: str, df: DataFrame, key: Sequence[str], mark: Mark = None) -> Version:
         """Let the rows of ``df`` take the place of all stored rows with the same non-null key.
 
-        Only ``df`` is written, and readers apply it, so writing costs what the change costs.
+        A key's rows must lie in one partition. ``df`` is read several times, so should be cheap.
         """
-        with self._lock(name):
-            if not self.exists(name):
-                return self.replace(name, df, mark)
-            numbered = df.withColumn("_commit", F.lit(self._commit_count(name)))
-            commit = self.publish(name, self._write(name, numbered, "upsert", mark, key=list(key)))
-            self._compact_if_due(name, commit.mode)
-        return commit
-
-    def compact(self, name: str) -> Commit:
-        """Rewrite the table as one plain folder, which any Parquet reader can open."""
-        with self._lock(name):
-            layout = self._live_commits(name)[0].layout
-            return self.replace(name, layout.arrange(self.read(name)), self.mark(name), layout)
+        if not self.exists(name):
+            return self.replace(name, df, mark)
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return rows.join(df, list(key), "left_anti").unionByName(df).select(*rows.columns)
+
+        return self.rewrite(name, merged, df, mark)
 
     def split(
         self,
@@ -200,95 +145,122 @@ class Store:
         rejected: Column,
         accepted_to: tuple[str, Sequence[str]],
         rejected_to: tuple[str, Sequence[str]],
-        partition_by: Sequence[str] = (),
-    ) -> tuple[Commit, Commit]:
+    ) -> tuple[Version, Version]:
         """Replace a table and its quarantine in one pass; each target is ``(name, columns)``."""
-        folder = f"{accepted_to[0]}/{uuid.uuid4().hex}"
-        flag = F.col("rejected")
-        flagged, counts = observed(
-            df.withColumn("rejected", rejected), good=F.count_if(~flag), bad=F.count_if(flag)
-        )
-        flagged.write.partitionBy("rejected", *partition_by).parquet(f"{self.root}/{folder}")
-
-        def publish_part(part: str, rows: int, name: str, columns: Sequence[str]) -> Commit:
-            if not rows:
-                self._files.mkdirs(self._hadoop_path(f"{self.root}/{part}"))
-            schema = StructType([df.schema[column] for column in columns]).jsonValue()
-            commit = Commit("replace", part, schema, rows, layout=Layout(partition_by))
-            return self.publish(name, commit)
-
-        quarantined = publish_part(f"{folder}/rejected=true", counts.get["bad"], *rejected_to)
-        accepted = publish_part(f"{folder}/rejected=false", counts.get["good"], *accepted_to)
-        return accepted, quarantined
-
-    def _lock(self, name: str) -> threading.RLock:
-        return self._locks.setdefault(name, threading.RLock())
-
-    def _compact_if_due(self, name: str, mode: str) -> None:
-        first, *later = self._live_commits(name)
-        is_cheap = first.rows <= max(_SMALL_TABLE_ROWS, sum(commit.rows for commit in later))
-        if len(later) >= _CHANGES_BEFORE_COMPACTION[mode] and is_cheap:
-            self.compact(name)
-
-    def _write(
-        self,
-        name: str,
-        df: DataFrame,
-        mode: str,
-        mark: Mark,
-        key: Sequence[str] = (),
-        layout: Layout = PLAIN,
-    ) -> Commit:
+        flagged, seen = observed(df.withColumn("rejected", rejected), bad=F.count_if("rejected"))
+        both = self._write(accepted_to[0], flagged, "int(rejected)")
+
+        def part(flag: int, rows: int, columns: Sequence[str]) -> Version:
+            folders = [folder for folder in both.folders if folder.endswith(f"={flag}")]
+            return Version(df.select(*columns).schema.toDDL(), folders, rows=rows)
+
+        good = part(0, both.rows - seen.get["bad"], accepted_to[1])
+        bad = part(1, seen.get["bad"], rejected_to[1])
+        self.publish(lambda tables: tables.update({accepted_to[0]: good, rejected_to[0]: bad}))
+        return good, bad
+
+    def advance(self, name: str, mark: Mark) -> None:
+        """Set a mark without changing any rows."""
+        self._swap(name, (), Version(), mark)
+
+    def forget(self, *prefixes: str) -> None:
+        """Take the tables whose names start like this out of the pointer. Their folders stay."""
+
+        def change(tables: dict[str, Version]) -> None:
+            for name in [name for name in tables if name.startswith(prefixes)]:
+                del tables[name]
+
+        self.publish(change)
+
+    @contextmanager
+    def together(self) -> Iterator[Store]:
+        """A view of the store whose changes are published all at once, if the block succeeds."""
+        draft = _Draft(self)
+        yield draft
+        if draft.changes:
+            self.publish(*draft.changes)
+
+    def publish(self, *changes: Change) -> None:
+        """Apply changes to the pointer, by renaming its next version into place."""
+        with self._switching:
+            tables = dict(self._tables())
+            for change in changes:
+                change(tables)
+            draft = f"{self.root}/_pointer/{uuid.uuid4().hex}.draft"
+            self.files.write_text(draft, json.dumps({n: v._asdict() for n, v in tables.items()}))
+            self.files.move(draft, self._pointer_path(self._number + 1))
+            self._number, self._pointer = self._number + 1, tables
+
+    def _tables(self) -> dict[str, Version]:
+        """The newest pointer, found by growing steps from the last one seen and not by a listing."""
+        with self._switching:
+            number, step = self._number, 1
+            while step:
+                found = self.files.exists(self._pointer_path(number + step))
+                number, step = (number + step, step * 2) if found else (number, step // 2)
+            if number > self._number:
+                entries = json.loads(self.files.read_text(self._pointer_path(number)))
+                self._number, self._pointer = number, {n: Version(**v) for n, v in entries.items()}
+            return self._pointer
+
+    def _pointer_path(self, number: int) -> str:
+        return f"{self.root}/_pointer/{number:08d}.json"
+
+    def _version(self, name: str, near: DataFrame | None = None) -> Version:
+        version = self._tables().get(name)
+        if version is None:
+            raise MissingTable(f"{self.root}/{name}")
+        if near is None or not version.partitioning:
+            return version
+        touched = set(near.agg(F.collect_set(F.expr(version.partitioning))).first()[0])
+        wanted = [folder for folder in version.folders if int(folder.rpartition("=")[2]) in touched]
+        return version._replace(folders=wanted)
+
+    def _write(self, name: str, df: DataFrame, partitioning: str | None) -> Version:
         folder = f"{name}/{uuid.uuid4().hex}"
-        path = f"{self.root}/{folder}"
-        counted, totals = observed(df, rows=F.count("*"))
-        writer = counted.write.format(layout.file_format).options(path=path, **layout.options)
-        writer = writer.partitionBy(*layout.partition_by)
-        if layout.buckets:
-            writer.bucketBy(layout.buckets, *layout.bucket_by).saveAsTable(_catalog_name(path))
+        partition = F.expr(partitioning or "0")
+        rows, seen = observed(df, rows=F.count("*"), partitions=F.collect_set(partition))
+        if partitioning:
+            writer = rows.withColumn("partition", partition).write.partitionBy("partition")
+            writer.parquet(f"{self.root}/{folder}")
+            folders = [f"{folder}/partition={value}" for value in sorted(seen.get["partitions"])]
         else:
-            writer.save()
-        return Commit(mode, folder, df.schema.jsonValue(), totals.get["rows"], mark, key, layout)
-
-    def _bucketed_table(self, path: str, schema: StructType, layout: Layout) -> DataFrame:
-        """Read a bucketed folder, first declaring it if this session's catalog has not seen it."""
-        table, partitions = _catalog_name(path), ", ".join(layout.partition_by)
-        with self._lock(table):
-            if not self.spark.catalog.tableExists(table):
-                self.spark.sql(
-                    f"CREATE TABLE {table} ({schema.toDDL()}) USING {layout.file_format} "
-                    + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-                    + f"CLUSTERED BY ({', '.join(layout.bucket_by)}) INTO {layout.buckets} BUCKETS "
-                    + f"LOCATION {sql_text(path)}"
-                )
-                if partitions:
-                    self.spark.catalog.recoverPartitions(table)
-        return self.spark.table(table)
-
-    def _live_commits(self, name: str) -> list[Commit]:
-        """The commits since the table was last replaced, oldest first."""
-        commits: list[Commit] = []
-        for number in reversed(range(self._commit_count(name))):
-            commits.append(self._commit(name, number))
-            if commits[-1].mode == "replace":
-                break
-        if not commits:
-            raise MissingTable(f"{self.root}/{name}")
-        return commits[::-1]
-
-    def _commit(self, name: str, number: int) -> Commit:
-        if (name, number) not in self._known_commits:
-            stream = self._files.open(self._commit_path(name, number))
-            try:
-                fields = json.loads(stream.readAllBytes())
-            finally:
-                stream.close()
-            layout = Layout(**fields.pop("layout"))
-            self._known_commits[name, number] = Commit(**fields, layout=layout)
-        return self._known_commits[name, number]
-
-    def _commit_count(self, name: str) -> int:
-        return len(self._files.globStatus(self._hadoop_path(f"{self.root}/{name}/_commits/*.json")))
-
-    def _commit_path(self, name: str, number: int):
-        return self._hadoop_path(f"{self.root}/{name}/_commits/{number:08d}.json")
+            rows.write.parquet(f"{self.root}/{folder}")
+            folders = [folder]
+        return Version(df.schema.toDDL(), folders, partitioning, seen.get["rows"])
+
+    def _swap(self, name: str, dropped: Sequence[str], new: Version, mark: Mark) -> Version:
+        def change(tables: dict[str, Version]) -> None:
+            old, gone = tables.get(name, new._replace(folders=())), set(dropped)
+            folders = [*(folder for folder in old.folders if folder not in gone), *new.folders]
+            latest = old.mark if mark is None else mark
+            tables[name] = old._replace(folders=folders, rows=new.rows, mark=latest)
+
+        self.publish(change)
+        return new
+
+
+class _Draft(Store):
+    """A store that sees its own changes and holds them back."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, store.root)
+        self._pointer = store._tables()
+        self.changes: list[Change] = []
+
+    def publish(self, *changes: Change) -> None:
+        with self._switching:
+            tables = dict(self._pointer)
+            for change in changes:
+                change(tables)
+            self._pointer = tables
+            self.changes += changes
+
+    def _tables(self) -> dict[str, Version]:
+        return self._pointer
+
+
+def clustered(df: DataFrame, partitioning: str) -> DataFrame:
+    """The rows gathered by partition, so that each gets few files. Spark splits a large one."""
+    gathered = df.withColumn("partition", F.expr(partitioning)).hint("rebalance", "partition")
+    return gathered.drop("partition")

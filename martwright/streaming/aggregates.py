@@ -14,11 +14,12 @@ from martwright.operators.integrity import is_rejected, judge_foreign_keys
 from martwright.operators.rows import as_doubles, key_set
 from martwright.operators.upsert import added_totals
 from martwright.plans.products.monthly import CELL, with_cells
-from martwright.plans.sales import LINE_KEY, UNIQUE_PARENTS, foreign_keys_of
+from martwright.plans.sales import BY_ORDER, LINE_KEY, UNIQUE_PARENTS, foreign_keys_of
+from martwright.runtime import Tasks, materialize, observed
 from martwright.sources.schemas import ORDER_DETAILS
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_stream, source_tables
-from martwright.streaming.sinks import create_empty, is_due, start_stream
+from martwright.streaming.sinks import add_to_log, create_empty, start_stream
 
 MONTHLY_SALES = "live/monthly_sales"
 COUNTED_LINES = "live/counted_lines"
@@ -37,32 +38,37 @@ _DAILY_SCHEMA = (
 
 
 def maintain_monthly_sales(
-    store: Store, tables: Tables, lines: DataFrame, interval: str | None = None
+    store: Store,
+    tables: Tables,
+    lines: DataFrame,
+    interval: str | None = None,
+    partitioning: str = BY_ORDER,
 ) -> StreamingQuery:
     """Keep monthly sales by category and country current. A line delivered again counts once.
 
-    The lines seen so far and the orders are only scanned for the micro-batch's keys, not shuffled.
+    A micro-batch reads only its own partitions of the lines seen so far, and its range of orders.
     """
 
-    def take_in(arrived: DataFrame, epoch: int) -> None:
-        if is_due(store, COUNTED_LINES, epoch):
-            unseen = arrived.distinct()
-            if store.exists(COUNTED_LINES):
-                repeats = store.read(COUNTED_LINES).join(unseen, LINE_KEY, "left_semi")
-                unseen = unseen.join(repeats, LINE_KEY, "left_anti")
-            store.append(COUNTED_LINES, unseen.withColumn("epoch", F.lit(epoch)), epoch)
-        if is_due(store, MONTHLY_SALES, epoch):
-            new = store.read(COUNTED_LINES).where(F.col("epoch") == epoch)
-            named = tables["order_headers"].join(key_set(new, "order_id"), "order_id", "left_semi")
-            additions = (
-                with_cells(new, ChainMap({"order_headers": named}, tables))
-                .groupBy(*CELL)
-                .agg(F.count("*").alias("line_count"), F.sum(line_amount()).alias("total_sales"))
-            )
-            totals = added_totals(store.read(MONTHLY_SALES), additions, CELL)
-            store.upsert(MONTHLY_SALES, totals, CELL, epoch)
+    def take_in(target: Store, arrived: DataFrame) -> None:
+        sent = arrived.distinct()
+        repeats = target.read(COUNTED_LINES, near=arrived).join(sent, LINE_KEY, "left_semi")
+        unseen = sent.join(repeats, LINE_KEY, "left_anti")
+        counted, ids = observed(unseen, low=F.min("order_id"), high=F.max("order_id"))
+        new = materialize(counted)
+        is_near = F.col("order_id").between(ids.get["low"], ids.get["high"])
+        nearby = tables["order_headers"].where(is_near)
+        named = nearby.join(key_set(new, "order_id"), "order_id", "left_semi")
+        additions = (
+            with_cells(new, ChainMap({"order_headers": named}, tables))
+            .groupBy(*CELL)
+            .agg(F.count("*").alias("line_count"), F.sum(line_amount()).alias("total_sales"))
+        )
+        with Tasks(store.spark) as tasks:
+            tasks.submit(add_to_log, target, COUNTED_LINES, new.select(*LINE_KEY))
+            target.rewrite(MONTHLY_SALES, lambda cells: added_totals(cells, additions, CELL))
 
     create_empty(store, MONTHLY_SALES, _MONTHLY_SCHEMA)
+    create_empty(store, COUNTED_LINES, "order_id bigint, product_id bigint", partitioning)
     typed = lines.select(*ORDER_DETAILS.columns)
     return start_stream(store, "monthly_sales", typed, take_in, interval)
 
@@ -79,9 +85,7 @@ def monitor_order_quality(
         .otherwise("PASS")
     )
 
-    def take_in(arrived: DataFrame, epoch: int) -> None:
-        if not is_due(store, DAILY_QUALITY, epoch):
-            return
+    def take_in(target: Store, arrived: DataFrame) -> None:
         additions = (
             judge_foreign_keys(arrived, foreign_keys, tables, UNIQUE_PARENTS)
             .groupBy("load_day")
@@ -92,8 +96,8 @@ def monitor_order_quality(
                 F.count_if(is_rejected()).alias("broken_references"),
             )
         )
-        days = added_totals(store.read(DAILY_QUALITY), additions, ["load_day"])
-        store.upsert(DAILY_QUALITY, days.withColumn("status", status), ["load_day"], epoch)
+        days = added_totals(target.read(DAILY_QUALITY), additions, ["load_day"])
+        target.replace(DAILY_QUALITY, days.withColumn("status", status))
 
     create_empty(store, DAILY_QUALITY, _DAILY_SCHEMA)
     flags = headers.select(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.money import line_amount
-from martwright.plans.sales import LINE_KEY, MEASURES, sales_lines
-from martwright.plans.star.facts import fact_layout
+from martwright.plans.sales import BY_ORDER, LINE_KEY, MEASURES, orders
+from martwright.plans.star.facts import by_line
+from martwright.runtime import materialize
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_stream, source_tables
-from martwright.streaming.sinks import is_due, start_stream
+from martwright.streaming.sinks import start_stream
 
 FACTS = "live/corrected_sales"
 
@@ -20,16 +21,18 @@ _STATE = ("corrected_at", "correction_id", *MEASURES)
 
 
 def apply_corrections(
-    store: Store, tables: Tables, lines: DataFrame, interval: str | None = None
+    store: Store,
+    tables: Tables,
+    lines: DataFrame,
+    interval: str | None = None,
+    partitioning: str = BY_ORDER,
 ) -> StreamingQuery:
     """Overwrite the measures of stored facts with their latest correction. Nothing is inserted.
 
     A fact remembers which correction it holds, so an older one that arrives late is only counted.
     """
 
-    def take_in(arrived: DataFrame, epoch: int) -> None:
-        if not is_due(store, FACTS, epoch):
-            return
+    def take_in(target: Store, arrived: DataFrame) -> None:
         newest = F.struct("corrected_at", "correction_id")
         offers = (
             arrived.dropna()
@@ -39,23 +42,22 @@ def apply_corrections(
             .join(tables["products"].select("product_id"), "product_id")
         )
         corrected = (
-            store.read(FACTS)
+            target.read(FACTS, near=arrived)
             .join(offers, LINE_KEY)
             .withColumn("state", F.greatest("offer", F.struct(*_STATE)))
             .selectExpr(*LINE_KEY, "state.*", "corrections + offers AS corrections")
         )
-        store.upsert(FACTS, corrected, LINE_KEY, epoch)
+        target.upsert(FACTS, materialize(corrected), LINE_KEY)
 
     if not store.exists(FACTS):
-        uncorrected = sales_lines(tables).selectExpr(
+        uncorrected = by_line(tables["order_details"].join(orders(tables), "order_id")).selectExpr(
             *LINE_KEY,
             "CAST(NULL AS timestamp_ntz) AS corrected_at",
             "bigint(NULL) AS correction_id",
             *MEASURES,
             "0L AS corrections",
         )
-        layout = fact_layout(tables)
-        store.replace(FACTS, layout.arrange(uncorrected), layout=layout)
+        store.replace(FACTS, uncorrected, partitioning=partitioning)
     return start_stream(store, "fact_corrections", lines, take_in, interval)
 
 

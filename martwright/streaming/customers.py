@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.plans.sales import CUSTOMER_HISTORY, standardized
+from martwright.plans.sales import BY_CUSTOMER, CUSTOMER_HISTORY, standardized
 from martwright.plans.star.dimensions import first_customer_versions
-from martwright.sources.store import Store
+from martwright.runtime import materialize
+from martwright.sources.store import Store, clustered
 from martwright.sources.tables import Tables, source_stream, source_tables
-from martwright.streaming.sinks import is_due, start_stream
+from martwright.streaming.sinks import add_to_log, create_empty, start_stream
 
 VERSIONS = "live/customer_versions"
 UPDATE_LOG = "live/customer_updates"
 
 
 def maintain_customer_history(
-    store: Store, tables: Tables, updates: DataFrame, interval: str | None = None
+    store: Store,
+    tables: Tables,
+    updates: DataFrame,
+    interval: str | None = None,
+    partitioning: str = BY_CUSTOMER,
 ) -> StreamingQuery:
     """Keep the Type 2 history right, in whatever order the updates arrive.
 
@@ -24,23 +29,19 @@ def maintain_customer_history(
     micro-batch then rewrites the history of just the customers it names.
     """
 
-    def take_in(arrived: DataFrame, epoch: int) -> None:
-        if is_due(store, UPDATE_LOG, epoch):
-            store.append(UPDATE_LOG, CUSTOMER_HISTORY.batch_winners(standardized(arrived)), epoch)
-        if is_due(store, VERSIONS, epoch):
-            touched = arrived.select("customer_id").distinct()
-            first, logged = (
-                rows.join(touched, "customer_id", "left_semi")
-                for rows in (
-                    store.read(VERSIONS).where("loaded_at IS NULL"),
-                    store.read(UPDATE_LOG),
-                )
-            )
-            history = CUSTOMER_HISTORY.extend(first, logged).drop("is_new")
-            store.upsert(VERSIONS, history, ["customer_id"], epoch)
+    def take_in(target: Store, arrived: DataFrame) -> None:
+        winners = materialize(CUSTOMER_HISTORY.batch_winners(standardized(arrived)))
+        create_empty(target, UPDATE_LOG, winners.schema.toDDL(), partitioning)
+        touched = winners.select("customer_id").distinct()
+        first = target.read(VERSIONS, near=winners).where("loaded_at IS NULL")
+        logged = add_to_log(target, UPDATE_LOG, winners)
+        named = (rows.join(touched, "customer_id", "left_semi") for rows in (first, logged))
+        history = CUSTOMER_HISTORY.extend(*named).drop("is_new")
+        target.upsert(VERSIONS, materialize(history), ["customer_id"])
 
     if not store.exists(VERSIONS):
-        store.replace(VERSIONS, first_customer_versions(tables))
+        versions = clustered(first_customer_versions(tables), partitioning)
+        store.replace(VERSIONS, versions, partitioning=partitioning)
     return start_stream(store, "customer_history", updates, take_in, interval)
 
 

@@ -13,7 +13,7 @@ from martwright.sources import csv_files
 from martwright.sources.schemas import ORDER_DETAILS
 from martwright.sources.store import Store
 from martwright.sources.tables import source_stream
-from martwright.streaming.sinks import create_empty, is_due, start_stream
+from martwright.streaming.sinks import create_empty, start_stream
 
 STAGED_LINES = "staging/streamed_order_details"
 REJECTS = "quarantine/streamed_order_details"
@@ -52,16 +52,15 @@ def ingest_order_lines(
 ) -> StreamingQuery:
     """Append the good records of each arriving order-line file, and quarantine the rest."""
 
-    def take_in(arrived: DataFrame, epoch: int) -> None:
+    def take_in(target: Store, arrived: DataFrame) -> None:
         parsed = _parse(arrived).persist()
         additions = {
             STAGED_LINES: parsed.where(_IS_GOOD).drop("reason", "record"),
             REJECTS: parsed.where("reason IS NOT NULL").drop(*ORDER_DETAILS.columns),
             FILE_LOG: _file_log(parsed),
         }
-        due = [table for table in additions if is_due(store, table, epoch)]
         try:
-            for_each(store.spark, due, lambda table: store.append(table, additions[table], epoch))
+            for_each(store.spark, additions, lambda table: target.append(table, additions[table]))
         finally:
             parsed.unpersist()
 

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import seconds_between
 from martwright.operators.as_of import with_nearest_events
 from martwright.operators.rows import key_set, latest, union_all
-from martwright.runtime import for_each
+from martwright.plans.sales import BY_ORDER
+from martwright.runtime import for_each, materialize
 from martwright.sources.store import Store
 from martwright.sources.tables import source_stream
-from martwright.streaming.sinks import create_empty, is_due, start_stream
+from martwright.streaming.sinks import add_to_log, create_empty, start_stream
 
 MATCHES = "live/line_headers"
 LINES = "live/arrived_lines"
@@ -65,7 +66,11 @@ def nearest_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def match_lines_to_headers(
-    store: Store, lines: DataFrame, headers: DataFrame, interval: str | None = None
+    store: Store,
+    lines: DataFrame,
+    headers: DataFrame,
+    interval: str | None = None,
+    partitioning: str = BY_ORDER,
 ) -> StreamingQuery:
     """Keep every streamed line paired with its nearest header so far.
 
@@ -75,18 +80,23 @@ def match_lines_to_headers(
     """
     streams = {LINES: lines.select(*_LOGGED[LINES]), HEADERS: headers.select(*_LOGGED[HEADERS])}
 
-    def take_in(arrived: DataFrame, epoch: int) -> None:
+    def take_in(target: Store, arrived: DataFrame) -> None:
         parts = {log: arrived.where(F.col("log") == log).select(*_LOGGED[log]) for log in _LOGGED}
         parts[HEADERS] = _one_per_batch(parts[HEADERS])
-        due = [log for log in parts if is_due(store, log, epoch)]
-        for_each(store.spark, due, lambda log: store.append(log, parts[log], epoch))
-        if is_due(store, MATCHES, epoch):
-            touched = key_set(arrived, "order_id")
-            logged = {log: store.read(log).join(touched, "order_id", "left_semi") for log in parts}
-            open_lines = logged[LINES].unionByName(parts[LINES].where("order_id IS NULL"))
-            store.upsert(MATCHES, nearest_headers(open_lines, logged[HEADERS]), ["row_id"], epoch)
-
-    create_empty(store, MATCHES, _MATCH_SCHEMA)
+        touched = key_set(arrived, "order_id")
+
+        def log_and_recall(log: str) -> DataFrame:
+            add_to_log(target, log, parts[log])
+            return target.read(log, near=arrived).join(touched, "order_id", "left_semi")
+
+        logged = for_each(store.spark, parts, log_and_recall)
+        open_lines = logged[LINES].unionByName(parts[LINES].where("order_id IS NULL"))
+        matches = materialize(nearest_headers(open_lines, logged[HEADERS]))
+        target.upsert(MATCHES, matches, ["row_id"])
+
+    create_empty(store, MATCHES, _MATCH_SCHEMA, partitioning)
+    for log, rows in streams.items():
+        create_empty(store, log, rows.schema.toDDL(), partitioning)
     both = union_all(rows.withColumn("log", F.lit(log)) for log, rows in streams.items())
     return start_stream(store, "late_lines", both, take_in, interval)
 

@@ -1,12 +1,13 @@
 """Starting streams that write to a store exactly once.
 
-Spark may hand a micro-batch over again after a failure. Every table is therefore committed with the
-micro-batch's number as its mark, and a write whose number is already there is skipped. A stream's
+Spark may hand a micro-batch over again after a failure. All its writes are therefore committed
+together with its number, and a micro-batch whose number is already there is skipped. A stream's
 checkpoint lives in its store, so the two cannot get out of step.
 
 No row may be dropped for being late, so no watermark could ever release state. What a stream has to
 remember is kept in tables instead of Spark's state store. That also leaves adaptive execution on,
-which splits the hot keys of a micro-batch.
+which splits the hot keys of a micro-batch. Those tables are partitioned by key, and a micro-batch
+reads and rewrites only the partitions that it names.
 """
 
 from __future__ import annotations
@@ -16,27 +17,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.rows import literal_rows
-from martwright.sources.store import Store
+from martwright.sources.store import Store, Version
 
 
-def is_due(store: Store, table: str, epoch: int) -> bool:
-    """Whether the table has yet to take in micro-batch number ``epoch``."""
-    mark = store.mark(table)
-    return mark is None or mark < epoch
-
-
-def create_empty(store: Store, table: str, schema: str) -> None:
+def create_empty(store: Store, table: str, schema: str, partitioning: str | None = None) -> None:
     """Create the table without rows unless it exists, so that it can be read before any arrive."""
     if not store.exists(table):
-        store.replace(table, literal_rows(store.spark, [], schema))
+        store.publish(lambda tables: tables.update({table: Version(schema, (), partitioning)}))
+
+
+def add_to_log(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """Add rows to the partitions they belong in, which stay one folder each. Returns those."""
+    return store.written(store.rewrite(table, lambda logged: logged.unionByName(rows), rows))
 
 
 def start_stream(
     store: Store,
     name: str,
     stream: DataFrame,
-    take_in: Callable[[DataFrame, int], None],
+    take_in: Callable[[Store, DataFrame], None],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Feed each micro-batch to ``take_in``, going on from where the stream ``name`` last stopped.
@@ -44,9 +43,16 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it takes what
     has arrived and ends.
     """
+
+    def take_in_once(arrived: DataFrame, epoch: int) -> None:
+        if store.mark(f"streams/{name}") != epoch:
+            with store.together() as target:
+                take_in(target, arrived)
+                target.advance(f"streams/{name}", epoch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(take_in)
+        stream.writeStream.foreachBatch(take_in_once)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -10,8 +10,14 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
 
-from martwright.sources.csv_files import NULL_TOKENS
-from martwright.sources.schemas import HEADER_OVERRIDES, Entity
+from martwright.sources.schemas import Entity
+
+NULL_TOKENS = {"", "NULL", "null", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "None"}
+HEADER_OVERRIDES = {
+    "companyname": "company_name",
+    "territorydescription": "territory_description",
+    "regiondescription": "region_description",
+}
 
 
 def read_file(content: bytes) -> tuple[str, list[str], list[list[str]]]:

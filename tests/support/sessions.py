@@ -42,9 +42,12 @@ class CrashingStore(Store):
         super().__init__(store.spark, store.root)
         self._table, self._survives = table, survives
 
-    def publish(self, name, commit):
-        if name == self._table:
+    def publish(self, *changes):
+        after = dict(before := self._tables())
+        for change in changes:
+            change(after)
+        if after.get(self._table) != before.get(self._table):
             if not self._survives:
-                raise Crash(name)
+                raise Crash(self._table)
             self._survives -= 1
-        return super().publish(name, commit)
+        super().publish(*changes)

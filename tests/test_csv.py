@@ -2,19 +2,23 @@
 
 import csv
 import io
+import random
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martwright.functions.text import snake_case
-from martwright.sources import csv_files
-from martwright.sources.csv_extracts import export_csv
+from martwright.runtime import materialize
+from martwright.sources import csv_files, csv_folder
+from martwright.sources.csv_extracts import export_csv, extract_folder
 from martwright.sources.schemas import HEADER_OVERRIDES, SHIPPER, Entity
 from tests.support.compare import assert_rows
 from tests.support.datasets import arrow_table, frame, landing_rows
+from tests.support.sessions import with_settings
 
 TEXT_PAIRS = Entity("pairs", "t.csv", {"a": "string", "b": "string"})
 AWKWARD_TEXT = st.text(alphabet='a ,;"\\\r\n\t#é🍋\x00\x85\N{LINE SEPARATOR}', max_size=6)
@@ -26,24 +30,44 @@ def delivered(spark, *contents):
     return spark.createDataFrame(arrow_table("landing_files", rows))
 
 
+def read_from_folder(spark, folder, entity, *contents):
+    """The typed records of the contents, written as files of as many senders."""
+    for number, content in enumerate(contents):
+        (folder / f"office [{number}]").mkdir()
+        data = content.encode() if isinstance(content, str) else content
+        (folder / f"office [{number}]" / entity.file_name).write_bytes(data)
+    opened = csv_folder.open_listed(csv_folder.landing_folder(spark, str(folder)), [entity])
+    return csv_files.typed_records(csv_folder.listed_records(materialize(opened)), entity)
+
+
 @FEW_LARGE_EXAMPLES
 @given(rows=st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=60, max_size=120))
-def test_any_text_survives_a_standard_csv_writer(spark, rows):
+def test_any_text_survives_a_standard_csv_writer(spark, tmp_path_factory, rows):
     files = []
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
         text = io.StringIO()
         csv.writer(text, quoting=quoting).writerows([("a", "b"), *rows])
         files.append(text.getvalue())
-    records = csv_files.read_records(delivered(spark, *files), TEXT_PAIRS)
-    assert_rows(records.select("a", "b"), [(a or None, b or None) for a, b in rows] * 2)
+    for records in (
+        csv_files.read_records(delivered(spark, *files), TEXT_PAIRS),
+        read_from_folder(spark, tmp_path_factory.mktemp("files"), TEXT_PAIRS, *files),
+    ):
+        assert_rows(records.select("a", "b"), [(a or None, b or None) for a, b in rows] * 2)
 
 
 def test_any_text_survives_an_extract(spark, store):
     pieces = ["", "NULL", *'a ;,"\\\r\n\t#🍋\x00\N{BYTE ORDER MARK}']
     texts = [first + second + third for first in pieces for second in pieces for third in pieces]
     rows = [(number, text, text) for number, text in enumerate([None, *texts])]
-    export_csv(store, "extract", frame(spark, "id int, a string, b string", rows), ";")
-    assert_rows(store.read("extract"), [(n, a or None, b or None) for n, a, b in rows])
+    exported = export_csv(store, "extract", frame(spark, "id int, a string, b string", rows), ";")
+    assert_rows(exported, [(n, a or None, b or None) for n, a, b in rows])
+
+
+def test_a_fixed_folder_holds_the_latest_export_only(spark, store):
+    for ids in (spark.range(5), spark.range(7, 9, numPartitions=1)):
+        export_csv(store, "ids", ids)
+    plain = spark.read.csv(extract_folder(store, "ids"), header=True, recursiveFileLookup=True)
+    assert_rows(plain, [("7",), ("8",)])
 
 
 def test_stray_quotes_and_carriage_returns_are_text(spark):
@@ -106,13 +130,31 @@ def test_header_styles(spark):
     assert_rows(whole, [("paid",)])
 
 
-def test_files_are_read_from_a_folder_too(spark, tmp_path):
-    (tmp_path / "north").mkdir()
-    content = "shipperID,companyName\n1,München\n".encode("latin-1")
-    (tmp_path / "north" / "shippers.csv").write_bytes(content)
-    (tmp_path / "north" / "orders - delta.csv").write_bytes(b"orderID\n")
-    files = csv_files.landing_folder(spark, str(tmp_path))
-    expected = [("north", "shippers.csv"), ("north", "orders - delta.csv")]
-    assert_rows(files.select("sender", "file_name"), expected)
-    records = csv_files.read_records(files, SHIPPER)
-    assert_rows(records.select(*SHIPPER.columns), [(1, "München", None)])
+def test_a_file_of_plain_lines_is_split_and_its_last_byte_decides_the_encoding(spark, tmp_path):
+    lines = ["shipperID,companyName", *(f'{n},"a,{n}"' for n in range(5000)), "5000,München"]
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        records = read_from_folder(spark, tmp_path, SHIPPER, "\r\n".join(lines).encode("latin-1"))
+        rows = records.selectExpr("shipper_id", "company_name", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in rows) == [*((n, f"a,{n}") for n in range(5000)), (5000, "München")]
+    assert len({row[2] for row in rows}) > 5
+
+
+def test_a_header_in_a_folder_may_span_lines(spark, tmp_path):
+    records = read_from_folder(spark, tmp_path, TEXT_PAIRS, '\n"B\n(unit)",a\nx,"y\r\nz"\r\nw,\n')
+    assert_rows(records.select("a", "b"), [("y\r\nz", "x"), (None, "w")])
+
+
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\n", "\r\n", "\n\r\n"]], ids=repr)
+def test_quoted_line_breaks_survive_any_line_ends_in_a_folder(spark, tmp_path, line_ends):
+    draw = random.Random(0)
+    texts = ["", "a", " a ", "a,b", '"', 'a""', "\n", "a\r\nb", "\ra", "\n\n", "\\"]
+    texts += ["a\r", "\r"] if len(line_ends) == 1 else []
+    rows = [("a", "b"), *product(texts, repeat=2)]
+
+    def field(text):
+        needs_quotes = set(text) & set('",\r\n') or draw.random() < 0.3
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    content = "".join(",".join(map(field, row)) + draw.choice(line_ends) for row in rows)
+    records = read_from_folder(spark, tmp_path, TEXT_PAIRS, content)
+    assert_rows(records.select("a", "b", "reason"), [(a or None, b or None, None) for a, b in rows[1:]])

@@ -1,14 +1,14 @@
 """The queries on delivered files agree with a record-by-record reading in plain Python."""
 
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 
 from martwright.plans import warehouse
 from martwright.plans.ingest import files as file_queries
 from martwright.plans.ingest import staging
-from martwright.plans.quality.rules import CRITICAL_FIELDS
-from martwright.plans.sales import FOREIGN_KEYS, STANDARD_COUNTRIES
+from martwright.sources.csv_folder import landing_folder
 from martwright.sources.schemas import (
     COUNTRY_STATS,
     CUSTOMERS,
@@ -16,14 +16,50 @@ from martwright.sources.schemas import (
     FIRST_BATCH,
     ORDER_DETAILS,
     ORDER_HEADERS,
+    SOURCE_SCHEMAS,
 )
 from martwright.streaming.landing import stream_landing_files
 from tests.support.compare import assert_rows
 from tests.support.csv_model import column_name, deliver, read_file
-from tests.support.datasets import read_table
+from tests.support.datasets import given_folder, read_table
+from tests.support.shapes import result_of
 
 ENTITIES = {**FIRST_BATCH, **DELTA_BATCH}
 
+# The model's own statement of the rules, so that a wrong constant in the library cannot pass.
+STANDARD_COUNTRIES = {"UK": "United Kingdom", "USA": "United States", "Ireland": "Republic of Ireland"}
+CRITICAL_FIELDS = {
+    "customers_delta": "customer_id company_name country region".split(),
+    "order_headers_delta": "order_id customer_id order_date shipped_date ship_region ship_postal_code".split(),
+    "order_details_delta": "order_id product_id unit_price quantity".split(),
+}
+FOREIGN_KEYS = [
+    ("products", "category_id", "category", "category_id"),
+    ("products", "supplier_id", "suppliers", "supplier_id"),
+    ("order_headers", "customer_id", "customers", "customer_id"),
+    ("order_headers", "employee_id", "employees", "employee_id"),
+    ("order_headers", "ship_via", "shipper", "shipper_id"),
+    ("order_details", "order_id", "order_headers", "order_id"),
+    ("order_details", "product_id", "products", "product_id"),
+]
+KEY_AND_REQUIRED = {
+    "orders.csv": ("order_id", ""),
+    "order_details.csv": ("order_id product_id", "unit_price quantity discount"),
+    "customers.csv": ("customer_id", "company_name"),
+    "products.csv": ("product_id", "product_name"),
+    "suppliers.csv": ("supplier_id", "company_name"),
+    "employees.csv": ("employee_id", "last_name first_name"),
+    "employee_territories.csv": ("employee_id territory_id", ""),
+    "categories.csv": ("category_id", "category_name"),
+    "shippers.csv": ("shipper_id", "company_name"),
+    "regions.csv": ("region_id", "region_description"),
+    "territories.csv": ("territory_id", "territory_description region_id"),
+    "world-data.csv": ("", ""),
+    "customers - delta.csv": ("customer_id", ""),
+    "orders - delta.csv": ("order_id", ""),
+    "order_details - delta.csv": ("", ""),
+}
+
 
 @pytest.fixture
 def files(data_dir):
@@ -34,6 +70,31 @@ def amount(line):
     return line["unit_price"] * line["quantity"] * (1 - line["discount"])
 
 
+def test_the_declared_files_have_the_agreed_keys_and_the_columns_of_their_tables(spark):
+    declared = {e.file_name: (" ".join(e.key), " ".join(e.required)) for e in ENTITIES.values()}
+    assert declared == KEY_AND_REQUIRED
+    for name in ENTITIES.keys() & SOURCE_SCHEMAS.keys():
+        table = spark.read.parquet(f"{given_folder('sf0.001')}/{name}.parquet")
+        in_files = table.drop("row_id", "loaded_at", "territory_ids")
+        assert dict(in_files.dtypes) == dict(ENTITIES[name].columns)
+
+
+def test_a_folder_loads_the_rows_that_the_same_bytes_in_a_table_do(spark, store, files, tmp_path):
+    names = ("order_headers", "order_details", "country_stats", "customers_delta")
+    entities = {name: ENTITIES[name] for name in names}
+    for file in files:
+        (tmp_path / "in" / str(file["file_id"])).mkdir(parents=True)
+        (tmp_path / "in" / str(file["file_id"]) / file["file_name"]).write_bytes(file["content"])
+    listed = landing_folder(spark, str(tmp_path / "in"))
+    readable, refused = staging.receive_files(store, listed, entities.values(), "folder")
+    expected = {name: deliver(files, entity) for name, entity in entities.items()}
+    assert_rows(refused.selectExpr("int(sender)"), zip(n for d in expected.values() for n in d.refused))
+    for name, delivery in expected.items():
+        load = staging.load_entity(store, readable, entities[name])
+        assert (load["records"], load["loaded"], load["rejected"]) == delivery.counts()[:3]
+        assert_rows(store.read(f"staging/{name}"), [row.values() for row in delivery.loaded])
+
+
 def test_file_shapes(spark, data_dir, files):
     expected = []
     for file in (file for file in files if file["file_name"].endswith(".csv")):
@@ -42,7 +103,7 @@ def test_file_shapes(spark, data_dir, files):
         status = "FAIL" if copies * 100 >= total else "WARNING" if copies else "PASS"
         shape = (encoding, len(header), total, copies, status)
         expected.append((file["file_id"], file["file_name"], *shape))
-    assert_rows(file_queries.check_file_shape(spark, data_dir), expected)
+    assert_rows(result_of(file_queries.check_file_shape, spark, data_dir), expected)
 
 
 def test_headers(spark, data_dir, files):
@@ -55,28 +116,28 @@ def test_headers(spark, data_dir, files):
             name = column_name(field)
             flags = (name in declared[file["file_name"]], uses[name] > 1)
             expected.append((file["file_id"], number, field, name, *flags))
-    assert_rows(file_queries.normalize_headers(spark, data_dir), expected)
+    assert_rows(result_of(file_queries.normalize_headers, spark, data_dir), expected)
 
 
 def test_customers_keep_their_text(spark, data_dir, files):
     records = [r for r in deliver(files, CUSTOMERS).records if r.reason != "field_count"]
     expected = [(record.file_id, *record.values.values()) for record in records]
-    assert_rows(file_queries.csv_read_customers(spark, data_dir), expected)
+    assert_rows(result_of(file_queries.csv_read_customers, spark, data_dir), expected)
 
 
 def test_conformed_orders(spark, data_dir, files):
     expected = [row.values() for row in deliver(files, ORDER_HEADERS).loaded]
-    assert_rows(file_queries.csv_conform_orders(spark, data_dir), expected)
+    assert_rows(result_of(file_queries.csv_conform_orders, spark, data_dir), expected)
 
 
 def test_rejected_lines(spark, data_dir, files):
     records = [record for record in deliver(files, ORDER_DETAILS).records if record.reason]
     expected = [(record.file_id, record.reason, *record.texts.values()) for record in records]
-    assert_rows(file_queries.csv_reject_order_lines(spark, data_dir), expected)
+    assert_rows(result_of(file_queries.csv_reject_order_lines, spark, data_dir), expected)
 
 
 def test_country_statistics(spark, data_dir, files):
-    parsed = file_queries.csv_parse_country_stats(spark, data_dir)
+    parsed = result_of(file_queries.csv_parse_country_stats, spark, data_dir)
     expected = [
         (record.file_id, *(record.values[name] for name in parsed.columns[1:-1]), record.invalid)
         for record in deliver(files, COUNTRY_STATS).records
@@ -94,7 +155,7 @@ def test_first_batch_report(spark, data_dir, files):
         status = "FAIL" if encodings and not delivery.loaded else status
         per_file = (len(encodings), encodings.count("LATIN-1"), len(delivery.refused))
         expected.append((entity.file_name, *per_file, *counts, status))
-    assert_rows(staging.stage_first_batch(spark, data_dir), expected)
+    assert_rows(result_of(staging.stage_first_batch, spark, data_dir), expected)
 
 
 def test_delta_report(spark, data_dir, files):
@@ -107,7 +168,7 @@ def test_delta_report(spark, data_dir, files):
         status = "PASS" if score >= 95 else "WARNING" if score >= 80 or not cells else "FAIL"
         per_file = (len(delivery.encodings), len(delivery.refused))
         expected.append((entity.file_name, *per_file, *delivery.counts(), score, status))
-    assert_rows(staging.stage_delta_batch(spark, data_dir), expected)
+    assert_rows(result_of(staging.stage_delta_batch, spark, data_dir), expected)
 
 
 def test_streamed_files(spark, data_dir, files):
@@ -117,45 +178,61 @@ def test_streamed_files(spark, data_dir, files):
         good = [record.values for record in own if record.reason in (None, "key_conflict")]
         counts = (len(good), len(own) - len(good), float(sum(map(amount, good))))
         expected.append((file_id, file_id in delivery.refused, *counts))
-    assert_rows(stream_landing_files(spark, data_dir), expected)
+    assert_rows(result_of(stream_landing_files, spark, data_dir), expected)
 
 
-def monthly_sales_from_files(files):
-    """The end-to-end result, one row at a time."""
-    rows = {name: deliver(files, entity).loaded for name, entity in ENTITIES.items()}
-    for key in FOREIGN_KEYS:
-        parents = {None, *(row[key.parent_column] for row in rows[key.parent])}
-        rows[key.child] = [row for row in rows[key.child] if row[key.column] in parents]
+def merged_from_files(files, deliveries):
+    """The conformed rows, the facts and each customer's states, one row at a time."""
+    rows = {name: deliver(files, entity).loaded for name, entity in FIRST_BATCH.items()}
+    for child, column, parent, parent_column in FOREIGN_KEYS:
+        parents = {None, *(row[parent_column] for row in rows[parent])}
+        rows[child] = [row for row in rows[child] if row[column] in parents]
     if any(min(line["unit_price"], line["quantity"]) < 0 for line in rows["order_details"]):
-        return []
-
-    def by(column, *names):
-        return {row[column]: row for name in names for row in rows[name]}
-
-    products, categories = by("product_id", "products"), by("category_id", "category")
-    customers = by("customer_id", "customers", "customers_delta")
-    old_orders, new_orders = by("order_id", "order_headers"), by("order_id", "order_headers_delta")
-    facts = {
-        (line["order_id"], line["product_id"]): old_orders[line["order_id"]] | line
-        for line in rows["order_details"]
-    }
-    usable = [line for line in rows["order_details_delta"] if None not in line.values()]
-    for line in sorted(usable, key=lambda l: (l["quantity"], l["unit_price"], l["discount"])):
-        key, order = (line["order_id"], line["product_id"]), new_orders.get(line["order_id"])
-        if key in facts:
-            facts[key] |= line
-        elif order and order["order_date"] and order["customer_id"] in customers:
-            facts[key] = order | line
+        return rows, [], {}
+
+    products = {row["product_id"] for row in rows["products"]}
+    facts, states = {}, defaultdict(list)
+    batches = [[rows[name] for name in ("customers", "order_headers", "order_details")]]
+    batches += [[deliver(part, entity).loaded for entity in DELTA_BATCH.values()] for part in deliveries]
+    for number, (customers, headers, lines) in enumerate(batches):
+        for row in customers:
+            row = row | {"country": STANDARD_COUNTRIES.get(row["country"], row["country"])}
+            state = {k: v or "" for k, v in row.items() if k not in ("company_name", "phone", "fax")}
+            if states[row["customer_id"]][-1:] != [state]:
+                states[row["customer_id"]].append(state)
+        orders = {row["order_id"]: row for row in headers}
+        usable = [line for line in lines if None not in line.values() and line["product_id"] in products]
+        for line in sorted(usable, key=itemgetter("quantity", "unit_price", "discount")):
+            key, order = (line["order_id"], line["product_id"]), orders.get(line["order_id"])
+            version = order and len(states.get(order["customer_id"], ())) or None
+            if key in facts:
+                facts[key] |= line | {"delivery": number}
+            elif number == 0 or (version and order["order_date"]):
+                facts[key] = order | line | {"version": version, "delivery": number}
+    return rows, facts.values(), states
 
+
+def test_whole_warehouse(spark, data_dir, files):
+    rows, facts, _ = merged_from_files(files, [files])
+    names = {row["category_id"]: row["category_name"] for row in rows["category"]}
+    categories = {row["product_id"]: names.get(row["category_id"]) for row in rows["products"]}
     sales = defaultdict(int)
-    for fact in facts.values():
-        category = categories.get(products.get(fact["product_id"], {}).get("category_id"))
-        day, country = fact["order_date"], fact["ship_country"]
+    for fact in facts:
+        category, day, country = categories[fact["product_id"]], fact["order_date"], fact["ship_country"]
         if None not in (category, day, country, fact["ship_address"], fact["ship_city"]):
             country = STANDARD_COUNTRIES.get(country, country)
-            sales[day.year, day.month, category["category_name"], country] += amount(fact)
-    return [(*cell, float(total)) for cell, total in sales.items()]
-
-
-def test_whole_warehouse(spark, data_dir, files):
-    assert_rows(warehouse.warehouse_end_to_end(spark, data_dir), monthly_sales_from_files(files))
+            sales[day.year, day.month, category, country] += amount(fact)
+    expected = [(*cell, float(total)) for cell, total in sales.items()]
+    assert_rows(result_of(warehouse.warehouse_end_to_end, spark, data_dir), expected)
+
+
+def test_two_deliveries(spark, data_dir, files):
+    names = {entity.file_name for entity in DELTA_BATCH.values()}
+    sent = sorted((file for file in files if file["file_name"] in names), key=itemgetter("file_id"))
+    half = (len(sent) + 1) // 2
+    _, facts, states = merged_from_files(files, [sent[:half], sent[half:]])
+    result = result_of(warehouse.merge_csv_deliveries, spark, data_dir)
+    for fact in facts:
+        latest = len(states.get(fact["customer_id"], ())) or None
+        fact.update(amount=float(amount(fact)), latest_version=latest)
+    assert_rows(result, map(itemgetter(*result.columns), facts))

@@ -1,6 +1,6 @@
 """Estimates stay near the exact figures, and learned repairs beat their baselines."""
 
-import os
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from statistics import median
@@ -13,17 +13,18 @@ from martwright.plans.remediation import learned
 from martwright.sources.tables import source_tables
 from martwright.statements import statement
 from tests.support.compare import assert_rows, run_sql
-from tests.support.datasets import read_table, write_tables
+from tests.support.datasets import given_folder, read_table, write_tables
+from tests.support.shapes import result_of
 
 
 @pytest.fixture(scope="module")
 def sample_dir():
     """A data set with enough rows to hold some out."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_folder("sf0.01")
 
 
 def test_column_cardinalities(spark, data_dir):
-    rows = profiles.approx_column_cardinality(spark, data_dir).collect()
+    rows = result_of(profiles.approx_column_cardinality, spark, data_dir).collect()
     assert len(rows) == 30
     tables = {name: read_table(data_dir, name) for name in {row.table_name for row in rows}}
     for table, column, non_null, estimate in rows:
@@ -38,7 +39,7 @@ def test_amount_quantiles(spark, data_dir):
         FROM (SELECT DISTINCT * FROM order_details)
         JOIN ({statement("product_categories")}) USING (product_id) GROUP BY 1"""
     amounts = {row["category_name"]: sorted(map(float, row["v"])) for row in run_sql(data_dir, sql)}
-    rows = profiles.approx_amount_quantiles(spark, data_dir).collect()
+    rows = result_of(profiles.approx_amount_quantiles, spark, data_dir).collect()
     assert len(rows) == 5 * len(amounts)
     for category, pct, count, estimate in rows:
         values = amounts[category]
@@ -54,7 +55,7 @@ def test_employee_reach(spark, data_dir):
         FROM ({statement("sales_lines")}) SEMI JOIN employees USING (employee_id)
         WHERE order_date IS NOT NULL GROUP BY employee_id, ROLLUP (y, q)"""
     exact = {row[:3]: row[3:] for row in (tuple(r.values()) for r in run_sql(data_dir, sql))}
-    rows = profiles.approx_employee_reach(spark, data_dir).collect()
+    rows = result_of(profiles.approx_employee_reach, spark, data_dir).collect()
     assert len(rows) == len(exact)
     for row in rows:
         assert row.line_count == exact[row[:3]][0]
@@ -76,6 +77,23 @@ def test_learned_regions_beat_the_commonest_of_the_country(spark, store, sample_
     assert scores["test_accuracy"] > scores["baseline_accuracy"]
 
 
+def test_cities_that_say_nothing_do_not_outvote_their_country(spark, store, tmp_path):
+    draw = random.Random(1)
+    customers = [
+        {
+            "customer_id": f"C{number}",
+            "country": f"Country {number % 10}",
+            "city": f"City {draw.randrange(600)}",
+            "postal_code": str(draw.randrange(900)),
+            "region": f"Region {number % 10}.{draw.choice([1, 1, 2])}",
+        }
+        for number in range(20_000)
+    ]
+    learned.predict_regions(store, source_tables(spark, write_tables(tmp_path, customers=customers)))
+    scores = dict(store.read(ENTITY_METRICS).select("metric", "value").collect())
+    assert scores["test_accuracy"] >= scores["baseline_accuracy"] > 0.6
+
+
 def test_learned_freight_beats_the_median(spark, store, sample_dir):
     rows = learned.predict_freight(store, source_tables(spark, sample_dir)).collect()
     usual = median(row.known_freight for row in rows if row.split == "train")
@@ -88,11 +106,11 @@ def test_learned_freight_beats_the_median(spark, store, sample_dir):
 
 
 def test_every_row_gets_a_prediction_whatever_its_inputs(spark, odd_dir):
-    regions = learned.learn_customer_region(spark, odd_dir).collect()
+    regions = result_of(learned.learn_customer_region, spark, odd_dir).collect()
     trained = {row.known_region for row in regions if row.split == "train"}
     assert len(regions) == len({row["customer_id"] for row in read_table(odd_dir, "customers")})
     assert all(row.predicted_region in trained and 0 <= row.confidence <= 1 for row in regions)
-    freights = learned.learn_missing_freight(spark, odd_dir).collect()
+    freights = result_of(learned.learn_missing_freight, spark, odd_dir).collect()
     assert len(freights) == len({row["order_id"] for row in read_table(odd_dir, "order_headers")})
     assert all(0 < row.predicted_freight < float("inf") for row in freights)
 
@@ -105,7 +123,7 @@ def test_learning_from_next_to_nothing(spark, tmp_path, known):
         customers=[{"customer_id": "A", "region": region}, {"customer_id": "B"}],
         order_headers=[{"order_id": 1, "freight": known}, {"order_id": 2}],
     )
-    regions = learned.learn_customer_region(spark, data_dir)
+    regions = result_of(learned.learn_customer_region, spark, data_dir)
     assert_rows(regions.select("predicted_region"), [(region,)] * 2)
-    freights = learned.learn_missing_freight(spark, data_dir)
+    freights = result_of(learned.learn_missing_freight, spark, data_dir)
     assert_rows(freights.select("predicted_freight"), [(known,)] * 2)

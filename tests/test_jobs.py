@@ -1,12 +1,13 @@
 """Single jobs: what they record, and what running them twice does."""
 
 from collections import ChainMap
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from martwright.cli import main
-from martwright.mart import INDICATORS, RUN_EVENTS, run_log
+from martwright.mart import INDICATORS, RUN_EVENTS, logged_run, run_log
 from martwright.operators.repairs import repaired_columns, value_before, without_traces
 from martwright.plans.incremental.customers import customer_versions
 from martwright.plans.incremental.dimensions import extend_geography
@@ -21,12 +22,15 @@ from martwright.plans.star.dimensions import (
 )
 from martwright.plans.star.facts import audit_geography_fanout, sales_facts
 from martwright.plans.star.load import DIM_GEOGRAPHY, STAR_TABLES, initial_warehouse_load
+from martwright.plans.warehouse import entity_catalog
 from martwright.registry import all_queries
+from martwright.sources.store import Store
 from martwright.sources.tables import source_tables
 from martwright.statements import statement
-from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 from tests.support.datasets import BATCHES, frame, write_tables
 from tests.support.sessions import Crash, CrashingStore
+from tests.support.shapes import result_of
 
 
 @pytest.fixture
@@ -81,7 +85,7 @@ def test_extending_the_geography_again_adds_nothing(store, tables):
 
 
 def test_the_run_log_rolls_each_batch_up(spark, data_dir):
-    log = delta_suite.quality_run_log(spark, data_dir)
+    log = result_of(delta_suite.quality_run_log, spark, data_dir)
     free = ("run_id", "started_at", "ended_at", "duration_s")
     assert_matches_sql(log, data_dir, statement("delta_run_outcomes"), free)
     runs = log.collect()
@@ -101,6 +105,47 @@ def test_earlier_and_unfinished_check_runs_stay_in_the_mart(store, tables, odd_d
     assert_matches_sql(trends, odd_dir, statement("quality_trend_dashboard"))
 
 
+@pytest.mark.parametrize(
+    ("statuses", "is_partial", "outcome"),
+    [
+        (["PASS", "INFO"], False, "SUCCESS"),
+        (["PASS", "WARNING"], False, "SUCCESS_WITH_WARNINGS"),
+        (["WARNING"], True, "PARTIAL"),
+        (["WARNING", "FAIL"], True, "FAILED"),
+    ],
+)
+def test_a_run_is_as_bad_as_its_worst_check(spark, store, statuses, is_partial, outcome):
+    with logged_run(store, "job") as run:
+        run.is_partial = is_partial
+        run.record(frame(spark, "status string", zip(statuses)))
+    assert_rows(run_log(store).select("outcome"), [(outcome,)])
+
+
+def test_the_catalog_lists_all_tables_with_their_sizes(spark, odd_dir):
+    stated = {("DWH", name): name for name in STAR_TABLES} | {("DWH", "fact_sales"): "sales_lines"}
+    for name in ("monthly_sales", "employee_performance", "shipper_logistics"):
+        stated["DataProduct", name] = f"publish_{name}"
+    expected = [(*entry, len(run_sql(odd_dir, statement(name)))) for entry, name in stated.items()]
+    expected += [("DQM", name, None) for name in ("run_log", "entity_metrics", "indicator_log")]
+    catalog = result_of(entity_catalog, spark, odd_dir)
+    complete = catalog.where("description != '' AND created_by != '' AND created_at IS NOT NULL")
+    assert_rows(complete.select("layer", "table_name", "row_count"), expected)
+
+
+def test_the_command_line_reports_failed_checks_and_facts_beyond_a_cut_calendar(spark, tmp_path):
+    line = {"product_id": 1, "unit_price": 1, "quantity": 1, "discount": 0}
+    data = write_tables(
+        tmp_path / "data",
+        order_headers=[{"order_id": year, "order_date": date(year, 5, 1)} for year in (1923, 2023)],
+        order_details=[{"order_id": year, **line} for year in (1923, 2023)],
+    )
+    store = Store(spark, str(tmp_path / "store"))
+    assert main(["load", "--data", data, "--store", store.root]) == 0
+    outside = store.read(INDICATORS).where("check_name = 'outside_calendar'")
+    assert_rows(outside.select("violations", "status"), [(1, "WARNING")])
+    assert main(["load", "--data", write_tables(tmp_path / "empty"), "--store", store.root]) == 3
+
+
 def test_a_negative_line_blocks_the_whole_load(spark, tmp_path):
     line = {"order_id": 1, "product_id": 1, "unit_price": 1, "quantity": -1, "discount": 0}
     report = initial_warehouse_load(spark, write_tables(tmp_path, order_details=[line]))

@@ -4,13 +4,17 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martwright.operators import checks
 from martwright.operators.rows import distinct_rows, flag_members, key_set
+from martwright.plans.ingest.files import csv_conform_orders
+from martwright.plans.products import employees, logistics
 from martwright.plans.products.monthly import publish_monthly_sales, with_cells
 from martwright.plans.quality import rules
 from martwright.plans.sales import order_lines, sales_lines
+from martwright.plans.star.facts import sales_facts
 from martwright.registry import all_queries
 from martwright.sources.tables import source_tables
 from tests.support.sessions import with_settings
@@ -36,6 +40,19 @@ def final_plan(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all frames that are written as Parquet, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
+
+
 def test_a_hot_key_is_split_when_it_is_looked_up_among_repeated_keys(spark, final_plan):
     rows = spark.range(0, 60_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
     with with_settings(spark, AS_IF_LARGE):
@@ -55,6 +72,44 @@ def test_a_hot_order_is_split_when_lines_meet_their_headers(spark, final_plan):
             assert "skew=true" in final_plan(sales_lines(tables, *columns).agg(F.sum("product_id")))
 
 
+def test_lines_become_stored_facts_in_three_shuffles_that_split_hot_keys(spark, odd_dir, final_plan):
+    numbers = spark.range(0, 60_000, numPartitions=6)
+    keys = ("if(id % 3 = 0, 0, id) AS order_id", "if(id % 3 = 1, 0, id) AS product_id")
+    headers = source_tables(spark, odd_dir)["order_headers"]
+    tables = {
+        "order_details": numbers.selectExpr(*keys, "1.5 AS unit_price", "id AS quantity", "0.0 AS discount"),
+        "order_headers": headers.limit(0).unionByName(numbers.toDF("order_id"), True),
+    }
+    dimensions = {
+        "dim_customer": numbers.selectExpr("string(id) AS customer_id", "id AS customer_key"),
+        "dim_product": numbers.selectExpr("id AS product_id", "id AS product_key"),
+    }
+    with with_settings(spark, AS_IF_LARGE):
+        plan = final_plan(sales_facts(tables, dimensions))
+    assert plan.count("SortMergeJoin(skew=true)") == 3  # product, order, and the null customer
+    assert plan.partition("AS quantity")[0].count("Exchange") == 3
+
+
+def test_employee_performance_expands_orders_and_not_lines(spark, odd_dir, written_plans):
+    with with_settings(spark, AS_IF_LARGE):
+        employees.employee_performance(source_tables(spark, odd_dir))
+    [expansion] = re.findall("Expand.*", written_plans[0])
+    assert "product_id" not in expansion
+
+
+def test_both_logistics_ranks_come_from_one_stored_input(spark, odd_dir, written_plans, final_plan):
+    with with_settings(spark, AS_IF_LARGE):
+        plan = final_plan(logistics.shipper_logistics(source_tables(spark, odd_dir)))
+    totals, ranks = written_plans
+    assert "Window" not in totals + plan and "quantity" not in ranks + plan
+
+
+def test_delivered_bytes_are_scanned_once_and_their_records_split_once(spark, odd_dir, written_plans):
+    csv_conform_orders(spark, odd_dir)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(written_plans))
+    assert sum("content#" in scan for scan in scans) == sum("records#" in scan for scan in scans) == 1
+
+
 def test_the_row_checks_of_a_table_share_one_scan(spark, odd_dir, final_plan):
     results = checks.run_suite(source_tables(spark, odd_dir), rules.DELTA_SUITE, by=["loaded_at"])
     assert final_plan(results).count("FileScan") == len(rules.DELTA_SUITE)

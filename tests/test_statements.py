@@ -9,6 +9,7 @@ from martwright.plans.star.facts import fact_sales
 from martwright.registry import all_queries
 from martwright.statements import statement, statement_for
 from tests.support.compare import assert_matches_sql
+from tests.support.shapes import SHAPES, result_of
 
 STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
 
@@ -18,7 +19,7 @@ def comparisons(request, spark, data_dir):
     """The selected comparisons, running a few at a time since each leaves most cores idle."""
 
     def compare(query):
-        assert_matches_sql(query(spark, data_dir), data_dir, statement_for(query))
+        assert_matches_sql(result_of(query, spark, data_dir), data_dir, statement_for(query))
 
     items = [item for item in request.session.items if "comparisons" in item.fixturenames]
     selected = dict.fromkeys(item.callspec.params["name"] for item in items)
@@ -33,14 +34,18 @@ def test_query_matches_its_statement(comparisons, name):
 
 
 def test_facts_match_and_have_unique_positive_keys(spark, data_dir):
-    facts = fact_sales(spark, data_dir)
+    facts = result_of(fact_sales, spark, data_dir)
     assert_matches_sql(facts, data_dir, statement("keyed_sales"), ignore=["sale_key"])
     keys = [key for (key,) in facts.select("sale_key").collect()]
     assert len({key for key in keys if key > 0}) == len(keys)
 
 
 def test_delta_results_match_and_have_one_run_per_batch(spark, data_dir):
-    results = delta_quality_suite(spark, data_dir)
+    results = result_of(delta_quality_suite, spark, data_dir)
     assert_matches_sql(results, data_dir, statement("delta_check_results"), ignore=["run_id"])
     runs = results.select("run_id", "loaded_at").distinct().collect()
     assert len(runs) == len({run.run_id for run in runs}) == len({run.loaded_at for run in runs})
+
+
+def test_every_query_has_its_columns_written_out():
+    assert set(SHAPES) == set(all_queries())

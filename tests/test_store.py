@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright.runtime import Tasks, materialize, shared_folder
-from martwright.sources.store import Layout, Store
+from martwright.sources.store import Store, by_range
 from martwright.sources.tables import MissingTable
 from tests.support.compare import assert_rows
 from tests.support.datasets import frame
+from tests.support.sessions import Crash
 
 
 @pytest.fixture
@@ -53,26 +55,46 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, store, pairs):
 def test_marks_survive_changes_and_compaction_but_not_a_replacement(store, pairs):
     store.append("t", pairs((1, "a")), mark=0)
     store.append("t", pairs((2, "b")))
-    store.compact("t")
-    assert store.mark("t") == 0
+    store.rewrite("t")
+    assert store.mark("t") == 0 and len(store.folders("t")) == 1
     store.replace("t", pairs())
     assert store.mark("t") is None
 
 
-def test_many_changes_are_compacted(spark, store, pairs):
-    store.replace("t", pairs((1, "first"), (2, "kept")), layout=Layout(partition_by=["id"]))
-    for turn in range(8):
-        store.upsert("t", pairs((1, str(turn))), ["id"], turn)
-    [folder] = store.folders("t")
-    assert_rows(spark.read.parquet(folder).select("id", "text"), [(1, "7"), (2, "kept")])
-    assert store.mark("t") == 7
-
-
-def test_appends_and_upserts_do_not_mix(store, pairs):
-    store.replace("t", pairs())
-    store.upsert("t", pairs((1, "a")), ["id"])
-    with pytest.raises(ValueError, match="Compact"):
-        store.append("t", pairs((1, "b")))
+def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, store, pairs, capsys):
+    rows = [(None, "a"), (1, "b"), (11, "c"), (12, "d"), (-25, "e")]
+    store.replace("t", pairs(*rows), partitioning=by_range("id", 10, 4))
+    before = set(store.folders("t"))
+    store.upsert("t", pairs((12, "f"), (31, "g")), ["id"])
+    assert len(before - set(store.folders("t"))) == 1 and len(store.folders("t")) == 4
+    expected = [*rows[:3], rows[4], (12, "f"), (31, "g")]
+    assert_rows(spark.read.parquet(*store.folders("t")), expected)
+    assert_rows(store.read("t", near=pairs((19, ""))), [(11, "c"), (12, "f")])
+    assert_rows(store.read("t", near=pairs()), [])
+    store.read("t").explain()
+    assert not re.search("Join|Sort|Exchange", capsys.readouterr().out)
+
+
+def test_changes_made_together_are_seen_all_at_once_or_never(store, pairs):
+    store.replace("a", pairs((1, "old")))
+    with pytest.raises(Crash), store.together() as draft:
+        draft.replace("a", pairs((1, "lost")))
+        raise Crash
+    with store.together() as draft:
+        draft.forget("a")
+        draft.append("b", pairs((2, "drafted")))
+        store.append("b", pairs((3, "direct")))
+        assert not draft.exists("a")
+        assert_rows(store.read("a"), [(1, "old")])
+    assert not store.exists("a")
+    assert_rows(store.read("b"), [(2, "drafted"), (3, "direct")])
+
+
+def test_a_reader_finds_the_newest_of_many_pointers(spark, store):
+    reader = Store(spark, store.root)
+    for mark in range(1, 40):
+        store.advance("t", mark)
+        assert mark % 13 or reader.mark("t") == Store(spark, store.root).mark("t") == mark
 
 
 def test_split_fills_a_table_and_its_quarantine_even_with_no_rows_for_one(store, pairs):
@@ -84,14 +106,12 @@ def test_split_fills_a_table_and_its_quarantine_even_with_no_rows_for_one(store,
     assert_rows(store.read("bad"), [])
 
 
-def test_changes_from_many_threads_all_count_even_across_a_compaction(spark, store, pairs):
+def test_appends_from_many_threads_all_count(spark, store, pairs):
     rows = [(number, "x") for number in range(12)]
     with Tasks(spark) as tasks:
         for row in rows:
             tasks.submit(store.append, "appended", pairs(row))
-            tasks.submit(store.upsert, "upserted", pairs(row), ["id"])
     assert_rows(store.read("appended"), rows)
-    assert_rows(store.read("upserted"), rows)
 
 
 def test_a_failed_task_is_raised_after_the_others_end(spark):

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from martwright.operators.rows import as_doubles
 from martwright.sources.schemas import ORDER_DETAILS
+from martwright.sources.store import Store, by_hash, by_range
 from martwright.sources.tables import source_stream, source_tables
 from martwright.statements import statement
 from martwright.streaming import aggregates, corrections, customers, landing, late_lines
@@ -41,7 +42,7 @@ JOBS = {
     ),
     "stream_match_late_lines": Job(
         ["order_details_delta", "order_headers_delta"],
-        lambda store, _, *streams: late_lines.match_lines_to_headers(store, *streams),
+        lambda store, _, *rows, **layout: late_lines.match_lines_to_headers(store, *rows, **layout),
         late_lines.MATCHES,
         lambda store: store.read(late_lines.MATCHES),
     ),
@@ -83,10 +84,40 @@ def run_with_a_crash(job, store, data_dir, inbox):
 @pytest.mark.parametrize("name", JOBS)
 def test_stream_survives_disorder_and_a_crash(store, odd_dir, tmp_path, name):
     run_with_a_crash(JOBS[name], store, odd_dir, tmp_path)
-    assert store.mark(JOBS[name].last_table) == 2
     assert_matches_sql(JOBS[name].result(store), odd_dir, statement(name))
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "stream_quality_monitor"])
+def test_a_small_micro_batch_reads_one_partition_of_the_history(
+    spark, store, odd_dir, tmp_path, monkeypatch, name
+):
+    job, opened = JOBS[name], []
+    by_customer = name == "stream_scd2_customers"
+    partitioning = by_hash("customer_id", 5) if by_customer else by_range("order_id", 7, 5)
+
+    def take_in(part: slice):
+        for source in job.sources:
+            rows = read_table(odd_dir, source)
+            rows = rows[part] if source == job.sources[0] else [] if part.stop == 1 else rows
+            (tmp_path / f"{source}.parquet").mkdir(exist_ok=True)
+            path = tmp_path / f"{source}.parquet" / f"{part.start}.parquet"
+            pq.write_table(arrow_table(source, rows), path)
+        streams = [source_stream(spark, str(tmp_path), source) for source in job.sources]
+        tables = source_tables(spark, odd_dir)
+        job.start(store, tables, *streams, partitioning=partitioning).awaitTermination()
+
+    def watched(self, version, read=Store.written):
+        opened.extend(version.folders)
+        return read(self, version)
+
+    take_in(slice(1, None))
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "written", watched)
+        take_in(slice(0, 1))
+    assert len({folder.rpartition("=")[2] for folder in opened if "=" in folder}) == 1
+    assert_matches_sql(job.result(store), odd_dir, statement(name))
+
+
 def test_each_landing_file_is_staged_once(store, odd_dir, tmp_path):
     def start(target, _, files):
         return landing.ingest_order_lines(target, files)

@@ -4,32 +4,39 @@ from collections import ChainMap
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
 from martwright.mart import INDICATORS, run_log
-from martwright.plans.incremental.audit import MERGE_LOG, merge_log
-from martwright.plans.incremental.facts import REJECTED_LINES
+from martwright.plans.incremental.audit import integrity_results, merge_log
 from martwright.plans.incremental.update import UpdateStopped, update_warehouse
 from martwright.plans.products import employees, logistics, monthly
 from martwright.plans.sales import (
     CUSTOMER_HISTORY,
     FIRST_LOAD_DATE,
-    LINE_KEY,
     MEASURES,
     STANDARD_COUNTRIES,
     order_lines,
 )
-from martwright.plans.star.load import DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, FACT_SALES, build_star
+from martwright.plans.star.load import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_GEOGRAPHY,
+    FACT_SALES,
+    MERGE_LOG,
+    REJECTED_LINES,
+    Layout,
+    build_star,
+)
 from martwright.sources.schemas import DELTA_BATCH
-from martwright.sources.store import Store
+from martwright.sources.store import Store, by_hash, by_range
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
 from tests.support.datasets import BATCHES, read_table
 from tests.support.sessions import Crash, CrashingStore, copy_of, with_settings
 
 MERGED_TABLES = (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, FACT_SALES, REJECTED_LINES, MERGE_LOG)
+SMALL_PARTITIONS = Layout(by_range("order_id", 30, 8), by_hash("customer_id", 3))
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +48,7 @@ def tables(spark, odd_dir):
 def copy_of_star(spark, tables, tmp_path_factory):
     """Makes stores that hold the first batch's star schema."""
     original = Store(spark, str(tmp_path_factory.mktemp("star")))
-    build_star(original, tables)
+    build_star(original, tables, layout=SMALL_PARTITIONS)
     return lambda: copy_of(original, tmp_path_factory.mktemp("star"))
 
 
@@ -54,8 +61,15 @@ def merged(copy_of_star, tables):
 
 def assert_same_warehouse(store, other):
     for table in MERGED_TABLES:
-        expected = other.read(table).drop("sale_key").collect()
-        assert_rows(store.read(table).drop("sale_key"), expected)
+        ours, theirs = (s.read(table).drop("sale_key", "highest_sale_key") for s in (store, other))
+        assert_rows(ours, theirs.collect())
+    keys = store.read(FACT_SALES).select("sale_key").collect()
+    assert len(set(keys)) == len(keys)
+
+
+def delivering(tables, wanted):
+    """The tables with only some of their delta rows."""
+    return ChainMap({name: tables[name].where(wanted) for name in DELTA_BATCH}, tables)
 
 
 def merge_row_by_row(data_dir):
@@ -119,9 +133,9 @@ def test_products_of_the_star_equal_those_of_its_sources(copy_of_star, tables):
 
 def test_a_reload_starts_afresh_or_else_leaves_the_old_star(merged, copy_of_star, tables, tmp_path):
     store = copy_of(merged, tmp_path)
-    broken = tables["order_details"].withColumn("quantity", F.expr("int(quantity div 0)"))
-    with pytest.raises(PySparkException):
-        build_star(store, ChainMap({"order_details": broken}, tables))
+    renumbering = ChainMap({"customers": tables["customers"].where("customer_id > 'B'")}, tables)
+    with pytest.raises(Crash):
+        build_star(CrashingStore(store, FACT_SALES), renumbering)
     assert_same_warehouse(store, merged)
 
     build_star(store, tables)
@@ -180,8 +194,8 @@ def test_a_stopped_run_is_finished_by_the_next_and_a_third_changes_nothing(
 
     update_warehouse(Store(spark, store.root), tables)
     assert_same_warehouse(store, merged)
-    outcomes = run_log(store).orderBy("started_at").select("outcome").collect()
-    assert outcomes == [("IN_PROGRESS",), ("SUCCESS_WITH_WARNINGS",)]
+    stopped, finished = run_log(store).orderBy("started_at").collect()
+    assert stopped.outcome == "IN_PROGRESS" and finished.ended_at
 
     folders = [store.folders(table) for table in MERGED_TABLES]
     update_warehouse(store, tables)
@@ -198,26 +212,74 @@ def test_a_crash_before_the_facts_are_committed_repeats_no_reject(merged, copy_o
     assert run_log(store).where("outcome = 'FAILED' AND comment LIKE 'Crash%'").count() == 1
 
 
-def test_bucketed_facts_merge_alike_and_are_never_shuffled(merged, store, tables, tmp_path, capsys):
-    build_star(store, tables, lines_per_bucket=12)
-    moved = copy_of(store, tmp_path)  # a folder that the session's catalog does not know yet
-    update_warehouse(moved, tables)
-    assert_same_warehouse(moved, merged)
+def test_a_merge_leaves_the_partitions_of_old_orders_alone(merged, copy_of_star):
+    before, after = ({f.split("/star/")[1] for f in s.folders(FACT_SALES)} for s in (copy_of_star(), merged))
+    assert len(before & after) == 3 and len(after - before) == 2
 
-    with with_settings(store.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        moved.read(FACT_SALES).join(tables["order_details_delta"], LINE_KEY, "left_semi").explain()
-    above_the_facts, found, _ = capsys.readouterr().out.partition("Bucketed: true")
-    assert found and "SortMergeJoin" in above_the_facts and "Exchange" not in above_the_facts
 
+def test_late_rows_give_the_star_of_an_in_order_merge(merged, copy_of_star, tables):
+    store, batch = copy_of_star(), F.col("loaded_at")
+    is_late = (batch == local_time(BATCHES[2])) | ((batch > local_time(BATCHES[0])) & F.expr("row_id % 5 = 0"))
+    update_warehouse(store, delivering(tables, ~is_late))
+    monthly.refresh_published_sales(store)
+    folders = [store.folders(table) for table in MERGED_TABLES]
+    with pytest.raises(Crash):
+        update_warehouse(CrashingStore(store, FACT_SALES), delivering(tables, is_late))
+    assert [store.folders(table) for table in MERGED_TABLES] == folders
+
+    update_warehouse(store, delivering(tables, is_late))
+    assert_same_warehouse(store, merged)
+    rebuilt = monthly.monthly_sales_of_star(merged.layer("star")).collect()
+    assert_rows(monthly.refresh_published_sales(store), rebuilt)
+    findings = store.read(INDICATORS).where("check_name = 'batch_in_order'")
+    assert_rows(findings.select("loaded_at", "status").distinct(), ((b, "WARNING") for b in BATCHES[1:]))
 
-def test_a_batch_that_turns_up_after_its_turn_is_reported(merged, tables):
-    overdue = BATCHES[0] + timedelta(hours=1)
-    late = {name: tables[name] for name in DELTA_BATCH}
-    late["customers_delta"] = late["customers_delta"].withColumn("loaded_at", local_time(overdue))
-    update_warehouse(merged, late)
-    findings = merged.read(INDICATORS).where("check_name = 'batch_in_order'")
-    expected = [(overdue, late["customers_delta"].count(), "FAIL")]
-    assert_rows(findings.select("loaded_at", "violations", "status"), expected)
+    folders = [store.folders(table) for table in MERGED_TABLES]
+    update_warehouse(store, delivering(tables, is_late))
+    assert [store.folders(table) for table in MERGED_TABLES] == folders
+
+
+def test_the_very_first_batch_may_come_after_a_stopped_run(merged, copy_of_star, tables):
+    store, is_late = copy_of_star(), F.col("loaded_at") == local_time(BATCHES[0])
+    with pytest.raises(UpdateStopped):
+        update_warehouse(store, delivering(tables, ~is_late), stop_before_facts=True)
+    update_warehouse(store, delivering(tables, is_late))
+    assert_same_warehouse(store, merged)
+
+
+def test_a_replay_takes_back_the_patches_of_later_batches(copy_of_star, tables):
+    store, in_order = copy_of_star(), copy_of_star()
+    update_warehouse(in_order, tables, repair=True)
+    is_late = F.col("loaded_at") == local_time(BATCHES[1])
+    for wanted in (~is_late, is_late):
+        update_warehouse(store, delivering(tables, wanted), repair=True)
+    assert_same_warehouse(store, in_order)
+
+
+def test_published_sales_are_refreshed_without_reading_a_fact(merged, copy_of_star, tables):
+    store = copy_of_star()
+    monthly.refresh_published_sales(store)
+    update_warehouse(store, tables)
+    store.rewrite(FACT_SALES, lambda facts: facts.limit(0))
+    rebuilt = monthly.monthly_sales_of_star(merged.layer("star")).collect()
+    for _ in range(2):
+        assert_rows(monthly.refresh_published_sales(store), rebuilt)
+
+
+def test_the_integrity_checks_find_dangling_keys_and_second_current_versions(merged):
+    facts, versions = merged.read(FACT_SALES), merged.read(DIM_CUSTOMER)
+    key = facts.agg(F.min("customer_key")).first()[0]
+    twice = versions.where("is_current AND customer_id = 'C7'").withColumn("customer_key", F.lit(0))
+    damaged = versions.where(F.col("customer_key") != key).unionByName(twice)
+
+    def findings(dimension):
+        results = integrity_results(facts, dimension)
+        wanted = results.where("check_name IN ('referential', 'single_current_version')")
+        return wanted.select("check_name", "violations", "status")
+
+    dangling = facts.where(F.col("customer_key") == key).count()
+    assert_rows(findings(versions), [("referential", 0, "PASS"), ("single_current_version", 0, "PASS")])
+    assert_rows(findings(damaged), [("referential", dangling, "FAIL"), ("single_current_version", 1, "FAIL")])
 
 
 def test_cancelled_batches_are_quarantined_whole(copy_of_star, tables):

@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from martwright.mart import CATALOG, ENTITY_METRICS, INDICATORS, MART_TABLES, run_log
+from martwright.mart import CATALOG, ENTITY_METRICS, INDICATORS, run_log
 from martwright.plans.ingest.conformance import RowsRejected, conform
 from martwright.plans.remediation.run import FIX_LOG
 from martwright.plans.star.gate import GateClosed
-from martwright.plans.star.load import STAR_TABLES
 from martwright.plans.warehouse import Warehouse
+from martwright.sources.csv_extracts import extract_folder
 from martwright.sources.schemas import DELTA_BATCH, FIRST_BATCH
 from martwright.sources.store import Store
 from tests.support.compare import assert_rows
@@ -104,9 +104,8 @@ def test_the_products_come_from_the_merged_star(read):
         [(2023, 12, "Tea", "United Kingdom", 35), (2024, 1, "Tea", "United Kingdom", 20)],
     )
     performance = ("year", "full_name", "total_sales", "distinct_products", "sales_rank")
-    for layer in ("products", "extracts"):
-        expected = [(2023, "Kim Lee", 35, 2, 1), (2024, "Kim Lee", 20, 1, 1)]
-        assert_rows(read(f"{layer}/employee_performance", *performance), expected)
+    expected = [(2023, "Kim Lee", 35, 2, 1), (2024, "Kim Lee", 20, 1, 1)]
+    assert_rows(read("products/employee_performance", *performance), expected)
     logistics = ("quarter", "city", "region", "shipments", "total_freight", "units", "avg_gdp")
     assert_rows(
         read("products/shipper_logistics", *logistics),
@@ -115,15 +114,17 @@ def test_the_products_come_from_the_merged_star(read):
 
 
 def test_extracts_are_plain_csv(warehouse):
-    [folder] = warehouse.store.folders("extracts/dim_shipper")
+    folder = extract_folder(warehouse.store, "dim_shipper")
     [file] = Path(folder.removeprefix("file:")).glob("*.csv")
     assert file.read_text() == "shipper_key,shipper_id,company_name,phone\n1,1,Fast; Ltd,\n"
 
 
 def test_every_run_has_ended_and_owns_its_checks_and_counts(warehouse):
     runs = run_log(warehouse.store)
-    assert runs.where("outcome IN ('FAILED', 'IN_PROGRESS') OR NOT duration_s >= 0").isEmpty()
-    assert_rows(runs.where("outcome = 'PARTIAL'").select("process"), [("stage_first_batch",)])
+    assert runs.where("outcome = 'IN_PROGRESS' OR NOT duration_s >= 0").isEmpty()
+    with_failures = warehouse.store.read(INDICATORS).where("status = 'FAIL'").select("run_id")
+    failed = runs.where("outcome = 'FAILED' AND comment LIKE 'Finished%'").select("run_id").collect()
+    assert failed and set(failed) == set(with_failures.collect())
     for table in (INDICATORS, ENTITY_METRICS):
         assert warehouse.store.read(table).join(runs, "run_id", "left_anti").isEmpty()
     counts = warehouse.store.read(INDICATORS).where("check_name IN ('row_count', 'reconciliation')")
@@ -138,7 +139,26 @@ def test_a_stage_runs_alone_and_a_rerun_adds_nothing(warehouse, tmp_path):
     for table in ("star/fact_sales", "star/dim_customer", "products/monthly_sales"):
         assert_rows(store.read(table), warehouse.store.read(table).collect())
     layers = store.read(CATALOG).groupBy("layer").count()
-    assert_rows(layers, [("star", len(STAR_TABLES)), ("mart", len(MART_TABLES)), ("products", 3)])
+    assert_rows(layers, [("DWH", 7), ("DQM", 3), ("DataProduct", 3)])
+    facts = store.read(CATALOG).where("table_name = 'fact_sales'")
+    assert_rows(facts.select("row_count", "created_by"), [(3, "update_warehouse")])
+
+
+def test_a_second_delivery_corrects_the_first_even_after_a_reload(spark, warehouse, tmp_path):
+    later = [
+        ("customers - delta.csv", CUSTOMERS + "BOB,B,4 Fir,Hull,,UK\n"),
+        ("order_details - delta.csv", LINES + "1,1,10,1,0\nbroken\n"),
+    ]
+    files = spark.createDataFrame(arrow_table("landing_files", landing_rows(FILES + later)))
+    store = copy_of(warehouse.store, tmp_path)
+    for first in ([], ["load_star"]):
+        Warehouse(store, files, warehouse.country_regions).run([*first, "stage_delta", "merge_delta"])
+        versions = store.read("star/dim_customer").where("customer_id = 'BOB'")
+        assert_rows(versions.select("version", "address"), [(1, "2 Elm"), (2, "3 Ash"), (3, "4 Fir")])
+        facts = store.read("star/fact_sales").select("order_id", "product_id", "quantity", "updates")
+        assert_rows(facts, [(1, 1, 1, 2), (1, 2, 2, 0), (3, 2, 4, 0)])
+        rejects = store.read("quarantine/delivered_records").select("record", "reason")
+        assert_rows(rejects, [("broken", "field_count")])
 
 
 def test_a_failed_gate_stops_all_later_stages(warehouse, tmp_path):
