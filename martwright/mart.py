@@ -169,7 +169,7 @@ class Run:
     def register(
         self, descriptions: Mapping[str, str], rows: Mapping[str, int] | None = None
     ) -> Future:
-        """Enter stored tables in the catalog with their ``rows``, replacing their earlier entries."""
+        """Enter stored tables in the catalog with their ``rows``, replacing earlier entries."""
         entries = literal_rows(
             self._store.spark,
             (

@@ -35,7 +35,9 @@ def days_bridging(df: DataFrame, column: str, max_gap: int = 10_000) -> DataFram
     days = df.agg(F.sort_array(F.collect_set(column)).alias("days"))  # at most one per calendar day
     steps = days.selectExpr("inline(arrays_zip(days, slice(days, 2, size(days)))) AS (day, next)")
     last = F.when(F.datediff("next", "day") <= max_gap, F.date_sub("next", 1))
-    return steps.select(F.explode(F.sequence("day", F.coalesce(last, "day"))).alias("calendar_date"))
+    return steps.select(
+        F.explode(F.sequence("day", F.coalesce(last, "day"))).alias("calendar_date")
+    )
 
 
 def describe_days(

@@ -35,7 +35,9 @@ def most_frequent(df: DataFrame, context: Sequence[str], label: str, name: str)
     return lookup_table(counts, context, summary.alias(name))
 
 
-def _with_proposals(df: DataFrame, training: DataFrame, label: str, keys: list[Column]) -> DataFrame:
+def _with_proposals(
+    df: DataFrame, training: DataFrame, label: str, keys: list[Column]
+) -> DataFrame:
     """Add ``proposals``: for each kind of context, the ``most_frequent`` label of the row's own."""
     seen = training.select(F.posexplode(F.array(*keys)).alias("kind", "_context"), label)
     modes = materialize(most_frequent(seen, ["kind", "_context"], label, "mode"))
@@ -74,7 +76,9 @@ def predict_by_context(
     keys += [F.when(~F.exists(key, F.isnull), key) for key in finer]
     start, truth = F.col("proposals")[0], F.col(label)
 
-    trial = _with_proposals(training.where(is_validation), training.where(~is_validation), label, keys)
+    trial = _with_proposals(
+        training.where(is_validation), training.where(~is_validation), label, keys
+    )
     duels = trial.select("*", F.posexplode("proposals").alias("kind", "proposal"))
     proposal = F.col("proposal")
     record = (
@@ -86,7 +90,9 @@ def predict_by_context(
         )
     )
     trusted = [row[0] for row in record.where("wins - losses > 3 * sqrt(wins + losses)").collect()]
-    commonest = most_frequent(training.withColumn("_all", F.lit(0)), ["_all"], label, "mode").first()
+    commonest = most_frequent(
+        training.withColumn("_all", F.lit(0)), ["_all"], label, "mode"
+    ).first()
 
     def scored(proposal: Column, kind: Column) -> Column:
         prior = F.when(proposal["value"] == start["value"], start["support"] / start["rows"])

@@ -74,7 +74,9 @@ def with_ranks(df: DataFrame, group: Sequence[str], rankings: Mapping[str, Ranki
         .withColumn("_band", F.coalesce(*(_band(F.col(key)["part0"]) for key in values)))
     )
     below = F.col("_band_start") + _rows_before([*scope, "_band"], list(values))
-    descending = which.isin([f"_by_{name}" for name, ranking in rankings.items() if ranking.descending])
+    descending = which.isin(
+        [f"_by_{name}" for name, ranking in rankings.items() if ranking.descending]
+    )
     ahead = F.when(descending, F.col("total") - below - F.col("count")).otherwise(below)
     placed = banded.join(_band_spans(banded, scope), [*scope, "_band"])
     ranks = materialize(placed.select(*scope, *values, (ahead + 1).cast("int").alias("_rank")))

@@ -49,8 +49,12 @@ def merge_repaired_customers(store: Store, run: Run, tables: Tables, through: st
         return
     done = store.mark(DIM_CUSTOMER)
     repaired = {issue.entity: between(tables[issue.entity], done) for issue in BATCH_ISSUES}
-    updates = standardized(repaired["customers_delta"]).withColumn("is_patch", was_repaired("region"))
-    merged = CUSTOMER_HISTORY.extend_with_patches(current_versions(store, updates), updates, "region")
+    updates = standardized(repaired["customers_delta"]).withColumn(
+        "is_patch", was_repaired("region")
+    )
+    merged = CUSTOMER_HISTORY.extend_with_patches(
+        current_versions(store, updates), updates, "region"
+    )
     closed_by = F.lead("loaded_at").over(Window.partitionBy("customer_id").orderBy("version"))
     changed = merged.withColumn("closed_by", closed_by).where(
         "is_new OR NOT is_current OR size(patches) > 0"

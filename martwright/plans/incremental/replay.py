@@ -76,7 +76,9 @@ def keep_late_rows(store: Store, run: Run, offered: Tables) -> str | None:
     times = union_all(rows.select("loaded_at") for rows in late.values())
     first = times.agg(F.min("loaded_at").cast("string")).first()[0]
     if first:
-        counted = times.groupBy("loaded_at").agg(*(F.count("*").alias(n) for n in ("total", "violations")))
+        counted = times.groupBy("loaded_at").agg(
+            *(F.count("*").alias(n) for n in ("total", "violations"))
+        )
         findings = checks.labelled(counted, "star", "batch_in_order")
         run.record(checks.graded(findings, checks.on_any(checks.WARNING)))
         for_each(store.spark, late, lambda name: store.append(RECEIVED[name], late[name]))
@@ -95,7 +97,9 @@ def rewind(store: Store, batch: str) -> None:
         patches = since(store.read(REGION_PATCHES), batch) if store.exists(REGION_PATCHES) else None
         tasks.submit(_undo_versions, store, batch, patches)
         if store.exists(DIM_GEOGRAPHY):
-            tasks.submit(store.rewrite, DIM_GEOGRAPHY, lambda rows: earlier(rows, "first_loaded_at"))
+            tasks.submit(
+                store.rewrite, DIM_GEOGRAPHY, lambda rows: earlier(rows, "first_loaded_at")
+            )
         for log in filter(store.exists, _LOGS):
             tasks.submit(store.rewrite, log, earlier)
         times = union_all(store.read(table).select("loaded_at") for table in RECEIVED.values())
@@ -130,4 +134,6 @@ def _undo_versions(store: Store, batch: str, patches: DataFrame | None) -> None:
         region = F.expr("if(patch IS NULL, region, patch.old_value)")
         return unpatched.withColumn("region", region).select(*versions.columns)
 
-    store.rewrite(DIM_CUSTOMER, as_before, union_all(rows.select("customer_id") for rows in touched))
+    store.rewrite(
+        DIM_CUSTOMER, as_before, union_all(rows.select("customer_id") for rows in touched)
+    )

@@ -67,7 +67,9 @@ class _Merge:
     precedence: Sequence[str]
     stop_before_facts: bool
 
-    def take_in(self, tables: Tables, through: str | None, earlier: DataFrame | None = None) -> None:
+    def take_in(
+        self, tables: Tables, through: str | None, earlier: DataFrame | None = None
+    ) -> None:
         """Merge up to ``through``. A batch in the ``earlier`` merge log keeps its admission."""
         store, run, done = self.store, self.run, self.store.mark(FACT_SALES)
         unmerged = {name: replay.unmerged_rows(store, name, tables[name]) for name in DELTA_BATCH}
@@ -147,7 +149,9 @@ class _Merge:
 
             changed = facts.changed_facts(journal, stored.columns)
             rewritten = tasks.submit(store.upsert, FACT_SALES, changed, LINE_KEY, through)
-            tasks.submit(store.append, REJECTED_LINES, facts.rejected_lines(lines, products, journal))
+            tasks.submit(
+                store.append, REJECTED_LINES, facts.rejected_lines(lines, products, journal)
+            )
             tasks.submit(store.append, replay.FACT_CHANGES, replay.fact_changes(journal))
             report = audit.batch_report(between(batches, None, through), versions, journal, before)
             store.append(MERGE_LOG, report)
@@ -323,7 +327,7 @@ def replay_late_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_and_merge_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check, repair and merge every batch, and show what the repairs did to each customer version."""
+    """Check, repair and merge every batch, and show the effect on each customer version."""
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "repair-and-merge")
     build_star(store, tables)
     update_warehouse(store, tables, repair=True)

@@ -33,7 +33,10 @@ def receive_files(
     refused = F.col("refusal").isNotNull()
     if "content" in files.columns:
         opened = csv_files.open_files(files, entities).withColumns(
-            {"records": F.when(~refused, F.col("records")), "content": F.when(refused, F.col("content"))}
+            {
+                "records": F.when(~refused, F.col("records")),
+                "content": F.when(refused, F.col("content")),
+            }
         )
     else:
         opened = csv_folder.open_listed(files, entities)
@@ -135,17 +138,22 @@ def control_totals(staged: DataFrame, entity: Entity) -> DataFrame:
 
     Text counts as its length in code points, a date as its days since 1970, a flag as 0 or 1.
     """
-    measures = {"string": "length", "binary": "length", "date": "unix_date", "boolean": "int"}
+    measures = {
+        **dict.fromkeys(("string", "binary"), "length({})"),
+        **dict.fromkeys(("date", "timestamp_ntz"), "unix_date(date({}))"),
+    }
 
     def totals(name: str, kind: str) -> Column:
-        value = f"unix_date(date({name}))" if kind == "timestamp_ntz" else f"{measures.get(kind, '')}({name})"
+        value = measures.get(kind, "{}").format(name)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
             sum_or_zero(F.expr(value).try_cast("decimal(38,4)")).alias("control_total"),
         )
 
-    summed = staged.agg(F.array(*(totals(*column) for column in entity.columns.items())).alias("all"))
+    summed = staged.agg(
+        F.array(*(totals(*column) for column in entity.columns.items())).alias("all")
+    )
     return summed.select(F.lit(entity.file_name).alias("file_name"), F.inline("all"))
 
 

@@ -127,7 +127,9 @@ def publish_shipper_logistics_after_merge(spark: SparkSession, data_dir: str) ->
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "merged-logistics")
     build_star(store, tables)
     update_warehouse(store, tables)
-    product = SHIPPER_LOGISTICS.publish(store, lambda: shipper_logistics_of_star(store.layer("star")))
+    product = SHIPPER_LOGISTICS.publish(
+        store, lambda: shipper_logistics_of_star(store.layer("star"))
+    )
     return as_doubles(product, "total_freight", "total_sales")
 
 

@@ -59,7 +59,7 @@ def repair_tables(
 def logged_cells(
     table: DataFrame, entity: str, column: str, category: str | None, shown_as: str = "string"
 ) -> DataFrame:
-    """The fix log's rows for the traces of one column. A version is keyed by customer and number."""
+    """The fix log's rows for one column's traces. A version is keyed by customer and number."""
     row_key = F.concat_ws("#", "customer_id", "version") if entity == "dim_customer" else table[0]
     labels = F.lit(category).cast("string").alias("category"), F.lit(entity).alias("entity")
     return repairs.fix_log(table, column, row_key, shown_as).select(*labels, "*")
@@ -68,7 +68,9 @@ def logged_cells(
 def fix_log(repaired: Tables, issues: Collection[Issue]) -> DataFrame:
     """Every cell that the repairs of ``issues`` changed. Region patches have no category."""
     logs = [
-        logged_cells(repaired[i.entity], i.entity, i.column, i.category, i.logged_as) for i in issues
+        logged_cells(
+            repaired[i.entity], i.entity, i.column, i.category, i.logged_as
+        ) for i in issues
     ]
     if "dim_customer" in by_entity(issues):
         patches = logged_cells(repaired["dim_customer"], "dim_customer", "region", None)

@@ -117,7 +117,9 @@ def build_star(
         facts, seen = observed(facts, **figures, unresolved=F.count_if(F.expr(lacks_key)))
         counts["fact_sales"] = star.replace(FACT_SALES, facts, partitioning=layout.facts).rows
         sizes = {"customer_rows": counts["dim_customer"], "fact_rows": counts["fact_sales"]}
-        star.replace(MERGE_LOG, literal_rows(store.spark, [{**seen.get, **sizes}], MERGE_LOG_SCHEMA))
+        star.replace(
+            MERGE_LOG, literal_rows(store.spark, [{**seen.get, **sizes}], MERGE_LOG_SCHEMA)
+        )
     return Loaded(counts, seen.get)
 
 

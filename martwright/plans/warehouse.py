@@ -57,7 +57,9 @@ def publish_products(store: Store) -> None:
     star = store.layer("star")
     with Tasks(store.spark) as tasks:
         tasks.submit(refresh_published_sales, store)
-        tasks.submit(EMPLOYEE_PERFORMANCE.publish, store, lambda: employee_performance_of_star(star))
+        tasks.submit(
+            EMPLOYEE_PERFORMANCE.publish, store, lambda: employee_performance_of_star(star)
+        )
         tasks.submit(SHIPPER_LOGISTICS.publish, store, lambda: shipper_logistics_of_star(star))
         with logged_run(store, "catalog_mart") as run:
             run.register(MART_TABLES)
@@ -170,7 +172,9 @@ def merge_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     wrote it, 0 being the first batch. There are no rows if the gate refuses the first batch.
     """
     files, store = source_tables(spark, data_dir)["landing_files"], Store.fresh(spark, "deliveries")
-    in_order = with_surrogate_keys(deliveries.delta_files(files).select("file_id"), "n", ["file_id"])
+    in_order = with_surrogate_keys(
+        deliveries.delta_files(files).select("file_id"), "n", ["file_id"]
+    )
     second_half = in_order.where(F.col("n") > (in_order.count() + 1) // 2)
     try:
         early = files.join(second_half, "file_id", "left_anti")

@@ -51,8 +51,8 @@ def landing_folder(spark: SparkSession, path: str) -> DataFrame:
         }
         for file in Files(spark, path).walk()
     )
-    schema = "sender string, file_name string, received_at timestamp_ntz, path string, uri string, size bigint"
-    files = literal_rows(spark, listed, schema)
+    schema = "sender string, file_name string, received_at timestamp_ntz"
+    files = literal_rows(spark, listed, f"{schema}, path string, uri string, size bigint")
     return files.select(F.xxhash64("path", "received_at", "size").alias("file_id"), "*")
 
 
@@ -93,7 +93,9 @@ def open_listed(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
         .when(F.col("head").cast("string").rlike(_FIRST_RECORD_ENDS_IN_CRLF), "crlf")
         .otherwise("lf")
     )
-    return opened.withColumn("reading", reading).drop("head", "content", "records", *scanned.columns[1:])
+    return opened.withColumn("reading", reading).drop(
+        "head", "content", "records", *scanned.columns[1:]
+    )
 
 
 def listed_records(opened: DataFrame) -> DataFrame:

@@ -192,7 +192,7 @@ class Store:
             self._number, self._pointer = self._number + 1, tables
 
     def _tables(self) -> dict[str, Version]:
-        """The newest pointer, found by growing steps from the last one seen and not by a listing."""
+        """The newest pointer, found by growing steps from the last one seen, without a listing."""
         with self._switching:
             number, step = self._number, 1
             while step:

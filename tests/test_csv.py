@@ -135,7 +135,9 @@ def test_a_file_of_plain_lines_is_split_and_its_last_byte_decides_the_encoding(s
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         records = read_from_folder(spark, tmp_path, SHIPPER, "\r\n".join(lines).encode("latin-1"))
         rows = records.selectExpr("shipper_id", "company_name", "spark_partition_id()").collect()
-    assert sorted(row[:2] for row in rows) == [*((n, f"a,{n}") for n in range(5000)), (5000, "München")]
+    assert sorted(row[:2] for row in rows) == [
+        *((n, f"a,{n}") for n in range(5000)), (5000, "München")
+    ]
     assert len({row[2] for row in rows}) > 5
 
 
@@ -157,4 +159,6 @@ def test_quoted_line_breaks_survive_any_line_ends_in_a_folder(spark, tmp_path, l
 
     content = "".join(",".join(map(field, row)) + draw.choice(line_ends) for row in rows)
     records = read_from_folder(spark, tmp_path, TEXT_PAIRS, content)
-    assert_rows(records.select("a", "b", "reason"), [(a or None, b or None, None) for a, b in rows[1:]])
+    assert_rows(
+        records.select("a", "b", "reason"), [(a or None, b or None, None) for a, b in rows[1:]]
+    )

@@ -27,10 +27,14 @@ from tests.support.shapes import result_of
 ENTITIES = {**FIRST_BATCH, **DELTA_BATCH}
 
 # The model's own statement of the rules, so that a wrong constant in the library cannot pass.
-STANDARD_COUNTRIES = {"UK": "United Kingdom", "USA": "United States", "Ireland": "Republic of Ireland"}
+STANDARD_COUNTRIES = {
+    "UK": "United Kingdom", "USA": "United States", "Ireland": "Republic of Ireland"
+}
 CRITICAL_FIELDS = {
     "customers_delta": "customer_id company_name country region".split(),
-    "order_headers_delta": "order_id customer_id order_date shipped_date ship_region ship_postal_code".split(),
+    "order_headers_delta": (
+        "order_id customer_id order_date shipped_date ship_region ship_postal_code".split()
+    ),
     "order_details_delta": "order_id product_id unit_price quantity".split(),
 }
 FOREIGN_KEYS = [
@@ -88,7 +92,9 @@ def test_a_folder_loads_the_rows_that_the_same_bytes_in_a_table_do(spark, store,
     listed = landing_folder(spark, str(tmp_path / "in"))
     readable, refused = staging.receive_files(store, listed, entities.values(), "folder")
     expected = {name: deliver(files, entity) for name, entity in entities.items()}
-    assert_rows(refused.selectExpr("int(sender)"), zip(n for d in expected.values() for n in d.refused))
+    assert_rows(
+        refused.selectExpr("int(sender)"), zip(n for d in expected.values() for n in d.refused)
+    )
     for name, delivery in expected.items():
         load = staging.load_entity(store, readable, entities[name])
         assert (load["records"], load["loaded"], load["rejected"]) == delivery.counts()[:3]
@@ -193,15 +199,21 @@ def merged_from_files(files, deliveries):
     products = {row["product_id"] for row in rows["products"]}
     facts, states = {}, defaultdict(list)
     batches = [[rows[name] for name in ("customers", "order_headers", "order_details")]]
-    batches += [[deliver(part, entity).loaded for entity in DELTA_BATCH.values()] for part in deliveries]
+    batches += [
+        [deliver(part, entity).loaded for entity in DELTA_BATCH.values()] for part in deliveries
+    ]
     for number, (customers, headers, lines) in enumerate(batches):
         for row in customers:
             row = row | {"country": STANDARD_COUNTRIES.get(row["country"], row["country"])}
-            state = {k: v or "" for k, v in row.items() if k not in ("company_name", "phone", "fax")}
+            state = {
+                k: v or "" for k, v in row.items() if k not in ("company_name", "phone", "fax")
+            }
             if states[row["customer_id"]][-1:] != [state]:
                 states[row["customer_id"]].append(state)
         orders = {row["order_id"]: row for row in headers}
-        usable = [line for line in lines if None not in line.values() and line["product_id"] in products]
+        usable = [
+            line for line in lines if None not in line.values() and line["product_id"] in products
+        ]
         for line in sorted(usable, key=itemgetter("quantity", "unit_price", "discount")):
             key, order = (line["order_id"], line["product_id"]), orders.get(line["order_id"])
             version = order and len(states.get(order["customer_id"], ())) or None
@@ -218,7 +230,9 @@ def test_whole_warehouse(spark, data_dir, files):
     categories = {row["product_id"]: names.get(row["category_id"]) for row in rows["products"]}
     sales = defaultdict(int)
     for fact in facts:
-        category, day, country = categories[fact["product_id"]], fact["order_date"], fact["ship_country"]
+        category, day, country = (
+            categories[fact["product_id"]], fact["order_date"], fact["ship_country"]
+        )
         if None not in (category, day, country, fact["ship_address"], fact["ship_city"]):
             country = STANDARD_COUNTRIES.get(country, country)
             sales[day.year, day.month, category, country] += amount(fact)

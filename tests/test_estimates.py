@@ -89,7 +89,9 @@ def test_cities_that_say_nothing_do_not_outvote_their_country(spark, store, tmp_
         }
         for number in range(20_000)
     ]
-    learned.predict_regions(store, source_tables(spark, write_tables(tmp_path, customers=customers)))
+    learned.predict_regions(
+        store, source_tables(spark, write_tables(tmp_path, customers=customers))
+    )
     scores = dict(store.read(ENTITY_METRICS).select("metric", "value").collect())
     assert scores["test_accuracy"] >= scores["baseline_accuracy"] > 0.6
 

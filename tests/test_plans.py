@@ -72,12 +72,16 @@ def test_a_hot_order_is_split_when_lines_meet_their_headers(spark, final_plan):
             assert "skew=true" in final_plan(sales_lines(tables, *columns).agg(F.sum("product_id")))
 
 
-def test_lines_become_stored_facts_in_three_shuffles_that_split_hot_keys(spark, odd_dir, final_plan):
+def test_lines_become_stored_facts_in_three_shuffles_that_split_hot_keys(
+    spark, odd_dir, final_plan
+):
     numbers = spark.range(0, 60_000, numPartitions=6)
     keys = ("if(id % 3 = 0, 0, id) AS order_id", "if(id % 3 = 1, 0, id) AS product_id")
     headers = source_tables(spark, odd_dir)["order_headers"]
     tables = {
-        "order_details": numbers.selectExpr(*keys, "1.5 AS unit_price", "id AS quantity", "0.0 AS discount"),
+        "order_details": numbers.selectExpr(
+            *keys, "1.5 AS unit_price", "id AS quantity", "0.0 AS discount"
+        ),
         "order_headers": headers.limit(0).unionByName(numbers.toDF("order_id"), True),
     }
     dimensions = {
@@ -104,10 +108,13 @@ def test_both_logistics_ranks_come_from_one_stored_input(spark, odd_dir, written
     assert "Window" not in totals + plan and "quantity" not in ranks + plan
 
 
-def test_delivered_bytes_are_scanned_once_and_their_records_split_once(spark, odd_dir, written_plans):
+def test_delivered_bytes_are_scanned_once_and_their_records_split_once(
+    spark, odd_dir, written_plans
+):
     csv_conform_orders(spark, odd_dir)
     scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(written_plans))
-    assert sum("content#" in scan for scan in scans) == sum("records#" in scan for scan in scans) == 1
+    for column in ("content#", "records#"):
+        assert sum(column in scan for scan in scans) == 1
 
 
 def test_the_row_checks_of_a_table_share_one_scan(spark, odd_dir, final_plan):

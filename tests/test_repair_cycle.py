@@ -25,7 +25,9 @@ def cycle_row_by_row(data_dir):
         return run_sql(data_dir, statement(name))
 
     def state(row):
-        return [STANDARD.get(row["country"], row["country"] or ""), *(row[n] or "" for n in TRACKED)]
+        return [
+            STANDARD.get(row["country"], row["country"] or ""), *(row[n] or "" for n in TRACKED)
+        ]
 
     def open_version(row, day):
         versions = histories[row["customer_id"]]
@@ -45,11 +47,18 @@ def cycle_row_by_row(data_dir):
         if line["customer_id"] in histories:
             histories[line["customer_id"]][0]["facts"] += 1
 
-    fills = {r["id"]: r["region"] for r in stated("fill_region_from_lookup") if r["entity"] == DELTAS[0]}
-    filled = {r["row_id"] for r in stated("fill_shipping") if r["region_filled"] or r["postal_code_filled"]}
+    fills = {
+        r["id"]: r["region"] for r in stated("fill_region_from_lookup") if r["entity"] == DELTAS[0]
+    }
+    filled = {
+        r["row_id"]
+        for r in stated("fill_shipping") if r["region_filled"] or r["postal_code_filled"]
+    }
     inserts = [line for line in stated("judged_lines") if line["outcome"] == "insert"]
     updates = sorted(read_table(data_dir, DELTAS[0]), key=itemgetter("row_id"))
-    for batch in sorted({row["loaded_at"] for name in DELTAS for row in read_table(data_dir, name)}):
+    for batch in sorted(
+        {row["loaded_at"] for name in DELTAS for row in read_table(data_dir, name)}
+    ):
         for version in (version for versions in histories.values() for version in versions[:-1]):
             if version["valid_to"] < version["valid_from"]:
                 change(version, "valid_to", version["valid_from"] + timedelta(1))

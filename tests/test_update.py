@@ -33,7 +33,7 @@ from martwright.sources.store import Store, by_hash, by_range
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
 from tests.support.datasets import BATCHES, read_table
-from tests.support.sessions import Crash, CrashingStore, copy_of, with_settings
+from tests.support.sessions import Crash, CrashingStore, copy_of
 
 MERGED_TABLES = (DIM_CUSTOMER, DIM_DATE, DIM_GEOGRAPHY, FACT_SALES, REJECTED_LINES, MERGE_LOG)
 SMALL_PARTITIONS = Layout(by_range("order_id", 30, 8), by_hash("customer_id", 3))
@@ -213,13 +213,17 @@ def test_a_crash_before_the_facts_are_committed_repeats_no_reject(merged, copy_o
 
 
 def test_a_merge_leaves_the_partitions_of_old_orders_alone(merged, copy_of_star):
-    before, after = ({f.split("/star/")[1] for f in s.folders(FACT_SALES)} for s in (copy_of_star(), merged))
+    before, after = (
+        {f.split("/star/")[1] for f in s.folders(FACT_SALES)} for s in (copy_of_star(), merged)
+    )
     assert len(before & after) == 3 and len(after - before) == 2
 
 
 def test_late_rows_give_the_star_of_an_in_order_merge(merged, copy_of_star, tables):
     store, batch = copy_of_star(), F.col("loaded_at")
-    is_late = (batch == local_time(BATCHES[2])) | ((batch > local_time(BATCHES[0])) & F.expr("row_id % 5 = 0"))
+    is_late = (batch == local_time(BATCHES[2])) | (
+        (batch > local_time(BATCHES[0])) & F.expr("row_id % 5 = 0")
+    )
     update_warehouse(store, delivering(tables, ~is_late))
     monthly.refresh_published_sales(store)
     folders = [store.folders(table) for table in MERGED_TABLES]
@@ -232,7 +236,9 @@ def test_late_rows_give_the_star_of_an_in_order_merge(merged, copy_of_star, tabl
     rebuilt = monthly.monthly_sales_of_star(merged.layer("star")).collect()
     assert_rows(monthly.refresh_published_sales(store), rebuilt)
     findings = store.read(INDICATORS).where("check_name = 'batch_in_order'")
-    assert_rows(findings.select("loaded_at", "status").distinct(), ((b, "WARNING") for b in BATCHES[1:]))
+    assert_rows(
+        findings.select("loaded_at", "status").distinct(), ((b, "WARNING") for b in BATCHES[1:])
+    )
 
     folders = [store.folders(table) for table in MERGED_TABLES]
     update_warehouse(store, delivering(tables, is_late))
@@ -278,8 +284,13 @@ def test_the_integrity_checks_find_dangling_keys_and_second_current_versions(mer
         return wanted.select("check_name", "violations", "status")
 
     dangling = facts.where(F.col("customer_key") == key).count()
-    assert_rows(findings(versions), [("referential", 0, "PASS"), ("single_current_version", 0, "PASS")])
-    assert_rows(findings(damaged), [("referential", dangling, "FAIL"), ("single_current_version", 1, "FAIL")])
+    assert_rows(
+        findings(versions), [("referential", 0, "PASS"), ("single_current_version", 0, "PASS")]
+    )
+    assert_rows(
+        findings(damaged),
+        [("referential", dangling, "FAIL"), ("single_current_version", 1, "FAIL")],
+    )
 
 
 def test_cancelled_batches_are_quarantined_whole(copy_of_star, tables):

@@ -123,7 +123,9 @@ def test_every_run_has_ended_and_owns_its_checks_and_counts(warehouse):
     runs = run_log(warehouse.store)
     assert runs.where("outcome = 'IN_PROGRESS' OR NOT duration_s >= 0").isEmpty()
     with_failures = warehouse.store.read(INDICATORS).where("status = 'FAIL'").select("run_id")
-    failed = runs.where("outcome = 'FAILED' AND comment LIKE 'Finished%'").select("run_id").collect()
+    failed = runs.where(
+        "outcome = 'FAILED' AND comment LIKE 'Finished%'"
+    ).select("run_id").collect()
     assert failed and set(failed) == set(with_failures.collect())
     for table in (INDICATORS, ENTITY_METRICS):
         assert warehouse.store.read(table).join(runs, "run_id", "left_anti").isEmpty()
@@ -152,10 +154,16 @@ def test_a_second_delivery_corrects_the_first_even_after_a_reload(spark, warehou
     files = spark.createDataFrame(arrow_table("landing_files", landing_rows(FILES + later)))
     store = copy_of(warehouse.store, tmp_path)
     for first in ([], ["load_star"]):
-        Warehouse(store, files, warehouse.country_regions).run([*first, "stage_delta", "merge_delta"])
+        Warehouse(
+            store, files, warehouse.country_regions
+        ).run([*first, "stage_delta", "merge_delta"])
         versions = store.read("star/dim_customer").where("customer_id = 'BOB'")
-        assert_rows(versions.select("version", "address"), [(1, "2 Elm"), (2, "3 Ash"), (3, "4 Fir")])
-        facts = store.read("star/fact_sales").select("order_id", "product_id", "quantity", "updates")
+        assert_rows(
+            versions.select("version", "address"), [(1, "2 Elm"), (2, "3 Ash"), (3, "4 Fir")]
+        )
+        facts = store.read("star/fact_sales").select(
+            "order_id", "product_id", "quantity", "updates"
+        )
         assert_rows(facts, [(1, 1, 1, 2), (1, 2, 2, 0), (3, 2, 4, 0)])
         rejects = store.read("quarantine/delivered_records").select("record", "reason")
         assert_rows(rejects, [("broken", "field_count")])
