@@ -56,7 +56,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask. All rows stay, and null texts stay null."""
     scanned = scan_for_secrets(_shielded(docs), fresh_folder(spark, "secret-ledger"))
-    masked = scanned.withColumn("masked", F.when(F.size("findings") > 0, redact("text", "findings")))
+    masked = scanned.withColumn(
+        "masked", F.when(F.size("findings") > 0, redact("text", "findings"))
+    )
     return _restored(masked, docs, F.col("masked"))
 
 
@@ -81,7 +83,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, each reading the Parquet of the one before."""
+    """Apply all stages to the folder's ``documents``, with Parquet between them."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
@@ -95,10 +97,10 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def _restored(result: DataFrame, docs: DataFrame, new_text: Column | None = None) -> DataFrame:
-    """The columns of ``docs`` from an operator's result, with ``new_text`` where that is not null."""
+    """The columns of ``docs`` from a result, with ``new_text`` where that is not null."""
     changes = {} if new_text is None else {"text": new_text, "n_chars": F.length(new_text)}
     columns = [
-        F.coalesce(changes[field.name].cast(field.dataType), held) if field.name in changes else held
-        for field, held in zip(docs.schema, _shielded(docs).columns)
+        F.coalesce(changes[name].cast(kind), held) if name in changes else held
+        for (name, kind), held in zip(docs.dtypes, _shielded(docs).columns)
     ]
     return result.select(*columns).toDF(*docs.columns)

@@ -71,7 +71,9 @@ def cross_entropy_difference(
     models = PerWorker(spark, _Models, head, counts, prior_weight, shards)
 
     dealt = corpus.mapInArrow(lambda batches: models.get().score_head(batches), _BUNDLES)
-    losses = dealt.groupBy("shard").applyInArrow(lambda rows: models.get().score_tail(rows), _BUNDLES)
+    losses = dealt.groupBy("shard").applyInArrow(
+        lambda rows: models.get().score_tail(rows), _BUNDLES
+    )
     scores = losses.groupBy("shard").applyInArrow(_entropies, _SCORES)
     return scores.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
@@ -217,7 +219,7 @@ class _Models:
 
 
 def _by_document(records: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
-    """The distinct documents of the records, as id and no-id flag, and their sums of the amounts."""
+    """The records' distinct documents, as id and no-id flag, and their sums of the amounts."""
     ids = pa.array(records["id"].copy(), mask=records["no_id"].copy())
     coded = ids.dictionary_encode(null_encoding="encode")
     documents, indexes = coded.dictionary, coded.indices.to_numpy()

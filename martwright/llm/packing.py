@@ -82,7 +82,7 @@ def pack(
     group_size: int = 50_000,
     full_share: float = 0.99,
 ) -> DataFrame:
-    """Place every row in a sequence of at most ``capacity``; appends ``sequence_id`` and ``offset``.
+    """Append each row's ``sequence_id`` and ``offset`` in sequences of at most ``capacity``.
 
     Offsets are gapless from 0. Repeated rows and ties in length each get a place of their own.
     A row whose length is null, negative or over the capacity gets nulls.
@@ -95,7 +95,9 @@ def pack(
         raise ValueError("capacity must be positive, and group_size at least 2")
     key, place = spare_name(items, "item"), spare_name(items, "place")
     numbered = materialize(items.withColumn(key, F.monotonically_increasing_id()))
-    waiting = numbered.select(F.col(key).alias("item"), F.col(length_col).cast("long").alias("size"))
+    waiting = numbered.select(
+        F.col(key).alias("item"), F.col(length_col).cast("long").alias("size")
+    )
     waiting = waiting.where(F.col("size").between(0, capacity))
 
     rounds, count = [], waiting.count()

@@ -155,7 +155,8 @@ class _ProbePlan:
                     chosen = combinations([1 << place for place in range(len(group))], flips)
                     masks = np.fromiter(map(sum, chosen), np.int64)
                     asking = np.flatnonzero(thresholds[part] >= flips)
-                    for some in np.array_split(asking, len(asking) * len(masks) // _ROWS_AT_ONCE + 1):
+                    portions = len(asking) * len(masks) // _ROWS_AT_ONCE + 1
+                    for some in np.array_split(asking, portions):
                         probed = (buckets[some, None] ^ masks).ravel()
                         yield rows(probed, np.repeat(values[some], len(masks)), True)
 

@@ -101,7 +101,7 @@ def judge_quality(
     max_repeat_percent: int = 30,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Append the ``STATISTICS``, ``base_failed``, ``quality_score`` and ``kept``, without a shuffle.
+    """Append the ``STATISTICS``, ``base_failed``, ``quality_score`` and ``kept``, in one scan.
 
     Lines are split at line feeds and count only if they have a word; ``n_dup_lines`` equal an
     earlier line. ``n_echo_words`` equal the word before them. ``n_repeat_words`` lie in a window of

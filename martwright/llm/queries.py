@@ -46,7 +46,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the training sequences, with a checksum of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     docs = _texts(spark, data_dir)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
@@ -55,7 +55,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Per document, its secrets as ``kind:start:end``, and a summary of the base kinds."""
     scanned = scan_for_secrets(_texts(spark, data_dir), fresh_folder(spark, "secret-ledger"))
 
     def of_kinds(*kinds: str) -> Column:
@@ -75,7 +75,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its statistics and whether it is kept, by trees fitted to the quality labels."""
+    """Per document, its statistics and whether it is kept, by trees fitted to the labels."""
     docs = _texts(spark, data_dir)
     judged = judge_quality(docs, train_quality_model(docs, corpus_table(spark, data_dir, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -172,10 +172,10 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
 def _stored_findings(ledger: DataFrame, rules: Sequence[SecretRule], current: Column) -> DataFrame:
     """The digest and the ordered findings of each blob in which a current rule found something."""
     rank = F.array_position(current, F.col("rule_version")).cast("int")
-    ranked = ledger.select("digest", F.inline("findings")).withColumn("rank", rank).where("rank > 0")
+    ranked = ledger.select("digest", F.inline("findings")).withColumn("rank", rank)
     kinds = F.array(*(F.lit(rule.kind) for rule in rules))
     findings = F.transform(
         F.array_sort(F.collect_set(F.struct("start", "rank", "end"))),
         lambda found: F.struct(F.element_at(kinds, found["rank"]), found["start"], found["end"]),
     )
-    return ranked.groupBy("digest").agg(findings.cast(_FINDINGS))
+    return ranked.where("rank > 0").groupBy("digest").agg(findings.cast(_FINDINGS))

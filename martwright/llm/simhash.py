@@ -92,7 +92,9 @@ def drop_near_duplicates(
     key, rank = spare_name(docs, "key"), spare_name(docs, "rank")
     text_hash = F.xxhash64(whole_text(text_col)).alias("text_hash")
     others = F.to_json(F.struct("*").dropFields(text_col))
-    keyed = docs.withColumns({key: F.struct(F.col(id_col).alias("doc_id"), text_hash), rank: others})
+    keyed = docs.withColumns(
+        {key: F.struct(F.col(id_col).alias("doc_id"), text_hash), rank: others}
+    )
     once = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
     wanted = winners.select(F.struct("doc_id", "text_hash").alias(key))
     return once.where(F.col(rank) == 1).join(wanted, key, "left_semi").drop(key, rank)

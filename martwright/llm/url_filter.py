@@ -24,7 +24,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class UrlRule:
-    """Gives its verdict to a lower-case host and its subdomains, for paths that start with ``path``."""
+    """The verdict for a lower-case host and its subdomains, on paths that start with ``path``."""
 
     host: str
     path: str

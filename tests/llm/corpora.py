@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "no\u00a0break\u2003em\x1cseparator \x85 next\u2028line",
-    "naïve cafe\u0301 İstanbul ΟΔΟΣ ΟΔΟΣ. 東京 🙂🙂 ﬁ \u0301a",
+    "naïve cafe\u0301 İstanbul İ. é, ×. ΟΔΟΣ ΟΔΟΣ. 東京 🙂🙂 ﬁ \u0301a",
     "nul\x00byte and a replacement \ufffd",
     "it's they'll  I'd   we've,'s .'t a, b. c,d.e\n\n\nend \n x\t",
     "<|endoftext|> a<|startoftext|>. <s> </s> <unk> ▁ ▁▁x",

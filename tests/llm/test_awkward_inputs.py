@@ -1,4 +1,4 @@
-"""What all operators and stages promise for nulls, repeats, long texts, name clashes and no rows."""
+"""What operators and stages promise for nulls, repeats, long texts, name clashes and no rows."""
 
 import random
 from collections import Counter
@@ -40,7 +40,9 @@ def ledger(docs):
 
 APPENDING = {
     "passages": remove_repeated_passages,
-    "packing": lambda docs: pack(token_pieces(docs, tokenizer_file(WORDS), 10**7, 1, by_word=True), 10**7),
+    "packing": lambda docs: pack(
+        token_pieces(docs, tokenizer_file(WORDS), 10**7, 1, by_word=True), 10**7
+    ),
     "secrets": lambda docs: scan_for_secrets(docs, ledger(docs)),
     "merkle": fingerprint_documents,
     "quality": lambda docs: judge_quality(docs, untrained()),

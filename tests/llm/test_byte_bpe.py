@@ -15,6 +15,7 @@ from martwright.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import by_id, frame, mixed_corpus
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+AT_CUTS = st.text("aelrsSt'.,!1 \n\t\x1c\x85\u00a0\u2003éя×")
 ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
 
 
@@ -23,7 +24,9 @@ def vocabulary(request):
     path = tokenizer_file(request.param)
     ranks = read_ranks(path)
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return path, ByteBpe(ranks), lambda text: np.array(library.encode_ordinary(text), "<u4").tobytes()
+    return path, ByteBpe(ranks), lambda text: np.array(
+        library.encode_ordinary(text), "<u4"
+    ).tobytes()
 
 
 def test_ids_and_round_trip_on_spark(spark, vocabulary):
@@ -38,7 +41,7 @@ def test_ids_and_round_trip_on_spark(spark, vocabulary):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text("aelrsSt'.,1 \n\t\x1c\x85\u00a0é") | st.text(ASSIGNED), min_size=1, max_size=5))
+@given(st.lists(AT_CUTS | st.text(ASSIGNED), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_tiktoken(vocabulary, texts):
     _, codec, expected = vocabulary
     encoded = codec.encode(pa.array(texts))

@@ -29,7 +29,10 @@ def plain_scores(rows, in_target, prior_weight=100.0):
             seen = pairs[previous, word] - own + prior_weight * prior
             bits[doc_id][model] -= math.log2(seen / (contexts[previous] - own + prior_weight))
     sizes = Counter(doc_id for doc_id, _ in tokens)
-    return {i: (n, bits[i][0] / n, bits[i][1] / n, (bits[i][0] - bits[i][1]) / n) for i, n in sizes.items()}
+    return {
+        i: (n, bits[i][0] / n, bits[i][1] / n, (bits[i][0] - bits[i][1]) / n)
+        for i, n in sizes.items()
+    }
 
 
 @pytest.mark.parametrize("split", [{}, {"head_size": 25, "shard_tokens": 2000}, {"head_size": 0}])

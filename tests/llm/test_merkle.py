@@ -17,7 +17,9 @@ def compared(spark, pairs):
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     rows = [*mixed_corpus(), (None, "a\nb"), (None, "a\nb\n"), (None, "b\na\n"), (None, "a\n\nb")]
-    found = {(r.text or "", r.fingerprint) for r in fingerprint_documents(frame(spark, rows)).collect()}
+    found = {
+        (r.text or "", r.fingerprint) for r in fingerprint_documents(frame(spark, rows)).collect()
+    }
     assert len(found) == len({text for text, _ in found}) == len({root for _, root in found})
 
 
@@ -59,4 +61,5 @@ def test_empty_null_and_very_long_texts(spark):
     assert [row.likeness for row in found[:3]] == [1.0, 0.0, 1.0]
     assert (found[3].removed, found[3].added) == ([], [(len(long), len(long) + 3)])
     trees = fingerprint_documents(frame(spark, [(1, "a")]))
-    assert trees.select(compare_trees("tree", F.when(F.col("doc_id") < 0, F.col("tree")))).first()[0] is None
+    no_tree = F.when(F.col("doc_id") < 0, F.col("tree"))
+    assert trees.select(compare_trees("tree", no_tree)).first()[0] is None

@@ -16,6 +16,8 @@ from martwright.llm.packing import assemble_sequences, best_fit, pack, token_pie
 from martwright.llm.tokenizing import WordMemo, library_encoder, read_tokenizer, tokenizer_file
 from tests.llm.corpora import frame, mixed_corpus
 
+AT_CUTS = st.text("aesSt'.,!1 \n\t\x0b<|>Σéяİ×\u0301\u00a0\u3000")
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -64,9 +66,11 @@ def test_sequences_hold_every_token_of_every_document(spark, path, tokenizer, by
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("aesSt'.,1 \n\t\x0b<|>Σé\u0301\u00a0") | st.text(), min_size=1, max_size=5))
+@given(st.lists(AT_CUTS | st.text(), min_size=1, max_size=5))
 def test_the_memo_gives_the_ids_of_whole_texts(tokenizer, small_memo, texts):
-    found = [np.frombuffer(ids, "<u4").tolist() for ids in small_memo.encode(pa.array(texts)).tolist()]
+    found = [
+        np.frombuffer(ids, "<u4").tolist() for ids in small_memo.encode(pa.array(texts)).tolist()
+    ]
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 

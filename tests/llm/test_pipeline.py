@@ -18,7 +18,8 @@ from tests.support.datasets import given_folder
 SHAPES = {
     queries.repeated_passages: "n_words bigint, n_removed bigint, kept_sha256 string",
     queries.packed_sequences: (
-        "piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+        "piece int, start bigint, length bigint, ids_crc32 bigint, "
+        "sequence_id bigint, offset bigint"
     ),
     queries.secret_findings: (
         "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
@@ -54,7 +55,9 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     labels = docs.where("doc_id < 115").selectExpr("doc_id", "int(doc_id < 100) AS quality")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 
-    expected = {**clean, 202: f"{opening} begins ends {closing}", 203: f"{other} password=[REDACTED]"}
+    expected = {
+        **clean, 202: f"{opening} begins ends {closing}", 203: f"{other} password=[REDACTED]"
+    }
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     assert by_id(corpus_pipeline.run(spark, str(tmp_path)), "ids") == {
         doc_id: np.array([*tokenizer.encode(text).ids, 1], "<u4").tobytes()

@@ -1,4 +1,4 @@
-"""Statistics follow their definitions, and the trees learn, generalise and keep their constraints."""
+"""Statistics follow their definitions, and the trees generalise and keep their constraints."""
 
 import random
 from collections import Counter
@@ -19,7 +19,9 @@ def plain_statistics(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(8)})
+    repeated = len(
+        {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(8)}
+    )
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return {
         "n_words": len(words),
@@ -48,7 +50,8 @@ def test_held_out_accuracy_on_the_given_labels(spark):
     docs, labels = (corpus_table(spark, given_folder("sf0.1"), n) for n in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 2 = 0"))
     judged = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model)
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    left_to_the_trees = judged.where("NOT base_failed").selectExpr("quality", "int(kept)")
+    kept = dict(left_to_the_trees.groupBy("quality").avg("kept").collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 

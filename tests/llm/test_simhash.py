@@ -59,7 +59,9 @@ def test_no_link_is_lost_among_skewed_fingerprints(spark, distance, parts, tile_
     table = spark.createDataFrame(pa.table({"fingerprint": signed}))
     roots = smallest_reachable(link_fingerprints(table, distance, parts, tile_size)).collect()
     expected = smallest_by_all_pairs({value: value for value in signed.tolist()}, distance)
-    assert sorted(map(tuple, roots)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(map(tuple, roots)) == sorted(
+        pair for pair in expected.items() if pair[0] != pair[1]
+    )
 
 
 def test_thresholds_are_the_cheapest_that_lose_nothing():

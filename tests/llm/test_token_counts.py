@@ -16,7 +16,9 @@ PIECES, BYTES = "piece_bpe_32k.model", "byte_bpe_50k.json"
 def test_one_cache_serves_two_tokenizers(spark, tmp_path):
     pieces = SentencePieceProcessor(model_file=tokenizer_file(PIECES))
     by_bytes = Tokenizer.from_file(tokenizer_file(BYTES))
-    encoders = {PIECES: pieces.encode, BYTES: lambda t: by_bytes.encode(t, add_special_tokens=False)}
+    encoders = {
+        PIECES: pieces.encode, BYTES: lambda t: by_bytes.encode(t, add_special_tokens=False)
+    }
     rows, cache = mixed_corpus(), str(tmp_path / "cache")
     for name, encode in encoders.items():
         counted = count_tokens(frame(spark, rows), tokenizer_file(name), cache)
@@ -40,5 +42,6 @@ def test_only_distinct_misses_are_encoded(spark, tmp_path):
 def test_a_few_misses_are_picked_out_before_any_text_is_shuffled(spark):
     docs = materialize(frame(spark, mixed_corpus()))
     wanted = materialize(docs.limit(1).select(content_digest(whole_text("text")).alias("digest")))
-    plan = with_content(wanted, docs, whole_text("text"))._jdf.queryExecution().executedPlan().toString()
+    fetched = with_content(wanted, docs, whole_text("text"))
+    plan = fetched._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")

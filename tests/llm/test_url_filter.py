@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from martwright.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 
 RULES = [
@@ -45,12 +43,16 @@ def labelled(spark, seed, count):
         if blocked := index % 3 == 0:
             parts[index % 2] += chance.choice(["casino", "pills", "-ads-"])
         rows.append((f"https://{parts[0]}.example.org/{parts[1]}", blocked))
-    return spark.createDataFrame([*rows, (None, True), ("a://b", None)], "url string, blocked boolean")
+    return spark.createDataFrame(
+        [*rows, (None, True), ("a://b", None)], "url string, blocked boolean"
+    )
 
 
 def test_parts_and_rules(spark):
     untrained = train_url_model(labelled(spark, 0, 0))
-    pages = spark.createDataFrame([(url, 1, 2) for url in [*CASES] * 2], "url string, host int, _rule int")
+    pages = spark.createDataFrame(
+        [(url, 1, 2) for url in [*CASES] * 2], "url string, host int, _rule int"
+    )
     judged = judge_urls(pages, RULES, untrained).collect()
     assert len(judged) == 2 * len(CASES) and {row["_rule"] for row in judged} == {2}
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged} == CASES
@@ -68,5 +70,7 @@ def test_held_out_accuracy_without_python_or_a_shuffle(spark):
 
 def test_a_rule_overrides_the_classifier(spark):
     model = train_url_model(labelled(spark, 1, 300))
-    pages = spark.createDataFrame([(f"http://casino.example.org/{lang}/casino",) for lang in ("fr", "it")], "url string")
+    pages = spark.createDataFrame(
+        [(f"http://casino.example.org/{lang}/casino",) for lang in ("fr", "it")], "url string"
+    )
     assert [row.verdict for row in judge_urls(pages, RULES, model).collect()] == [ALLOW, BLOCK]
