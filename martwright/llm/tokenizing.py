@@ -3,17 +3,36 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from martwright.llm.batches import from_raw, raw
-from martwright.llm.words import is_space, number
+from martwright.llm.words import number
 
 Encode = Callable[[list[str]], Iterable[Sequence[int]]]
 
+# Classes of UTF-8 bytes, as flags: an ASCII letter, the first byte of a two-byte Latin or Cyrillic
+# character, white space or punctuation that may follow a word, and a first byte of no white space.
+_LETTER, _LETTER_LEAD, _CLOSER, _SOLID = 1, 2, 4, 8
+_CLASS_MEMBERS = {
+    _LETTER: string.ascii_letters.encode(),
+    # Not 0xC4: it leads the dotted capital I, whose lower case ends in a mark and not a letter.
+    _LETTER_LEAD: bytes([0xC3, *range(0xC5, 0xCA), 0xD0, 0xD1]),
+    _CLOSER: (string.whitespace + ',.;:!?#$%&*)"').encode(),
+    _SOLID: bytes(value for value in range(0x21, 0x100) if value not in (0xC2, 0xE1, 0xE2, 0xE3)),
+}
+_CLASSES = bytes(
+    sum(
+        flag for flag, members in _CLASS_MEMBERS.items() if value in members
+    ) for value in range(256)
+)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -56,15 +75,15 @@ def library_encoder(library: str, model: bytes) -> Encode:
 
 def packed_ids(encoded: Iterable[Sequence[int]]) -> list[bytes]:
     """Each list of ids as little-endian unsigned 32-bit integers."""
-    return [np.array(ids, "<u4").tobytes() for ids in encoded]
+    return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
 
 
 class WordMemo:
     """Encodes texts word by word, calling ``encode`` only for words it does not remember.
 
-    A text is cut between an ASCII letter and the white space, comma or full stop after it, and at
-    a blank before an ASCII letter. That gives the ids of the whole text for any tokenizer that
-    ends a pre-token after a run of letters and adds no prefix, as the GPT-2 and CLIP patterns do.
+    A text is cut between a letter and the white space or punctuation after it, and before the blank
+    that precedes a word. That gives the ids of the whole text for any tokenizer that starts a
+    pre-token at those places and adds no prefix, as the GPT-2 and CLIP patterns do.
     """
 
     def __init__(self, encode: Encode, capacity: int = 600_000):
@@ -74,12 +93,13 @@ class WordMemo:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ``packed_ids`` of each text."""
         data, offsets = raw(texts)
-        folded = data | 0x20
-        letter = (folded >= ord("a")) & (folded <= ord("z"))
-        closes = is_space(data) | (data == ord(",")) | (data == ord("."))
+        classes = np.frombuffer(data.tobytes().translate(_CLASSES), np.uint8)
+        ends_letter = classes & _LETTER > 0
+        # The multiplication and division signs lie among those letters.
+        ends_letter[1:] |= (classes[:-1] & _LETTER_LEAD > 0) & (data[1:] | 0x20 != 0xB7)
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = letter[:-1] & closes[1:]
-        cut[:-2] |= (data[:-1] == ord(" ")) & letter[1:]
+        cut[1:-1] = ends_letter[:-1] & (classes[1:] & _CLOSER > 0)
+        cut[:-2] |= (data[:-1] == ord(" ")) & (classes[1:] & _SOLID > 0)
         cut[offsets] = True
         edges = np.flatnonzero(cut)
 
@@ -89,11 +109,12 @@ class WordMemo:
 
     def _recall(self, words: np.ndarray) -> pa.Array:
         known = self._known
-        new = [word for word in words if word not in known]
-        known.update(zip(new, packed_ids(self._encode([word.decode() for word in new]))))
-        encoded = pa.array([known[word] for word in words], pa.binary())
+        recalled = pa.array(list(map(known.get, words)), pa.binary())
+        new = words[recalled.is_null().to_numpy(False)]
+        encoded = packed_ids(self._encode([word.decode() for word in new]))
+        known.update(zip(new, encoded))
         if len(known) > self._capacity:
             # Frequent words came early, so it is the latest ones that make room.
             for _ in range(len(known) - self._capacity * 3 // 4):
                 known.popitem()
-        return encoded
+        return pc.replace_with_mask(recalled, recalled.is_null(), pa.array(encoded, pa.binary()))
