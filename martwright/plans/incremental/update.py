@@ -92,8 +92,9 @@ class _Merge:
         pending, held = ChainMap(dict(received), tables), {}
         if self.cancel_on_negatives:
             run.record(_admission_results(batches))
-        for name, rows in received.items() if seen.get["cancelled"] else ():
-            pending[name], held[CANCELLED[name]] = _split_cancelled(rows, batches)
+        if seen.get["cancelled"]:
+            for name, rows in received.items():
+                pending[name], held[CANCELLED[name]] = _split_cancelled(rows, batches)
         if self.repair:
             pending.update(repairs.repair_batches(store, run, pending))
         self._merge_dimensions(pending, received, through)
@@ -149,9 +150,8 @@ class _Merge:
 
             changed = facts.changed_facts(journal, stored.columns)
             rewritten = tasks.submit(store.upsert, FACT_SALES, changed, LINE_KEY, through)
-            tasks.submit(
-                store.append, REJECTED_LINES, facts.rejected_lines(lines, products, journal)
-            )
+            rejects = facts.rejected_lines(lines, products, journal)
+            tasks.submit(store.append, REJECTED_LINES, rejects)
             tasks.submit(store.append, replay.FACT_CHANGES, replay.fact_changes(journal))
             report = audit.batch_report(between(batches, None, through), versions, journal, before)
             store.append(MERGE_LOG, report)

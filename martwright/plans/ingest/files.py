@@ -28,8 +28,8 @@ def _landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _staged(spark: SparkSession, data_dir: str, entity: Entity) -> Store:
     """A new store with the staging table and the quarantine of one entity."""
     store = Store.fresh(spark, f"stage-{entity.name}")
-    readable, _ = receive_files(store, _landing_files(spark, data_dir), [entity], entity.name)
-    load_entity(store, readable, entity)
+    receive_files(store, _landing_files(spark, data_dir), [entity], entity.name)
+    load_entity(store, entity.name, entity)
     return store
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import sum_or_zero
+from martwright.functions.text import sql_text
 from martwright.mart import Run, logged_run
 from martwright.operators import checks
 from martwright.operators.checks import Check
@@ -23,9 +24,9 @@ _COUNTS = ("refused_files", "records", "loaded", "rejected", "copies")
 
 
 def receive_files(
-    store: Store, files: DataFrame, entities: Iterable[Entity], batch: str
+    store: Store, files: DataFrame, entities: Collection[Entity], batch: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Open all files in one go, and store and return the readable and the refused.
+    """Open all files in one go, file them by entity, and return the readable and the refused.
 
     ``files`` holds either their ``content`` or, as a ``landing_folder``, their ``path``. Both
     results keep each file's encoding and its header before and after renaming.
@@ -43,16 +44,18 @@ def receive_files(
     columns = [name for name in opened.columns if name != "declared"]
     readable = (f"landing/{batch}_files", [name for name in columns if name != "content"])
     unreadable = (f"quarantine/{batch}_files", [name for name in columns if name != "records"])
-    by_entity = opened.select(*columns).sortWithinPartitions(refused.cast("int"), "entity")
-    return tuple(map(store.written, store.split(by_entity, refused, readable, unreadable)))
+    names = ", ".join(sql_text(entity.name) for entity in entities)
+    by_entity = f"array_position(array({names}), entity)"
+    return tuple(map(store.written, store.split(opened, refused, readable, unreadable, by_entity)))
 
 
-def load_entity(store: Store, readable: DataFrame, entity: Entity) -> dict:
+def load_entity(store: Store, batch: str, entity: Entity) -> dict:
     """Replace the entity's staging table and its quarantine from received files, and count both.
 
     The records are parsed and typed once; settling their keys reads the stored result.
     """
-    own = readable.where(F.col("entity") == entity.name)
+    wanted = literal_rows(store.spark, [{"entity": entity.name}], "entity string")
+    own = store.read(f"landing/{batch}_files", near=wanted)
     records_of = csv_files.file_records if "records" in own.columns else csv_folder.listed_records
     typed = csv_files.typed_records(records_of(own), entity).drop("entity", "invalid_values")
     slim = typed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
@@ -88,7 +91,7 @@ def _stage(
     """Load and check the entities in one run, and report on their files and records."""
     with logged_run(store, f"stage_{batch}") as run:
         readable, refused = receive_files(store, files, entities.values(), batch)
-        loads = for_each(store.spark, entities, lambda n: load_entity(store, readable, entities[n]))
+        loads = for_each(store.spark, entities, lambda n: load_entity(store, batch, entities[n]))
         loaded = {name: load["loaded"] for name, load in loads.items()}
         run.is_partial = not all(loaded.values())
         run.meanwhile(_check_staged, run, store.layer("staging"), loaded, suite)

@@ -93,9 +93,8 @@ def open_listed(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
         .when(F.col("head").cast("string").rlike(_FIRST_RECORD_ENDS_IN_CRLF), "crlf")
         .otherwise("lf")
     )
-    return opened.withColumn("reading", reading).drop(
-        "head", "content", "records", *scanned.columns[1:]
-    )
+    scaffolding = ("head", "content", "records", *scanned.columns[1:])
+    return opened.withColumn("reading", reading).drop(*scaffolding)
 
 
 def listed_records(opened: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def listed_records(opened: DataFrame) -> DataFrame:
     if not groups:
         return literal_rows(spark, [], _RECORDS)
     records = union_all(_read_alike(spark, group) for group in groups)
-    named = records.join(F.broadcast(readable.select("uri", "entity", "file_id")), "uri")
+    named = records.join(readable.select("uri", "entity", "file_id"), "uri", "left")
     return named.selectExpr("entity", "file_id", "int(NULL) AS record_no", "record", "fields")
 
 

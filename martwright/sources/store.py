@@ -145,14 +145,16 @@ class Store:
         rejected: Column,
         accepted_to: tuple[str, Sequence[str]],
         rejected_to: tuple[str, Sequence[str]],
+        partitioning: str = "0",
     ) -> tuple[Version, Version]:
         """Replace a table and its quarantine in one pass; each target is ``(name, columns)``."""
         flagged, seen = observed(df.withColumn("rejected", rejected), bad=F.count_if("rejected"))
-        both = self._write(accepted_to[0], flagged, "int(rejected)")
+        both = self._write(accepted_to[0], flagged, f"2 * ({partitioning}) + int(rejected)")
 
         def part(flag: int, rows: int, columns: Sequence[str]) -> Version:
-            folders = [folder for folder in both.folders if folder.endswith(f"={flag}")]
-            return Version(df.select(*columns).schema.toDDL(), folders, rows=rows)
+            folders = [folder for folder in both.folders if _partition(folder) % 2 == flag]
+            schema = df.select(*columns).schema.toDDL()
+            return Version(schema, folders, f"2 * ({partitioning}) + {flag}", rows)
 
         good = part(0, both.rows - seen.get["bad"], accepted_to[1])
         bad = part(1, seen.get["bad"], rejected_to[1])
@@ -213,8 +215,7 @@ class Store:
         if near is None or not version.partitioning:
             return version
         touched = set(near.agg(F.collect_set(F.expr(version.partitioning))).first()[0])
-        wanted = [folder for folder in version.folders if int(folder.rpartition("=")[2]) in touched]
-        return version._replace(folders=wanted)
+        return version._replace(folders=[f for f in version.folders if _partition(f) in touched])
 
     def _write(self, name: str, df: DataFrame, partitioning: str | None) -> Version:
         folder = f"{name}/{uuid.uuid4().hex}"
@@ -240,6 +241,10 @@ class Store:
         return new
 
 
+def _partition(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 class _Draft(Store):
     """A store that sees its own changes and holds them back."""
 

@@ -90,13 +90,13 @@ def test_a_folder_loads_the_rows_that_the_same_bytes_in_a_table_do(spark, store,
         (tmp_path / "in" / str(file["file_id"])).mkdir(parents=True)
         (tmp_path / "in" / str(file["file_id"]) / file["file_name"]).write_bytes(file["content"])
     listed = landing_folder(spark, str(tmp_path / "in"))
-    readable, refused = staging.receive_files(store, listed, entities.values(), "folder")
+    _, refused = staging.receive_files(store, listed, entities.values(), "folder")
     expected = {name: deliver(files, entity) for name, entity in entities.items()}
     assert_rows(
         refused.selectExpr("int(sender)"), zip(n for d in expected.values() for n in d.refused)
     )
     for name, delivery in expected.items():
-        load = staging.load_entity(store, readable, entities[name])
+        load = staging.load_entity(store, "folder", entities[name])
         assert (load["records"], load["loaded"], load["rejected"]) == delivery.counts()[:3]
         assert_rows(store.read(f"staging/{name}"), [row.values() for row in delivery.loaded])
 
