@@ -61,11 +61,11 @@ def with_ranks(df: DataFrame, group: Sequence[str], rankings: Mapping[str, Ranki
     The input is stored once. All rankings share one table of ranks by value, in which each row
     fills the value of its own ranking, and the rows look their ranks up in it.
     """
-    rows = materialize(df)
     values = {
         f"_by_{name}": F.struct(*(part.alias(f"part{i}") for i, part in enumerate(ranking.by)))
         for name, ranking in rankings.items()
     }
+    rows = materialize(df.withColumns(values))
     which, scope = F.col("_ranking"), [*group, "_ranking"]
     banded = (
         rows.withColumn("_ranking", F.explode(F.lit(list(values))))
@@ -81,7 +81,7 @@ def with_ranks(df: DataFrame, group: Sequence[str], rankings: Mapping[str, Ranki
     placed = banded.join(_band_spans(banded, scope), [*scope, "_band"])
     ranks = materialize(placed.select(*scope, *values, (ahead + 1).cast("int").alias("_rank")))
 
-    ranked = rows.withColumns(values)
+    ranked = rows
     for name, key in zip(rankings, values, strict=True):
         own = ranks.where(which == key).select(*group, key, F.col("_rank").alias(name))
         ranked = ranked.join(own, [*group, key], "left")

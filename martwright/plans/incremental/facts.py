@@ -79,7 +79,9 @@ def versioned_delta_orders(
     tables: Tables, versions: DataFrame, pointer: str, *columns: str
 ) -> DataFrame:
     """Like ``delta_orders``, with column ``pointer`` of the customer's version as of the batch."""
-    openings = versions.select("customer_id", "loaded_at", pointer)
+    buyers = key_set(tables["order_headers_delta"], "customer_id")
+    openings = versions.join(buyers, "customer_id", "left_semi")
+    openings = openings.select("customer_id", "loaded_at", pointer)
     headers = _batch_headers(tables, columns)
     return (
         with_nearest_events(headers, openings, "customer_id", "loaded_at")
