@@ -41,7 +41,8 @@ def settle(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, and have Spark free the shuffle files that produced it.
 
     Spark otherwise keeps them until a garbage collection, so that a job of several steps needs the
-    disk space of all of them at once.
+    disk space of all of them at once. The setting is the session's: a query that another thread
+    starts meanwhile also frees its files when it ends.
     """
     conf = df.sparkSession.conf
     before = conf.get(_FREE_SHUFFLES)

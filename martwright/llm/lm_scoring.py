@@ -7,7 +7,7 @@ those marked as its examples. With ``V`` words, ``N`` tokens and a prior weight
     P(w | v) = (count(v w) + a * (count(w) + 1) / (N + V)) / (count(v) + a).
 
 A token is left out of the counts of a model that was trained on it, so that a text gains nothing
-from having been memorised.
+from having been memorised. Its copies still count, so score a corpus after deduplicating it.
 
 No count is pruned, so the models grow with the corpus and never exist in one place. The commonest
 words and pairs, the head, are broadcast and scored where the text is read. Every other token goes
