@@ -86,8 +86,9 @@ def test_the_declared_files_have_the_agreed_keys_and_the_columns_of_their_tables
 def test_a_folder_loads_the_rows_that_the_same_bytes_in_a_table_do(spark, store, files, tmp_path):
     names = ("order_headers", "order_details", "country_stats", "customers_delta")
     entities = {name: ENTITIES[name] for name in names}
+    (tmp_path / "in").mkdir()
     for file in files:
-        (tmp_path / "in" / str(file["file_id"])).mkdir(parents=True)
+        (tmp_path / "in" / str(file["file_id"])).mkdir()
         (tmp_path / "in" / str(file["file_id"]) / file["file_name"]).write_bytes(file["content"])
     listed = landing_folder(spark, str(tmp_path / "in"))
     _, refused = staging.receive_files(store, listed, entities.values(), "folder")
