@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from martwright.functions.dates import date_key, local_time
 from martwright.operators import checks
 from martwright.operators.checks import Check
 from martwright.operators.keys import with_surrogate_keys
-from martwright.operators.rows import as_doubles, key_set, lookup_table, union_all
+from martwright.operators.rows import as_doubles, distinct_rows, key_set, lookup_table, union_all
 from martwright.plans.sales import (
     DESTINATION,
     LINE_KEY,
@@ -82,12 +84,15 @@ def as_first_load(facts: DataFrame) -> DataFrame:
 
 
 def sales_facts(
-    tables: Tables, dimensions: dict[str, DataFrame], allow_fanout: bool = False
+    tables: Tables,
+    dimensions: dict[str, DataFrame],
+    allow_fanout: bool = False,
+    without_copies: Callable[[DataFrame], DataFrame] = by_line,
 ) -> DataFrame:
     """The first batch's lines with their keys in freshly loaded dimensions; unknown ids give null.
 
-    Freight belongs to the whole order and is repeated on each of its lines. The last shuffle lays
-    the lines out by order for storing, and also brings their copies together.
+    Freight belongs to the whole order and is repeated on each of its lines. Copies are dropped in
+    the last shuffle, which by default also lays the lines out by order for storing.
     """
     customers = dimensions["dim_customer"].select("customer_id", "customer_key")
     products = dimensions["dim_product"].select("product_id", "product_key")
@@ -99,7 +104,7 @@ def sales_facts(
         .select(*LINE_KEY, *MEASURES)
         .join(products, "product_id", "left")
         .join(keyed.distinct(), "order_id")
-        .transform(by_line)
+        .transform(without_copies)
         .transform(with_amount)
     )
     keys = [name for name in FACT_KEYS if name in facts.columns]
@@ -142,7 +147,8 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         return with_surrogate_keys(tables[entity].select(natural).distinct(), surrogate, [natural])
 
     dimensions = for_each(spark, ["dim_geography", *_ID_DIMENSIONS], keys_only)
-    return as_doubles(with_sale_keys(sales_facts(tables, dimensions)), "amount").drop("order_year")
+    facts = sales_facts(tables, dimensions, without_copies=distinct_rows)
+    return as_doubles(with_sale_keys(facts), "amount").drop("order_year")
 
 
 def integration_checks(spark: SparkSession, data_dir: str) -> DataFrame:

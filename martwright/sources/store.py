@@ -89,7 +89,7 @@ class Store:
 
     def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
         """The table, or only its partitions into which the rows of ``near`` would fall."""
-        return self.written(self._version(name, near))
+        return self.written(self._near(name, near)[0])
 
     def written(self, version: Version) -> DataFrame:
         """The rows in a version's folders."""
@@ -120,9 +120,9 @@ class Store:
 
         Without arguments, this gathers the folders of many appends into one.
         """
-        old = self._version(name, near)
+        old, touched = self._near(name, near)
         rows = change(self.written(old))
-        if old.partitioning:
+        if len(touched) > 1:
             rows = clustered(rows, old.partitioning)
         return self._swap(name, old.folders, self._write(name, rows, old.partitioning), mark)
 
@@ -208,14 +208,22 @@ class Store:
     def _pointer_path(self, number: int) -> str:
         return f"{self.root}/_pointer/{number:08d}.json"
 
-    def _version(self, name: str, near: DataFrame | None = None) -> Version:
+    def _version(self, name: str) -> Version:
         version = self._tables().get(name)
         if version is None:
             raise MissingTable(f"{self.root}/{name}")
-        if near is None or not version.partitioning:
-            return version
+        return version
+
+    def _near(self, name: str, near: DataFrame | None) -> tuple[Version, set[int]]:
+        """The part of a table that ``near`` touches, and the numbers of those partitions."""
+        version = self._version(name)
+        if not version.partitioning:
+            return version, set()
+        if near is None:
+            return version, set(map(_partition, version.folders))
         touched = set(near.agg(F.collect_set(F.expr(version.partitioning))).first()[0])
-        return version._replace(folders=[f for f in version.folders if _partition(f) in touched])
+        folders = [folder for folder in version.folders if _partition(folder) in touched]
+        return version._replace(folders=folders), touched
 
     def _write(self, name: str, df: DataFrame, partitioning: str | None) -> Version:
         folder = f"{name}/{uuid.uuid4().hex}"
