@@ -90,13 +90,11 @@ def drop_near_duplicates(
     winners = firsts.agg(F.min("text_hash").alias("text_hash"))
 
     key, rank = spare_name(docs, "key"), spare_name(docs, "rank")
-    text_hash = F.xxhash64(whole_text(text_col)).alias("text_hash")
-    others = F.to_json(F.struct("*").dropFields(text_col))
-    keyed = docs.withColumns(
-        {key: F.struct(F.col(id_col).alias("doc_id"), text_hash), rank: others}
-    )
-    once = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
     wanted = winners.select(F.struct("doc_id", "text_hash").alias(key))
+    # With exactly the other side's type, the join needs no cast and reuses the window's shuffle.
+    own_key = F.struct(id_col, F.xxhash64(whole_text(text_col))).cast(wanted.schema[key].dataType)
+    keyed = docs.withColumns({key: own_key, rank: F.to_json(F.struct("*").dropFields(text_col))})
+    once = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
     return once.where(F.col(rank) == 1).join(wanted, key, "left_semi").drop(key, rank)
 
 

@@ -11,7 +11,9 @@ import xxhash
 from martwright.llm.components import smallest_reachable
 from martwright.llm.pigeonhole import cheapest_thresholds, group_bits, link_fingerprints
 from martwright.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from martwright.runtime import materialize
 from tests.llm.corpora import by_id, frame, mixed_corpus, prose, words_of
+from tests.support.sessions import with_settings
 
 
 def plain_fingerprint(text):
@@ -96,3 +98,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert len(kept) == 5
     found = {(row.doc_id, row.text and row.text.strip()) for row in kept}
     assert found == {(5, a), (None, b), (7, c), (7, d), (2, None)}
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    docs = materialize(frame(spark, [(1, "a"), (2, "a")]))
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
