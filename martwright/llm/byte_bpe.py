@@ -8,7 +8,9 @@ which takes O(n log n) even for a pre-token of megabytes.
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Iterator
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, islice
 from pathlib import Path
@@ -17,10 +19,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.batches import PerWorker, from_raw, over_texts, raw, struct_of
+from martwright.llm.batches import (
+    PerWorker,
+    from_raw,
+    over_texts,
+    raw,
+    runs,
+    same_as_previous,
+    struct_of,
+)
 from martwright.llm.frames import whole_text, with_fields
 from martwright.llm.perfect_hash import build_displacements, slots
 from martwright.llm.tokenizing import WordMemo
@@ -38,12 +49,33 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+@cache
+def split_pattern() -> str:
+    """``SPLIT_PATTERN`` for the ``regex`` package, with the letters and digits that tiktoken knows.
+
+    The two follow different versions of Unicode, and would cut differently at recent characters.
+    """
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    ranks = {bytes([value]): value for value in range(256)}
+    pattern = SPLIT_PATTERN
+    for kind in (r"\p{L}", r"\p{N}"):
+        # An encoder skips what its pattern does not match, so a round trip leaves just this class.
+        probe = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+        members = probe.decode(probe.encode_ordinary(characters))
+        if disputed := set(members) ^ set(regex.findall(kind, characters)):
+            points = np.array(sorted(map(ord, disputed)))
+            ends = zip(*runs(same_as_previous(points - np.arange(len(points)))))
+            listed = "".join(f"{chr(points[first])}-{chr(points[last])}" for first, last in ends)
+            pattern = pattern.replace(kind, f"[{kind}~~[{listed}]]")
+    return f"(?V1){pattern}"
+
+
 class ByteBpe:
     """The encoder and decoder that a task applies to its slices of texts."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
         self._ranks = ranks
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = regex.compile(pattern).findall
         self._memo = WordMemo(self._encode_words)
 
         tokens = list(ranks)
@@ -111,7 +143,7 @@ def encode_texts(
     There are no special tokens; their strings are ordinary text. A null or empty text has no ids.
     With ``round_trip``, the same task also decodes the ids again, into ``decoded``.
     """
-    codec = PerWorker(docs.sparkSession, ByteBpe, read_ranks(ranks_path))
+    codec = PerWorker(docs.sparkSession, ByteBpe, read_ranks(ranks_path), split_pattern())
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = codec.get().encode(texts)
@@ -127,6 +159,6 @@ def decode_ids(rows: DataFrame, ranks_path: str, *, ids_col: str = "ids") -> Dat
 
     It is null where the ids are null, are not a multiple of four bytes, or hold an unknown id.
     """
-    codec = PerWorker(rows.sparkSession, ByteBpe, read_ranks(ranks_path))
+    codec = PerWorker(rows.sparkSession, ByteBpe, read_ranks(ranks_path), split_pattern())
     decoded = over_texts(lambda packed: codec.get().decode(packed), "binary", F.col(ids_col))
     return rows.withColumn("decoded", decoded)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
@@ -22,9 +23,9 @@ from martwright.runtime import materialize
 
 LEDGER_SCHEMA = (
     "digest binary, rule_versions array<long>, "
-    "findings array<struct<rule_version: long, start: long, end: long>>"
+    "findings array<struct<rule_version: long, start: long, end: long, secret_start: long>>"
 )
-_FINDINGS = "array<struct<kind: string, start: long, end: long>>"
+_FINDINGS = "array<struct<kind: string, start: long, end: long, secret_start: long>>"
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class SecretRule:
     @property
     def version(self) -> int:
         """A digest of the definition, so that changing a rule has every blob scanned by it anew."""
-        digest = hashlib.sha256(json.dumps(astuple(self)).encode()).digest()
+        digest = hashlib.sha256(json.dumps([LEDGER_SCHEMA, *astuple(self)]).encode()).digest()
         return int.from_bytes(digest[:8], "big", signed=True)
 
 
@@ -83,9 +84,10 @@ def scan_for_secrets(
 ) -> DataFrame:
     """Bring the ledger up to date, and append each row's ``findings``.
 
-    A finding has a ``kind`` and the half-open span of the secret in code points. Findings are
-    ordered by start, then by the order of ``rules``. Rows need no key: paths, revisions and ids
-    just pass through, null or repeated. A null or empty text has no findings.
+    A finding has a ``kind``, the half-open span of the match in code points, and the
+    ``secret_start`` within that span. Findings are ordered by start, then by the order of
+    ``rules``. Rows need no key: paths, revisions and ids just pass through, null or repeated.
+    A null or empty text has no findings.
     """
     rules = list(dict.fromkeys(rules))
     if not rules:
@@ -111,28 +113,32 @@ def scan_for_secrets(
 
 
 def redact(text: Column | str, findings: Column | str, mask: str = "[REDACTED]") -> Column:
-    """The text with one ``mask`` for each stretch of overlapping findings. Null stays null."""
-    source = F.make_valid_utf8(text)
-
-    def step(state: Column, finding: Column) -> Column:
-        gap = F.substring(source, state["read"] + 1, finding["start"].cast("int") - state["read"])
-        masked = F.concat(state["written"], gap, F.lit(mask))
-        written = F.when(finding["start"] >= state["read"], masked).otherwise(state["written"])
-        read = F.greatest(state["read"], finding["end"].cast("int"))
-        return F.struct(written.alias("written"), read.alias("read"))
-
-    start = F.struct(F.lit("").alias("written"), F.lit(0).alias("read"))
-    masked = F.aggregate(
-        findings,
-        start,
-        step,
-        lambda state: F.concat(state["written"], F.substr(source, state["read"] + 1)),
-    )
-    return F.coalesce(F.when(F.size(findings) > 0, masked), text)
+    """The text with one ``mask`` for each stretch of overlapping secrets. Null stays null.
+
+    What a match holds before its secret, such as the name in an assignment, stays readable.
+    """
+
+    def in_order(field: str) -> Column:
+        return F.sort_array(F.transform(findings, lambda found: found[field].cast("int")))
+
+    def masked(wide: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            part = F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start)))
+            return F.when(start <= end, F.decode(part, "UTF-32"))
+
+        # With starts and ends sorted apart, text is uncovered only from an end to the next start.
+        starts = F.array_prepend(in_order("end"), 0)
+        ends = F.array_append(in_order("secret_start"), (F.length(wide) / 4).cast("int"))
+        return F.array_join(F.zip_with(starts, ends, gap), mask)
+
+    # At four bytes a code point, a gap is cut out without walking the text that precedes it.
+    widened = F.array(F.encode(F.make_valid_utf8(text), "UTF-32"))
+    wanted = (F.size(findings) > 0) & F.isnotnull(text)
+    return F.coalesce(F.when(wanted, F.transform(widened, masked)[0]), text)
 
 
 def _matches(rule: SecretRule) -> Column:
-    """For each match in ``content``: how far it ends after the one before, and its secret's length.
+    """For each match in ``content``: how far it ends after the one before, and two lengths.
 
     Spark reports no positions for a pattern's matches. They follow from the lengths of the matches
     and of the gaps between them.
@@ -149,7 +155,8 @@ def _matches(rule: SecretRule) -> Column:
         lambda part: F.struct(
             version.alias("rule_version"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
-            F.length(part["secret"]).alias("length"),
+            F.length(part["match"]).alias("length"),
+            F.length(part["secret"]).alias("secret_length"),
             (F.length(part["secret"]) >= rule.min_length).alias("counts"),
         ),
     )
@@ -165,7 +172,8 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         "end", F.sum("match.advance").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
     start = (F.col("end") - F.col("match.length")).alias("start")
-    finding = F.when(F.col("match.counts"), F.struct("match.rule_version", start, "end"))
+    secret = (F.col("end") - F.col("match.secret_length")).alias("secret_start")
+    finding = F.when(F.col("match.counts"), F.struct("match.rule_version", start, "end", secret))
     return located.groupBy("digest", "rule_versions").agg(F.collect_list(finding).alias("findings"))
 
 
@@ -175,7 +183,7 @@ def _stored_findings(ledger: DataFrame, rules: Sequence[SecretRule], current: Co
     ranked = ledger.select("digest", F.inline("findings")).withColumn("rank", rank)
     kinds = F.array(*(F.lit(rule.kind) for rule in rules))
     findings = F.transform(
-        F.array_sort(F.collect_set(F.struct("start", "rank", "end"))),
-        lambda found: F.struct(F.element_at(kinds, found["rank"]), found["start"], found["end"]),
+        F.array_sort(F.collect_set(F.struct("start", "rank", "end", "secret_start"))),
+        lambda f: F.struct(F.element_at(kinds, f["rank"]), f["start"], f["end"], f["secret_start"]),
     )
     return ranked.where("rank > 0").groupBy("digest").agg(findings.cast(_FINDINGS))

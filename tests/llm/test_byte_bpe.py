@@ -5,18 +5,18 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, read_ranks
+from martwright.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, read_ranks, split_pattern
 from martwright.llm.perfect_hash import build_displacements, slots
 from martwright.llm.tokenizing import tokenizer_file
 from tests.llm.corpora import by_id, frame, mixed_corpus
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 AT_CUTS = st.text("aelrsSt'.,!1 \n\t\x1c\x85\u00a0\u2003éя×")
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -24,9 +24,11 @@ def vocabulary(request):
     path = tokenizer_file(request.param)
     ranks = read_ranks(path)
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return path, ByteBpe(ranks), lambda text: np.array(
-        library.encode_ordinary(text), "<u4"
-    ).tobytes()
+
+    def expected(text):
+        return np.array(library.encode_ordinary(text), "<u4").tobytes()
+
+    return path, ByteBpe(ranks, split_pattern()), expected
 
 
 def test_ids_and_round_trip_on_spark(spark, vocabulary):
@@ -41,7 +43,7 @@ def test_ids_and_round_trip_on_spark(spark, vocabulary):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(AT_CUTS | st.text(ASSIGNED), min_size=1, max_size=5))
+@given(st.lists(AT_CUTS | st.text(), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_tiktoken(vocabulary, texts):
     _, codec, expected = vocabulary
     encoded = codec.encode(pa.array(texts))
@@ -49,6 +51,15 @@ def test_any_text_gets_the_ids_of_tiktoken(vocabulary, texts):
     assert codec.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_digit_is_cut_as_tiktoken_cuts_it(vocabulary):
+    _, codec, expected = vocabulary
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    # A contraction is a token of its own after a letter or digit, and is torn by any other sign.
+    texts = [f"{character}'s" for character in characters]
+    found = codec.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected(text)] == []
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark, vocabulary):
     path, _, expected = vocabulary
     cases = {expected("hello"): b"hello", b"": b"", None: None, b"abc": None, b"\xff" * 4: None}
