@@ -1,8 +1,9 @@
 """Merkle trees of documents: equal roots mean equal texts, and differing branches locate edits.
 
-The leaves are the paragraphs: lines with their line feed. A section ends at a blank line, or after
-a paragraph whose digest is a multiple of eight. As content alone decides that, inserting or
-deleting a paragraph changes its own section and does not shift the others.
+A paragraph is a line with its line feed. Its sentences are the leaves, so that an edit is located
+even in a text of one line. A section ends at a blank line, or after a paragraph whose digest is a
+multiple of eight. As content alone decides that, inserting or deleting a paragraph changes its own
+section and does not shift the others.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,29 +22,27 @@ from pyspark.sql import functions as F
 from martwright.llm.batches import slices
 from martwright.llm.frames import whole_text
 
-# Digests are concatenated. A section ends before a paragraph, a paragraph before a code point.
-TREE_TYPE = (
-    "root string, section_digests binary, section_ends array<int>, "
-    "paragraph_digests binary, paragraph_ends array<int>"
-)
+Spans = list[tuple[int, int]]
+
+# From the top, each level's concatenated digests, and where its nodes end in the level below.
+# Sentences end at code points.
+_LEVELS = [(f"{name}_digests", f"{name}_ends") for name in ("section", "paragraph", "sentence")]
+_LEVEL_TYPES = (pa.binary(), pa.list_(pa.int32()))
 _TREE = pa.struct(
-    {
-        "root": pa.string(),
-        "section_digests": pa.binary(),
-        "section_ends": pa.list_(pa.int32()),
-        "paragraph_digests": pa.binary(),
-        "paragraph_ends": pa.list_(pa.int32()),
-    }
+    [("root", pa.string()), *(field for level in _LEVELS for field in zip(level, _LEVEL_TYPES))]
+)
+TREE_TYPE = "root string, " + ", ".join(
+    f"{digests} binary, {ends} array<int>" for digests, ends in _LEVELS
 )
 _SPANS_TYPE = "array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _DIFFERENCE = pa.struct({"likeness": pa.float64(), "removed": _SPANS, "added": _SPANS})
 
-_PARAGRAPH = re.compile(r"[^\n]*\n|[^\n]+")
+_SENTENCE = re.compile(r"(?!\Z)[^.!?。\n]*[.!?。]* *\n?")
 _NODE_BYTES = 16
 _MEAN_SECTION = 8
 # Tags keep a node of one level from passing for a node of another.
-_LEAF, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
+_LEAF, _PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02", b"\x03"
 
 
 def fingerprint_documents(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
@@ -68,8 +68,8 @@ def compare_trees(old: Column | str, new: Column | str) -> Column:
     """How two trees differ, as a struct; null if either is null.
 
     ``removed`` and ``added`` are the half-open spans, in code points of the old and the new text,
-    of the paragraphs that the other lacks; repeated paragraphs are matched one to one. ``likeness``
-    is the share of both texts outside these spans: 1 for equal or merely reordered paragraphs, and
+    of the sentences that the other lacks; repeated sentences are matched one to one. ``likeness``
+    is the share of both texts outside these spans: 1 for equal or merely reordered sentences, and
     for two empty texts.
     """
 
@@ -86,66 +86,69 @@ def _rows(trees: pa.Array) -> Iterator[dict | None]:
     return (dict(zip(_TREE.names, values)) if values[0] else None for values in fields)
 
 
+def _groups(ends: list[int]) -> Iterator[slice]:
+    return map(slice, [0, *ends], ends)
+
+
+def _parents(tag: bytes, children: list[bytes], ends: list[int]) -> list[bytes]:
+    return [sha256(tag + b"".join(children[some])).digest()[:_NODE_BYTES] for some in _groups(ends)]
+
+
 def _tree(text: str) -> dict:
-    paragraphs = _PARAGRAPH.findall(text)
-    leaves = [sha256(_LEAF + part.encode()).digest()[:_NODE_BYTES] for part in paragraphs]
-    ends = [
+    parts = _SENTENCE.findall(text)
+    sentences = [sha256(_LEAF + part.encode()).digest()[:_NODE_BYTES] for part in parts]
+    paragraph_ends = [
+        end for end, part in enumerate(parts, 1) if part[-1] == "\n" or end == len(parts)
+    ]
+    paragraphs = _parents(_PARAGRAPH, sentences, paragraph_ends)
+    section_ends = [
         end
-        for end, (part, leaf) in enumerate(zip(paragraphs, leaves), 1)
-        if leaf[-1] % _MEAN_SECTION == 0 or part.isspace() or end == len(leaves)
+        for end, (digest, first) in enumerate(zip(paragraphs, [0, *paragraph_ends]), 1)
+        if digest[-1] % _MEAN_SECTION == 0 or parts[first].isspace() or end == len(paragraphs)
     ]
-    sections = b"".join(
-        sha256(_SECTION + b"".join(leaves[start:end])).digest()[:_NODE_BYTES]
-        for start, end in zip([0, *ends], ends)
-    )
+    sections = b"".join(_parents(_SECTION, paragraphs, section_ends))
     return {
         "root": sha256(_ROOT + sections).hexdigest(),
         "section_digests": sections,
-        "section_ends": ends,
-        "paragraph_digests": b"".join(leaves),
-        "paragraph_ends": list(accumulate(map(len, paragraphs))),
+        "section_ends": section_ends,
+        "paragraph_digests": b"".join(paragraphs),
+        "paragraph_ends": paragraph_ends,
+        "sentence_digests": b"".join(sentences),
+        "sentence_ends": list(accumulate(map(len, parts))),
     }
 
 
-def _unmatched(nodes: dict[int, bytes], others: dict[int, bytes]) -> Iterator[int]:
-    """The indexes of the nodes that are left when each takes one equal node of the others."""
-    available = Counter(others.values())
+def _nodes(digests: bytes, spans: Spans) -> dict[int, bytes]:
+    """The digests of one level within the spans, by index."""
+    return {
+        index: digests[index * _NODE_BYTES : (index + 1) * _NODE_BYTES]
+        for start, end in spans
+        for index in range(start, end)
+    }
+
+
+def _unmatched(nodes: dict[int, bytes], others: dict[int, bytes], ends: np.ndarray) -> Spans:
+    """What lies below the nodes that are left when each takes one equal node of the others."""
+    available, bounds, spans = Counter(others.values()), [0, *ends.tolist()], []
     for index, digest in nodes.items():
         if available.get(digest):
             available[digest] -= 1
         else:
-            yield index
+            start = spans.pop()[0] if spans and spans[-1][1] == bounds[index] else bounds[index]
+            spans.append((start, bounds[index + 1]))
+    return spans
 
 
 def _difference(old: dict | None, new: dict | None) -> dict | None:
+    """Descend both trees level by level, following only the branches that the other lacks."""
     if old is None or new is None:
         return None
     if old["root"] == new["root"]:
         return {"likeness": 1.0, "removed": [], "added": []}
-
-    def nodes(digests: bytes, indexes: Iterator[int]) -> dict[int, bytes]:
-        return {i: digests[i * _NODE_BYTES : (i + 1) * _NODE_BYTES] for i in indexes}
-
-    def sections(tree: dict) -> dict[int, bytes]:
-        return nodes(tree["section_digests"], range(len(tree["section_ends"])))
-
-    def leaves(tree: dict, differing: Iterator[int]) -> dict[int, bytes]:
-        bounds = [0, *tree["section_ends"].tolist()]
-        below = (i for section in differing for i in range(bounds[section], bounds[section + 1]))
-        return nodes(tree["paragraph_digests"], below)
-
-    def spans(tree: dict, differing: Iterator[int]) -> list[tuple[int, int]]:
-        bounds, found = [0, *tree["paragraph_ends"].tolist()], []
-        for index in differing:
-            start = found.pop()[0] if found and found[-1][1] == bounds[index] else bounds[index]
-            found.append((start, bounds[index + 1]))
-        return found
-
-    old_sections, new_sections = sections(old), sections(new)
-    old_leaves = leaves(old, _unmatched(old_sections, new_sections))
-    new_leaves = leaves(new, _unmatched(new_sections, old_sections))
-    removed = spans(old, _unmatched(old_leaves, new_leaves))
-    added = spans(new, _unmatched(new_leaves, old_leaves))
-    total = sum(int(tree["paragraph_ends"][-1:].sum()) for tree in (old, new))
+    removed, added = ([(0, len(tree["section_ends"]))] for tree in (old, new))
+    for digests, ends in _LEVELS:
+        olds, news = _nodes(old[digests], removed), _nodes(new[digests], added)
+        removed, added = _unmatched(olds, news, old[ends]), _unmatched(news, olds, new[ends])
+    total = sum(int(tree["sentence_ends"][-1:].sum()) for tree in (old, new))
     changed = sum(end - start for start, end in removed + added)
     return {"likeness": 1 - changed / total, "removed": removed, "added": added}

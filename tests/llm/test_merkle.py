@@ -1,6 +1,7 @@
-"""Roots test equality, and the differing branches are the edited paragraphs."""
+"""Roots test equality, and the differing branches are the edited sentences."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
     assert len(found) == len({text for text, _ in found}) == len({root for _, root in found})
 
 
-def test_differences_match_a_flat_comparison_of_paragraphs(spark):
+def test_differences_match_a_flat_comparison_of_sentences(spark):
     chance = random.Random(2)
-    lines = [f"{prose(chance, 4)} 🙂\n".replace(".\n", " ") for _ in range(60)] + ["\n"] * 5
+    endings = [" 🙂\n", ". ", "! ", "?\n"]
+    lines = [re.sub(r"\W", " ", prose(chance, 4)) + endings[i % 4] for i in range(60)] + ["\n"] * 5
     pairs = []
     for _ in range(80):
         old = chance.choices(lines, k=chance.randrange(1, 90))
@@ -33,16 +35,22 @@ def test_differences_match_a_flat_comparison_of_paragraphs(spark):
         new = old[:start] + chance.choices(lines, k=chance.randrange(4)) + old[start + 2 :]
         pairs.append(("".join(old), "".join(new)))
 
-    def paragraphs(text, spans=((0, None),)):
-        return Counter(line for a, b in spans for line in text[a:b].splitlines(keepends=True))
+    def sentences(text, spans=((0, None),)):
+        cut = re.compile(r"(?<=\n)|(?<=[.!] )(?!\n)").split
+        return Counter(part for a, b in spans for part in cut(text[a:b]) if part)
 
     for (old, new), found in zip(pairs, compared(spark, pairs), strict=True):
-        assert paragraphs(old, found.removed) == paragraphs(old) - paragraphs(new)
-        assert paragraphs(new, found.added) == paragraphs(new) - paragraphs(old)
-        shared = sum(map(len, (paragraphs(old) & paragraphs(new)).elements()))
+        assert sentences(old, found.removed) == sentences(old) - sentences(new)
+        assert sentences(new, found.added) == sentences(new) - sentences(old)
+        shared = sum(map(len, (sentences(old) & sentences(new)).elements()))
         assert abs(found.likeness - 2 * shared / (len(old) + len(new))) < 1e-12
 
 
+def test_an_edit_is_located_within_a_text_of_one_line(spark):
+    [found] = compared(spark, [("One stays. Two goes! Last", "One stays. Três? Last")])
+    assert (found.removed, found.added) == ([(11, 21)], [(11, 17)])
+
+
 def test_an_insertion_leaves_the_other_sections_alone():
     lines = [f"paragraph {i}\n" for i in range(400)]
 
