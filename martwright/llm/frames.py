@@ -53,6 +53,18 @@ def settle(df: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
+def marked(docs: DataFrame, ids: DataFrame, name: str, broadcast_ids: int = 2_000_000) -> DataFrame:
+    """``docs`` with the column ``name``: true for the rows that ``ids`` lists, and else null.
+
+    The result can be read again and again without a shuffle. Up to ``broadcast_ids`` integer ids
+    go to the texts; for more, the texts are shuffled once and stored.
+    """
+    marks = settle(ids.distinct().withColumn(name, F.lit(True)))
+    if marks.count() <= broadcast_ids:
+        return docs.drop(name).join(F.broadcast(marks), ids.columns, "left")
+    return settle(docs.drop(name).join(marks, ids.columns, "left"))
+
+
 def bounded_sample(df: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, chosen by hash and so the same in every run."""
     return df.orderBy(F.xxhash64(*df.columns), *df.columns).limit(max_rows)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.byte_bpe import encode_texts
-from martwright.llm.frames import corpus_table, settle, whole_text
+from martwright.llm.frames import corpus_table, marked, whole_text
 from martwright.llm.lm_scoring import cross_entropy_difference
 from martwright.llm.packing import pack, token_pieces
 from martwright.llm.quality import judge_quality, train_quality_model
@@ -106,7 +106,5 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much less it reads like the good, harmless labelled ones than like all."""
     good = corpus_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
-    marks = good.select("doc_id", F.lit(True).alias("in_target")).distinct()
-    # Stored, as scoring reads the texts three times and the labels may be too many to broadcast.
-    marked = settle(_texts(spark, data_dir).join(marks, "doc_id", "left"))
-    return cross_entropy_difference(marked, F.col("in_target"))
+    docs = marked(_texts(spark, data_dir), good.select("doc_id"), "in_target")
+    return cross_entropy_difference(docs, F.col("in_target"))
