@@ -14,7 +14,7 @@ from martwright.operators import checks
 from martwright.operators.checks import Check
 from martwright.operators.rows import literal_rows, union_all
 from martwright.plans.quality import rules
-from martwright.runtime import for_each, materialize, observed
+from martwright.runtime import for_each, observed
 from martwright.sources import csv_files, csv_folder
 from martwright.sources.schemas import DELTA_BATCH, FIRST_BATCH, Entity
 from martwright.sources.store import Store
@@ -58,11 +58,13 @@ def load_entity(store: Store, batch: str, entity: Entity) -> dict:
     own = store.read(f"landing/{batch}_files", near=wanted)
     records_of = csv_files.file_records if "records" in own.columns else csv_folder.listed_records
     typed = csv_files.typed_records(records_of(own), entity).drop("entity", "invalid_values")
-    slim = typed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
+    is_rejected = F.col("reason").isNotNull()
+    slim = typed.withColumn("record", F.when(is_rejected, F.col("record")))
     counted, seen = observed(slim, records=F.count("*"))
+    resolved = csv_files.resolve_keys(counted, entity)
     loaded, rejected = store.split(
-        union_all(csv_files.resolve_keys(materialize(counted), entity)),
-        F.col("reason").isNotNull(),
+        resolved.withColumn("fields", F.when(is_rejected, F.col("fields"))),
+        is_rejected,
         (f"staging/{entity.name}", entity.columns),
         (f"quarantine/{entity.name}_records", csv_files.REJECT_COLUMNS),
     )

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import recode, snake_case
-from martwright.operators.rows import evaluate_once, lookup_table
+from martwright.operators.rows import evaluate_once, union_all
+from martwright.runtime import materialize
 from martwright.sources.schemas import HEADER_OVERRIDES, Entity
 
 # Fields that stand for a missing value, quoted or not.
@@ -184,25 +185,38 @@ def read_records(files: DataFrame, entity: Entity) -> DataFrame:
 REJECT_COLUMNS = ("file_id", "record_no", "reason", "record", "fields")
 
 
-def resolve_keys(typed: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
-    """Split typed records into the rows to load and the rejected records.
+def resolve_keys(typed: DataFrame, entity: Entity) -> DataFrame:
+    """The rows to load, and with a ``reason`` the rejected records. ``typed`` is computed once.
 
     Equal records load once. Records that share a key but differ in a value are all rejected as a
-    ``key_conflict``, since nothing says which is right. ``typed`` is read more than once, so it
-    should be stored.
+    ``key_conflict``, since nothing says which is right. The records of one key are compared by a
+    64-bit digest, so that they are not shuffled themselves unless very many keys repeat.
     """
-    good = typed.where("reason IS NULL").select(*entity.columns)
+    is_good = F.col("reason").isNull()
     if not entity.key:
-        rejects = typed.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
-        return (good if entity.keeps_copies else good.distinct()), rejects
-
-    rows = good.distinct()
-    variants = lookup_table(rows, entity.key, F.count("*").alias("variants"))
-    conflicts = variants.where("variants > 1").selectExpr(*entity.key, "'key_conflict' AS _clash")
-    accepted = rows.join(conflicts, list(entity.key), "left_anti").select(*entity.columns)
-    rejects = (
-        typed.join(conflicts, list(entity.key), "left")
+        if entity.keeps_copies:
+            return typed
+        stored = materialize(typed)
+        rows = stored.where(is_good).select(*entity.columns).distinct()
+        return union_all([rows, stored.where(~is_good)])
+
+    stored = materialize(typed.withColumn("_row", F.monotonically_increasing_id()))
+    # The hash passes over nulls, so each column also says whether it is one.
+    digest = F.xxhash64(*entity.columns, *map(F.isnull, entity.columns))
+    repeated = (
+        stored.where(is_good)
+        .groupBy(*entity.key)
+        .agg(
+            F.count("*").alias("records"),
+            F.min("_row").alias("_first"),
+            F.when(F.min(digest) != F.max(digest), "key_conflict").alias("_clash"),
+        )
+        .where("records > 1")
+        .drop("records")
+    )
+    return (
+        stored.join(materialize(repeated), list(entity.key), "left")
         .withColumn("reason", F.coalesce("reason", "_clash"))
-        .where("reason IS NOT NULL")
+        .where("reason IS NOT NULL OR _first IS NULL OR _first = _row")
+        .select(*typed.columns)
     )
-    return accepted, rejects.select(*REJECT_COLUMNS)

@@ -117,6 +117,13 @@ def test_delivered_bytes_are_scanned_once_and_their_records_split_once(
         assert sum(column in scan for scan in scans) == 1
 
 
+def test_settling_repeated_keys_shuffles_no_whole_records(spark, odd_dir, written_plans):
+    csv_conform_orders(spark, odd_dir)
+    *_, repeated_keys, loaded = written_plans
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d", repeated_keys) == ["order_id"]
+    assert "SortAggregate" not in repeated_keys and "hashpartitioning" not in loaded
+
+
 def test_the_row_checks_of_a_table_share_one_scan(spark, odd_dir, final_plan):
     results = checks.run_suite(source_tables(spark, odd_dir), rules.DELTA_SUITE, by=["loaded_at"])
     assert final_plan(results).count("FileScan") == len(rules.DELTA_SUITE)
