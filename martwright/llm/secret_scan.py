@@ -95,17 +95,21 @@ def scan_for_secrets(
     spark, text = versions.sparkSession, whole_text(text_col)
     current = F.array(*(F.lit(rule.version).cast("long") for rule in rules))
 
-    scanned = read_ledger(spark, ledger_path, LEDGER_SCHEMA).groupBy("digest")
-    seen = scanned.agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    blobs = versions.select(content_digest(text).alias("digest")).distinct()
+    blobs = materialize(versions.select(content_digest(text).alias("digest")).distinct())
+
+    def entries() -> DataFrame:
+        return read_ledger(spark, ledger_path, LEDGER_SCHEMA).join(blobs, "digest", "left_semi")
+
+    seen = entries().groupBy("digest").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     unseen = F.coalesce(F.array_except(current, "seen"), current).alias("rule_versions")
     pending = blobs.join(seen, "digest", "left").select("digest", unseen)
     pending = materialize(pending.where(F.size("rule_versions") > 0))
     if not pending.isEmpty():
         _scan(with_content(pending, versions, text), rules).write.parquet(ledger_path, "append")
 
+    # Stored, and not joined straight from its aggregate, so that Spark can split a hot blob.
     digest, found = spare_name(versions, "digest"), spare_name(versions, "findings")
-    stored = _stored_findings(read_ledger(spark, ledger_path, LEDGER_SCHEMA), rules, current)
+    stored = materialize(_stored_findings(entries(), rules, current))
     addressed = versions.withColumn(digest, content_digest(text))
     joined = addressed.join(stored.toDF(digest, found), digest, "left")
     findings = F.coalesce(found, F.array().cast(_FINDINGS))
