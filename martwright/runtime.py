@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+# A task can hash and sort this many rows in a few hundred megabytes. Far fewer are not worth one.
+ROWS_PER_TASK = 250_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -65,6 +68,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tasks_for(table: DataFrame) -> int:
+    """How many partitions hold the rows of a stored table at ``ROWS_PER_TASK`` or fewer each.
+
+    The session's number of shuffle partitions does not grow with the data, and adaptive execution
+    goes by compressed bytes, of which narrow rows take several times more in a hash table.
+    """
+    rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
+    return max(rows // ROWS_PER_TASK + 1, min(10 * rows // ROWS_PER_TASK, cores))
+
+
 def observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the frame computes on its way."""
     observation = Observation()

@@ -28,6 +28,7 @@ NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "n
 _QUOTED = r'(?:"[^"]*")++'
 _FIELD = rf"(?:{_QUOTED})?+[^,]*"
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_NEEDLESS_QUOTES_ONLY = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?)?"
 _VALUE_PATTERNS = {
@@ -41,7 +42,7 @@ _VALUE_PATTERNS = {
 
 
 def split_fields(record: Column) -> Column:
-    """The unquoted fields of one record. Records without quotes take a cheaper way."""
+    """The unquoted fields of one record. Records that need no quotes take a cheaper way."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -49,8 +50,9 @@ def split_fields(record: Column) -> Column:
         return F.when(is_quoted, inner).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(plain)
+    plain = F.split(F.replace(record, F.lit('"')), ",")
+    needs_quotes = record.contains('"') & ~record.rlike(_NEEDLESS_QUOTES_ONLY)
+    return F.when(needs_quotes, F.transform(as_written, unquote)).otherwise(plain)
 
 
 def canonical_record(record: Column) -> Column:
@@ -136,10 +138,15 @@ def file_records(opened: DataFrame) -> DataFrame:
         F.size("names").alias("width"),
         F.posexplode("records").alias("index", "record"),
     )
+    columns = ("entity", "file_id", "index + 1 AS record_no", "record", "fields")
+    return with_fields(records).selectExpr(*columns)
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add each ``record``'s ``fields``, given the ``width`` and ``positions`` of its header."""
     records = records.withColumn("as_written", split_fields(F.col("record")))
     fields = declared_fields(F.col("as_written"), F.col("positions"))
-    records = evaluate_once(records, fields=F.when(F.size("as_written") == F.col("width"), fields))
-    return records.selectExpr("entity", "file_id", "index + 1 AS record_no", "record", "fields")
+    return evaluate_once(records, fields=F.when(F.size("as_written") == F.col("width"), fields))
 
 
 def _typed_value(text: str, kind: str, number_symbols: str) -> str:

@@ -1,9 +1,9 @@
-"""Delivered CSV files of any size in a folder, read by Spark's own CSV reader.
+"""Delivered CSV files of any size in a folder. Every file is split among tasks.
 
-The reader takes one encoding and one column order for all its files. So a first scan, line by line
-and in parallel, finds each file's encoding and header, and files that agree are then read together.
-A file whose records are all single lines is split among tasks. One with quoted line breaks has to
-be parsed from its start; it streams through one task, and the records are spread out after that.
+Spark's CSV reader takes one encoding and one column order for all its files. So a first scan, line
+by line, finds each file's encoding and header, and files that agree are then read together. That
+reader cannot split a file with quoted line breaks, so such a file is read as lines of text, which
+``csv_lines`` puts together into records.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.rows import evaluate_once, literal_rows, union_all
-from martwright.sources import csv_files
+from martwright.sources import csv_files, csv_lines
 from martwright.sources.files import Files
 from martwright.sources.schemas import Entity
 
@@ -25,16 +25,6 @@ HEADER_LINES = 1000
 
 _RECORDS = "entity string, file_id bigint, record_no int, record string, fields array<string>"
 _QUOTED_FIELD = r'(?<![^,])(?:"[^"]*")++(?![^,])'
-_FIRST_RECORD_ENDS_IN_CRLF = r'\A(?:"[^"]*"|[^"\n])*+(?<=\r)\n'
-
-# The multi-line parser takes one line end. Taking LF, and cutting a CR before it, allows both. That
-# fails only where a quoted last field itself ends in CR, and such a file must keep to its header's.
-_READINGS = {
-    "by_line": {},
-    "lf_or_crlf": {"multiLine": True, "lineSep": "\n"},
-    "lf": {"multiLine": True, "lineSep": "\n"},
-    "crlf": {"multiLine": True, "lineSep": "\r\n"},
-}
 
 
 def landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -60,13 +50,8 @@ def open_listed(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     """``csv_files.open_files`` for listed files, with a ``reading`` in place of their records."""
     entities, spark = list(entities), files.sparkSession
     files = files.where(F.col("file_name").isin([entity.file_name for entity in entities]))
-    paths = [_literally(path) for (path,) in files.select("path").collect()]  # the listing itself
-    lines = spark.read.schema("value string").text(paths, lineSep="\n")
-    if not paths:
-        lines = lines.withColumn("_metadata", F.expr("struct('' file_path, 0L file_block_start)"))
-    lines = lines.selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value"
-    )
+    paths = [path for (path,) in files.select("path").collect()]  # the listing itself
+    lines = _read_lines(spark, paths)
 
     line = F.regexp_replace("value", r"\r\z", "")
     is_awkward = F.regexp_replace(line, _QUOTED_FIELD, "").contains('"') | line.contains("\r")
@@ -74,7 +59,6 @@ def open_listed(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     scanned = lines.groupBy("uri").agg(
         F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
         F.bool_and(~is_awkward).alias("in_lines"),
-        F.bool_or(line.endswith('\r"')).alias("has_final_cr"),
     )
 
     first_block = lines.where("block = 0").withColumn("place", F.monotonically_increasing_id())
@@ -87,12 +71,7 @@ def open_listed(files: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     described = files.join(scanned, "uri", "left").join(heads, "uri", "left")
     with_heads = described.withColumn("content", F.coalesce("head", F.lit(b"")))
     opened = csv_files.open_files(with_heads, entities, F.coalesce("is_utf8", F.lit(True)))
-    reading = (
-        F.when(F.col("in_lines"), "by_line")
-        .when(~F.col("has_final_cr"), "lf_or_crlf")
-        .when(F.col("head").cast("string").rlike(_FIRST_RECORD_ENDS_IN_CRLF), "crlf")
-        .otherwise("lf")
-    )
+    reading = F.when(F.col("in_lines"), "by_line").otherwise("by_record")
     scaffolding = ("head", "content", "records", *scanned.columns[1:])
     return opened.withColumn("reading", reading).drop(*scaffolding)
 
@@ -104,15 +83,41 @@ def listed_records(opened: DataFrame) -> DataFrame:
     groups = alike.agg(F.collect_list("path").alias("paths")).collect()  # the listing, in groups
     if not groups:
         return literal_rows(spark, [], _RECORDS)
-    records = union_all(_read_alike(spark, group) for group in groups)
-    named = records.join(readable.select("uri", "entity", "file_id"), "uri", "left")
-    return named.selectExpr("entity", "file_id", "int(NULL) AS record_no", "record", "fields")
+    records = []
+    if plain := [_read_alike(spark, group) for group in groups if group.reading == "by_line"]:
+        names = readable.select("uri", "entity", "file_id")
+        records.append(union_all(plain).join(names, "uri", "left"))
+    if paths := [path for group in groups if group.reading != "by_line" for path in group.paths]:
+        records.append(_read_by_record(readable, paths))
+    columns = ("entity", "file_id", "int(NULL) AS record_no", "record", "fields")
+    return union_all(records).selectExpr(*columns)
 
 
 def _literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line's undecoded ``value``, with its file's ``uri`` and the offset of its ``block``."""
+    lines = spark.read.schema("value string").text([*map(_literally, paths)], lineSep="\n")
+    if not paths:
+        lines = lines.withColumn("_metadata", F.expr("struct('' file_path, 0L file_block_start)"))
+    return lines.selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value"
+    )
+
+
+def _read_by_record(readable: DataFrame, paths: list[str]) -> DataFrame:
+    encodings = F.broadcast(readable.select("uri", "file_id", "encoding"))  # the listing itself
+    lines = _read_lines(readable.sparkSession, paths).join(encodings, "uri", "left")
+    as_latin1 = F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    text = F.when(F.col("encoding") == "UTF-8", F.col("value")).otherwise(as_latin1)
+    records = csv_lines.whole_records(lines.select("file_id", "block", text.alias("value")))
+    headers = readable.select("file_id", "entity", "positions", F.size("names").alias("width"))
+    split = csv_files.with_fields(records.join(F.broadcast(headers), "file_id", "left"))
+    return split.withColumn("record", F.when(F.col("fields").isNull(), F.col("record")))
+
+
 def _read_alike(spark: SparkSession, group: Row) -> DataFrame:
     names = [f"field{index}" for index in range(group.width)]
     options = {
@@ -121,17 +126,10 @@ def _read_alike(spark: SparkSession, group: Row) -> DataFrame:
         "escape": '"',
         "charToEscapeQuoteEscaping": '"',
         "columnNameOfCorruptRecord": "record",
-        **_READINGS[group.reading],
     }
     schema = ", ".join(f"{name} string" for name in [*names, "record"])
     rows = spark.read.options(**options).csv([*map(_literally, group.paths)], schema)
     rows = rows.select(F.col("_metadata.file_path").alias("uri"), "*")
-    if group.reading == "lf_or_crlf":
-        whole_line = F.coalesce("record", names[0] if group.width == 1 else F.lit(","))
-        is_empty = whole_line.rlike(r"\A[\r\n]*\z") & F.col(names[0]).eqNullSafe("\r")
-        rows = rows.where(~is_empty).withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
     rows = rows.select("uri", "record", F.array(*names).alias("as_written"))
-    if group.reading != "by_line":
-        rows = rows.hint("rebalance")
     fields = csv_files.declared_fields(F.col("as_written"), F.lit(group.positions))
     return evaluate_once(rows, fields=F.when(F.col("record").isNull(), fields)).drop("as_written")

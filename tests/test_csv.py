@@ -10,10 +10,11 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 
 from martwright.functions.text import snake_case
 from martwright.runtime import materialize
-from martwright.sources import csv_files, csv_folder
+from martwright.sources import csv_files, csv_folder, csv_lines
 from martwright.sources.csv_extracts import export_csv, extract_folder
 from martwright.sources.schemas import HEADER_OVERRIDES, SHIPPER, Entity
 from tests.support.compare import assert_rows
@@ -162,3 +163,35 @@ def test_quoted_line_breaks_survive_any_line_ends_in_a_folder(spark, tmp_path, l
     assert_rows(
         records.select("a", "b", "reason"), [(a or None, b or None, None) for a, b in rows[1:]]
     )
+
+
+def test_a_file_with_quoted_line_breaks_is_split_in_every_scan(spark, tmp_path, monkeypatch):
+    scans = []
+
+    def watched(read):
+        def scan(*arguments, **options):
+            rows = read(*arguments, **options)
+            scans.append(rows.rdd.getNumPartitions())
+            return rows
+
+        return scan
+
+    for name in ("csv", "text"):
+        monkeypatch.setattr(DataFrameReader, name, watched(getattr(DataFrameReader, name)))
+    names = {n: f"Mü\n{n},x" if n % 3 else "plain" for n in range(3000)} | {7: "8,long\n" * 4000}
+    lines = ["shipperID,companyName", *(f'{n},"{name}"' for n, name in names.items())]
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        records = read_from_folder(spark, tmp_path, SHIPPER, "\r\n".join(lines).encode("latin-1"))
+        assert_rows(records.select("shipper_id", "company_name"), names.items())
+    assert min(scans) > 5
+
+
+def test_a_folder_cut_anywhere_gives_the_records_of_the_same_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "_LINES_PER_PIECE", 3)
+    draw, bits = random.Random(1), ['"', '"', ",", ",", "\n", "\n", "\r\n", "\r", "é", '""', " "]
+    files = ["\n" * n + "a,b\n" + "".join(draw.choices(bits, k=300)) + 'x"\n' for n in range(12)]
+    files.append('a,b\n"one\ntwo",x\n"never closed,y\n' + "v,w\n" * 99)
+    expected = csv_files.read_records(delivered(spark, *files), TEXT_PAIRS)
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        records = read_from_folder(spark, tmp_path, TEXT_PAIRS, *files).select("a", "b", "reason")
+    assert_rows(records, expected.select(*records.columns).collect())
