@@ -119,7 +119,7 @@ def _undo_fact_changes(store: Store, changes: DataFrame) -> None:
         older = facts.join(undone, LINE_KEY, "left").where("action IS DISTINCT FROM 'insert'")
         return with_amount(older.withColumns(restored)).select(*facts.columns)
 
-    store.rewrite(FACT_SALES, as_before, near=undone)
+    store.rewrite(FACT_SALES, as_before, near=undone, key=LINE_KEY)
 
 
 def _undo_versions(store: Store, batch: str, patches: DataFrame | None) -> None:

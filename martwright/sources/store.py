@@ -22,6 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.key_filter import split_by_keys
 from martwright.runtime import fresh_folder, observed
 from martwright.sources.files import Files
 from martwright.sources.tables import LazyTables, MissingTable, Tables
@@ -115,15 +116,23 @@ class Store:
         change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         near: DataFrame | None = None,
         mark: Mark = None,
+        key: Sequence[str] = (),
     ) -> Version:
         """Replace the partitions that ``near`` touches, or all, by ``change`` of their rows.
 
-        Without arguments, this gathers the folders of many appends into one.
+        Without arguments, this gathers the folders of many appends into one. Name a ``key`` if
+        ``change`` alters only rows whose key is in ``near``: the other rows of those partitions are
+        then copied as they lie, without a shuffle.
         """
         old, touched = self._near(name, near)
-        rows = change(self.written(old))
+        rows, unchanged = self.written(old), None
+        if key and touched:
+            rows, unchanged = split_by_keys(rows, near, key)
+        rows = change(rows)
         if len(touched) > 1:
             rows = clustered(rows, old.partitioning)
+        if unchanged is not None:
+            rows = rows.unionByName(unchanged)
         return self._swap(name, old.folders, self._write(name, rows, old.partitioning), mark)
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str], mark: Mark = None) -> Version:
@@ -137,7 +146,7 @@ class Store:
         def merged(rows: DataFrame) -> DataFrame:
             return rows.join(df, list(key), "left_anti").unionByName(df).select(*rows.columns)
 
-        return self.rewrite(name, merged, df, mark)
+        return self.rewrite(name, merged, df, mark, key)
 
     def split(
         self,
