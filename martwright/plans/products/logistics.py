@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import key_date, year_and_quarter
 from martwright.functions.money import percent, ratio_digits
+from martwright.operators.key_filter import split_by_keys
 from martwright.operators.ranking import Ranking, with_ranks
 from martwright.operators.rows import as_doubles, lookup_table, union_all
 from martwright.plans.incremental.update import update_warehouse
@@ -16,6 +17,7 @@ from martwright.plans.sales import ADDRESS_TABLES, DESTINATION, order_totals, or
 from martwright.plans.star.dimensions import places_in, with_country_figures
 from martwright.plans.star.facts import ADDRESS
 from martwright.plans.star.load import build_star
+from martwright.runtime import materialize
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
 
@@ -97,18 +99,28 @@ def shipper_logistics(tables: Tables) -> DataFrame:
 
 
 def shipper_logistics_of_star(star: Tables) -> DataFrame:
-    """The product, from a star schema. Lines are summed per order before any text is joined."""
+    """The product, from a star schema. Lines are summed per order before any text is joined.
+
+    Only an order that went to several places is summed again, as two may lie in the same area.
+    """
+    sold = star["fact_sales"].where("freight > 0 AND date_key IS NOT NULL")
     quarter_start = F.trunc(key_date("date_key"), "quarter").alias("order_date")
     sums = {"line_freight": "freight", "units": "quantity", "amount": "amount"}
-    shipments = (
-        star["fact_sales"]
-        .where("freight > 0 AND date_key IS NOT NULL")
-        .groupBy("order_id", "date_key", "shipper_key", "geography_key")
-        .agg(*(F.sum(column).alias(name) for name, column in sums.items()))
-        .join(star["dim_geography"], "geography_key")
-        .groupBy("order_id", quarter_start, "shipper_key", *_AREA)
-        .agg(*(F.sum(name).alias(name) for name in sums))
+
+    def per_place(lines: DataFrame) -> DataFrame:
+        return (
+            lines.groupBy("order_id", quarter_start, "shipper_key", "geography_key")
+            .agg(*(F.sum(column).alias(name) for name, column in sums.items()))
+            .join(star["dim_geography"], "geography_key")
+        )
+
+    spread = sold.groupBy("order_id").agg(F.expr("min(geography_key) < max(geography_key) AS wide"))
+    scattered = materialize(spread.where("wide").select("order_id"))
+    several, single = map(per_place, split_by_keys(sold, scattered, ["order_id"]))
+    per_area = several.groupBy("order_id", "order_date", "shipper_key", *_AREA).agg(
+        *(F.sum(name).alias(name) for name in sums)
     )
+    shipments = per_area.union(single.select(*per_area.columns))
     return _logistics(shipments, star["dim_shipper"], "shipper_key", star["dim_geography"])
 
 

@@ -29,6 +29,9 @@ from martwright.sources.tables import LazyTables, MissingTable, Tables
 
 Mark = int | str | None
 
+# Merges write partitioned tables again and again, so these are worth a stronger compression.
+_REWRITTEN_CODEC = "zstd"
+
 
 def by_range(column: str, width: int, partitions: int) -> str:
     """A partitioning that deals ranges of ``width`` integers in turn, so close ids lie together."""
@@ -158,7 +161,8 @@ class Store:
     ) -> tuple[Version, Version]:
         """Replace a table and its quarantine in one pass; each target is ``(name, columns)``."""
         flagged, seen = observed(df.withColumn("rejected", rejected), bad=F.count_if("rejected"))
-        both = self._write(accepted_to[0], flagged, f"2 * ({partitioning}) + int(rejected)")
+        by_verdict = f"2 * ({partitioning}) + int(rejected)"
+        both = self._write(accepted_to[0], flagged, by_verdict, codec=None)
 
         def part(flag: int, rows: int, columns: Sequence[str]) -> Version:
             folders = [folder for folder in both.folders if _partition(folder) % 2 == flag]
@@ -234,13 +238,19 @@ class Store:
         folders = [folder for folder in version.folders if _partition(folder) in touched]
         return version._replace(folders=folders), touched
 
-    def _write(self, name: str, df: DataFrame, partitioning: str | None) -> Version:
+    def _write(
+        self,
+        name: str,
+        df: DataFrame,
+        partitioning: str | None,
+        codec: str | None = _REWRITTEN_CODEC,
+    ) -> Version:
         folder = f"{name}/{uuid.uuid4().hex}"
         partition = F.expr(partitioning or "0")
         rows, seen = observed(df, rows=F.count("*"), partitions=F.collect_set(partition))
         if partitioning:
             writer = rows.withColumn("partition", partition).write.partitionBy("partition")
-            writer.parquet(f"{self.root}/{folder}")
+            writer.parquet(f"{self.root}/{folder}", compression=codec)
             folders = [f"{folder}/partition={value}" for value in sorted(seen.get["partitions"])]
         else:
             rows.write.parquet(f"{self.root}/{folder}")

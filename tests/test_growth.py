@@ -3,18 +3,20 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_time
 from martwright.plans.incremental import replay
+from martwright.plans.products import logistics
 from martwright.plans.sales import LINE_KEY, MEASURES, with_amount
 from martwright.plans.star.facts import as_first_load
 from martwright.plans.star.load import FACT_SALES
 from martwright.sources.store import by_range
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
-from tests.support.datasets import BATCHES, write_tables
+from tests.support.datasets import BATCHES, frame, write_tables
 from tests.support.sessions import with_settings
 from tests.support.traffic import shuffled_rows, written_frames
 
@@ -76,3 +78,35 @@ def test_a_change_and_its_undoing_shuffle_only_the_facts_concerned(store, facts)
         replay._undo_fact_changes(store, changes)
     assert_rows(store.read(FACT_SALES), facts.collect())
     assert max(shuffled_rows(*writes)) < LINES / 20
+
+
+def test_only_orders_with_several_places_are_summed_twice(spark, facts):
+    keys = {
+        "date_key": F.lit(20230501),
+        "shipper_key": F.lit(1),
+        "geography_key": F.expr("if(order_id < 10, product_id, 0)"),
+        "freight": F.col("unit_price"),
+    }
+    star = {
+        "fact_sales": facts.withColumns(keys),
+        "dim_geography": frame(
+            spark,
+            "geography_key int, country string, region string, city string, density int, gdp int",
+            [(n, "Germany", None, city, 1, 1) for n, city in enumerate(["Bonn", "Bonn", "Ulm"])],
+        ).withColumn("life_expectancy", F.lit(80)),
+        "dim_shipper": frame(
+            spark,
+            "shipper_key int, shipper_id int, company_name string, phone string",
+            [(1, 1, "Swift", None)],
+        ),
+    }
+    with written_frames() as writes:
+        product = logistics.shipper_logistics_of_star(star)
+    expected = [("Bonn", LINES // 3, LINES - 10), ("Ulm", 10, 10)]
+    assert_rows(product.select("city", "shipments", "units"), expected)
+    [totals] = [rows for rows in writes if "shipments" in rows.columns]
+    assert sum(rows > LINES / 6 for rows in shuffled_rows(totals)) == 2
+
+
+def test_tables_that_merges_rewrite_are_compressed_strongly(facts):
+    assert pq.read_metadata(facts.inputFiles()[0]).row_group(0).column(0).compression == "ZSTD"
