@@ -18,9 +18,17 @@ from martwright.plans.incremental.facts import (
 )
 from martwright.plans.incremental.replay import FACT_CHANGES
 from martwright.plans.products.publishing import Product
-from martwright.plans.sales import DESTINATION, order_lines, product_categories, standard_country
+from martwright.plans.sales import (
+    DESTINATION,
+    LINE_KEY,
+    MEASURES,
+    order_lines,
+    product_categories,
+    standard_country,
+    with_amount,
+)
 from martwright.plans.star.load import FACT_SALES
-from martwright.runtime import Tasks, materialize
+from martwright.runtime import Tasks, materialize, tasks_for
 from martwright.sources.store import Store
 from martwright.sources.tables import Tables, source_tables
 
@@ -125,17 +133,23 @@ def sales_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and exact order counts for all twelve drill-downs of the monthly product.
 
     An order has one month and one country, so its count adds up along those. Only categories need
-    a distinct count, and the lines are expanded twice instead of twelve times.
+    a distinct count, and the lines are expanded twice instead of twelve times. They are dealt out
+    by order once, to as many tasks as their number asks for, and no later step per order shuffles.
     """
     tables = source_tables(spark, data_dir)
     with_and_without = F.explode(F.array("category_name", F.lit(None)))
+    lines = tables["order_details"].select(*LINE_KEY, *MEASURES)
+    tasks = tasks_for(lines)
+    headers = _order_cells(tables["order_headers"]).dropna().repartition(tasks, "order_id")
     cells = (
-        order_lines(tables)
-        .join(product_categories(tables), "product_id")
+        lines.join(product_categories(tables), "product_id")
+        .repartition(tasks, "order_id")
+        .distinct()
+        .transform(with_amount)
         .withColumn("category_name", with_and_without)
         .groupBy("order_id", "category_name")
         .agg(F.sum("amount").alias("amount"))
-        .join(_placed_orders(tables), "order_id")
+        .join(headers.distinct().hint("merge"), "order_id")
         .groupBy(*CELL)
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("orders"))
     )

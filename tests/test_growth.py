@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from martwright import runtime
 from martwright.functions.dates import local_time
 from martwright.plans.incremental import replay
 from martwright.plans.products import logistics
+from martwright.plans.products.monthly import sales_dashboard_totals
 from martwright.plans.sales import LINE_KEY, MEASURES, with_amount
 from martwright.plans.star.facts import as_first_load
 from martwright.plans.star.load import FACT_SALES
@@ -110,3 +112,16 @@ def test_only_orders_with_several_places_are_summed_twice(spark, facts):
 
 def test_tables_that_merges_rewrite_are_compressed_strongly(facts):
     assert pq.read_metadata(facts.inputFiles()[0]).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_the_dashboard_sums_orders_in_as_many_tasks_as_its_lines_need(
+    spark, sales_dir, monkeypatch
+):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    totals = sales_dashboard_totals(spark, sales_dir)
+    assert_rows(totals.select("total_sales", "order_count"), [(2.0 * LINES, LINES // 3)] * 12)
+    large = sorted(rows for rows in shuffled_rows(totals) if rows > LINES / 6)
+    assert large == [LINES // 3, LINES, LINES]
+    tasks = runtime.tasks_for(source_tables(spark, sales_dir)["order_details"])
+    assert tasks > LINES / 200
+    assert f", {tasks}), REPARTITION_BY_NUM" in totals._jdf.queryExecution().toString()
