@@ -104,8 +104,10 @@ def repaired_versions(store: Store) -> DataFrame:
         .agg(F.max("row_id").cast("string").alias("row_key"))
         .join(fixed, "row_key", "left_semi")
     )
+    facts, is_inserted = store.read(FACT_SALES), F.col("inserted_at").isNotNull()
+    inserted = flag_members(facts.where(is_inserted), filled.drop("row_key"), "filled")
     sales = (
-        flag_members(store.read(FACT_SALES), filled.drop("row_key"), "filled")
+        union_all([inserted, facts.where(~is_inserted)])
         .groupBy("customer_key")
         .agg(F.count("*").alias("facts"), F.count_if("filled").alias("filled_facts"))
     )

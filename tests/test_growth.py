@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from martwright import runtime
 from martwright.functions.dates import local_time
 from martwright.plans.incremental import replay
+from martwright.plans.incremental.repairs import repaired_versions
 from martwright.plans.products import logistics
 from martwright.plans.products.monthly import sales_dashboard_totals
+from martwright.plans.remediation.run import FIX_LOG
 from martwright.plans.sales import LINE_KEY, MEASURES, with_amount
+from martwright.plans.star.dimensions import customer_dimension
 from martwright.plans.star.facts import as_first_load
-from martwright.plans.star.load import FACT_SALES
+from martwright.plans.star.load import DIM_CUSTOMER, FACT_SALES
 from martwright.sources.store import by_range
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
@@ -125,3 +128,16 @@ def test_the_dashboard_sums_orders_in_as_many_tasks_as_its_lines_need(
     tasks = runtime.tasks_for(source_tables(spark, sales_dir)["order_details"])
     assert tasks > LINES / 200
     assert f", {tasks}), REPARTITION_BY_NUM" in totals._jdf.queryExecution().toString()
+
+
+def test_only_inserted_facts_are_looked_up_among_the_filled_headers(spark, store, tables, facts):
+    batch = local_time(BATCHES[0])
+    store.replace(FACT_SALES, facts.withColumn("inserted_at", F.when(F.col("order_id") < 2, batch)))
+    store.replace(DIM_CUSTOMER, customer_dimension(tables))
+    headers = spark.range(2).selectExpr("id AS row_id", "id AS order_id")
+    store.replace(replay.RECEIVED["order_headers_delta"], headers.withColumn("loaded_at", batch))
+    fixes = frame(spark, "entity string, row_key string", [("order_headers_delta", "1")])
+    store.replace(FIX_LOG, fixes)
+    counted = repaired_versions(store).select("facts", "filled_facts")
+    assert_rows(counted, [(LINES, 3)])
+    assert max(shuffled_rows(counted)) < LINES / 20
