@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import line_amount
 from martwright.operators.as_of import with_nearest_events
+from martwright.operators.key_filter import split_by_keys
 from martwright.operators.rows import (
     as_doubles,
     distinct_rows,
@@ -92,8 +93,9 @@ def versioned_delta_orders(
 
 
 def named_by(facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The facts whose order and product stand on one of the lines."""
-    return facts.join(lookup_table(lines, LINE_KEY), LINE_KEY, "left_semi")
+    """The facts whose order and product stand on one of the lines. Few others are shuffled."""
+    candidates, _ = split_by_keys(facts, lines, LINE_KEY)
+    return candidates.join(lookup_table(lines, LINE_KEY), LINE_KEY, "left_semi")
 
 
 def resent_lines(tables: Tables) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright import runtime
 from martwright.functions.dates import local_time
 from martwright.plans.incremental import replay
+from martwright.plans.incremental.facts import named_by
 from martwright.plans.incremental.repairs import repaired_versions
 from martwright.plans.products import logistics
 from martwright.plans.products.monthly import sales_dashboard_totals
@@ -141,3 +142,10 @@ def test_only_inserted_facts_are_looked_up_among_the_filled_headers(spark, store
     counted = repaired_versions(store).select("facts", "filled_facts")
     assert_rows(counted, [(LINES, 3)])
     assert max(shuffled_rows(counted)) < LINES / 20
+
+
+def test_finding_the_facts_of_a_batch_shuffles_few_others(tables, facts):
+    lines = tables["order_details_delta"]
+    named = named_by(facts, lines)
+    assert_rows(named.select(*LINE_KEY), lines.select(*LINE_KEY).collect())
+    assert max(shuffled_rows(named)) < LINES / 20
