@@ -149,3 +149,13 @@ def test_finding_the_facts_of_a_batch_shuffles_few_others(tables, facts):
     named = named_by(facts, lines)
     assert_rows(named.select(*LINE_KEY), lines.select(*LINE_KEY).collect())
     assert max(shuffled_rows(named)) < LINES / 20
+
+
+def test_a_merge_in_several_passes_shuffles_the_table_in_none_of_them(store, facts):
+    with written_frames() as writes:
+        for turn in (1, 2):
+            changed = facts.where(f"order_id % 100 = {turn}").withColumn("updates", F.lit(turn))
+            store.upsert(FACT_SALES, changed, LINE_KEY, mark=turn)
+    counts = store.read(FACT_SALES).groupBy("updates").count()
+    assert_rows(counts, [(0, LINES - 120), (1, 60), (2, 60)])
+    assert max(shuffled_rows(*writes)) < LINES / 20
