@@ -172,7 +172,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = source_tables(spark, data_dir), Store.fresh(spark, "fact-upsert")
     from_order = ("customer_id", "order_date", "freight")
     sold = tables["order_details"].join(orders(tables, *from_order), "order_id")
-    first = with_amount(by_line(sold.select(*LINE_KEY, *from_order, *MEASURES)))
+    sold = sold.select(*LINE_KEY, *from_order, *MEASURES)
+    first = with_amount(by_line(sold, tables["order_details"]))
     store.replace(FACT_SALES, as_first_load(first), partitioning=BY_ORDER)
     facts = store.read(FACT_SALES, near=tables["order_details_delta"])
     named = named_by(facts, tables["order_details_delta"])

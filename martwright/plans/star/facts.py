@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from martwright.plans.sales import (
     with_amount,
 )
 from martwright.plans.star.dimensions import first_batch_places, numbered_places
-from martwright.runtime import for_each
+from martwright.runtime import for_each, tasks_for
 from martwright.sources.tables import Tables, source_tables
 
 FACT_KEYS = (
@@ -73,9 +74,12 @@ def with_order_keys(
     return keyed.drop("order_date", "employee_id", "ship_via", *DESTINATION)
 
 
-def by_line(lines: DataFrame) -> DataFrame:
-    """The distinct lines in ranges of order and product, which split even a hot order."""
-    return lines.repartitionByRange(*LINE_KEY).distinct()
+def by_line(lines: DataFrame, source: DataFrame) -> DataFrame:
+    """The distinct lines in ranges of order and product, which split even a hot order.
+
+    The number of ranges grows with the ``source`` table of the lines, so their size does not.
+    """
+    return lines.repartitionByRange(tasks_for(source), *LINE_KEY).distinct()
 
 
 def as_first_load(facts: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def sales_facts(
     tables: Tables,
     dimensions: dict[str, DataFrame],
     allow_fanout: bool = False,
-    without_copies: Callable[[DataFrame], DataFrame] = by_line,
+    without_copies: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The first batch's lines with their keys in freshly loaded dimensions; unknown ids give null.
 
@@ -104,7 +108,7 @@ def sales_facts(
         .select(*LINE_KEY, *MEASURES)
         .join(products, "product_id", "left")
         .join(keyed.distinct(), "order_id")
-        .transform(without_copies)
+        .transform(without_copies or partial(by_line, source=tables["order_details"]))
         .transform(with_amount)
     )
     keys = [name for name in FACT_KEYS if name in facts.columns]

@@ -50,7 +50,8 @@ def apply_corrections(
         target.upsert(FACTS, materialize(corrected), LINE_KEY)
 
     if not store.exists(FACTS):
-        uncorrected = by_line(tables["order_details"].join(orders(tables), "order_id")).selectExpr(
+        details = tables["order_details"]
+        uncorrected = by_line(details.join(orders(tables), "order_id"), details).selectExpr(
             *LINE_KEY,
             "CAST(NULL AS timestamp_ntz) AS corrected_at",
             "bigint(NULL) AS correction_id",

@@ -17,7 +17,7 @@ from martwright.plans.products.monthly import sales_dashboard_totals
 from martwright.plans.remediation.run import FIX_LOG
 from martwright.plans.sales import LINE_KEY, MEASURES, with_amount
 from martwright.plans.star.dimensions import customer_dimension
-from martwright.plans.star.facts import as_first_load
+from martwright.plans.star.facts import as_first_load, sales_facts
 from martwright.plans.star.load import DIM_CUSTOMER, FACT_SALES
 from martwright.sources.store import by_range
 from martwright.sources.tables import source_tables
@@ -159,3 +159,17 @@ def test_a_merge_in_several_passes_shuffles_the_table_in_none_of_them(store, fac
     counts = store.read(FACT_SALES).groupBy("updates").count()
     assert_rows(counts, [(0, LINES - 120), (1, 60), (2, 60)])
     assert max(shuffled_rows(*writes)) < LINES / 20
+
+
+@pytest.mark.parametrize("orders", [LINES // 9, LINES // 3])
+def test_facts_are_laid_out_in_tasks_of_bounded_size(spark, tables, monkeypatch, orders):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    tables["order_details"] = tables["order_details"].where(F.col("order_id") < orders)
+    dimensions = {
+        "dim_customer": frame(spark, "customer_id string, customer_key int", [("A", 1)]),
+        "dim_product": spark.range(3).selectExpr("id AS product_id", "id AS product_key"),
+    }
+    placed = sales_facts(tables, dimensions).withColumn("task", F.spark_partition_id())
+    sizes = placed.groupBy("task").count().collect()
+    assert sum(rows for _, rows in sizes) == 3 * orders
+    assert max(rows for _, rows in sizes) < 400
