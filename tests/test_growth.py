@@ -18,7 +18,7 @@ from martwright.plans.remediation.run import FIX_LOG
 from martwright.plans.sales import LINE_KEY, MEASURES, with_amount
 from martwright.plans.star.dimensions import customer_dimension
 from martwright.plans.star.facts import as_first_load, sales_facts
-from martwright.plans.star.load import DIM_CUSTOMER, FACT_SALES
+from martwright.plans.star.load import DIM_CUSTOMER, FACT_SALES, build_star
 from martwright.sources.store import by_range
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
@@ -173,3 +173,11 @@ def test_facts_are_laid_out_in_tasks_of_bounded_size(spark, tables, monkeypatch,
     sizes = placed.groupBy("task").count().collect()
     assert sum(rows for _, rows in sizes) == 3 * orders
     assert max(rows for _, rows in sizes) < 400
+
+
+def test_a_full_load_writes_its_facts_from_tasks_of_bounded_size(store, tables, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    build_star(store, tables)
+    stored = store.read(FACT_SALES)
+    assert stored.select("sale_key").distinct().count() == LINES
+    assert max(pq.read_metadata(file).num_rows for file in stored.inputFiles()) < 400
