@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright import runtime
 from martwright.functions.dates import local_time
+from martwright.operators.key_filter import split_by_keys
 from martwright.plans.incremental import replay
 from martwright.plans.incremental.facts import named_by
 from martwright.plans.incremental.repairs import repaired_versions
@@ -181,3 +182,11 @@ def test_a_full_load_writes_its_facts_from_tasks_of_bounded_size(store, tables,
     stored = store.read(FACT_SALES)
     assert stored.select("sale_key").distinct().count() == LINES
     assert max(pq.read_metadata(file).num_rows for file in stored.inputFiles()) < 400
+
+
+def test_a_full_key_filter_loses_no_match_whatever_the_types_of_the_keys(spark, facts, monkeypatch):
+    monkeypatch.setattr("martwright.operators.key_filter._MAX_BLOCKS", 4)
+    keys = frame(spark, "order_id int", zip([None, 0, *range(500)]))
+    candidates, others = split_by_keys(facts, keys, ["order_id"])
+    assert_rows(candidates.union(others), facts.collect())
+    assert others.agg(F.min("order_id")).first()[0] >= 500
