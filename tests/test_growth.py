@@ -19,7 +19,7 @@ from martwright.plans.remediation.run import FIX_LOG
 from martwright.plans.sales import LINE_KEY, MEASURES, with_amount
 from martwright.plans.star.dimensions import customer_dimension
 from martwright.plans.star.facts import as_first_load, sales_facts
-from martwright.plans.star.load import DIM_CUSTOMER, FACT_SALES, build_star
+from martwright.plans.star.load import CORE_DIMENSIONS, DIM_CUSTOMER, FACT_SALES, build_star
 from martwright.sources.store import by_range
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
@@ -190,3 +190,10 @@ def test_a_full_key_filter_loses_no_match_whatever_the_types_of_the_keys(spark,
     candidates, others = split_by_keys(facts, keys, ["order_id"])
     assert_rows(candidates.union(others), facts.collect())
     assert others.agg(F.min("order_id")).first()[0] >= 500
+
+
+def test_a_load_of_the_core_dimensions_alone_bounds_its_tasks_too(store, tables, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    assert build_star(store, tables, only=CORE_DIMENSIONS).rows["fact_sales"] == LINES
+    files = store.read(FACT_SALES).inputFiles()
+    assert max(pq.read_metadata(file).num_rows for file in files) < 400
