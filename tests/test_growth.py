@@ -11,7 +11,7 @@ from martwright import runtime
 from martwright.functions.dates import local_time
 from martwright.operators.key_filter import split_by_keys
 from martwright.plans.incremental import replay
-from martwright.plans.incremental.facts import named_by
+from martwright.plans.incremental.facts import fact_upsert, named_by
 from martwright.plans.incremental.repairs import repaired_versions
 from martwright.plans.products import logistics
 from martwright.plans.products.monthly import sales_dashboard_totals
@@ -197,3 +197,11 @@ def test_a_load_of_the_core_dimensions_alone_bounds_its_tasks_too(store, tables,
     assert build_star(store, tables, only=CORE_DIMENSIONS).rows["fact_sales"] == LINES
     files = store.read(FACT_SALES).inputFiles()
     assert max(pq.read_metadata(file).num_rows for file in files) < 400
+
+
+def test_the_fact_upsert_shuffles_all_facts_only_to_load_them(spark, sales_dir):
+    with written_frames() as writes:
+        upserted = fact_upsert(spark, sales_dir)
+    counts = upserted.groupBy("amount", "updates").count()
+    assert_rows(counts, [(2.0, 0, LINES - 60), (10.0, 1, 60)])
+    assert max(shuffled_rows(*writes[1:])) < LINES / 20
