@@ -33,7 +33,8 @@ def containing_pairs(
         .withColumn("_needle", F.upper(needle))
         .withColumn("_anchor", F.substring(inner, 1, _ANCHOR_LENGTH))
     )
-    matches = anchored.join(indexed, "_anchor").where(outer.contains(inner))
+    # Spark takes the pieces to be no larger than their texts, and would broadcast them all.
+    matches = anchored.join(indexed.hint("merge"), "_anchor").where(outer.contains(inner))
     return matches.select(*haystacks.columns, *needles.columns)
 
 

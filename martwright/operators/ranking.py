@@ -78,7 +78,8 @@ def with_ranks(df: DataFrame, group: Sequence[str], rankings: Mapping[str, Ranki
         [f"_by_{name}" for name, ranking in rankings.items() if ranking.descending]
     )
     ahead = F.when(descending, F.col("total") - below - F.col("count")).otherwise(below)
-    placed = banded.join(_band_spans(banded, scope), [*scope, "_band"])
+    # The window needs the values shuffled by band anyway, so a broadcast would save nothing.
+    placed = banded.join(_band_spans(banded, scope).hint("merge"), [*scope, "_band"])
     ranks = materialize(placed.select(*scope, *values, (ahead + 1).cast("int").alias("_rank")))
 
     ranked = rows

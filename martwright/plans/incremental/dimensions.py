@@ -41,7 +41,7 @@ def extend_geography(store: Store, tables: Tables, mark: Mark = None) -> DataFra
     )
     first_seen = sent.groupBy(*PLACE).agg(F.min("loaded_at").alias("first_loaded_at"))
     numbered = with_surrogate_keys(
-        without_rows(first_seen, dimension, PLACE),
+        without_rows(first_seen, dimension.hint("merge"), PLACE),  # too much text to broadcast
         "geography_key",
         ["first_loaded_at", *PLACE],
         after=highest_key(dimension, "geography_key"),

@@ -64,7 +64,9 @@ def with_order_keys(
         places = dimensions["dim_geography"].select(*ADDRESS, "geography_key")
         if not allow_fanout:
             places = lookup_table(places, ADDRESS, F.min("geography_key").alias("geography_key"))
-        keyed = keyed.join(places.toDF(*DESTINATION, "geography_key"), DESTINATION, "left")
+        # Addresses are far larger than in their files, by which Spark would judge a broadcast.
+        places = places.toDF(*DESTINATION, "geography_key").hint("merge")
+        keyed = keyed.join(places, DESTINATION, "left")
     if "dim_employee" in dimensions:
         employees = dimensions["dim_employee"].select("employee_id", "employee_key")
         keyed = keyed.join(employees, "employee_id", "left")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from martwright import runtime
 from martwright.functions.dates import local_time
 from martwright.operators.key_filter import split_by_keys
+from martwright.operators.matching import containing_pairs
+from martwright.operators.ranking import Ranking, with_ranks
 from martwright.plans.incremental import replay
 from martwright.plans.incremental.facts import fact_upsert, named_by
 from martwright.plans.incremental.repairs import repaired_versions
@@ -18,14 +20,14 @@ from martwright.plans.products.monthly import sales_dashboard_totals
 from martwright.plans.remediation.run import FIX_LOG
 from martwright.plans.sales import LINE_KEY, MEASURES, with_amount
 from martwright.plans.star.dimensions import customer_dimension
-from martwright.plans.star.facts import as_first_load, sales_facts
+from martwright.plans.star.facts import as_first_load, sales_facts, with_order_keys
 from martwright.plans.star.load import CORE_DIMENSIONS, DIM_CUSTOMER, FACT_SALES, build_star
 from martwright.sources.store import by_range
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
 from tests.support.datasets import BATCHES, frame, write_tables
 from tests.support.sessions import with_settings
-from tests.support.traffic import shuffled_rows, written_frames
+from tests.support.traffic import executed_plan, shuffled_rows, written_frames
 
 LINES = 6000
 IN_RANGES = by_range("order_id", 500, 8)
@@ -205,3 +207,19 @@ def test_the_fact_upsert_shuffles_all_facts_only_to_load_them(spark, sales_dir):
     counts = upserted.groupBy("amount", "updates").count()
     assert_rows(counts, [(2.0, 0, LINES - 60), (10.0, 1, 60)])
     assert max(shuffled_rows(*writes[1:])) < LINES / 20
+
+
+def test_text_pieces_addresses_and_rank_bands_are_never_broadcast(spark, tables, facts):
+    headers = tables["order_headers"]
+    places = headers.limit(1).selectExpr(
+        "ship_address address", "ship_city city", "ship_country country", "7 geography_key"
+    )
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        pairs = containing_pairs(places, "country", frame(spark, "part string", [("man",)]), "part")
+        keyed = with_order_keys(headers, {"dim_geography": places})
+        with written_frames() as writes:
+            with_ranks(facts, ["product_id"], {"rank": Ranking([F.col("order_id")])})
+        for rows in (pairs, keyed, *writes):
+            assert "Broadcast" not in executed_plan(rows)
+    assert_rows(pairs.select("country", "part"), [("Germany", "man")])
+    assert_rows(keyed.groupBy("geography_key").count(), [(7, LINES // 3)])
