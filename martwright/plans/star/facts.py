@@ -105,12 +105,17 @@ def sales_facts(
     headers = standardized(tables["order_headers"].select("order_id", *ORDER_COLUMNS))
     keyed = with_order_keys(headers, dimensions, allow_fanout)
     keyed = keyed.join(customers, "customer_id", "left").drop("customer_id")
+    if without_copies is None:
+        # Like the lines, the headers lose their copies in tasks of bounded size. Dealing them by
+        # order alone would also serve the join with the lines, which could not split a hot order.
+        keyed = keyed.repartition(tasks_for(tables["order_headers"]), *keyed.columns)
+        without_copies = partial(by_line, source=tables["order_details"])
     facts = (
         tables["order_details"]
         .select(*LINE_KEY, *MEASURES)
         .join(products, "product_id", "left")
         .join(keyed.distinct(), "order_id")
-        .transform(without_copies or partial(by_line, source=tables["order_details"]))
+        .transform(without_copies)
         .transform(with_amount)
     )
     keys = [name for name in FACT_KEYS if name in facts.columns]

@@ -1,5 +1,6 @@
 """Shuffles follow the size of a change, and no task grows with a table. All rows are made up."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -223,3 +224,18 @@ def test_text_pieces_addresses_and_rank_bands_are_never_broadcast(spark, tables,
             assert "Broadcast" not in executed_plan(rows)
     assert_rows(pairs.select("country", "part"), [("Germany", "man")])
     assert_rows(keyed.groupBy("geography_key").count(), [(7, LINES // 3)])
+
+
+def test_copies_of_headers_are_hashed_only_in_tasks_of_bounded_size(spark, tables, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    tables["order_headers"] = tables["order_headers"].union(tables["order_headers"])
+    dimensions = {
+        "dim_customer": frame(spark, "customer_id string, customer_key int", [("A", 1)]),
+        "dim_product": spark.range(3).selectExpr("id AS product_id", "id AS product_key"),
+    }
+    sold = sales_facts(tables, dimensions)
+    assert_rows(sold.select(*LINE_KEY), tables["order_details"].select(*LINE_KEY).collect())
+    plan = sold._jdf.queryExecution().executedPlan().toString()
+    hashed_from = plan.rpartition("HashAggregate")[2].splitlines()[1]
+    tasks = re.search(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", hashed_from)
+    assert tasks and int(tasks[1]) > 2 * (LINES // 3) / 200
