@@ -17,13 +17,16 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.key_filter import split_by_keys
-from martwright.runtime import fresh_folder, observed
+from martwright.operators.rows import union_all
+from martwright.runtime import fresh_folder, observed, tasks_for
 from martwright.sources.files import Files
 from martwright.sources.tables import LazyTables, MissingTable, Tables
 
@@ -32,6 +35,9 @@ Mark = int | str | None
 # Merges write partitioned tables again and again, so these are worth a stronger compression.
 _REWRITTEN_CODEC = "zstd"
 
+# Keeps the plan of a rewrite small. Beyond it, each scan takes more files.
+_MAX_SCANS = 128
+
 
 def by_range(column: str, width: int, partitions: int) -> str:
     """A partitioning that deals ranges of ``width`` integers in turn, so close ids lie together."""
@@ -130,7 +136,7 @@ class Store:
         old, touched = self._near(name, near)
         rows, unchanged = self.written(old), None
         if key and touched:
-            rows, unchanged = split_by_keys(rows, near, key)
+            rows, unchanged = split_by_keys(_in_small_splits(rows), near, key)
         rows = change(rows)
         if len(touched) > 1:
             rows = clustered(rows, old.partitioning)
@@ -272,6 +278,21 @@ def _partition(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _in_small_splits(stored: DataFrame) -> DataFrame:
+    """A plain scan of stored files, in about as many tasks as its rows need and with no shuffle.
+
+    A partitioned write sorts all rows of a task, and Spark fills a task by compressed bytes, which
+    may be millions of rows. It spreads every scan over all cores, so more scans give smaller tasks.
+    """
+    spark, files = stored.sparkSession, sorted(map(unquote, stored.inputFiles()))
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) <= cores:
+        return stored
+    per_scan = ceil(len(files) / min(ceil(tasks_for(stored) / cores), _MAX_SCANS))
+    groups = (files[start : start + per_scan] for start in range(0, len(files), per_scan))
+    return union_all(spark.read.schema(stored.schema).parquet(*group) for group in groups)
+
+
 class _Draft(Store):
     """A store that sees its own changes and holds them back."""
 

@@ -23,7 +23,7 @@ from martwright.plans.sales import LINE_KEY, MEASURES, with_amount
 from martwright.plans.star.dimensions import customer_dimension
 from martwright.plans.star.facts import as_first_load, sales_facts, with_order_keys
 from martwright.plans.star.load import CORE_DIMENSIONS, DIM_CUSTOMER, FACT_SALES, build_star
-from martwright.sources.store import by_range
+from martwright.sources.store import Store, by_range
 from martwright.sources.tables import source_tables
 from tests.support.compare import assert_rows
 from tests.support.datasets import BATCHES, frame, write_tables
@@ -239,3 +239,19 @@ def test_copies_of_headers_are_hashed_only_in_tasks_of_bounded_size(spark, table
     hashed_from = plan.rpartition("HashAggregate")[2].splitlines()[1]
     tasks = re.search(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", hashed_from)
     assert tasks and int(tasks[1]) > 2 * (LINES // 3) / 200
+
+
+def test_an_upsert_copies_unchanged_rows_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    store = Store(spark, str(tmp_path / "100% of sales"))
+    files = 6 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 200 * files, numPartitions=files).withColumn("updates", F.lit(0))
+    store.replace("t", rows, partitioning=by_range("id", 100 * files, 2))
+    store.upsert("t", rows.where("id % 100 = 0").withColumn("updates", F.lit(1)), ["id"])
+    assert_rows(store.read("t"), [(n, int(n % 100 == 0)) for n in range(200 * files)])
+    sizes = store.read("t").groupBy("_metadata.file_path").count().collect()
+    assert max(count for _, count in sizes) <= 400
+
+    monkeypatch.setattr("martwright.sources.store._MAX_SCANS", 2)
+    store.upsert("t", rows.where("id % 100 = 0"), ["id"])
+    assert_rows(store.read("t"), rows.collect())
